@@ -1,0 +1,265 @@
+"""Technical indicators over daily bars.
+
+Every function takes one bar per series and date and adds columns. Look-backs count bars, not days,
+and a rolling value is null unless its whole window is there. All of it is native window work, so
+any combination shares one shuffle and Spark skips the indicators that a query does not select.
+"""
+
+from collections.abc import Callable, Iterable
+from fractions import Fraction
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barframe.functions.numbers import above, below, finite, holds, percent
+from barframe.functions.series import BY_TICKER, Series
+from barframe.operators.smoothing import Average, with_exponential_averages
+
+# Standard look-backs, in bars.
+SMA_BARS = (20, 50, 200)
+MACD_SPANS = (12, 26, 9)
+RSI_BARS = 14
+WILLIAMS_BARS = 14
+MFI_BARS = 14
+CCI_BARS = 20
+VOLUME_BARS = 20
+
+CCI_SCALE = 0.015
+SURGE_FACTOR = Fraction(3, 2)
+
+INDICATORS = (
+    "sma20",
+    "sma50",
+    "sma200",
+    "macd",
+    "macd_signal",
+    "rsi",
+    "williams_r",
+    "mfi",
+    "cci",
+    "obv",
+    "ad_line",
+)
+# All that MACD and RSI remember of the bars so far.
+SMOOTHING_STATE = ("ema12", "ema26", "macd_signal", "average_gain", "average_loss", "changes_seen")
+
+_Feed = Callable[[str, Column], Column]
+
+
+def with_indicators(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+    """Add all of ``INDICATORS`` with their standard look-backs."""
+    for add in (with_mfi, with_obv, with_ad_line, with_sma, with_momentum_indicators):
+        bars = add(bars, series=series)
+    return bars
+
+
+def with_momentum_indicators(
+    bars: DataFrame, series: Series = BY_TICKER, resume_on: str | None = None
+) -> DataFrame:
+    """Add what the momentum rules read: MACD with its signal line, RSI, Williams %R and CCI.
+
+    ``resume_on`` names a date column that lets a series go on without its early history. Where it
+    is not null, the bar of that date must have a price change and carry its ``SMOOTHING_STATE``;
+    MACD and RSI continue from there and are null before.
+    """
+
+    def feed(state: str, values: Column) -> Column:
+        if resume_on is None:
+            return values
+        date, start = F.col(series.date), F.col(resume_on)
+        return F.when(date < start, None).when(date == start, F.col(state)).otherwise(values)
+
+    ranged = _with_close_change(with_cci(with_williams_r(bars, series=series), series=series), series)
+    lines, signal_line, macd = _macd_terms(MACD_SPANS, feed)
+    first_stage = lines | _rsi_averages(RSI_BARS, feed)
+    counted = _with_changes_seen(ranged, series, feed)
+    smoothed = with_exponential_averages(counted, first_stage, signal_line, series=series)
+    return smoothed.withColumns(_macd_columns(macd) | {"rsi": _rsi(RSI_BARS)}).drop("_change")
+
+
+def with_sma(bars: DataFrame, lengths: Iterable[int] = SMA_BARS, series: Series = BY_TICKER) -> DataFrame:
+    """Add ``sma<n>``, the mean of the last ``n`` closes, for each length."""
+    close = F.col("close_price")
+    means = {
+        f"sma{length}": F.when(series.has_last(length, close), F.sum(close).over(series.last(length)) / length)
+        for length in lengths
+    }
+    return _with_finite(bars, means)
+
+
+def with_macd(
+    bars: DataFrame, spans: tuple[int, int, int] = MACD_SPANS, series: Series = BY_TICKER
+) -> DataFrame:
+    """Add ``ema<fast>``, ``ema<slow>``, their difference ``macd`` and its average ``macd_signal``."""
+    lines, signal_line, macd = _macd_terms(spans, _from_the_start)
+    return with_exponential_averages(bars, lines, signal_line, series=series).withColumns(_macd_columns(macd))
+
+
+def with_rsi(bars: DataFrame, length: int = RSI_BARS, series: Series = BY_TICKER) -> DataFrame:
+    """Add ``rsi``: smoothed gains as a percentage of smoothed gains plus losses.
+
+    It is null until the close has had ``length`` changes, and for as long as it has never moved.
+    """
+    counted = _with_changes_seen(_with_close_change(bars, series), series, _from_the_start)
+    smoothed = with_exponential_averages(counted, _rsi_averages(length, _from_the_start), series=series)
+    return smoothed.withColumn("rsi", _rsi(length)).drop("_change")
+
+
+def with_williams_r(bars: DataFrame, length: int = WILLIAMS_BARS, series: Series = BY_TICKER) -> DataFrame:
+    """Add ``williams_r``: 0 for a close at the top of the recent range, -100 at the bottom."""
+    high, low, highest = F.col("high_price"), F.col("low_price"), F.col("_highest")
+    window = series.last(length)
+    ranged = bars.withColumns(
+        {
+            "_highest": F.when(series.has_last(length, high - low), F.max(high).over(window)),
+            "_lowest": F.min(low).over(window),
+        }
+    )
+    position = percent(F.col("close_price") - highest, highest - F.col("_lowest"))
+    return _with_finite(ranged, {"williams_r": position}).drop("_highest", "_lowest")
+
+
+def with_mfi(bars: DataFrame, length: int = MFI_BARS, series: Series = BY_TICKER) -> DataFrame:
+    """Add ``mfi``: the percentage of recently traded value that came on a rising typical price.
+
+    A window without any outflow gives null, not 100.
+    """
+    typical, move = _typical_price(), F.col("_move")
+    flow, window = typical * F.col("volume"), series.last(length)
+    inflow = F.when(above(move, 0), flow).otherwise(0.0)
+    outflow = F.when(below(move, 0), flow).otherwise(0.0)
+    summed = bars.withColumn("_move", typical - series.previous(typical)).withColumns(
+        {
+            "_in": F.when(series.has_last(length, inflow + outflow), F.sum(inflow).over(window)),
+            "_out": F.sum(outflow).over(window),
+        }
+    )
+    money_in, money_out = F.col("_in"), F.col("_out")
+    index = F.when(money_out != 0, percent(money_in, money_in + money_out))
+    return _with_finite(summed, {"mfi": index}).drop("_move", "_in", "_out")
+
+
+def with_cci(bars: DataFrame, length: int = CCI_BARS, series: Series = BY_TICKER) -> DataFrame:
+    """Add ``cci``: the typical price's distance from its recent mean, in mean absolute deviations.
+
+    The deviation is taken about each window's own mean, so the window's prices are gathered into
+    an array. Spelling out its elements keeps the sums in generated code.
+    """
+    typical, prices = _typical_price(), F.col("_prices")
+    elements = [f"get(_prices, {position})" for position in range(length)]
+    mean = F.expr(" + ".join(elements)) / length
+    deviation = F.expr(" + ".join(f"abs({element} - _mean)" for element in elements)) / length
+    varies = above(F.array_max(prices), F.array_min(prices))
+    index = F.when(varies, F.try_divide(typical - F.col("_mean"), CCI_SCALE * deviation))
+    gathered = bars.withColumn("_prices", F.collect_list(typical).over(series.last(length)))
+    return _with_finite(gathered.withColumn("_mean", mean), {"cci": index}).drop("_prices", "_mean")
+
+
+def with_obv(
+    bars: DataFrame,
+    start: Literal["volume", "zero"] = "volume",
+    name: str = "obv",
+    series: Series = BY_TICKER,
+) -> DataFrame:
+    """Add on-balance volume: the running total of volume, signed by the direction of the close.
+
+    It starts at the first bar's volume or at zero. Once a volume that counts is missing, the total
+    is unknown for good.
+    """
+    close, volume, earlier_close = F.col("close_price"), F.col("volume"), F.col("_earlier_close")
+    opening = {"volume": volume, "zero": F.lit(0)}[start]
+    signed = (
+        F.when(F.col("_earlier_date").isNull(), opening)
+        .when(close > earlier_close, volume)
+        .when(close < earlier_close, F.try_subtract(F.lit(0), volume))
+        .otherwise(0)
+    )
+    is_known = F.count_if(signed.isNull()).over(series.so_far) == 0
+    earlier = {"_earlier_close": series.previous(close), "_earlier_date": series.previous(series.date)}
+    balance = F.when(is_known, F.try_sum(signed).over(series.so_far))
+    return bars.withColumns(earlier).withColumn(name, balance).drop(*earlier)
+
+
+def with_ad_line(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+    """Add ``ad_line``: running volume, weighted from -1 for a close at the low to 1 at the high.
+
+    A bar without a range adds nothing. A missing volume blanks its own row only.
+    """
+    high, low, close, volume = map(F.col, ("high_price", "low_price", "close_price", "volume"))
+    weight = F.coalesce(F.try_divide((close - low) - (high - close), high - low), F.lit(0.0))
+    line = F.when(volume.isNotNull(), F.sum(weight * volume).over(series.so_far))
+    return _with_finite(bars, {"ad_line": line})
+
+
+def with_volume_surge(
+    bars: DataFrame, length: int = VOLUME_BARS, factor: Fraction = SURGE_FACTOR, series: Series = BY_TICKER
+) -> DataFrame:
+    """Add ``volume_mean<length>`` and two flags for a volume above ``factor`` times the recent mean.
+
+    ``is_surge`` needs a volume on every bar of the window; ``above_known_volumes`` compares with
+    whatever volumes the window has. Both use whole numbers, so a tie is never a surge.
+    """
+    volume, window = F.col("volume").cast("decimal(19,0)"), series.last(length)
+    volume_sum, volume_count = F.col("_volume_sum"), F.col("_volume_count")
+    is_complete = volume_count == length
+    is_high = holds(volume * (volume_count * factor.denominator) > volume_sum * factor.numerator)
+    sums = {"_volume_sum": F.sum(volume).over(window), "_volume_count": F.count("volume").over(window)}
+    results = {
+        f"volume_mean{length}": F.when(is_complete, volume_sum.cast("double") / length),
+        "is_surge": is_complete & is_high,
+        "above_known_volumes": is_high,
+    }
+    return bars.withColumns(sums).withColumns(results).drop(*sums)
+
+
+def with_previous(rows: DataFrame, columns: Iterable[str], series: Series = BY_TICKER) -> DataFrame:
+    """Add ``<column>_prev``, the value on the series' previous row, for each column."""
+    return rows.withColumns({f"{column}_prev": series.previous(column) for column in columns})
+
+
+def _typical_price() -> Column:
+    return (F.col("high_price") + F.col("low_price") + F.col("close_price")) / 3
+
+
+def _with_finite(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add the columns with overflows turned into null, evaluating each expression once."""
+    return rows.withColumns(columns).withColumns({name: finite(F.col(name)) for name in columns})
+
+
+def _from_the_start(_state: str, values: Column) -> Column:
+    return values
+
+
+def _macd_terms(
+    spans: tuple[int, int, int], feed: _Feed
+) -> tuple[dict[str, Average], dict[str, Average], Column]:
+    """The two price averages, the signal line's average and the expression for MACD itself."""
+    fast, slow, signal = spans
+    close, macd = F.col("close_price"), F.col(f"ema{fast}") - F.col(f"ema{slow}")
+    lines = {f"ema{span}": Average.over_span(feed(f"ema{span}", close), span) for span in (fast, slow)}
+    return lines, {"macd_signal": Average.over_span(feed("macd_signal", macd), signal)}, macd
+
+
+def _macd_columns(macd: Column) -> dict[str, Column]:
+    return {"macd": finite(macd), "macd_signal": finite(F.col("macd_signal"))}
+
+
+def _with_close_change(bars: DataFrame, series: Series) -> DataFrame:
+    return bars.withColumn("_change", F.col("close_price") - series.previous("close_price"))
+
+
+def _with_changes_seen(changed: DataFrame, series: Series, feed: _Feed) -> DataFrame:
+    counted = feed("changes_seen", F.col("_change").isNotNull().cast("long"))
+    return changed.withColumn("changes_seen", F.sum(counted).over(series.so_far))
+
+
+def _rsi_averages(length: int, feed: _Feed) -> dict[str, Average]:
+    change = F.col("_change")
+    moves = {"average_gain": (F.abs(change) + change) / 2, "average_loss": (F.abs(change) - change) / 2}
+    return {name: Average(feed(name, move), 1 / length) for name, move in moves.items()}
+
+
+def _rsi(length: int) -> Column:
+    gain, loss = F.col("average_gain"), F.col("average_loss")
+    return F.when(F.col("changes_seen") >= length, finite(percent(gain, gain + loss)))

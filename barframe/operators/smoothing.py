@@ -1,0 +1,114 @@
+"""Exponential moving averages as plain window aggregates.
+
+An exponential average is a recurrence, which Spark's windows do not offer. Handing the series to
+pandas would cost a second shuffle, because Spark forgets the partitioning behind a Python step.
+The recurrence is linear, though, so it has a closed form. Let ``trail`` be the latest input minus
+the average, ``step`` the change of the input and ``keep`` the share of the old average retained:
+
+    trail[t] = keep[t] * (trail[t - 1] + step[t])
+             = kept[t] * (trail[0] + sum of keep[i] * step[i] / kept[i] for i <= t)
+
+where ``kept`` is the running product of ``keep``. That product would underflow on a long series,
+so it restarts in blocks of bars and the trail at the end of each block is folded into the next.
+Every earlier bar counts, and a constant input has a trail of exactly 0.
+"""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from barframe.functions.series import BY_TICKER, Series
+
+# A block ends before its running product falls below this, which leaves room to divide by it.
+_SMALLEST_PRODUCT = 1e-150
+# After a very long gap the old average keeps this share instead of 0: invisible, but safe to divide by.
+_SMALLEST_KEEP = 1e-30
+
+
+@dataclass(frozen=True, eq=False)
+class Average:
+    """What to average, and the weight of the newest value."""
+
+    values: Column
+    weight: float
+
+    def __post_init__(self) -> None:
+        if not 0 < self.weight <= 1:
+            raise ValueError(f"the weight must be above 0 and at most 1, not {self.weight}")
+
+    @classmethod
+    def over_span(cls, values: Column, span: float) -> "Average":
+        """The average whose centre of mass is that of a simple average of ``span`` bars."""
+        return cls(values, 2 / (span + 1))
+
+
+def with_exponential_averages(
+    rows: DataFrame, *stages: Mapping[str, Average], series: Series = BY_TICKER
+) -> DataFrame:
+    """Add one column per named average. A later stage may average the results of an earlier one.
+
+    An average is null until its first input, which it takes as its value, and repeats itself on a
+    null input. An input ``x`` that follows ``g`` nulls turns the average ``y`` into
+    ``(w * y + a * x) / (w + a)``, where ``a`` is the weight and ``w = (1 - a) ** (g + 1)``.
+    """
+    heaviest = max(average.weight for stage in stages for average in stage.values())
+    block_size = int(math.log(_SMALLEST_PRODUCT) / math.log(max(1 - heaviest, _SMALLEST_KEEP)))
+    bar = F.col("_bar")
+    blocks = rows.withColumn("_bar", F.row_number().over(series.in_order)).withColumns(
+        {"_block": F.floor((bar - 1) / block_size), "_ends_block": bar % block_size == 0}
+    )
+    for stage in stages:
+        blocks = _solve_stage(blocks, [_Recurrence(*item) for item in stage.items()], series)
+    return blocks.drop("_bar", "_block", "_ends_block")
+
+
+class _Recurrence:
+    """The working columns of one average, named after the terms of the closed form."""
+
+    def __init__(self, name: str, average: Average):
+        self.name, self.values, self.weight = name, average.values, average.weight
+        self.working_columns = [f"_{name}_{term}" for term in ("previous", "fade", "keep", "kept", "sum")]
+        self.previous, self.fade, self.keep, self.kept, self.sum = self.working_columns
+
+    def share_to_keep(self) -> Column:
+        fade = F.col(self.fade)
+        share = F.greatest(fade / (fade + self.weight), F.lit(_SMALLEST_KEEP))
+        return F.when(self.values.isNull() | fade.isNull(), 1.0).otherwise(share)
+
+    def scaled_step(self) -> Column:
+        step = F.coalesce(self.values - F.col(self.previous), F.lit(0.0))
+        return step * F.col(self.keep) / F.col(self.kept)
+
+    def result(self, earlier_blocks: Column) -> Column:
+        carried = F.aggregate(
+            earlier_blocks, F.lit(0.0), lambda trail, block: block[self.kept] * (trail + block[self.sum])
+        )
+        return F.coalesce(self.values, self.previous) - F.col(self.kept) * (carried + F.col(self.sum))
+
+
+def _solve_stage(blocks: DataFrame, averages: list[_Recurrence], series: Series) -> DataFrame:
+    # Both windows need the order (keys, block, date), so one sort serves every stage.
+    by_series = Window.partitionBy(*series.keys).orderBy("_block", series.date)
+    by_block = Window.partitionBy(*series.keys, "_block").orderBy(series.date)
+    earlier = by_series.rowsBetween(Window.unboundedPreceding, -1)
+    block_so_far = by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    bar, looking_back = F.col("_bar"), {}
+    for each in averages:
+        bars_since_input = bar - F.max(F.when(each.values.isNotNull(), bar)).over(earlier)
+        looking_back[each.previous] = F.last(each.values, ignorenulls=True).over(earlier)
+        looking_back[each.fade] = F.pow(1.0 - each.weight, bars_since_input)
+    block_totals = F.struct(*(column for each in averages for column in (each.kept, each.sum)))
+    earlier_blocks = F.collect_list(F.when(F.col("_ends_block"), block_totals)).over(earlier)
+    return (
+        blocks.withColumns(looking_back)
+        .withColumns({each.keep: each.share_to_keep() for each in averages})
+        .withColumns({each.kept: F.product(each.keep).over(block_so_far) for each in averages})
+        .withColumns({each.sum: F.sum(each.scaled_step()).over(block_so_far) for each in averages})
+        .withColumn("_earlier_blocks", earlier_blocks)
+        .withColumns({each.name: each.result(F.col("_earlier_blocks")) for each in averages})
+        .drop("_earlier_blocks", *(column for each in averages for column in each.working_columns))
+    )
