@@ -32,6 +32,11 @@ class Series:
         """All rows up to and including the current one."""
         return self.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    @property
+    def before(self) -> WindowSpec:
+        """All rows before the current one."""
+        return self.in_order.rowsBetween(Window.unboundedPreceding, -1)
+
     @property
     def whole(self) -> WindowSpec:
         """All rows of the series, earlier and later."""

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barframe.operators.indicators import INDICATORS
+from barframe.functions.indicators import INDICATORS
 from barframe.operators.keyed import replace_rows
 from barframe.operators.screens import is_pick, with_latest_tier
 from barframe.schemas import BAR_KEY

@@ -5,15 +5,18 @@ opportunity, and overstates what a trade would have earned.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barframe.functions import indicators
+from barframe.functions.layers import Layers, calculate
 from barframe.functions.numbers import holds, percent, percent_change
 from barframe.functions.series import BY_TICKER
-from barframe.operators.indicators import SMA_BARS, VOLUME_BARS, with_mfi
-from barframe.operators.screens import is_pick, tier_bars, with_is_latest
+from barframe.operators.screens import is_pick, latest_mark, with_signals, with_tiers
 from barframe.rules import (
     HOLDING_DAYS,
     PICK_METRICS,
@@ -40,24 +43,19 @@ SIGNAL_METRIC_COLUMNS = ("total_triggers", "winning_triggers", "winning_pct")
 
 
 def backtest_bars(
-    bars: DataFrame, rules: MomentumRules = STANDARD_RULES, holding_days: int = HOLDING_DAYS
+    bars: DataFrame, *extra: Layers, rules: MomentumRules = STANDARD_RULES, holding_days: int = HOLDING_DAYS
 ) -> DataFrame:
-    """Plain bars with all that a backtest reads: tier, warm-up, outcome and ``is_latest``."""
-    warmed = with_warmup(tier_bars(with_mfi(bars), rules))
-    return with_forward_peak(with_is_latest(warmed), holding_days)
+    """Plain bars with their tier, outcome, ``is_latest`` and ``start_date``, plus any ``extra`` calculations.
 
-
-def with_warmup(indicators: DataFrame) -> DataFrame:
-    """Add ``start_date``, the ticker's first date with every indicator present; null before it.
-
-    The longest moving average exists exactly when its window is complete, which is far cheaper to
-    test than the average is to compute.
+    ``start_date`` ends the ticker's warm-up: it is the first date with every indicator present, and
+    null before. The longest moving average is present exactly when its window is complete, which is
+    far cheaper to test than the average is to compute.
     """
-    is_ready = BY_TICKER.has_last(max(SMA_BARS), F.col("close_price"))
-    for name in ("rsi", "mfi", "macd", "williams_r", "cci"):
-        is_ready &= F.col(name).isNotNull()
-    start_date = F.min(F.when(F.col("_is_ready"), F.col("bar_date"))).over(BY_TICKER.so_far)
-    return indicators.withColumn("_is_ready", is_ready).withColumn("start_date", start_date).drop("_is_ready")
+    long_window = [{"has_long_average": BY_TICKER.has_last(max(indicators.SMA_BARS), F.col("close_price"))}]
+    calculations = (indicators.momentum(), indicators.mfi(), long_window, latest_mark(), forward_peak(holding_days))
+    is_ready = F.col("has_long_average") & _all_present("rsi", "mfi", "macd", "williams_r", "cci")
+    start_date = F.min(F.when(is_ready, F.col("bar_date"))).over(BY_TICKER.so_far)
+    return with_tiers(calculate(bars, *calculations, *extra).withColumn("start_date", start_date), rules)
 
 
 def after_warmup() -> Column:
@@ -71,18 +69,17 @@ def warmup_starts(warmed: DataFrame) -> DataFrame:
     return ready.groupBy("ticker", "start_date").agg(F.count_if(after_warmup()).alias("bars_after"))
 
 
-def with_forward_peak(bars: DataFrame, days: int = HOLDING_DAYS) -> DataFrame:
-    """Add the best high of the next ``days`` calendar days, its earliest date and the return to it.
+def forward_peak(days: int = HOLDING_DAYS) -> Layers:
+    """``peak_high`` of the next ``days`` calendar days, its earliest ``peak_date`` and ``peak_return_pct``.
 
     The window must see every bar, so filter afterwards.
     """
     best_then_earliest = "if(high_price IS NULL, NULL, struct(high_price, -unix_date(bar_date)))"
-    peaks = {
+    peak = {
         "peak_high": BY_TICKER.over_next_days("max(high_price)", days),
         "peak_date": BY_TICKER.over_next_days(f"max_by(bar_date, {best_then_earliest})", days),
     }
-    gain = percent_change(F.col("peak_high"), F.col("close_price"))
-    return bars.withColumns(peaks).withColumn("peak_return_pct", gain)
+    return [peak, {"peak_return_pct": percent_change(F.col("peak_high"), F.col("close_price"))}]
 
 
 def past_picks(tested: DataFrame) -> DataFrame:
@@ -138,23 +135,26 @@ def performance_by_tier_and_ticker(picks: DataFrame) -> DataFrame:
     )
 
 
-def with_triggers(signalled: DataFrame) -> DataFrame:
-    """Add ``trigger``, the signal that a backtest counts on a bar, and ``winning_trigger``.
+def trigger_bars(
+    bars: DataFrame,
+    *extra: Layers,
+    rules: MomentumRules = STANDARD_RULES,
+    signals: Sequence[Signal] = SIGNALS,
+    holding_days: int = HOLDING_DAYS,
+) -> DataFrame:
+    """``backtest_bars`` plus signals: ``trigger`` is the one a backtest counts, and may be a ``winning_trigger``.
 
     The backtest sees a ticker from its ``start_date`` on, so its volume mean needs a full window of
     bars from there, and it skips bars that follow one with a missing indicator.
     """
-    has_volume_mean = BY_TICKER.previous("bar_date", VOLUME_BARS - 1) >= F.col("start_date")
-    is_confirmed = F.col("cci_flag") | F.col("obv_rising") | (has_volume_mean & F.col("above_known_volumes"))
-    is_counted = after_warmup() & is_confirmed
-    for name in ("rsi_prev", "macd_prev", "williams_r_prev", "cci_prev"):
-        is_counted &= F.col(name).isNotNull()
-    return signalled.withColumns(
-        {
-            "trigger": F.when(is_counted, F.col("setup")),
-            "winning_trigger": holds(F.col("peak_high") > F.col("close_price")),
-        }
-    )
+    volume_window = [{"volume_mean_from": BY_TICKER.previous("bar_date", indicators.VOLUME_BARS - 1)}]
+    calculations = (indicators.obv(), indicators.volume_surge(), volume_window, *extra)
+    signalled = with_signals(backtest_bars(bars, *calculations, rules=rules, holding_days=holding_days), signals)
+    is_surge = (F.col("volume_mean_from") >= F.col("start_date")) & F.col("above_known_volumes")
+    is_confirmed = F.col("cci_flag") | F.col("obv_rising") | is_surge
+    is_counted = after_warmup() & is_confirmed & _all_present("rsi_prev", "macd_prev", "williams_r_prev", "cci_prev")
+    has_risen = holds(F.col("peak_high") > F.col("close_price"))
+    return signalled.withColumns({"trigger": F.when(is_counted, F.col("setup")), "winning_trigger": has_risen})
 
 
 def past_triggers(triggered: DataFrame) -> DataFrame:
@@ -172,7 +172,8 @@ class RunMetrics(NamedTuple):
     def stacked(self) -> DataFrame:
         """Both kinds in one table, told apart by ``metric_type``."""
         picks = self.picks.withColumn("metric_type", F.lit(PICK_METRICS))
-        return picks.unionByName(self.signals.withColumn("metric_type", F.lit(SIGNAL_METRICS)), allowMissingColumns=True)
+        signals = self.signals.withColumn("metric_type", F.lit(SIGNAL_METRICS))
+        return picks.unionByName(signals, allowMissingColumns=True)
 
 
 def performance_by_signal(triggered: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
@@ -210,6 +211,10 @@ def shortlist_signal_record(triggered: DataFrame, signals: Sequence[Signal] = SI
     )
 
 
+def _all_present(*names: str) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def _stored_tally(triggered: DataFrame, *more_keys: Column) -> DataFrame:
     """The warmed-up bars boiled down to a few rows per ticker, stored because they are read several times."""
     warmed = triggered.where(F.col("start_date").isNotNull())

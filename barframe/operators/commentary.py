@@ -89,13 +89,14 @@ def recommend_picks(briefing: DataFrame, model: Model | None) -> DataFrame:
 
     opening = r"(?i)\A\W*(pick|skip)\b\W*"
     choice = F.nullif(F.lower(F.regexp_extract("reply", opening, 1)), F.lit(""))
+    verdict = F.when(F.col("prompt").isNull(), "rejected").otherwise(F.coalesce(choice, F.lit("unreviewed")))
     plain_briefing = F.concat_ws(" | ", "tier", "indicators_text", "backtest_text")
     explanation = F.when(choice.isNull(), plain_briefing).otherwise(F.regexp_replace("reply", opening, ""))
     has_no_choice = F.col("reply").isNotNull() & choice.isNull()
     return described.join(replies, "ticker", "left").select(
         "ticker",
         "tier",
-        F.when(F.col("prompt").isNull(), "rejected").otherwise(F.coalesce(choice, F.lit("unreviewed"))).alias("verdict"),
+        verdict.alias("verdict"),
         explanation.alias("explanation"),
         F.when(has_no_choice, "the reply gave no verdict").otherwise(F.col("failure")).alias("failure"),
     )

@@ -197,6 +197,7 @@ def _fit_logistic(training: DataFrame, inputs: Column) -> Column:
         if share in (None, 0, 1):
             return F.lit(0.5 if share is None else share)
         model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(training)
-    intercept, *slopes = (round(float(value), _COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients))
+    intercept = round(model.intercept, _COEFFICIENT_DECIMALS)
+    slopes = model.coefficients.toArray().round(_COEFFICIENT_DECIMALS).tolist()
     log_odds = intercept + total(inputs[index] * slope for index, slope in enumerate(slopes))
     return 1 / (1 + F.exp(-log_odds))

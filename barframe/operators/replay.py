@@ -4,14 +4,13 @@ import datetime as dt
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barframe.functions.numbers import percent_change
 from barframe.functions.series import BY_TICKER, Series
-from barframe.operators.backtest import with_warmup
-from barframe.operators.indicators import with_mfi
-from barframe.operators.screens import is_pick, tier_bars
+from barframe.operators.backtest import backtest_bars
+from barframe.operators.screens import is_pick
 from barframe.rules import DIAMOND, GOLDEN, HOLDING_DAYS, RULES_WITH_CCI, SILVER, MomentumRules
 from barframe.schemas import BAR_KEY
 from barframe.scratch import materialize
@@ -35,8 +34,9 @@ def replay_screen(
 
     The span depends on every ticker's indicators, so these are computed once and stored.
     """
-    warmed = with_warmup(tier_bars(with_mfi(bars), rules))
-    prepared = materialize(_with_lookahead(warmed, holding_days))
+    lookahead = _lookahead(holding_days)
+    tested = backtest_bars(bars, [lookahead], rules=rules)
+    prepared = materialize(tested.select(*BAR_KEY, "start_date", "tier", "score", "close_price", *lookahead))
     span = calendar_span(prepared)
     logger.info("The common calendar runs from %s to %s", *span)
     return _picks_as_of(prepared, span, holding_days)
@@ -71,23 +71,18 @@ def compounded_returns(daily: DataFrame) -> DataFrame:
     return stacked.withColumn("growth", F.product(1 + F.col("return_pct") / 100).over(curve.so_far))
 
 
-def _with_lookahead(warmed: DataFrame, holding_days: int) -> DataFrame:
-    """Give each bar what it needs to stand in for the dates up to its ticker's next bar.
+def _lookahead(holding_days: int) -> dict[str, Column]:
+    """What a bar needs to stand in for the dates up to its ticker's next bar.
 
     A holding period that starts before the next bar holds at most the next ``holding_days`` bars,
     so carrying those spares a range join.
     """
     high = F.when(F.col("high_price").isNotNull(), F.struct("high_price", "bar_date"))
-    return warmed.select(
-        *BAR_KEY,
-        "start_date",
-        "tier",
-        "score",
-        "close_price",
-        BY_TICKER.previous("bar_date").isNotNull().alias("has_earlier_bar"),
-        BY_TICKER.following("bar_date").alias("next_date"),
-        F.collect_list(high).over(BY_TICKER.in_order.rowsBetween(1, holding_days)).alias("next_highs"),
-    )
+    return {
+        "has_earlier_bar": BY_TICKER.previous("bar_date").isNotNull(),
+        "next_date": BY_TICKER.following("bar_date"),
+        "next_highs": F.collect_list(high).over(BY_TICKER.in_order.rowsBetween(1, holding_days)),
+    }
 
 
 def _picks_as_of(prepared: DataFrame, span: CalendarSpan, holding_days: int) -> DataFrame:

@@ -5,15 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barframe.functions import indicators
+from barframe.functions.layers import Layers, calculate
 from barframe.functions.numbers import above, at_least, at_most, below, holds, percent, total
 from barframe.functions.series import BY_TICKER, Series
 from barframe.operators.history import merge_copies
-from barframe.operators.indicators import (
-    with_momentum_indicators,
-    with_obv,
-    with_previous,
-    with_volume_surge,
-)
 from barframe.operators.keyed import first_per_key, salted_join
 from barframe.rules import (
     DIAMOND,
@@ -51,7 +47,7 @@ def is_pick(tier: str = "tier") -> Column:
     return F.col(tier) != NO_TIER
 
 
-def with_momentum_flags(indicators: DataFrame, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
+def with_momentum_flags(measured: DataFrame, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
     """Add the four ``FLAGS``, which are never null, and the previous bar's values that they read."""
 
     def rising(name: str) -> Column:
@@ -63,7 +59,7 @@ def with_momentum_flags(indicators: DataFrame, rules: MomentumRules = STANDARD_R
         "macd_flag": above(F.col("macd"), F.col("macd_signal")) & rising("macd"),
         "cci_flag": below(F.abs("cci"), rules.cci_limit),
     }
-    lagged = with_previous(indicators, ("rsi", "macd", "williams_r", "cci"))
+    lagged = calculate(measured, indicators.previous_values(("rsi", "macd", "williams_r", "cci")))
     return lagged.withColumns({name: holds(flag) for name, flag in flags.items()})
 
 
@@ -80,14 +76,19 @@ def with_score(flagged: DataFrame, rules: MomentumRules = STANDARD_RULES) -> Dat
     return flagged.withColumns({"score": score, "tier": tier_of(score), "conditions": conditions})
 
 
-def with_tiers(indicators: DataFrame, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
+def with_tiers(measured: DataFrame, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
     """Flag, score and tier rows that hold the momentum indicators."""
-    return with_score(with_momentum_flags(indicators, rules), rules)
+    return with_score(with_momentum_flags(measured, rules), rules)
+
 
+def tier_bars(bars: DataFrame, *extra: Layers, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
+    """Plain bars with their momentum indicators, flags, score and tier, plus any ``extra`` calculations."""
+    return with_tiers(calculate(bars, indicators.momentum(), *extra), rules)
 
-def tier_bars(bars: DataFrame, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
-    """Plain bars with their momentum indicators, flags, score and tier."""
-    return with_tiers(with_momentum_indicators(bars), rules)
+
+def signal_bars(bars: DataFrame, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
+    """Plain bars with their tier and the compound signal that fires on them."""
+    return with_signals(tier_bars(bars, indicators.obv(), indicators.volume_surge(), latest_mark(), rules=rules))
 
 
 def tier_bars_per_source(history: DataFrame, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
@@ -97,8 +98,8 @@ def tier_bars_per_source(history: DataFrame, rules: MomentumRules = STANDARD_RUL
     average then runs across two price scales. The first file that has a date supplies it.
     """
     per_file = Series(keys=("basket_id", "ticker"))
-    indicators = with_momentum_indicators(merge_copies(history, ("basket_id", *BAR_KEY)), per_file)
-    values = indicators.select(*BAR_KEY, "row_id", "rsi", "macd", "macd_signal", "williams_r", "cci")
+    measured = calculate(merge_copies(history, ("basket_id", *BAR_KEY)), indicators.momentum(per_file))
+    values = measured.select(*BAR_KEY, "row_id", *indicators.MOMENTUM_INDICATORS)
     return with_tiers(first_per_key(values, BAR_KEY, "row_id"), rules).select(*BAR_KEY, "tier")
 
 
@@ -108,7 +109,7 @@ def meeting_all_conditions(flagged: DataFrame) -> DataFrame:
 
 
 def with_signals(tiered: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """Add ``signal_name``, the compound signal that fires on a bar, and its ``CONFIRMATIONS``.
+    """Add ``signal_name``, the compound signal that fires, to tiered bars that hold the ``CONFIRMATIONS``.
 
     ``setup`` names the signal whose bands hold RSI and Williams %R while MACD is positive and above
     its signal line. The setup fires if at least one confirmation is true.
@@ -118,14 +119,8 @@ def with_signals(tiered: DataFrame, signals: Sequence[Signal] = SIGNALS) -> Data
         F.when(_within(F.col("rsi"), signal.rsi) & _within(F.col("williams_r"), signal.williams_r), signal.name)
         for signal in signals
     ]
-    with_volume = with_volume_surge(tiered if "obv" in tiered.columns else with_obv(tiered))
-    candidates = with_volume.withColumns(
-        {
-            "setup": F.when(above(macd, F.col("macd_signal")) & above(macd, 0), F.coalesce(*in_bands)),
-            "obv_rising": holds(F.col("obv") > BY_TICKER.previous("obv")),
-        }
-    )
-    return candidates.withColumn("signal_name", F.when(F.greatest(*CONFIRMATIONS), F.col("setup")))
+    setup = F.when(above(macd, F.col("macd_signal")) & above(macd, 0), F.coalesce(*in_bands))
+    return tiered.withColumns({"setup": setup, "signal_name": F.when(F.greatest(*CONFIRMATIONS), setup)})
 
 
 def signal_text(signals: Sequence[Signal] = SIGNALS) -> Column:
@@ -134,17 +129,17 @@ def signal_text(signals: Sequence[Signal] = SIGNALS) -> Column:
     return F.coalesce(*labels, F.lit(NO_SIGNAL_LABEL))
 
 
-def with_zones(indicators: DataFrame) -> DataFrame:
+def with_zones(measured: DataFrame) -> DataFrame:
     """Add the ``ZONES`` of the four oscillators, ``macd_sign`` and ``macd_diff``."""
     macd = F.col("macd")
     sign = F.when(above(macd, 0), 1).when(below(macd, 0), -1).when(macd.isNotNull(), 0)
     zones = {name: _zone_label(zone) for name, zone in ZONES.items()}
-    return indicators.withColumns({**zones, "macd_sign": sign, "macd_diff": macd - F.col("macd_signal")})
+    return measured.withColumns({**zones, "macd_sign": sign, "macd_diff": macd - F.col("macd_signal")})
 
 
-def with_is_latest(bars: DataFrame) -> DataFrame:
-    """Add ``is_latest``, true on each ticker's own last bar however old that is."""
-    return bars.withColumn("is_latest", BY_TICKER.following("bar_date").isNull())
+def latest_mark() -> Layers:
+    """``is_latest``, true on each ticker's own last bar however old that is."""
+    return [{"is_latest": BY_TICKER.following("bar_date").isNull()}]
 
 
 def with_latest_tier(tiered: DataFrame) -> DataFrame:
@@ -153,8 +148,8 @@ def with_latest_tier(tiered: DataFrame) -> DataFrame:
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:
-    """Each ticker's own last bar. Rows already marked by ``with_is_latest`` need no shuffle."""
-    return (bars if "is_latest" in bars.columns else with_is_latest(bars)).where("is_latest")
+    """Each ticker's own last bar. Rows that already carry the ``latest_mark`` need no shuffle."""
+    return (bars if "is_latest" in bars.columns else calculate(bars, latest_mark())).where("is_latest")
 
 
 def shortlist(tiered: DataFrame) -> DataFrame:

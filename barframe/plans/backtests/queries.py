@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barframe.operators import backtest, replay, screens, sweeps
+from barframe.functions.layers import calculate
+from barframe.operators import backtest, replay, sweeps
 from barframe.operators.distributions import return_quantiles
 from barframe.plans.inputs import stored_bars
 from barframe.schemas import BAR_KEY
@@ -19,7 +20,7 @@ def warmup_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_peak_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every bar, the best high of the next five calendar days and the return to it."""
-    return backtest.with_forward_peak(stored_bars(spark, data_dir)).select(*BAR_KEY, "close_price", *_OUTCOME)
+    return calculate(stored_bars(spark, data_dir), backtest.forward_peak()).select(*BAR_KEY, "close_price", *_OUTCOME)
 
 
 def historical_picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +104,4 @@ def _picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _triggered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest.with_triggers(screens.with_signals(_tested(spark, data_dir)))
+    return backtest.trigger_bars(stored_bars(spark, data_dir))

@@ -17,7 +17,8 @@ _BARS_CHOICE = re.compile(r"^-- bars: (\w+)$", re.MULTILINE)
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every subject's ``queries`` module."""
-    modules = [import_module(f"{__package__}.{path.parent.name}.queries") for path in sorted(_ROOT.glob("*/queries.py"))]
+    subjects = sorted(path.parent.name for path in _ROOT.glob("*/queries.py"))
+    modules = [import_module(f"{__package__}.{subject}.queries") for subject in subjects]
     return {
         name: function
         for module in modules

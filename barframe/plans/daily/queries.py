@@ -26,13 +26,13 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAUL
 
 def daily_tier_log_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier log after each followed ticker's latest tier has been recorded."""
-    latest = screens.latest_bars(screens.tier_bars(_followed_bars(spark, data_dir)))
+    latest = screens.latest_bars(screens.tier_bars(_followed_bars(spark, data_dir), screens.latest_mark()))
     return record_latest_bars(_stored_logs(spark, data_dir, scratch_folder(spark)).tiers, latest)
 
 
 def daily_backtest_log_update(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The backtest log after the run's pick and signal metrics have been recorded."""
-    triggered = backtest.with_triggers(screens.with_signals(backtest.backtest_bars(_followed_bars(spark, data_dir))))
+    triggered = backtest.trigger_bars(_followed_bars(spark, data_dir))
     log = _stored_logs(spark, data_dir, scratch_folder(spark)).backtests
     return record_metrics(log, backtest.measure_run(triggered), table(spark, data_dir, "basket_members"), run_date)
 

@@ -5,16 +5,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barframe.functions.indicators import MOMENTUM_INDICATORS, all_indicators, mfi, momentum
+from barframe.functions.layers import calculate
 from barframe.jobs.series import store_shortlist_series
 from barframe.operators import screens
-from barframe.operators.indicators import with_indicators, with_mfi, with_momentum_indicators
 from barframe.operators.keyed import top_per_key
 from barframe.plans.inputs import DEFAULT_RUN_DATE, stored_bars, table
 from barframe.rules import RULES_WITH_CCI, ZONES
 from barframe.schemas import BAR_KEY
 from barframe.scratch import scratch_folder
 
-_MOMENTUM = ("rsi", "macd", "macd_signal", "williams_r", "cci")
 _VERDICT = ("score", "tier", "conditions")
 
 
@@ -31,18 +31,18 @@ def momentum_tiers_with_cci(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars on which all four momentum conditions held at once."""
-    return screens.meeting_all_conditions(_tiered(spark, data_dir)).select(*BAR_KEY, *_MOMENTUM)
+    return screens.meeting_all_conditions(_tiered(spark, data_dir)).select(*BAR_KEY, *MOMENTUM_INDICATORS)
 
 
 def compound_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that fire a compound signal, with what confirmed it."""
-    fired = screens.with_signals(_tiered(spark, data_dir)).where(F.col("signal_name").isNotNull())
+    fired = screens.signal_bars(stored_bars(spark, data_dir)).where(F.col("signal_name").isNotNull())
     return fired.select(*BAR_KEY, "signal_name", *screens.CONFIRMATIONS)
 
 
 def indicator_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar as overbought, oversold or neutral on four oscillators, with MACD's side and spread."""
-    oscillators = with_momentum_indicators(with_mfi(stored_bars(spark, data_dir)))
+    oscillators = calculate(stored_bars(spark, data_dir), momentum(), mfi())
     return screens.with_zones(oscillators).select(*BAR_KEY, *ZONES, "macd_sign", "macd_diff")
 
 
@@ -54,13 +54,13 @@ def latest_two_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's own last bar: its indicators, their previous values, its tier and reasons."""
     previous = ("rsi_prev", "macd_prev", "williams_r_prev", "cci_prev")
-    latest = screens.latest_bars(_tiered(spark, data_dir))
-    return latest.select(*BAR_KEY, "close_price", *_MOMENTUM, *previous, *_VERDICT)
+    latest = screens.latest_bars(screens.tier_bars(stored_bars(spark, data_dir), screens.latest_mark()))
+    return latest.select(*BAR_KEY, "close_price", *MOMENTUM_INDICATORS, *previous, *_VERDICT)
 
 
 def latest_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that are a pick on their last bar, with the reasons and the signal firing there."""
-    return screens.shortlist_report(screens.with_signals(_tiered(spark, data_dir)))
+    return screens.shortlist_report(screens.signal_bars(stored_bars(spark, data_dir)))
 
 
 def basket_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def basket_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortlist_series_by_tier(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The shortlisted tickers' indicator series, as stored in folders by run date and tier."""
-    tiered = screens.with_tiers(with_indicators(stored_bars(spark, data_dir)))
+    tiered = screens.with_tiers(calculate(stored_bars(spark, data_dir), all_indicators()))
     return store_shortlist_series(tiered, run_date, scratch_folder(spark))
 
 

@@ -48,7 +48,7 @@ def write_bars_csv(
 
 
 class BarsCsvTable(VersionedTable):
-    """A price history whose versions are CSV in one layout."""
+    """A price history kept as CSV. New versions are written in ``layout``; stored ones may have either."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Sequence[str] = HISTORY_LAYOUT):
         super().__init__(spark, path, BARS)
@@ -58,7 +58,8 @@ class BarsCsvTable(VersionedTable):
         write_bars_csv(rows, folder, self._layout)
 
     def _load(self, folder: str, schema: StructType | None) -> DataFrame:
-        declared = StructType([StructField(header, BARS[HEADERS[header]].dataType) for header in self._layout])
+        layout = self.spark.read.csv(folder, header=True).columns
+        declared = StructType([StructField(header, BARS[HEADERS[header]].dataType) for header in layout])
         reader = self.spark.read.options(header=True, enforceSchema=False, multiLine=True, **_READ_DIALECT)
         return reader.csv(folder, declared).withColumnsRenamed(HEADERS).select(BARS.names)
 

@@ -101,7 +101,8 @@ class CatalogTable(VersionedTable):
     def _check_can_hold(self, rows: DataFrame) -> None:
         description = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": self.name})
         details = {row.col_name: row.data_type for row in description.collect()}
-        if details.get("Provider", "").lower() != "parquet" or {"# Partition Information", "Num Buckets"} & set(details):
+        is_divided = "# Partition Information" in details or "Num Buckets" in details
+        if is_divided or details.get("Provider", "").lower() != "parquet":
             raise ValueError(f"{self.name} is not a plain, unpartitioned Parquet table")
         types = dict(self.read().dtypes)
         if clashes := [name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type]:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from barframe.functions.indicators import CCI_BARS, SMOOTHING_STATE, WILLIAMS_BARS, momentum
+from barframe.functions.layers import calculate
 from barframe.functions.numbers import holds
 from barframe.functions.series import BY_TICKER
 from barframe.operators.history import clean_delta
-from barframe.operators.indicators import CCI_BARS, SMOOTHING_STATE, WILLIAMS_BARS, with_momentum_indicators
 from barframe.operators.keyed import replace_rows
 from barframe.operators.screens import with_tiers
 from barframe.rules import STANDARD_RULES, MomentumRules
@@ -78,24 +79,20 @@ class TierStream(StreamJob):
         if not rebuilt.isEmpty():
             whole = self.history.bars.read(before=batch_id, matching=rebuilt).select(*BAR_KEY, *_PRICES)
             bars = bars.unionByName(whole, allowMissingColumns=True)
-        starts = affected.select("ticker", "revised_from", F.when(~needs_history, F.col("resume_on")).alias("resume_on"))
-        return replace_rows(bars, revised, BAR_KEY).join(starts, "ticker")
+        resume_on = F.when(~needs_history, F.col("resume_on")).alias("resume_on")
+        return replace_rows(bars, revised, BAR_KEY).join(affected.select("ticker", "revised_from", resume_on), "ticker")
 
     def _assess(self, bars: DataFrame, *carried: str, resume_on: str | None = None) -> DataFrame:
         """The bars with their tiers, their ticker's next ``resume_on`` and, within its tail, ``tail_bar``."""
-        tiered = with_tiers(with_momentum_indicators(bars, resume_on=resume_on), self._rules)
         has_change = F.col("close_price").isNotNull() & BY_TICKER.previous("close_price").isNotNull()
         is_settled = BY_TICKER.following("bar_date", self._revisable_bars).isNotNull()
-        marked = tiered.withColumns(
-            {
-                "can_resume": has_change & is_settled & F.col("changes_seen").isNotNull(),
-                "needed_until": BY_TICKER.following("bar_date", _LOOK_BACK),
-            }
-        )
-        next_start = F.max(F.when(F.col("can_resume"), F.col("bar_date"))).over(BY_TICKER.whole)
+        marks = [{"can_resume": has_change & is_settled, "needed_until": BY_TICKER.following("bar_date", _LOOK_BACK)}]
+        has_state = F.col("changes_seen").isNotNull()
+        next_start = F.max(F.when(F.col("can_resume") & has_state, F.col("bar_date"))).over(BY_TICKER.whole)
+        measured = calculate(bars, momentum(resume_on=resume_on), marks).withColumn("resume_on", next_start)
         is_in_tail = ~holds(F.col("needed_until") < F.col("resume_on"))
         tail_bar = F.when(is_in_tail, F.struct(*_TAIL_BAR.names).cast(_TAIL_BAR)).alias("tail_bar")
-        return marked.withColumn("resume_on", next_start).select(*_TIERS.names, "resume_on", tail_bar, *carried)
+        return with_tiers(measured, self._rules).select(*_TIERS.names, "resume_on", tail_bar, *carried)
 
 
 def _tails_of(assessed: DataFrame) -> DataFrame:
