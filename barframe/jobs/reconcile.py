@@ -30,7 +30,7 @@ class Reconciliation(NamedTuple):
     profile: DataFrame
 
 
-def reconcile(
+def reconcile_table(
     records: DataFrame,
     file_format: FileFormat,
     table: DataFrame | str,

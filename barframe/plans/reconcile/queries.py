@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barframe.jobs.reconcile import Reconciliation, reconcile
+from barframe.jobs.reconcile import Reconciliation, reconcile_table
 from barframe.jobs.rejects import set_aside
 from barframe.operators.reconcile import as_trimmed_text, count_differences, drill_down, table_minus_file
 from barframe.plans.inputs import table
@@ -66,4 +66,4 @@ def _table_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reconciled(spark: SparkSession, data_dir: str) -> Reconciliation:
     ledger = table(spark, data_dir, "ledger_table")
-    return reconcile(_records(spark, data_dir), _FORMAT, ledger, scratch_folder(spark), _COLUMNS)
+    return reconcile_table(_records(spark, data_dir), _FORMAT, ledger, scratch_folder(spark), _COLUMNS)

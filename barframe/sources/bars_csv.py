@@ -9,10 +9,10 @@ from pyspark.sql.types import StructField, StructType
 
 from barframe.functions.dates import parse_utc_date
 from barframe.operators.history import with_finite_prices, with_typed_values
-from barframe.schemas import BARS
+from barframe.schemas import BARS, LONG, TEXT, schema_of
 from barframe.scratch import materialize
 from barframe.sources import filesystem
-from barframe.sources.tables import VersionedTable
+from barframe.sources.tables import VersionedTable, no_rows
 
 # The header names of the bar columns, and the two orders in which files carry them.
 HEADERS = {
@@ -36,6 +36,8 @@ _DIALECT = {
 # With a null token that never occurs, an empty cell is still null but a quoted empty one is text.
 _READ_DIALECT = {**_DIALECT, "nullValue": "\0"}
 _ROWS_PER_FILE = 2_000_000
+_LINE_ORDER = schema_of(file_block_start=LONG, row=LONG)
+_LOCATED_BARS = StructType([*BARS, *schema_of(source_file=TEXT, line_order=_LINE_ORDER)])
 
 
 def write_bars_csv(
@@ -64,13 +66,15 @@ class BarsCsvTable(VersionedTable):
         return reader.csv(folder, declared).withColumnsRenamed(HEADERS).select(BARS.names)
 
 
-def read_bars_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_bars_csv(spark: SparkSession, path: str, missing_ok: bool = False, multi_line: bool = False) -> DataFrame:
     """Typed bars from a CSV file, a folder of them in any mix of layouts, or a ``BarsCsvTable``.
 
     Columns bind by each file's own header, and unreadable cells become null. ``source_file`` and
-    ``line_order`` say where a row stood. Only quoted line breaks need ``multi_line``, which keeps
-    Spark from splitting large files.
+    ``line_order`` say where a row stood. With ``missing_ok`` a missing path has no rows. Only quoted
+    line breaks need ``multi_line``, which keeps Spark from splitting large files.
     """
+    if missing_ok and not filesystem.exists(spark, path):
+        return no_rows(spark, _LOCATED_BARS)
     path = (BarsCsvTable(spark, path).versions() or [path])[-1]
     headers = materialize(_headers(spark, path))
     width = headers.agg(F.max(F.size("header"))).first()[0] or len(HEADERS)
@@ -78,18 +82,18 @@ def read_bars_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
     reader = spark.read.options(multiLine=multi_line, **_READ_DIALECT)
     lines = reader.csv(path, ", ".join(f"{cell} string" for cell in cells)).select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_order"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("line_order"),
         F.array(*cells).alias("cells"),
     )
     by_header = {name: F.get("cells", F.array_position("header", header) - 1) for header, name in HEADERS.items()}
     text = lines.join(headers, "source_file").withColumns(by_header)
     typed = with_typed_values(text.where(~F.col("bar_date").eqNullSafe("Date")))
     dated = typed.withColumn("bar_date", parse_utc_date(F.col("bar_date")))
-    return dated.select(*BARS.names, "source_file", "line_order")
+    return dated.select(_LOCATED_BARS.names)
 
 
-def read_histories(spark: SparkSession, paths: Sequence[str], skip_missing: bool = False) -> DataFrame | None:
-    """Several histories as one, ready for ``merge_copies``; None if all of them were skipped.
+def read_histories(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Several CSV histories as one, ready for ``merge_copies``.
 
     ``basket_id`` is the position of a row's source in ``paths``, and ``row_id`` sorts in reading
     order, so the first source and its first line win.
@@ -97,10 +101,7 @@ def read_histories(spark: SparkSession, paths: Sequence[str], skip_missing: bool
     sources = [
         read_bars_csv(spark, path).withColumn("basket_id", F.lit(position).cast("long"))
         for position, path in enumerate(paths)
-        if not skip_missing or filesystem.exists(spark, path)
     ]
-    if not sources:
-        return None
     row_id = F.struct("basket_id", "source_file", "line_order").alias("row_id")
     rows = reduce(DataFrame.union, sources).where(F.col("ticker").isNotNull())
     return rows.select(row_id, "basket_id", *BARS.names)
