@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression is slow for plans as wide as the indicators'.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One indicator query generates about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
