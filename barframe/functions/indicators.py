@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barframe.functions.layers import Layers, side_by_side
-from barframe.functions.numbers import above, below, finite, holds, percent
+from barframe.functions.numbers import above, below, finite, holds, percent, total
 from barframe.functions.series import BY_TICKER, Series
 from barframe.functions.smoothing import average_from_zero, exponential_average, weight_of_span
 
@@ -34,6 +34,8 @@ MOMENTUM_INDICATORS = ("rsi", "macd", "macd_signal", "williams_r", "cci")
 # All that MACD and RSI remember of the bars so far.
 SMOOTHING_STATE = ("ema12", "ema26", "macd_signal", "average_gain", "average_loss", "changes_seen")
 
+_SMA_PIECE_BARS = 25
+
 
 def all_indicators(series: Series = BY_TICKER) -> Layers:
     """The ``INDICATORS`` with their standard look-backs."""
@@ -52,12 +54,23 @@ def momentum(series: Series = BY_TICKER, resume_on: str | None = None) -> Layers
 
 
 def sma(lengths: Iterable[int] = SMA_BARS, series: Series = BY_TICKER) -> Layers:
-    """``sma<n>``, the mean of the last ``n`` closes, for each length."""
-    close, sums, means = F.col("close_price"), {}, {}
+    """``sma<n>``, the mean of the last ``n`` closes, for each length.
+
+    Spark adds up a sliding window afresh for every row, so a long one is put together from the sums
+    of short pieces. Unlike a difference of running totals, that forgets an outlier completely.
+    """
+    close, piece_sums, earlier_sums, means = F.col("close_price"), {}, {}, {}
     for length in lengths:
-        sums[f"_close_sum{length}"] = F.when(series.has_last(length, close), F.sum(close).over(series.last(length)))
-        means[f"sma{length}"] = finite(F.col(f"_close_sum{length}")) / length
-    return [sums, means]
+        pieces = []
+        for offset in range(0, length, _SMA_PIECE_BARS):
+            size = min(_SMA_PIECE_BARS, length - offset)
+            window, piece, earlier = series.last(size), f"_closes{size}", f"_closes{size}_from{offset}"
+            if piece not in piece_sums:
+                piece_sums[piece] = F.when(F.count(close).over(window) == size, F.sum(close).over(window))
+            earlier_sums[earlier] = series.previous(piece, offset)
+            pieces.append(F.col(earlier))
+        means[f"sma{length}"] = finite(total(pieces)) / length
+    return [piece_sums, earlier_sums, means]
 
 
 def macd(
@@ -116,7 +129,7 @@ def mfi(length: int = MFI_BARS, series: Series = BY_TICKER) -> Layers:
     is_defined = (F.col("_flows") == length) & (money_out != 0)
     return [
         {"_typical_move": typical - series.previous(typical)},
-        {name: total.over(window) for name, total in sums.items()},
+        {name: aggregate.over(window) for name, aggregate in sums.items()},
         {"mfi": F.when(is_defined, finite(percent(money_in, money_in + money_out)))},
     ]
 

@@ -39,8 +39,7 @@ def salted_join(
     ``spread_by`` columns. Lookup rows are copied only to the salts that their key really uses, so
     ordinary keys cost no replication. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_shuffle_partitions(rows))))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -67,6 +66,18 @@ def replace_rows(
     return null_safe_join(stored, replaced, keys, "left_anti").unionByName(new, allowMissingColumns=True)
 
 
+def repeat_rows(rows: DataFrame, times: str, run_length: int = 10_000) -> DataFrame:
+    """Each row as often as its column ``times`` says. Very many copies are made in runs, by many tasks."""
+    count = named(times)
+    runs = rows.where(count > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(run_length))))
+    copies = F.sequence("_first", F.least(F.col("_first") + run_length - 1, count))
+    return runs.repartition(_shuffle_partitions(rows)).withColumn("_copy", F.explode(copies)).drop("_first", "_copy")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _one_per_key(
     choose: Callable[..., Column],
     rows: DataFrame,

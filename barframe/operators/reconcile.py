@@ -1,13 +1,14 @@
 """Comparing a table with the files it was loaded from. Neither side needs a key."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barframe.functions.text import named, strip
-from barframe.operators.keyed import null_safe_join
+from barframe.operators.keyed import null_safe_join, repeat_rows
 
 TABLE_SIDE = "table"
 FILE_SIDE = "file"
@@ -39,7 +40,7 @@ def table_minus_file(table: DataFrame, file: DataFrame, mode: Difference = "uniq
     row once however often it occurs, and ``all`` reports every copy beyond those in the file.
     """
     if mode == "all":
-        return table.exceptAll(file.select(*map(named, table.columns)))
+        return repeat_rows(count_differences(table, file), "table_surplus").select(*map(named, table.columns))
     is_reported = {"unique": F.col("table_count") == 1, "distinct": F.lit(True)}[mode]
     missing = count_occurrences(table, file).where(is_reported & (F.col("file_count") == 0))
     return missing.drop("table_count", "file_count")
@@ -63,10 +64,7 @@ def drill_down(table: DataFrame, file: DataFrame, wanted: DataFrame) -> DataFram
 
 def profile_columns(sides: Mapping[str, DataFrame]) -> DataFrame:
     """The type, row count and non-null count of every column of every named side."""
-    first, *others = (_profile(side, rows) for side, rows in sides.items())
-    for other in others:
-        first = first.union(other)
-    return first
+    return reduce(DataFrame.union, (_profile(side, rows) for side, rows in sides.items()))
 
 
 def _profile(side: str, rows: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """Working space for intermediate results, in the folder that the whole cluster shares."""
 
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barframe.sources import filesystem
+from barframe.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return filesystem.make_temporary_folder(spark, _shared_root(spark))
+    return TemporaryFolder(spark, _shared_root(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,19 +24,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and later readers still get column
     pruning, filter pushdown and true size statistics.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_reread(scratch_folder(rows.sparkSession), rows)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows cached within the block. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize`` whose results last only for the block, for work that repeats endlessly."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
     try:
-        yield rows
+        yield partial(_write_and_reread, folder.path)
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+def _write_and_reread(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

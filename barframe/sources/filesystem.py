@@ -26,13 +26,22 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     store.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a fresh name in ``parent``. Only that folder is removed when the application ends."""
-    path = f"{parent}/barframe-{uuid.uuid4().hex}"
-    store, location = _locate(spark, path)
-    store.mkdirs(location)
-    store.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder with a fresh name in ``parent``, removed at the latest when the application ends.
+
+    These folders are the only thing that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/barframe-{uuid.uuid4().hex}"
+        self._store, self._own_folder = _locate(spark, self.path)
+        self._store.mkdirs(self._own_folder)
+        self._store.deleteOnExit(self._own_folder)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._store.delete(self._own_folder, True)
+        self._store.cancelDeleteOnExit(self._own_folder)
 
 
 def absolute(spark: SparkSession, path: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barframe.operators.tier_moves import list_upgrades, tier_records
 from barframe.schemas import BAR_KEY, DATE, TEXT, TIER_LOG, schema_of
-from barframe.scratch import cached
+from barframe.scratch import workspace
 from barframe.sources.incremental import IncrementalTable
 from barframe.streaming.base import StreamJob
 
@@ -20,10 +20,11 @@ class UpgradeAlerts(StreamJob):
         self._alerts = IncrementalTable(spark, f"{folder}/alerts", _ALERTS, BAR_KEY)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        tickers = batch.select("ticker").distinct()
-        known = self._records.read(before=batch_id, matching=tickers)
-        with cached(tier_records(known.unionByName(batch))) as records:
-            self._records.upsert(batch_id, records.join(batch.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi"))
+        with workspace(self.spark) as keep:
+            arrived = keep(tier_records(batch))
+            tickers = arrived.select("ticker").distinct()
+            records = keep(tier_records(self._records.read(before=batch_id, matching=tickers).unionByName(arrived)))
+            self._records.upsert(batch_id, records.join(arrived, list(BAR_KEY), "left_semi"))
             self._alerts.revise(batch_id, self._alerts.read(before=batch_id, matching=tickers), list_upgrades(records))
 
     def result(self) -> DataFrame:

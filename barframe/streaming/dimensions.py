@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from barframe.functions.text import named
 from barframe.operators.dimensions import VALIDITY, Versioning, with_validity
 from barframe.schemas import BOOLEAN, DATE, schema_of
-from barframe.scratch import cached
+from barframe.scratch import workspace
 from barframe.sources.incremental import IncrementalTable
 from barframe.sources.tables import no_rows
 from barframe.streaming.base import StreamJob
@@ -33,11 +33,12 @@ class DimensionStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         keys = batch.select(*map(named, self._versioning.keys)).distinct()
-        with cached(self._dimension.read(before=batch_id, matching=keys)) as old:
+        with workspace(self.spark) as keep:
+            old = keep(self._dimension.read(before=batch_id, matching=keys))
             # Rows without a tie-break never were versions; the first version of their key replaces them.
             earlier = old.where(named(self._versioning.tie_break).isNotNull()).drop(*VALIDITY)
-            with cached(with_validity(earlier.unionByName(batch).distinct(), self._versioning)) as new:
-                self._dimension.revise(batch_id, old, new)
+            new = keep(with_validity(earlier.unionByName(batch).distinct(), self._versioning))
+            self._dimension.revise(batch_id, old, new)
 
     def result(self) -> DataFrame:
         return self._dimension.read()

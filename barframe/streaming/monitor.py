@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barframe.functions.dates import parse_utc_date
 from barframe.operators.audits import feed_health
 from barframe.schemas import BOOLEAN, DATE, LONG, TEXT, UTC_TIME, schema_of
-from barframe.scratch import cached
+from barframe.scratch import workspace
 from barframe.sources.incremental import IncrementalTable
 from barframe.streaming.base import StreamJob
 
@@ -38,7 +38,8 @@ class FetchMonitor(StreamJob):
         described = batch.withColumns(
             {"fetch_date": F.col("fetched_at").cast("date"), "is_undated": parse_utc_date(F.col("date_text")).isNull()}
         )
-        with cached(described.select(_DELIVERIES.names).distinct()) as arrived:
+        with workspace(self.spark) as keep:
+            arrived = keep(described.select(_DELIVERIES.names).distinct())
             is_recent = F.col("fetch_date") >= F.lit(arrived.agg(F.min("fetch_date")).first()[0])
             known = self._deliveries.read(before=batch_id).where(is_recent)
             self._deliveries.upsert(batch_id, arrived.join(known, "delta_id", "left_anti"))

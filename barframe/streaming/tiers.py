@@ -18,7 +18,7 @@ from barframe.operators.keyed import replace_rows
 from barframe.operators.screens import with_tiers
 from barframe.rules import STANDARD_RULES, MomentumRules
 from barframe.schemas import BAR_KEY, DATE, DOUBLE, INT, TEXT, schema_of
-from barframe.scratch import cached
+from barframe.scratch import workspace
 from barframe.sources.incremental import IncrementalTable
 from barframe.streaming.base import StreamJob
 from barframe.streaming.history import HistoryStream
@@ -51,22 +51,24 @@ class TierStream(StreamJob):
         """Take the stored bars and their tiers as the state before the first batch, unless there is one."""
         self.history.start_from(bars)
         if not self._tails.has_started:
-            with cached(self._assess(self.history.bars.read(before=0))) as assessed:
+            with workspace(self.spark) as keep:
+                assessed = keep(self._assess(self.history.bars.read(before=0)))
                 self._tiers.start_from(assessed)
                 self._tails.start_from(_tails_of(assessed))
         return self
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(clean_delta(batch).accepted) as fetched, cached(self.history.merge(fetched, batch_id)) as merged:
-            self.history.bars.upsert(batch_id, merged)
+        with workspace(self.spark) as keep:
+            merged = keep(self.history.merge(keep(clean_delta(batch).accepted), batch_id))
             revised = merged.where("is_revised").select(*BAR_KEY, *_PRICES)
             first_revisions = revised.groupBy("ticker").agg(F.min("bar_date").alias("revised_from"))
-            tails = self._tails.read(before=batch_id)
-            with cached(first_revisions.join(tails, "ticker", "left")) as affected:
-                series = self._series_to_assess(affected, revised, batch_id)
-                with cached(self._assess(series, "revised_from", resume_on="resume_on")) as assessed:
-                    self._tiers.upsert(batch_id, assessed.where(F.col("bar_date") >= F.col("revised_from")))
-                    self._tails.upsert(batch_id, _tails_of(assessed))
+            affected = keep(first_revisions.join(self._tails.read(before=batch_id), "ticker", "left"))
+            series = self._series_to_assess(affected, revised, batch_id)
+            assessed = keep(self._assess(series, "revised_from", resume_on="resume_on"))
+
+            self.history.bars.upsert(batch_id, merged)
+            self._tiers.upsert(batch_id, assessed.where(F.col("bar_date") >= F.col("revised_from")))
+            self._tails.upsert(batch_id, _tails_of(assessed))
 
     def result(self) -> DataFrame:
         return self._tiers.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barframe.schemas import BARS, DATE, INT, LONG, TEXT, UTC_TIME, schema_of
-from barframe.scratch import cached
+from barframe.scratch import workspace
 from barframe.sources import vendor
 from barframe.sources.incremental import IncrementalTable
 from barframe.streaming.base import StreamJob
@@ -26,7 +26,8 @@ class VendorStream(StreamJob):
         self._loads = IncrementalTable(spark, f"{folder}/loads", _LOADS)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(vendor.parse_lines(batch.hint("rebalance"))) as lines:
+        with workspace(self.spark) as keep:
+            lines = keep(vendor.parse_lines(batch.hint("rebalance")))
             bars, undated = vendor.split_by_readability(lines)
             self.bars.upsert(batch_id, bars)
             self.bad_lines.upsert(batch_id, undated)

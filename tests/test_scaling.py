@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barframe.operators.dimensions import Versioning, with_validity
-from barframe.operators.keyed import null_safe_join, salted_join
+from barframe.operators.keyed import null_safe_join, repeat_rows, salted_join
 from barframe.plans.catalog import all_queries
-from tests.samples import session_settings, tuples
+from tests.samples import frame, session_settings, tuples
 
 QUERIES = all_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -82,6 +82,12 @@ def test_adaptive_execution_can_split_a_hot_key_of_a_null_safe_join(spark, capsy
         assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_very_many_copies_of_a_row_are_made_by_many_tasks(spark):
+    copies = repeat_rows(frame(spark, "name string, times long", [("hot", 1005), ("one", 1), ("none", 0)]), "times", 10)
+    assert tuples(copies.groupBy("name").count()) == [("hot", 1005), ("one", 1)]
+    assert largest_share(copies) < 0.2
+
+
 def test_one_keys_versions_are_dated_in_parallel(spark):
     loaded = F.timestamp_seconds(F.col("id") * 600).cast("timestamp_ntz")
     versions = skewed_rows(spark).withColumn("load_timestamp", loaded)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barframe.schemas import LONG, TEXT, schema_of
-from barframe.scratch import SHARED_FOLDER_SETTING, materialize
+from barframe.scratch import SHARED_FOLDER_SETTING, materialize, workspace
+from barframe.sources import filesystem
 from barframe.sources.commits import Commits, ConcurrentWriteError
 from barframe.sources.incremental import IncrementalTable
 from barframe.sources.tables import CatalogTable, VersionedTable
@@ -90,3 +91,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
     assert tuples(stored) == [(1, "a")]
+
+
+def test_a_workspace_removes_its_own_results(spark):
+    with workspace(spark) as keep:
+        files = keep(frame(spark, PAIRS, [(1, "a")])).inputFiles()
+        assert all(filesystem.exists(spark, path) for path in files)
+    assert files and not any(filesystem.exists(spark, path) for path in files)
