@@ -187,17 +187,22 @@ def volume_surge(length: int = VOLUME_BARS, factor: Fraction = SURGE_FACTOR, ser
     """``volume_mean<length>`` and two flags for a volume above ``factor`` times the recent mean.
 
     ``is_surge`` needs a volume on every bar of the window; ``above_known_volumes`` compares with
-    whatever volumes the window has. Both use whole numbers, so a tie is never a surge.
+    whatever volumes the window has. Volumes are summed in 32-bit halves, which cannot overflow and
+    keeps the comparison exact at a fraction of the cost of decimals. A tie is never a surge.
     """
-    volume, window = F.col("volume").cast("decimal(19,0)"), series.last(length)
-    volume_sum, volume_count = F.col("_volume_sum"), F.col("_volume_count")
-    is_complete = volume_count == length
-    is_high = holds(volume * (volume_count * factor.denominator) > volume_sum * factor.numerator)
+    window, count = series.last(length), F.col("_volumes")
+    halves = {"_upper_sum": F.shiftright("volume", 32), "_lower_sum": F.col("volume").bitwiseAND(2**32 - 1)}
+    upper_excess, lower_excess = (
+        half * count * factor.denominator - F.col(name) * factor.numerator for name, half in halves.items()
+    )
+    is_high = holds(upper_excess * 2.0**32 + lower_excess > 0)
+    mean = (F.col("_upper_sum") * 2.0**32 + F.col("_lower_sum")) / length
+    sums = {name: F.sum(half).over(window) for name, half in halves.items()}
     return [
-        {"_volume_sum": F.sum(volume).over(window), "_volume_count": F.count("volume").over(window)},
+        {**sums, "_volumes": F.count("volume").over(window)},
         {
-            f"volume_mean{length}": F.when(is_complete, volume_sum.cast("double") / length),
-            "is_surge": is_complete & is_high,
+            f"volume_mean{length}": F.when(count == length, mean),
+            "is_surge": (count == length) & is_high,
             "above_known_volumes": is_high,
         },
     ]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 TOLERANCE = 1e-9
 
 _DECIMAL_NUMBER = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
+# The usual spellings, which cannot overflow and so need no further checks.
 _SHORT_INTEGER = r"\A-?\d{1,18}\z"
+_SHORT_DECIMAL = r"\A-?\d{1,18}(\.\d++)?\z"
 
 
 def finite(value: Column) -> Column:
@@ -68,7 +70,8 @@ def determinant(matrix: Sequence[Sequence[Column]]) -> Column:
 
 def parse_double(text: Column) -> Column:
     """The text as a finite decimal number, else null. A plain cast would also accept ``1f`` or ``inf``."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_SHORT_DECIMAL), number).when(text.rlike(_DECIMAL_NUMBER), finite(number))
 
 
 def parse_long(text: Column) -> Column:

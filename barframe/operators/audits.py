@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barframe.functions.series import Series
@@ -14,14 +14,13 @@ from barframe.schemas import BAR_KEY, BAR_VALUES, PRICES
 def coverage(history: DataFrame) -> DataFrame:
     """Rows, distinct bars and the date range per ticker, plus one overall row with ``is_total`` set."""
     per_ticker = (
-        history.groupBy(*BAR_KEY)
-        .count()
+        _by_month(history, ["ticker"])
         .groupBy("ticker")
         .agg(
-            F.sum("count").alias("stored_rows"),
-            F.count("bar_date").alias("bar_count"),
-            F.min("bar_date").alias("first_date"),
-            F.max("bar_date").alias("last_date"),
+            F.sum("stored_rows").alias("stored_rows"),
+            F.coalesce(F.sum(F.bit_count("days")), F.lit(0)).alias("bar_count"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
         )
         .withColumns({"is_total": F.lit(False), "ticker_count": F.lit(1).cast("long")})
     )
@@ -47,21 +46,19 @@ def file_quality(history: DataFrame) -> DataFrame:
         "inconsistent_rows": is_inconsistent,
         "conflicting_rows": F.col("close_price") != F.col("winning_close"),
     }
-    per_file = Series(keys=("basket_id", "ticker"))
-    per_date = (
-        null_safe_join(rows, _disputed_closes(rows), BAR_KEY, "left")
-        .groupBy("basket_id", *BAR_KEY)
-        .agg(F.count("*").alias("stored_rows"), *(F.count_if(test).alias(name) for name, test in findings.items()))
-        .withColumn("gap_days", F.datediff("bar_date", per_file.previous("bar_date")))
-    )
-    return per_date.groupBy(*per_file.keys).agg(
-        F.sum("stored_rows").alias("stored_rows"),
-        F.sum("undated_rows").alias("undated_rows"),
-        (F.sum("stored_rows") - F.sum("undated_rows") - F.count("bar_date")).alias("repeated_rows"),
-        F.sum("incomplete_rows").alias("incomplete_rows"),
-        F.sum("inconsistent_rows").alias("inconsistent_rows"),
-        F.sum("conflicting_rows").alias("conflicting_rows"),
-        F.max("gap_days").alias("longest_gap_days"),
+    per_file = Series(keys=("basket_id", "ticker"), date="month")
+    compared = null_safe_join(rows, _disputed_closes(rows), BAR_KEY, "left")
+    months = _by_month(compared, per_file.keys, *(F.count_if(test).alias(name) for name, test in findings.items()))
+
+    skipped_days = F.split(F.btrim(F.bin("days"), F.lit("0")), "1")
+    gap_within = F.when(F.bit_count("days") > 1, F.length(F.array_max(skipped_days)) + 1)
+    gap_before = F.datediff("first_date", per_file.previous("last_date"))
+    repeats = F.coalesce(F.col("stored_rows") - F.bit_count("days"), F.lit(0))
+    counts = [f"{kind}_rows" for kind in ("stored", "undated", "repeated", "incomplete", "inconsistent", "conflicting")]
+    return (
+        months.withColumns({"gap_days": F.greatest(gap_within, gap_before), "repeated_rows": repeats})
+        .groupBy(*per_file.keys)
+        .agg(*(F.sum(name).alias(name) for name in counts), F.max("gap_days").alias("longest_gap_days"))
     )
 
 
@@ -104,6 +101,20 @@ def feed_health(deliveries: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _by_month(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """Per key and month: ``stored_rows``, the first and last date, and ``days``, with a bit for each day present.
+
+    That keeps all there is to know about the dates while shuffling one row in twenty.
+    """
+    return rows.groupBy(*keys, F.trunc("bar_date", "month").alias("month")).agg(
+        F.count("*").alias("stored_rows"),
+        F.min("bar_date").alias("first_date"),
+        F.max("bar_date").alias("last_date"),
+        F.expr("bit_or(shiftleft(1L, day(bar_date)))").alias("days"),
+        *extra,
+    )
+
+
 def _disputed_closes(rows: DataFrame) -> DataFrame:
     """The winning close of only those bars whose copies disagree, which keeps the join side small."""
     closes = (

@@ -151,8 +151,8 @@ def cluster_tickers(
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 
 
-def _features() -> list[Column]:
-    """What a model may know on a pick's own date, scaled to about 1; an unknown value is 0."""
+def _features() -> Column:
+    """An array of what a model may know on a pick's own date, scaled to about 1; an unknown value is 0."""
     close, high, low = F.col("close_price"), F.col("high_price"), F.col("low_price")
     usual_move = F.col("average_gain") + F.col("average_loss")
     margins = {
@@ -170,16 +170,15 @@ def _features() -> list[Column]:
     ]
     for flag, margin in margins.items():
         features += [F.col(flag).cast("double"), margin, F.least(margin, F.lit(0.0))]
-    known = [F.coalesce(finite(feature), F.lit(0.0)) for feature in features]
-    return [F.greatest(F.least(value, F.lit(_FEATURE_LIMIT)), F.lit(-_FEATURE_LIMIT)) for value in known]
+    limit = F.lit(_FEATURE_LIMIT)
+    known = F.transform(F.array(*features), lambda value: F.coalesce(finite(value), F.lit(0.0)))
+    return F.transform(known, lambda value: F.greatest(F.least(value, limit), -limit))
 
 
 def _predict(picks: DataFrame, outcome: str, test_from: dt.date) -> DataFrame:
     """Fit on the outcomes known before ``test_from`` and predict the picks from that date on."""
     decided = picks.where(F.col(outcome).isNotNull())
-    examples = materialize(
-        decided.select(*BAR_KEY, "tier", outcome, "known_on", F.array(*_features()).alias("inputs"))
-    )
+    examples = materialize(decided.select(*BAR_KEY, "tier", outcome, "known_on", _features().alias("inputs")))
     training = examples.where(F.col("known_on") < test_from).select(
         F.col(outcome).cast("double").alias("label"), array_to_vector(F.col("inputs")).alias("features")
     )

@@ -4,7 +4,7 @@ import datetime as dt
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barframe.functions.numbers import percent_change
@@ -34,9 +34,9 @@ def replay_screen(
 
     The span depends on every ticker's indicators, so these are computed once and stored.
     """
-    lookahead = _lookahead(holding_days)
-    tested = backtest_bars(bars, [lookahead], rules=rules)
-    prepared = materialize(tested.select(*BAR_KEY, "start_date", "tier", "score", "close_price", *lookahead))
+    neighbours = {"previous_date": BY_TICKER.previous("bar_date"), "next_date": BY_TICKER.following("bar_date")}
+    columns = (*BAR_KEY, *neighbours, "start_date", "tier", "score", "high_price", "close_price")
+    prepared = materialize(backtest_bars(bars, [neighbours], rules=rules).select(*columns))
     span = calendar_span(prepared)
     logger.info("The common calendar runs from %s to %s", *span)
     return _picks_as_of(prepared, span, holding_days)
@@ -71,26 +71,23 @@ def compounded_returns(daily: DataFrame) -> DataFrame:
     return stacked.withColumn("growth", F.product(1 + F.col("return_pct") / 100).over(curve.so_far))
 
 
-def _lookahead(holding_days: int) -> dict[str, Column]:
-    """What a bar needs to stand in for the dates up to its ticker's next bar.
+def _picks_as_of(prepared: DataFrame, span: CalendarSpan, holding_days: int) -> DataFrame:
+    """Let each picked bar stand in for the calendar dates up to its ticker's next bar.
 
-    A holding period that starts before the next bar holds at most the next ``holding_days`` bars,
-    so carrying those spares a range join.
+    A holding period that starts before the next bar holds at most the next ``holding_days`` bars.
+    Each bar carries their highs along, which spares a range join.
     """
-    high = F.when(F.col("high_price").isNotNull(), F.struct("high_price", "bar_date"))
-    return {
-        "has_earlier_bar": BY_TICKER.previous("bar_date").isNotNull(),
-        "next_date": BY_TICKER.following("bar_date"),
-        "next_highs": F.collect_list(high).over(BY_TICKER.in_order.rowsBetween(1, holding_days)),
-    }
-
-
-def _picks_as_of(prepared: DataFrame, span: CalendarSpan, holding_days: int) -> DataFrame:
     first_date, last_date = (F.lit(date).cast("date") for date in span)
     stands_until = F.coalesce(F.date_sub("next_date", 1), last_date)
+    high = F.when(F.col("high_price").isNotNull(), F.struct("high_price", "bar_date"))
     days = F.sequence(F.unix_date(F.greatest("bar_date", first_date)), F.unix_date(stands_until))
-    standing = prepared.where(is_pick() & F.col("has_earlier_bar") & (stands_until >= first_date))
-    daily = standing.withColumn("day", F.explode(days)).withColumn("pick_date", F.date_from_unix_date("day"))
+    daily = (
+        prepared.where(stands_until >= first_date)
+        .withColumn("next_highs", F.collect_list(high).over(BY_TICKER.in_order.rowsBetween(1, holding_days)))
+        .where(is_pick() & F.col("previous_date").isNotNull())
+        .withColumn("day", F.explode(days))
+        .withColumn("pick_date", F.date_from_unix_date("day"))
+    )
     # The calendar has one row per day of the span, whatever the number of tickers.
     on_calendar = daily.join(F.broadcast(calendar_dates(prepared, span)), "pick_date", "left_semi")
 

@@ -85,8 +85,9 @@ def read_bars_csv(spark: SparkSession, path: str, missing_ok: bool = False, mult
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("line_order"),
         F.array(*cells).alias("cells"),
     )
-    by_header = {name: F.get("cells", F.array_position("header", header) - 1) for header, name in HEADERS.items()}
-    text = lines.join(headers, "source_file").withColumns(by_header)
+    positions = headers.withColumns({name: F.array_position("header", header) for header, name in HEADERS.items()})
+    by_position = {name: F.get("cells", F.col(name) - 1) for name in HEADERS.values()}
+    text = lines.join(positions, "source_file").withColumns(by_position)
     typed = with_typed_values(text.where(~F.col("bar_date").eqNullSafe("Date")))
     dated = typed.withColumn("bar_date", parse_utc_date(F.col("bar_date")))
     return dated.select(_LOCATED_BARS.names)

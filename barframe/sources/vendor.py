@@ -48,7 +48,10 @@ def has_bars() -> Column:
 
 
 def parse_lines(exports: DataFrame) -> DataFrame:
-    """One typed row per line that should be a bar; ``bar_date`` is null where it is unreadable."""
+    """One typed row per line that should be a bar; an unreadable one has no date and keeps its ``line``.
+
+    Files differ widely in length, so their lines are spread evenly before the cells are parsed.
+    """
     value_headers = F.slice(F.split(F.col("lines")[0], ","), 2, F.octet_length(F.col("lines")[0]))
     positions = [F.nullif(F.array_position("value_headers", _header_of(name)), F.lit(0)) for name in BAR_VALUES]
     line, line_no = F.col("line"), (F.col("position") + 1).alias("line_no")
@@ -59,12 +62,14 @@ def parse_lines(exports: DataFrame) -> DataFrame:
         .withColumn("value_positions", F.array(*positions))
         .select("*", F.posexplode_outer("lines").alias("position", "line"))
         .where((F.col("position") > 0) & (line != "") & ~_first_cell(line).isin(*_EXTRA_HEADER_CELLS))
+        .hint("rebalance")
         .withColumn("bar_date", computed_once(parse_utc_date(_first_cell(line))))
         .withColumn("cells", F.split(line, ","))
     )
     cells = {name: F.get("cells", F.col("value_positions")[index]) for index, name in enumerate(BAR_VALUES)}
     typed = with_typed_values(lines.withColumns(cells))
-    return typed.select("export_id", "file_name", "fetched_at", line_no, "line", *BARS.names)
+    unreadable_line = F.when(F.col("bar_date").isNull(), line).alias("line")
+    return typed.select("export_id", "file_name", "fetched_at", line_no, unreadable_line, *BARS.names)
 
 
 def split_by_readability(lines: DataFrame) -> Validated:

@@ -27,7 +27,7 @@ class VendorStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with workspace(self.spark) as keep:
-            lines = keep(vendor.parse_lines(batch.hint("rebalance")))
+            lines = keep(vendor.parse_lines(batch))
             bars, undated = vendor.split_by_readability(lines)
             self.bars.upsert(batch_id, bars)
             self.bad_lines.upsert(batch_id, undated)

@@ -38,10 +38,8 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence
 
 def bar_rows(closes: Iterable[float | None], ticker: str = "AAA.NS", spread: float = 1, volume: int = 100) -> list:
     """One bar a day with these closes, each in the middle of its range."""
-    return [
-        (ticker, day(number), *((None,) * 4 if close is None else (close, close + spread, close - spread, close)), volume)
-        for number, close in enumerate(closes)
-    ]
+    prices = [(None,) * 4 if close is None else (close, close + spread, close - spread, close) for close in closes]
+    return [(ticker, day(number), *values, volume) for number, values in enumerate(prices)]
 
 
 def bars_of(spark: SparkSession, closes: Iterable[float | None], **details: Any) -> DataFrame:

@@ -109,4 +109,8 @@ def test_walk_forward_learns_only_from_settled_picks(spark):
         + picks(1, dt.date(2025, 3, 1), 55, 1)
     )
     result = sweeps.walk_forward_rsi_floor(frame(spark, f"{PICKS}, bar_date date, rsi double", rows))
-    assert tuples(result) == [("A", 2022, 55, 0, 0, 45, 10), ("A", 2023, 60, 10, 10, 2, 2), ("A", 2025, 60, 42, 12, 0, 0)]
+    assert tuples(result) == [
+        ("A", 2022, 55, 0, 0, 45, 10),
+        ("A", 2023, 60, 10, 10, 2, 2),
+        ("A", 2025, 60, 42, 12, 0, 0),
+    ]

@@ -42,7 +42,8 @@ def test_from_a_full_reload_through_the_daily_job_to_the_reports(spark, tmp_path
 
     run("reload --exports ~/full --tickers ~/tickers.txt --output ~/store")
     run("import-log tiers --source ~/tiers.json --output ~/store")
-    assert "Diamond Pick" in run("daily --exports ~/today --tickers ~/tickers.txt --run-date 2025-02-04 --output ~/store")
+    shortlist = run("daily --exports ~/today --tickers ~/tickers.txt --run-date 2025-02-04 --output ~/store")
+    assert "Diamond Pick" in shortlist
     run("briefing --logs ~/store --recommend --output ~/store")
     assert "100.00(" in run("portfolio --holdings ~/accounts/* --history ~/store/history --news --output ~/store")
 
@@ -69,7 +70,8 @@ def test_the_starting_history_is_used_only_once(spark, tmp_path, run, write):
 def test_reconcile_takes_format_options(spark, tmp_path, run, write):
     spark.createDataFrame([("a", None), ("b", 2)], "name string, size int").write.parquet(f"{tmp_path}/table.parquet")
     write("export.txt", "a;-\nb;3\n")
-    run("reconcile --files ~/export.txt --table ~/table.parquet --delimiter ; --no-header --null-tokens - --output ~/out")
+    file_format = "--delimiter ; --no-header --null-tokens -"
+    run(f"reconcile --files ~/export.txt --table ~/table.parquet {file_format} --output ~/out")
     assert tuples(VersionedTable(spark, f"{tmp_path}/out/unmatched").read()) == [("b", "2")]
 
 

@@ -8,7 +8,9 @@ from barframe.sources.tables import CatalogTable
 from tests.samples import day, frame, moment, tuples
 
 VERSIONS = "load_id long, code string, colour string, load_timestamp timestamp_ntz"
-DIMENSION = "code string, colour string, load_timestamp timestamp_ntz, start_date date, end_date date, is_current boolean"
+DIMENSION = (
+    "code string, colour string, load_timestamp timestamp_ntz, start_date date, end_date date, is_current boolean"
+)
 BY_CODE = dimensions.Versioning(keys=("code",))
 SHOWN = ("code", "colour", *dimensions.VALIDITY)
 

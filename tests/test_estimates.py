@@ -178,6 +178,6 @@ def test_clusters_are_tight_and_do_not_depend_on_the_layout(spark, medium_data):
 
 @pytest.mark.parametrize(("values", "groups"), [([], 0), ([5, 5], 1), ([1, 1, 2, 9], 3), ([*[0] * 50, 1, 2, 1e6], 4)])
 def test_few_distinct_points_get_one_cluster_each(spark, values, groups):
-    profiles = frame(spark, "ticker string, a double, b double", [(f"T{n}", value, 1) for n, value in enumerate(values)])
-    clustered = models.cluster_tickers(profiles, ["a", "b"])
+    rows = [(f"T{number}", value, 1) for number, value in enumerate(values)]
+    clustered = models.cluster_tickers(frame(spark, "ticker string, a double, b double", rows), ["a", "b"])
     assert set(tuples(clustered, "cluster_id")) == {(number,) for number in range(groups)}

@@ -64,4 +64,5 @@ def test_exposure_shows_holdings_without_a_close_as_unpriced(spark):
 )
 def test_a_file_is_valued_at_the_last_close_known_on_its_date(spark, file_name, expected):
     lines = lines_of(spark, ("AAA", 2, 10), ("AAA", 2, NAN), ("AAA", None, 10), file_name=file_name)
-    assert [row[3:] for row in tuples(holdings.value_over_time(lines, bars_of(spark, [10, 20, None, 40])))] == [expected]
+    (valued,) = tuples(holdings.value_over_time(lines, bars_of(spark, [10, 20, None, 40])))
+    assert valued[3:] == expected

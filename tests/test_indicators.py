@@ -1,5 +1,7 @@
 """Indicators against hand-worked cases and a bar-by-bar calculation."""
 
+import math
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -133,7 +135,8 @@ def test_a_volume_exactly_at_the_limit_is_no_surge_even_when_huge(spark):
 
 def test_overflowing_prices_give_nulls_rather_than_errors(spark):
     result = calculate(bars_of(spark, [1.7e308, -1.7e308] * 15), indicators.all_indicators())
-    assert all(value is None or abs(value) < float("inf") for row in tuples(result, *indicators.INDICATORS) for value in row)
+    values = [value for row in tuples(result, *indicators.INDICATORS) for value in row]
+    assert all(value is None or math.isfinite(value) for value in values)
 
 
 def test_indicators_ignore_row_order_other_tickers_and_later_bars(spark):
@@ -144,6 +147,7 @@ def test_indicators_ignore_row_order_other_tickers_and_later_bars(spark):
 
 
 def test_a_series_may_have_other_key_and_date_columns(spark):
-    rows = frame(spark, "a int, b int, on date, close_price double", [(1, b, day(n), n) for b in (1, 2) for n in (1, 3)])
+    closes = [(1, b, day(close), close) for b in (1, 2) for close in (1, 3)]
+    rows = frame(spark, "a int, b int, on date, close_price double", closes)
     result = calculate(rows, indicators.sma([2], Series(keys=("a", "b"), date="on")))
     assert tuples(result, "b", "sma2") == [(1, None), (1, 2), (2, None), (2, 2)]

@@ -28,7 +28,8 @@ def universe_of(spark, *tickers):
 
 
 def stored_lines(table):
-    return [line for part in sorted(Path(table.versions()[-1]).glob("part-*")) for line in part.read_text().splitlines()]
+    parts = Path(table.versions()[-1]).glob("part-*")
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def test_ingest_writes_the_delta_and_sets_undated_lines_aside(spark, tmp_path):
@@ -50,8 +51,9 @@ def test_a_reload_takes_each_tickers_newest_usable_file_and_replaces_the_history
         ("UNLISTED", vendor_text(bar_rows([1]))),
     ]
     history.write_history(frame(spark, BARS, bar_rows([7], "GONE")), str(tmp_path))
+    universe = universe_of(spark, "A", "A", "FAILED")
     with caplog.at_level(logging.INFO, "barframe"):
-        bars = history.reload_history(exports_of(spark, "3y", files), universe_of(spark, "A", "A", "FAILED"), str(tmp_path))
+        bars = history.reload_history(exports_of(spark, "3y", files), universe, str(tmp_path))
     assert tuples(bars, "ticker", "bar_date", "close_price") == [("A", day(0), None), ("A", day(1), 2)]
     assert tuples(VersionedTable(spark, f"{tmp_path}/failed_downloads").read(), "export_id") == [(2,), (3,)]
     assert "2 bars, from 2024-01-01 to 2024-01-02" in caplog.text

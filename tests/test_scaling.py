@@ -71,7 +71,8 @@ def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_join(spark, how):
 
 
 def test_adaptive_execution_can_split_a_hot_key_of_a_null_safe_join(spark, capsys):
-    copies = skewed_rows(spark).withColumn("padding", F.when(F.col("key") == 0, F.sha2(F.col("id").cast("string"), 512)))
+    padding = F.when(F.col("key") == 0, F.sha2(F.col("id").cast("string"), 512))
+    copies = skewed_rows(spark).withColumn("padding", padding)
     tiny_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

@@ -179,12 +179,14 @@ def test_json_records_must_be_whole_dated_objects(spark):
 
 
 def test_json_arrays_and_json_lines_give_the_same_records(spark, tmp_path):
-    records = [{"Date": "2024-01-01", "Ticker": "A", "Recommendation": tier} for tier in ("Silver Pick", "None")]
+    tiers = ["Silver Pick", "None"]
+    records = [{"Date": "2024-01-01", "Ticker": "A", "Recommendation": tier} for tier in tiers]
     (tmp_path / "array.json").write_text("\n" + json.dumps(records, indent=4))
     (tmp_path / "lines.json").write_text("\n\n".join(map(json.dumps, records)))
-    for name, tiers in {"array.json": ["Silver Pick", "None"], "lines.json": ["Silver Pick", "None"], "none": []}.items():
+    for name, expected in {"array.json": tiers, "lines.json": tiers, "missing.json": []}.items():
         texts = json_logs.read_json_records(spark, str(tmp_path / name))
-        assert [row[-1] for row in tuples(json_logs.parse_log_records(texts, json_logs.TIER_RECORDS).accepted)] == tiers
+        typed = json_logs.parse_log_records(texts, json_logs.TIER_RECORDS).accepted
+        assert [tier for _, tier in tuples(typed, "record_id", "tier")] == expected
 
 
 def test_holdings_come_from_the_last_file_of_each_folder(spark, tmp_path):
