@@ -82,10 +82,10 @@ def macd(
         exponential_average(name, _resumed(name, F.col("close_price"), series, resume_on), weight_of_span(span), series)
         for name, span in ((f"ema{fast}", fast), (f"ema{slow}", slow))
     ]
-    difference = {"macd": finite(F.col(f"ema{fast}") - F.col(f"ema{slow}"))}
-    weight = weight_of_span(signal)
-    inflow = _resumed("macd_signal", weight * F.col("macd"), series, resume_on)
-    return side_by_side(*lines) + side_by_side([difference], average_from_zero("macd_signal", inflow, weight, series))
+    difference, weight = finite(F.col(f"ema{fast}") - F.col(f"ema{slow}")), weight_of_span(signal)
+    weighted = _resumed("macd_signal", weight * difference, series, resume_on)
+    signal_line = average_from_zero("macd_signal", weighted, weight, series)
+    return side_by_side(*lines) + side_by_side([{"macd": difference}], signal_line)
 
 
 def rsi(length: int = RSI_BARS, series: Series = BY_TICKER, resume_on: str | None = None) -> Layers:

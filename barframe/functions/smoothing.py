@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barframe.functions.layers import Layers
 from barframe.functions.series import BY_TICKER, Series
+from barframe.functions.text import named, quoted
 
 # Averages with the usual weights all use this block size, and so share their passes.
 _BARS_PER_BLOCK = 1024
@@ -42,66 +43,71 @@ def exponential_average(name: str, values: Column, weight: float, series: Series
 
     The state is how far the average trails its latest input, so a constant input is matched exactly.
     """
-    blocks = _Blocks(weight, series)
-    previous, fade, inflow, kept = (f"_{name}_{term}" for term in ("previous", "fade", "inflow", "kept"))
-    bars_since_input = blocks.bar - F.max(F.when(values.isNotNull(), blocks.bar)).over(series.before)
-    step = values - F.col(previous)
-    share = F.greatest(F.col(fade) / (F.col(fade) + weight), F.lit(_SMALLEST_KEEP))
-    keep = F.when(step.isNull(), 1.0).otherwise(share)
-    solution, trail = blocks.solve(name, F.col(kept), F.col(inflow))
+    blocks, before, bar = _Blocks(weight, series), series.before, F.col("_bar")
+    value, previous, fade, inflow, kept = (f"_{name}_{term}" for term in ("value", "previous", "fade", "in", "kept"))
+    step = f"({quoted(value)} - {quoted(previous)})"
+    keep = f"greatest({quoted(fade)} / ({quoted(fade)} + {weight}D), {_SMALLEST_KEEP}D)"
+    solution, trail = blocks.solve(name, kept, inflow)
     return [
-        blocks.numbering,
+        {"_bar": F.row_number().over(series.in_order)},
         {
-            **blocks.labelling,
-            previous: F.last(values, ignorenulls=True).over(series.before),
-            fade: F.pow(1.0 - weight, bars_since_input),
+            **blocks.labelling(),
+            value: values,
+            previous: F.last(values, ignorenulls=True).over(before),
+            fade: F.pow(1.0 - weight, bar - F.max(F.when(values.isNotNull(), bar)).over(before)),
         },
-        {inflow: share * step, kept: F.product(keep).over(blocks.so_far)},
+        {inflow: F.expr(f"{keep} * {step}"), kept: blocks.running_product(F.expr(f"nvl2({step}, {keep}, 1D)"))},
         *solution,
-        {name: F.coalesce(values, previous) - trail},
+        {name: F.coalesce(quoted(value), quoted(previous)) - trail},
     ]
 
 
-def average_from_zero(name: str, inflow: Column, weight: float, series: Series = BY_TICKER) -> Layers:
+def average_from_zero(name: str, values: Column, weight: float, series: Series = BY_TICKER) -> Layers:
     """Layers to follow an ``exponential_average``, for a second average that starts at 0 and has no gaps.
 
-    Each bar keeps ``1 - weight`` of the average and adds its ``inflow``, which saves three passes.
-    The result is null where the inflow is.
+    Each bar keeps ``1 - weight`` of the average and adds its already weighted value, which saves
+    three passes. The result is null where the value is.
     """
-    blocks = _Blocks(weight, series)
-    kept = f"_{name}_kept"
-    solution, average = blocks.solve(name, F.col(kept), inflow)
+    blocks, inflow, kept = _Blocks(weight, series), f"_{name}_in", f"_{name}_kept"
+    solution, average = blocks.solve(name, kept, inflow)
     return [
-        {**blocks.labelling, kept: F.pow(1.0 - weight, (blocks.bar - 1) % blocks.size + 1)},
+        {**blocks.labelling(), inflow: values, kept: F.expr(f"pow({1 - weight}D, (_bar - 1) % {blocks.size} + 1)")},
         *solution,
-        {name: F.when(inflow.isNotNull(), average)},
+        {name: F.when(named(inflow).isNotNull(), average)},
     ]
 
 
 class _Blocks:
-    """A series cut into blocks that are short enough for the running product of one weight."""
+    """A series, numbered in ``_bar``, cut into blocks that are short enough for one weight's running product."""
 
     def __init__(self, weight: float, series: Series):
         if not 0 < weight < 1:
             raise ValueError(f"the weight must lie between 0 and 1, not {weight}")
         self.size = min(_BARS_PER_BLOCK, int(math.log(_SMALLEST_PRODUCT) / math.log1p(-weight)))
-        self.bar = F.col("_bar")
-        block = f"_block_of_{self.size}"
-        self.numbering = {"_bar": F.row_number().over(series.in_order)}
-        self.labelling = {block: F.floor((self.bar - 1) / self.size)}
-        # Both windows need the order (keys, block, date), so one sort serves them.
-        by_block = Window.partitionBy(*series.keys, block).orderBy(series.date)
-        by_series = Window.partitionBy(*series.keys).orderBy(block, series.date)
-        self.so_far = by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        self._before = by_series.rowsBetween(Window.unboundedPreceding, -1)
+        self._label = f"_block_of_{self.size}"
+        self._series = series
+
+    def labelling(self) -> dict[str, Column]:
+        """The column that says which block a bar is in. The other methods need it."""
+        return {self._label: F.expr(f"(_bar - 1) DIV {self.size}")}
 
-    def solve(self, name: str, kept: Column, inflow: Column) -> tuple[Layers, Column]:
-        """The layers that the closed form needs, and the expression for its state."""
+    def running_product(self, factor: Column) -> Column:
+        """The product of ``factor`` over the block so far."""
+        block = Window.partitionBy(*self._series.keys, self._label).orderBy(self._series.date)
+        return F.product(factor).over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def solve(self, name: str, kept: str, inflow: str) -> tuple[Layers, Column]:
+        """The layers that the closed form needs beyond two named columns, and the expression for its state."""
         scaled, earlier = f"_{name}_scaled", f"_{name}_earlier_blocks"
-        block_end = F.when(self.bar % self.size == 0, F.struct(kept.alias("kept"), F.col(scaled).alias("scaled")))
-        carried = F.aggregate(earlier, F.lit(0.0), lambda state, block: block.kept * (state + block.scaled))
-        layers = [
-            {scaled: F.sum(F.coalesce(inflow / kept, F.lit(0.0))).over(self.so_far)},
-            {earlier: F.collect_list(block_end).over(self._before)},
-        ]
-        return layers, kept * (carried + F.col(scaled))
+        keys, date = ", ".join(map(quoted, self._series.keys)), quoted(self._series.date)
+        # Both windows need the order (keys, block, date), so one sort serves them.
+        scaled_inflows = f"""
+            sum(coalesce({quoted(inflow)} / {quoted(kept)}, 0))
+            OVER (PARTITION BY {keys}, {self._label} ORDER BY {date} ROWS UNBOUNDED PRECEDING)"""
+        earlier_blocks = f"""
+            collect_list(if(_bar % {self.size} = 0, struct({quoted(kept)} AS kept, {quoted(scaled)} AS scaled), NULL))
+            OVER (PARTITION BY {keys} ORDER BY {self._label}, {date}
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        carried = f"aggregate({quoted(earlier)}, 0D, (state, block) -> block.kept * (state + block.scaled))"
+        state = F.expr(f"{quoted(kept)} * ({carried} + {quoted(scaled)})")
+        return [{scaled: F.expr(scaled_inflows)}, {earlier: F.expr(earlier_blocks)}], state
