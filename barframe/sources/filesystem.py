@@ -2,7 +2,7 @@
 
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +17,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     store, location = _locate(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in store.listStatus(location))
+    # Joined in the JVM, because fetching entries one by one is slow for a long listing.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(location))
+    listing = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:
@@ -50,6 +53,10 @@ def absolute(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,6 +7,7 @@ import pytest
 
 from barframe.cli import main
 from barframe.jobs.logs import Logs
+from barframe.plans.inputs import TABLES
 from barframe.sources.bars_csv import BarsCsvTable
 from barframe.sources.tables import VersionedTable
 from barframe.streaming.vendor import VendorStream
@@ -90,6 +91,28 @@ def test_a_vendor_stream_loads_each_file_once(spark, tmp_path, run, write):
     assert tuples(VendorStream(spark, f"{tmp_path}/job").result(), "ticker", "bar_lines") == [("A", 2), ("B", 2)]
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("ingest --exports {vendor_exports}", "delta"),
+        ("calendar-backtest --exports {vendor_exports} --tickers {basket_members}", "calendar_metrics"),
+        ("staged-refresh --delta {price_delta} --tickers {basket_members}", "shortlist_pick_metrics"),
+        ("stream-history --history {price_history} --source {price_delta}*", "bars"),
+        ("stream-tiers --source {price_delta}*", "tiers"),
+        ("stream-monitor --members {basket_members} --source {price_delta}*", "feed_health"),
+        ("stream-alerts --source {tier_log}*", "alerts"),
+        (
+            "stream-scd2 --keys customer_id --dimension {customer_dim} --source {customer_versions}* "
+            "--schema 'load_id long, customer_id long, load_timestamp timestamp_ntz'",
+            "dimension",
+        ),
+    ],
+)
+def test_commands_take_parquet_tables(small_data, tmp_path, run, command, written):
+    run(command.format_map({name: f"{small_data}/{name}.parquet" for name in TABLES}) + " --output ~")
+    assert list((tmp_path / written / "_commits").glob("changes-*" if command.startswith("stream") else "version-*"))
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     listing = run("queries")
     assert "momentum_tiers" in listing and " None\n" not in listing

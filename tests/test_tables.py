@@ -68,9 +68,9 @@ def test_a_partitioned_catalog_table_is_left_alone(spark, tmp_path):
         CatalogTable(spark, "divided", str(tmp_path)).replace(rows)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 32])
-def test_an_incremental_table_shows_each_batch_once(spark, tmp_path, snapshot_every):
-    table = IncrementalTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every)
+@pytest.mark.parametrize("fold", [2, 16])
+def test_an_incremental_table_shows_each_batch_once(spark, tmp_path, fold):
+    table = IncrementalTable(spark, str(tmp_path), PAIRS, ["key"], fold)
     table.start_from(frame(spark, PAIRS, [(None, "start"), (1, "start"), (2, "start")]))
     table.start_from(frame(spark, PAIRS, [(9, "ignored")]))
     table.upsert(0, frame(spark, PAIRS, [(None, "first"), (3, "first")]))
@@ -86,6 +86,15 @@ def test_an_incremental_table_shows_each_batch_once(spark, tmp_path, snapshot_ev
     assert tuples(table.read(matching=frame(spark, "key long", [(None,), (1,)]))) == [(None, "first"), (1, "start")]
 
 
+def test_a_growing_table_holds_each_batch_once_in_few_folders(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), PAIRS, fold=2)
+    for batch_id in range(10):
+        table.upsert(batch_id, frame(spark, PAIRS, [(batch_id, "a")]))
+    for before, folders in {7: 3, 8: 1, 10: 2}.items():
+        assert tuples(table.read(before), "key") == [(batch_id,) for batch_id in range(before)]
+        assert len({Path(file).parent for file in table.read(before).inputFiles()}) == folders
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(frame(spark, PAIRS, [(1, "a")]))
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
