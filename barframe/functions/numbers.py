@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def above(value: Column, bound: Column | float) -> Column:
     """Whether ``value`` exceeds ``bound`` by more than the tolerance."""
     return value - bound > TOLERANCE

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from barframe.jobs.history import reload_history, validate_delta, write_history
-from barframe.operators import backtest, screens
+from barframe.operators import backtest
 from barframe.operators.history import restrict_to_universe, upsert_bars
 from barframe.operators.replay import replay_screen
 from barframe.schemas import BARS
@@ -31,9 +31,8 @@ def run_staged_refresh(
     tickers = staged_history.select("ticker").union(staged_delta.select("ticker")).distinct()
     logger.info("The history holds %d tickers", tickers.count())
 
-    tested = screens.with_latest_tier(backtest.backtest_bars(restrict_to_universe(history, universe)))
-    picks = backtest.past_picks(tested.where(screens.is_pick("latest_tier")))
-    return publish(backtest.yearly_performance(picks, "latest_tier"), f"{output}/shortlist_pick_metrics")
+    tested = backtest.backtest_bars(restrict_to_universe(history, universe))
+    return publish(backtest.shortlist_pick_record(tested), f"{output}/shortlist_pick_metrics")
 
 
 def run_calendar_backtest(exports: DataFrame, universe: DataFrame, output: str) -> DataFrame:

@@ -10,6 +10,15 @@ from barframe.operators.history import DELTA_ORDER, pair_with_fetches, with_fini
 from barframe.operators.keyed import null_safe_join
 from barframe.schemas import BAR_KEY, BAR_VALUES, PRICES
 
+QUALITY_COUNTS = (
+    "stored_rows",
+    "undated_rows",
+    "repeated_rows",
+    "incomplete_rows",
+    "inconsistent_rows",
+    "conflicting_rows",
+)
+
 
 def coverage(history: DataFrame) -> DataFrame:
     """Rows, distinct bars and the date range per ticker, plus one overall row with ``is_total`` set."""
@@ -50,15 +59,15 @@ def file_quality(history: DataFrame) -> DataFrame:
     compared = null_safe_join(rows, _disputed_closes(rows), BAR_KEY, "left")
     months = _by_month(compared, per_file.keys, *(F.count_if(test).alias(name) for name, test in findings.items()))
 
+    # Written in binary, the days skipped within a month are the runs of zeros between ones.
     skipped_days = F.split(F.btrim(F.bin("days"), F.lit("0")), "1")
     gap_within = F.when(F.bit_count("days") > 1, F.length(F.array_max(skipped_days)) + 1)
     gap_before = F.datediff("first_date", per_file.previous("last_date"))
     repeats = F.coalesce(F.col("stored_rows") - F.bit_count("days"), F.lit(0))
-    counts = [f"{kind}_rows" for kind in ("stored", "undated", "repeated", "incomplete", "inconsistent", "conflicting")]
     return (
         months.withColumns({"gap_days": F.greatest(gap_within, gap_before), "repeated_rows": repeats})
         .groupBy(*per_file.keys)
-        .agg(*(F.sum(name).alias(name) for name in counts), F.max("gap_days").alias("longest_gap_days"))
+        .agg(*(F.sum(name).alias(name) for name in QUALITY_COUNTS), F.max("gap_days").alias("longest_gap_days"))
     )
 
 

@@ -1,33 +1,20 @@
-"""How past picks and signals fared.
+"""How past picks fared.
 
 A "return" here is the best high within the holding period against the pick's close. It measures
 opportunity, and overstates what a trade would have earned.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barframe.functions import indicators
 from barframe.functions.layers import Layers, calculate
-from barframe.functions.numbers import holds, percent, percent_change
+from barframe.functions.numbers import all_present, percent, percent_change
 from barframe.functions.series import BY_TICKER
-from barframe.operators.screens import is_pick, latest_mark, with_signals, with_tiers
-from barframe.rules import (
-    HOLDING_DAYS,
-    PICK_METRICS,
-    SIGNAL_METRICS,
-    SIGNALS,
-    STANDARD_RULES,
-    MomentumRules,
-    Signal,
-)
-from barframe.schemas import BAR_KEY
-from barframe.scratch import materialize
+from barframe.operators.screens import is_pick, latest_mark, with_latest_tier, with_tiers
+from barframe.rules import HOLDING_DAYS, STANDARD_RULES, MomentumRules
 
 PICK_METRIC_COLUMNS = (
     "total_picks",
@@ -39,7 +26,6 @@ PICK_METRIC_COLUMNS = (
     "avg_loss_pct",
     "avg_return_pct",
 )
-SIGNAL_METRIC_COLUMNS = ("total_triggers", "winning_triggers", "winning_pct")
 
 
 def backtest_bars(
@@ -53,7 +39,7 @@ def backtest_bars(
     """
     long_window = [{"has_long_average": BY_TICKER.has_last(max(indicators.SMA_BARS), F.col("close_price"))}]
     calculations = (indicators.momentum(), indicators.mfi(), long_window, latest_mark(), forward_peak(holding_days))
-    is_ready = F.col("has_long_average") & _all_present("rsi", "mfi", "macd", "williams_r", "cci")
+    is_ready = F.col("has_long_average") & all_present("rsi", "mfi", "macd", "williams_r", "cci")
     start_date = F.min(F.when(is_ready, F.col("bar_date"))).over(BY_TICKER.so_far)
     return with_tiers(calculate(bars, *calculations, *extra).withColumn("start_date", start_date), rules)
 
@@ -118,12 +104,22 @@ def pick_metrics() -> list[Column]:
     return [metric.alias(name) for name, metric in zip(PICK_METRIC_COLUMNS, metrics)]
 
 
-def yearly_performance(picks: DataFrame, *more_keys: str) -> DataFrame:
-    """The pick metrics by ticker, tier, year and any further columns."""
-    keys = ("ticker", "tier", "pick_year", *more_keys)
+def performance(picks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pick metrics per key."""
     return tally_outcomes(picks, keys).groupBy(*keys).agg(*pick_metrics())
 
 
+def yearly_performance(picks: DataFrame) -> DataFrame:
+    """The pick metrics by ticker, tier and year."""
+    return performance(picks, ("ticker", "tier", "pick_year"))
+
+
+def shortlist_pick_record(tested: DataFrame) -> DataFrame:
+    """The yearly pick metrics of the tickers now shortlisted, for all their tiers, with ``latest_tier``."""
+    shortlisted = with_latest_tier(tested).where(is_pick("latest_tier"))
+    return performance(past_picks(shortlisted), ("ticker", "tier", "pick_year", "latest_tier"))
+
+
 def performance_by_tier_and_ticker(picks: DataFrame) -> DataFrame:
     """The pick metrics by tier, by ticker and by both; ``grouped_by`` says which."""
     grouped_by = F.concat_ws("_", *(F.when(F.grouping(key) == 0, key) for key in ("ticker", "tier")))
@@ -133,105 +129,3 @@ def performance_by_tier_and_ticker(picks: DataFrame) -> DataFrame:
         .agg(grouped_by.alias("grouped_by"), *pick_metrics())
         .select("grouped_by", "ticker", "tier", *PICK_METRIC_COLUMNS)
     )
-
-
-def trigger_bars(
-    bars: DataFrame,
-    *extra: Layers,
-    rules: MomentumRules = STANDARD_RULES,
-    signals: Sequence[Signal] = SIGNALS,
-    holding_days: int = HOLDING_DAYS,
-) -> DataFrame:
-    """``backtest_bars`` plus signals: ``trigger`` is the one a backtest counts, and may be a ``winning_trigger``.
-
-    The backtest sees a ticker from its ``start_date`` on, so its volume mean needs a full window of
-    bars from there, and it skips bars that follow one with a missing indicator.
-    """
-    volume_window = [{"volume_mean_from": BY_TICKER.previous("bar_date", indicators.VOLUME_BARS - 1)}]
-    calculations = (indicators.obv(), indicators.volume_surge(), volume_window, *extra)
-    signalled = with_signals(backtest_bars(bars, *calculations, rules=rules, holding_days=holding_days), signals)
-    is_surge = (F.col("volume_mean_from") >= F.col("start_date")) & F.col("above_known_volumes")
-    is_confirmed = F.col("cci_flag") | F.col("obv_rising") | is_surge
-    is_counted = after_warmup() & is_confirmed & _all_present("rsi_prev", "macd_prev", "williams_r_prev", "cci_prev")
-    has_risen = holds(F.col("peak_high") > F.col("close_price"))
-    return signalled.withColumns({"trigger": F.when(is_counted, F.col("setup")), "winning_trigger": has_risen})
-
-
-def past_triggers(triggered: DataFrame) -> DataFrame:
-    """One row per trigger, with whether the price then rose."""
-    fired = triggered.where(F.col("trigger").isNotNull())
-    return fired.select(*BAR_KEY, F.col("trigger").alias("signal_name"), "close_price", "winning_trigger")
-
-
-class RunMetrics(NamedTuple):
-    """The yearly pick metrics and the signal metrics of one backtest."""
-
-    picks: DataFrame
-    signals: DataFrame
-
-    def stacked(self) -> DataFrame:
-        """Both kinds in one table, told apart by ``metric_type``."""
-        picks = self.picks.withColumn("metric_type", F.lit(PICK_METRICS))
-        signals = self.signals.withColumn("metric_type", F.lit(SIGNAL_METRICS))
-        return picks.unionByName(signals, allowMissingColumns=True)
-
-
-def performance_by_signal(triggered: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """The ``SIGNAL_METRIC_COLUMNS`` per signal and ticker.
-
-    A signal that fired for no ticker at all is shown with zeros for every warmed-up ticker, so that
-    it does not drop out of the report.
-    """
-    return _signal_metrics(_stored_tally(triggered), signals)
-
-
-def measure_run(triggered: DataFrame, signals: Sequence[Signal] = SIGNALS) -> RunMetrics:
-    """``yearly_performance`` and ``performance_by_signal`` from a single pass over the bars."""
-    picked_tier = F.when(is_pick() & after_warmup(), F.col("tier")).alias("tier")
-    tally = _stored_tally(triggered, picked_tier, F.year("bar_date").alias("pick_year"))
-    picks = tally.where(F.col("tier").isNotNull()).groupBy("ticker", "tier", "pick_year").agg(*pick_metrics())
-    return RunMetrics(picks, _signal_metrics(tally, signals))
-
-
-def shortlist_signal_record(triggered: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """The signal metrics of the shortlisted tickers, with ``latest_tier`` and whether a signal ``fires_now``."""
-    last_bar = F.when(F.col("is_latest") & is_pick(), F.struct("tier", "signal_name")).alias("last_bar")
-    tally = _stored_tally(triggered, last_bar)
-    shortlisted = tally.where(F.col("last_bar").isNotNull()).select("ticker", "last_bar")
-    return (
-        _signal_metrics(tally, signals)
-        .join(shortlisted, "ticker")
-        .select(
-            "signal_name",
-            "ticker",
-            F.col("last_bar.tier").alias("latest_tier"),
-            F.col("last_bar.signal_name").eqNullSafe(F.col("signal_name")).alias("fires_now"),
-            *SIGNAL_METRIC_COLUMNS,
-        )
-    )
-
-
-def _all_present(*names: str) -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
-
-
-def _stored_tally(triggered: DataFrame, *more_keys: Column) -> DataFrame:
-    """The warmed-up bars boiled down to a few rows per ticker, stored because they are read several times."""
-    warmed = triggered.where(F.col("start_date").isNotNull())
-    return materialize(tally_outcomes(warmed, ["ticker", "trigger", "winning_trigger", *more_keys]))
-
-
-def _signal_metrics(tally: DataFrame, signals: Sequence[Signal]) -> DataFrame:
-    all_names = F.lit([signal.name for signal in signals])
-    silent_names = tally.select(F.array_except(all_names, F.collect_set("trigger"))).scalar()
-    fired = F.col("trigger") == F.col("signal_name")
-    triggers = F.sum(F.when(fired, F.col("picks")).otherwise(0))
-    wins = F.sum(F.when(fired & F.col("winning_trigger"), F.col("picks")).otherwise(0))
-    metrics = (triggers, wins, F.coalesce(percent(wins, triggers), F.lit(0.0)))
-    return (
-        tally.withColumn("reported_names", F.array_append(silent_names, F.col("trigger")))
-        .withColumn("signal_name", F.explode_outer("reported_names"))
-        .where(F.col("signal_name").isNotNull())
-        .groupBy("signal_name", "ticker")
-        .agg(*(metric.alias(name) for name, metric in zip(SIGNAL_METRIC_COLUMNS, metrics)))
-    )

@@ -74,22 +74,22 @@ def compounded_returns(daily: DataFrame) -> DataFrame:
 def _picks_as_of(prepared: DataFrame, span: CalendarSpan, holding_days: int) -> DataFrame:
     """Let each picked bar stand in for the calendar dates up to its ticker's next bar.
 
-    A holding period that starts before the next bar holds at most the next ``holding_days`` bars.
-    Each bar carries their highs along, which spares a range join.
+    Those dates are a slice of the calendar, which is a single array of at most one entry per day
+    whatever the number of tickers. A holding period that starts before the next bar holds at most
+    the next ``holding_days`` bars, so each bar carries their highs along. Neither needs a join.
     """
-    first_date, last_date = (F.lit(date).cast("date") for date in span)
-    stands_until = F.coalesce(F.date_sub("next_date", 1), last_date)
+    first_date, next_date = F.lit(span.first_date).cast("date"), F.col("next_date")
+    calendar = calendar_dates(prepared, span).select(F.sort_array(F.collect_list("pick_date"))).scalar()
+    stands_from = F.array_position(calendar, F.greatest("bar_date", first_date))
+    replaced_at = F.coalesce(F.array_position(calendar, next_date), F.size(calendar) + 1)
     high = F.when(F.col("high_price").isNotNull(), F.struct("high_price", "bar_date"))
-    days = F.sequence(F.unix_date(F.greatest("bar_date", first_date)), F.unix_date(stands_until))
-    daily = (
-        prepared.where(stands_until >= first_date)
+    on_calendar = (
+        prepared.where(first_date.isNotNull() & (next_date.isNull() | (next_date > first_date)))
         .withColumn("next_highs", F.collect_list(high).over(BY_TICKER.in_order.rowsBetween(1, holding_days)))
         .where(is_pick() & F.col("previous_date").isNotNull())
-        .withColumn("day", F.explode(days))
-        .withColumn("pick_date", F.date_from_unix_date("day"))
+        .withColumn("pick_dates", F.slice(calendar, stands_from, replaced_at - stands_from))
+        .withColumn("pick_date", F.explode_outer("pick_dates"))
     )
-    # The calendar has one row per day of the span, whatever the number of tickers.
-    on_calendar = daily.join(F.broadcast(calendar_dates(prepared, span)), "pick_date", "left_semi")
 
     in_period = F.filter("next_highs", lambda bar: bar.bar_date <= F.date_add("pick_date", holding_days))
     peak_high = F.array_max("in_period.high_price")

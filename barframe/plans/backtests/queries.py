@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.functions.layers import calculate
-from barframe.operators import backtest, replay, sweeps
+from barframe.operators import backtest, replay, sweeps, triggers
 from barframe.operators.distributions import return_quantiles
 from barframe.plans.inputs import stored_bars
 from barframe.schemas import BAR_KEY
@@ -34,6 +34,11 @@ def pick_performance_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.yearly_performance(_picks(spark, data_dir))
 
 
+def shortlist_pick_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly pick record of the tickers now on the shortlist."""
+    return backtest.shortlist_pick_record(_tested(spark, data_dir))
+
+
 def pick_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate spread of pick returns by tier and year."""
     return return_quantiles(_picks(spark, data_dir))
@@ -82,17 +87,17 @@ def walk_forward_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every firing of a compound signal after warm-up, and whether the price then rose."""
-    return backtest.past_triggers(_triggered(spark, data_dir))
+    return triggers.past_triggers(_triggered(spark, data_dir))
 
 
 def signal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each signal fired for each ticker, and how often the price then rose."""
-    return backtest.performance_by_signal(_triggered(spark, data_dir))
+    return triggers.performance_by_signal(_triggered(spark, data_dir))
 
 
 def shortlist_signal_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal track record of the shortlisted tickers, marking the signal on their last bar."""
-    return backtest.shortlist_signal_record(_triggered(spark, data_dir))
+    return triggers.shortlist_signal_record(_triggered(spark, data_dir))
 
 
 def _tested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +109,4 @@ def _picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _triggered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest.trigger_bars(stored_bars(spark, data_dir))
+    return triggers.trigger_bars(stored_bars(spark, data_dir))

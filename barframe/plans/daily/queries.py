@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barframe.jobs.backtests import run_calendar_backtest, run_staged_refresh
 from barframe.jobs.daily import run_daily
 from barframe.jobs.logs import Logs, backfill_tier_log, import_log, record_latest_bars, record_metrics
-from barframe.operators import backtest, screens
+from barframe.operators import screens, triggers
 from barframe.operators.history import restrict_to_universe, upsert_bars
 from barframe.plans.inputs import DEFAULT_RUN_DATE, stored_bars, table
 from barframe.scratch import scratch_folder
@@ -32,9 +32,9 @@ def daily_tier_log_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_backtest_log_update(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The backtest log after the run's pick and signal metrics have been recorded."""
-    triggered = backtest.trigger_bars(_followed_bars(spark, data_dir))
+    triggered = triggers.trigger_bars(_followed_bars(spark, data_dir))
     log = _stored_logs(spark, data_dir, scratch_folder(spark)).backtests
-    return record_metrics(log, backtest.measure_run(triggered), table(spark, data_dir, "basket_members"), run_date)
+    return record_metrics(log, triggers.measure_run(triggered), table(spark, data_dir, "basket_members"), run_date)
 
 
 def backfill_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

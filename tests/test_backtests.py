@@ -6,7 +6,7 @@ import logging
 import pytest
 
 from barframe.functions.layers import calculate
-from barframe.operators import backtest, replay, sweeps
+from barframe.operators import backtest, replay, sweeps, triggers
 from barframe.rules import MomentumRules
 from barframe.schemas import BARS
 from tests.comparison import assert_same_rows
@@ -58,7 +58,7 @@ def test_only_a_signal_that_never_fired_gets_rows_of_zeros(spark):
         ("B", day(0), None, True, 1),
         ("COLD", None, None, False, None),
     ]
-    assert tuples(backtest.performance_by_signal(frame(spark, schema, rows))) == [
+    assert tuples(triggers.performance_by_signal(frame(spark, schema, rows))) == [
         ("signal_1", "A", 2, 1, 50),
         ("signal_2", "A", 1, 0, 0),
         ("signal_3", "A", 0, 0, 0),
@@ -77,6 +77,12 @@ def test_the_replay_repeats_a_delisted_tickers_last_bar(spark, caplog):
     ]
 
 
+def test_a_stray_far_future_bar_adds_just_one_calendar_date(spark):
+    stray = ("STRAY", dt.date(9000, 1, 1), 1, 1, 1, 1, 1)
+    picks = replay.replay_screen(frame(spark, BARS, [*bar_rows(random_walk(200, 1)), *bar_rows([1, 2], "OLD"), stray]))
+    assert tuples(picks.where("ticker = 'OLD'"), "pick_date") == [(day(199),), (dt.date(9000, 1, 1),)]
+
+
 def test_the_replay_is_empty_if_no_ticker_warms_up(spark):
     assert backtest.performance_by_tier_and_ticker(replay.replay_screen(bars_of(spark, [1, 2, 3]))).isEmpty()
 
@@ -92,8 +98,7 @@ def test_the_sweep_agrees_with_a_backtest_run_at_each_grid_point(spark):
     bars = frame(spark, BARS, bar_rows(random_walk(500, 7)) + bar_rows(random_walk(400, 8), "B"))
     swept = sweeps.sweep_thresholds(backtest.backtest_bars(bars)).where("rsi_min = 60 AND williams_min = -30")
     picks = backtest.past_picks(backtest.backtest_bars(bars, rules=MomentumRules(60, -30)))
-    direct = backtest.tally_outcomes(picks, ["tier"]).groupBy("tier").agg(*backtest.pick_metrics())
-    assert_same_rows(swept.drop("rsi_min", "williams_min"), direct)
+    assert_same_rows(swept.drop("rsi_min", "williams_min"), backtest.performance(picks, ["tier"]))
 
 
 def test_walk_forward_learns_only_from_settled_picks(spark):

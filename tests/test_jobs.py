@@ -16,6 +16,7 @@ from barframe.rules import PICK_METRICS, SIGNAL_METRICS
 from barframe.schemas import BACKTEST_LOG, BARS, TIER_LOG
 from barframe.sources import filesystem
 from barframe.sources.bars_csv import BarsCsvTable
+from barframe.sources.json_logs import BACKTEST_RECORDS, read_json_records
 from barframe.sources.tables import VersionedTable
 from tests.comparison import assert_same_rows
 from tests.samples import bar_rows, day, exports_of, frame, random_walk, tuples, vendor_text
@@ -164,6 +165,15 @@ def test_a_series_rerun_replaces_only_its_own_tickers_and_date(spark, tmp_path):
     assert len(list(tmp_path.glob("2024-01-02/*/tier_folder=Silver_Pick"))) == 1
 
 
+def test_an_import_sets_broken_records_aside_and_a_missing_file_changes_nothing(spark, tmp_path):
+    (tmp_path / "old.json").write_text('{"run_date": "2024-01-01", "Ticker": "A", "Win Rate (%)": "50"}\n{"cut": \n')
+    log = logs.Logs.in_folder(spark, str(tmp_path)).backtests
+    for name in ("old.json", "mistyped.json"):
+        imported = logs.import_log(read_json_records(spark, str(tmp_path / name)), BACKTEST_RECORDS, log)
+        assert tuples(imported, "run_date", "ticker", "win_rate_pct") == [(day(0), "A", 50)]
+    assert tuples(VersionedTable(spark, f"{log.path}_rejects").read(), "record_json") == [('{"cut": ',)]
+
+
 def test_a_backfill_skips_missing_sources_and_writes_nothing_if_all_are(spark, tmp_path):
     log, missing = logs.Logs.in_folder(spark, str(tmp_path)).tiers, str(tmp_path / "missing.csv")
     assert logs.backfill_tier_log_from_files([missing], log) is None
