@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from barframe.cli import batch, streams
@@ -20,4 +21,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("barframe").setLevel(logging.INFO)
-    arguments.run(spark or build_session(), arguments)
+    try:
+        arguments.run(spark or build_session(), arguments)
+    except AnalysisException as error:
+        # A missing path, table or column. What follows the first line is the query plan.
+        raise SystemExit(f"barframe: {str(error).splitlines()[0]}") from error

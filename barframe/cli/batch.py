@@ -168,7 +168,7 @@ COMMANDS = (
     ),
     Command(
         portfolio,
-        option("--holdings", "account folder or glob of them, or a Parquet table of holding lines"),
+        option("--holdings", "an account's folder or their parent, or a Parquet table of holding lines"),
         option("--news", "also ask the configured language model about the news", action="store_true"),
         HISTORY,
         RUN_DATE,

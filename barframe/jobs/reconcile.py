@@ -16,7 +16,6 @@ from barframe.operators.reconcile import (
     profile_columns,
     table_minus_file,
 )
-from barframe.scratch import materialize
 from barframe.sources.delimited import FileFormat, header_names, parse_records
 from barframe.sources.tables import publish
 
@@ -50,9 +49,9 @@ def reconcile_table(
     columns = columns or table.columns
     compared = [named(name) for name in columns]
 
-    parsed, malformed = parse_records(records, columns, file_format)
+    parsed, malformed = parse_records(records, columns, file_format, eager=True)
     set_aside(malformed, f"{output}/rejected_records")
-    file_rows, table_rows = materialize(parsed.select(compared)), table.select(compared)
+    file_rows, table_rows = parsed.select(compared), table.select(compared)
     unmatched = publish(table_minus_file(as_trimmed_text(table_rows), file_rows, mode), f"{output}/unmatched")
     sides = {FILE_SIDE: file_rows, TABLE_SIDE: table_rows, "unmatched": unmatched}
     profile = publish(profile_columns(sides), f"{output}/profile")

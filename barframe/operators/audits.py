@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barframe.functions.series import Series
 from barframe.operators.history import DELTA_ORDER, pair_with_fetches, with_finite_prices
-from barframe.operators.keyed import null_safe_join
+from barframe.operators.keyed import salted_join
 from barframe.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 QUALITY_COUNTS = (
@@ -56,7 +56,7 @@ def file_quality(history: DataFrame) -> DataFrame:
         "conflicting_rows": F.col("close_price") != F.col("winning_close"),
     }
     per_file = Series(keys=("basket_id", "ticker"), date="month")
-    compared = null_safe_join(rows, _disputed_closes(rows), BAR_KEY, "left")
+    compared = salted_join(rows, _disputed_closes(rows), BAR_KEY, spread_by=["row_id"], how="left")
     months = _by_month(compared, per_file.keys, *(F.count_if(test).alias(name) for name, test in findings.items()))
 
     # Written in binary, the days skipped within a month are the runs of zeros between ones.

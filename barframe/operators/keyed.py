@@ -56,14 +56,23 @@ def null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
 
 def replace_rows(
-    stored: DataFrame, new: DataFrame, keys: Sequence[str], scope: DataFrame | None = None
+    stored: DataFrame,
+    new: DataFrame,
+    keys: Sequence[str],
+    scope: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Delete the stored rows whose keys occur in ``scope`` (by default in ``new``), then add ``new``.
 
-    Columns that only one side has are null on the other. Applying it twice changes nothing.
+    Columns that only one side has are null on the other. Applying it twice changes nothing, as long
+    as no new key is null. If a key may be stored very often, give ``spread_by`` as for ``salted_join``.
     """
-    replaced = (new if scope is None else scope).select(*map(named, keys)).distinct()
-    return null_safe_join(stored, replaced, keys, "left_anti").unionByName(new, allowMissingColumns=True)
+    replaced = (new if scope is None else scope).select(*keys).distinct()
+    if spread_by:
+        kept = salted_join(stored, replaced, keys, spread_by, "left_anti")
+    else:
+        kept = stored.join(replaced, list(keys), "left_anti")
+    return kept.unionByName(new, allowMissingColumns=True)
 
 
 def repeat_rows(rows: DataFrame, times: str, run_length: int = 10_000) -> DataFrame:

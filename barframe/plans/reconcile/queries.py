@@ -16,7 +16,7 @@ _COLUMNS = LEDGER_TABLE.names
 
 def delimited_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the ledger files as trimmed text; those with too many cells are set aside."""
-    loaded, malformed = parse_records(_records(spark, data_dir), _COLUMNS, _FORMAT)
+    loaded, malformed = parse_records(_records(spark, data_dir), _COLUMNS, _FORMAT, eager=True)
     set_aside(malformed, scratch_folder(spark))
     return loaded.select("file_id", *_COLUMNS)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barframe.functions.text import named, strip
 from barframe.operators.keyed import null_safe_join
 from barframe.operators.validation import Validated, computed_once, validate
+from barframe.scratch import materialize
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _MAX_COLUMNS = 10_000
@@ -58,7 +59,7 @@ def split_records(files: DataFrame, file_format: FileFormat = FileFormat()) -> D
 
 
 def read_records(spark: SparkSession, path: str, file_format: FileFormat = FileFormat()) -> DataFrame:
-    """The records of the files at ``path``, with each file's path as its ``file_id``.
+    """The records of the files at and below ``path``, with each file's path as its ``file_id``.
 
     Files whose cells may span lines cannot be split and are read whole, up to 2 GB each. With
     ``multi_line`` off, files of any size are read in parallel pieces.
@@ -66,7 +67,7 @@ def read_records(spark: SparkSession, path: str, file_format: FileFormat = FileF
     has_wide_line_ends = file_format.encoding.upper().startswith(("UTF-16", "UTF-32"))
     if not (file_format.multi_line or has_wide_line_ends):
         return _read_lines(spark, path, file_format)
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     text = _decoded(F.col("content"), file_format).alias("file_text")
     return split_records(files.select(F.col("path").alias("file_id"), text), file_format)
 
@@ -82,26 +83,30 @@ def header_names(records: DataFrame) -> list[str]:
 
 
 def parse_records(
-    records: DataFrame, columns: Sequence[str], file_format: FileFormat = FileFormat()
+    records: DataFrame, columns: Sequence[str], file_format: FileFormat = FileFormat(), eager: bool = False
 ) -> Validated:
     """The ``columns`` as text beside ``file_id`` and ``record_no``; records with too many cells are rejected.
 
     Columns bind by header name, or in order for files without a header, and absent cells are null.
     Null tokens are matched before outer white space is removed, so a padded token stays text.
+    ``eager`` parses now and stores the outcome, for callers that read it more than once.
     """
     if not file_format.header:
         records = records.withColumn("header", F.lit(list(columns)))
-    split = records.withColumn("cells", computed_once(_cells(F.col("record"), file_format)))
-    accepted, rejected = validate(split, F.size("cells") <= F.size("header"))
-
-    origin = ["file_id", "record_no"]
-    raw = [F.get("cells", F.array_position("header", name) - 1) for name in columns]
-    cells = accepted.select(
-        *(name for name in origin if name not in columns),
-        *(_unquoted(cell, file_format).alias(name) for name, cell in zip(columns, raw)),
+    origin = ("file_id", "record_no")
+    cells = [F.get("cells", F.array_position("header", name) - 1) for name in columns]
+    split = records.withColumn("cells", computed_once(_cells(F.col("record"), file_format))).select(
+        F.struct(*origin).alias("_origin"),
+        F.when(F.size("cells") > F.size("header"), F.col("record")).alias("_malformed"),
+        *(_unquoted(cell, file_format).alias(name) for name, cell in zip(columns, cells)),
     )
     values = {name: F.when(~named(name).isin(list(file_format.null_tokens)), strip(named(name))) for name in columns}
-    return Validated(cells.withColumns(values), rejected.select(*origin, "record"))
+    parsed = split.withColumns(values)
+    accepted, rejected = validate(materialize(parsed) if eager else parsed, F.col("_malformed").isNull())
+    return Validated(
+        accepted.select(*(f"_origin.{name}" for name in origin if name not in columns), *map(named, columns)),
+        rejected.select("_origin.*", F.col("_malformed").alias("record")),
+    )
 
 
 class _Grammar:
@@ -145,7 +150,7 @@ def _read_lines(spark: SparkSession, path: str, file_format: FileFormat) -> Data
     """Records of one line each. A file's first piece tells where its records start."""
     text = F.regexp_replace(_decoded(F.col("value").cast("binary"), file_format), _BYTE_ORDER_MARK, "")
     record_no, is_first_piece = F.col("record_no"), F.col("is_first_piece")
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         (F.col("_metadata.file_block_start") == 0).alias("is_first_piece"),
         F.monotonically_increasing_id().alias("record_no"),

@@ -17,7 +17,7 @@ _FORMAT = FileFormat(escape='"', null_tokens=("",))
 
 
 def read_holdings(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files at ``path``: one account's folder, or a glob such as ``accounts/*``.
+    """The lines of all files at ``path``: one account's folder, or the folder that holds them all.
 
     ``account_id`` is the name of a file's folder. Unreadable numbers become null.
     """

@@ -46,7 +46,7 @@ def test_from_a_full_reload_through_the_daily_job_to_the_reports(spark, tmp_path
     shortlist = run("daily --exports ~/today --tickers ~/tickers.txt --run-date 2025-02-04 --output ~/store")
     assert "Diamond Pick" in shortlist
     run("briefing --logs ~/store --recommend --output ~/store")
-    assert "100.00(" in run("portfolio --holdings ~/accounts/* --history ~/store/history --news --output ~/store")
+    assert "100.00(" in run("portfolio --holdings ~/accounts --history ~/store/history --news --output ~/store")
 
     def stored(name, *columns):
         return tuples(VersionedTable(spark, f"{tmp_path}/store/{name}").read(), *columns)
@@ -113,6 +113,11 @@ def test_commands_take_parquet_tables(small_data, tmp_path, run, command, writte
     assert list((tmp_path / written / "_commits").glob("changes-*" if command.startswith("stream") else "version-*"))
 
 
+def test_a_missing_input_ends_with_a_short_message(run):
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        run("ingest --exports ~/nowhere --output ~")
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     listing = run("queries")
     assert "momentum_tiers" in listing and " None\n" not in listing

@@ -57,6 +57,7 @@ def test_a_reload_takes_each_tickers_newest_usable_file_and_replaces_the_history
         bars = history.reload_history(exports_of(spark, "3y", files), universe, str(tmp_path))
     assert tuples(bars, "ticker", "bar_date", "close_price") == [("A", day(0), None), ("A", day(1), 2)]
     assert tuples(VersionedTable(spark, f"{tmp_path}/failed_downloads").read(), "export_id") == [(2,), (3,)]
+    assert tuples(VersionedTable(spark, f"{tmp_path}/tickers_without_download").read()) == [("FAILED",)]
     assert "2 bars, from 2024-01-01 to 2024-01-02" in caplog.text
 
 

@@ -195,7 +195,7 @@ def test_holdings_come_from_the_last_file_of_each_folder(spark, tmp_path):
     for name, line in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(header + line)
-    assert tuples(newest_file_lines(read_holdings(spark, f"{tmp_path}/*")).drop("holding_id")) == [
+    assert tuples(newest_file_lines(read_holdings(spark, str(tmp_path))).drop("holding_id")) == [
         ("one", "2024-02.csv", "NEW", 2, 3.5, 7),
         ("two", "2023-01.csv", "X", None, None, 1),
     ]
