@@ -3,6 +3,7 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from barframe import schemas
@@ -33,7 +34,7 @@ def stream_tiers(spark: SparkSession, args: Namespace) -> None:
 
 def stream_vendor(spark: SparkSession, args: Namespace) -> None:
     """Store the bars of vendor CSV files as they land, and record how each download went."""
-    files = vendor.read_exports(spark, args.source, vendor.DAILY_SPAN, streaming=True)
+    files = vendor.read_exports(_reader(spark, args), args.source, vendor.DAILY_SPAN)
     _run(VendorStream(spark, args.output), files, args)
 
 
@@ -57,8 +58,12 @@ def stream_scd2(spark: SparkSession, args: Namespace) -> None:
     _run(job, _arrivals(spark, args, schema), args)
 
 
+def _reader(spark: SparkSession, args: Namespace) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", args.files_per_batch)
+
+
 def _arrivals(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(args.source)
+    return _reader(spark, args).schema(schema).parquet(args.source)
 
 
 def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
@@ -68,6 +73,7 @@ def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
 _STREAM = (
     option("--source", "folder in which files arrive; Parquet except for vendor files"),
     option("--every", "interval such as '1 minute'; without it the job stops once it has caught up", default=None),
+    option("--files-per-batch", "a longer backlog is worked off in several batches", type=int, default=10_000),
     OUTPUT,
 )
 

@@ -32,7 +32,7 @@ def open_exports(spark: SparkSession, path: str, fetch_span: str) -> DataFrame:
     """A Parquet table of vendor files, or a folder of such files that all cover ``fetch_span``."""
     if is_parquet(path):
         return spark.read.schema(schemas.VENDOR_EXPORTS).parquet(path)
-    return read_exports(spark, path, fetch_span)
+    return read_exports(spark.read, path, fetch_span)
 
 
 def open_universe(spark: SparkSession, path: str) -> DataFrame:

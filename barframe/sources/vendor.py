@@ -5,8 +5,9 @@ per bar with the date first. Column order varies between files, and failed downl
 files or error pages, so files are taken as text and bound to their own header one by one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from barframe.functions.dates import as_utc_time, parse_utc_date
 from barframe.functions.numbers import holds
@@ -24,10 +25,12 @@ _EXTRA_HEADER_CELLS = ("Ticker", "Date")
 _BINARY_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
 
 
-def read_exports(spark: SparkSession, folder: str, fetch_span: str, streaming: bool = False) -> DataFrame:
-    """The CSV files in and below a folder as export rows, fetched when they were last modified."""
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILES)
-    return reader.load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+def read_exports(reader: DataFrameReader | DataStreamReader, folder: str, fetch_span: str) -> DataFrame:
+    """The non-empty CSV files in and below a folder as export rows, fetched when they were last modified.
+
+    ``reader`` is ``spark.read``, or ``spark.readStream`` to follow the folder as files arrive.
+    """
+    return reader.load(folder, "binaryFile", _BINARY_FILES, pathGlobFilter="*.csv", recursiveFileLookup=True).select(
         F.xxhash64("path", "modificationTime").alias("export_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.lit(fetch_span).alias("fetch_span"),

@@ -44,7 +44,7 @@ def test_vendor_files_on_disk_keep_their_names_and_utc_times(spark, tmp_path):
         (tmp_path / name).write_text("Price,Close\n2024-01-01,5\n")
         os.utime(tmp_path / name, (0, 86_400))
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
-        (line,) = vendor.daily_lines(vendor.read_exports(spark, str(tmp_path), "5d")).collect()
+        (line,) = vendor.daily_lines(vendor.read_exports(spark.read, str(tmp_path), "5d")).collect()
     assert (line.ticker, str(line.fetched_at), line.close_price) == ("M&M 50%.NS", "1970-01-02 00:00:00", 5)
 
 
