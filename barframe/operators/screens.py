@@ -66,6 +66,7 @@ def with_momentum_flags(measured: DataFrame, rules: MomentumRules = STANDARD_RUL
 def with_score(flagged: DataFrame, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
     """Add ``score``, ``tier`` and ``conditions``, the text that names the true flags."""
     score = score_of([F.col(name) for name in FLAGS if name != "cci_flag" or rules.count_cci])
+    # How reports word the four flags.
     labels = (
         f"RSI >= {rules.rsi_min:g} & Increasing",
         f"Williams %R >= {rules.williams_min:g} & Increasing",

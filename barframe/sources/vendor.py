@@ -21,6 +21,14 @@ FULL_SPAN = "3y"
 # Columns that put parsed lines in order, oldest first.
 LINE_ORDER = ("fetched_at", "export_id", "line_no")
 
+# The vendor's names for the bar values, and the first cells of its two extra header lines.
+_VALUE_HEADERS = {
+    "open_price": "Open",
+    "high_price": "High",
+    "low_price": "Low",
+    "close_price": "Close",
+    "volume": "Volume",
+}
 _EXTRA_HEADER_CELLS = ("Ticker", "Date")
 _BINARY_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
 
@@ -56,7 +64,7 @@ def parse_lines(exports: DataFrame) -> DataFrame:
     Files differ widely in length, so their lines are spread evenly before the cells are parsed.
     """
     value_headers = F.slice(F.split(F.col("lines")[0], ","), 2, F.octet_length(F.col("lines")[0]))
-    positions = [F.nullif(F.array_position("value_headers", _header_of(name)), F.lit(0)) for name in BAR_VALUES]
+    positions = [F.nullif(F.array_position("value_headers", _VALUE_HEADERS[name]), F.lit(0)) for name in BAR_VALUES]
     line, line_no = F.col("line"), (F.col("position") + 1).alias("line_no")
     lines = (
         with_ticker(exports)
@@ -107,7 +115,3 @@ def _lines() -> Column:
 
 def _first_cell(line: Column) -> Column:
     return F.substring_index(line, ",", 1)
-
-
-def _header_of(value_name: str) -> str:
-    return value_name.removesuffix("_price").capitalize()
