@@ -12,12 +12,14 @@ from barframe.jobs import backtests, history, logs, reports
 from barframe.jobs.daily import run_daily
 from barframe.jobs.dimensions import convert_dimension
 from barframe.jobs.reconcile import reconcile_table
+from barframe.jobs.rejects import set_aside
 from barframe.operators.commentary import configured_model
 from barframe.operators.history import merge_copies
 from barframe.plans.catalog import all_queries
 from barframe.sources import json_logs, locations, vendor
 from barframe.sources.bars_csv import BarsCsvTable
 from barframe.sources.delimited import FileFormat, read_records
+from barframe.sources.holdings_csv import read_holdings
 from barframe.sources.tables import CatalogTable, VersionedTable, no_rows, publish
 
 _PREVIEW_ROWS = 50
@@ -98,7 +100,11 @@ def briefing(spark: SparkSession, args: Namespace) -> None:
 
 def portfolio(spark: SparkSession, args: Namespace) -> None:
     """Report on the holdings in each account's newest file."""
-    holdings = locations.open_holdings(spark, args.holdings)
+    if locations.is_parquet(args.holdings):
+        holdings = spark.read.schema(schemas.HOLDING_SNAPSHOTS).parquet(args.holdings)
+    else:
+        holdings, malformed = read_holdings(spark, args.holdings)
+        set_aside(malformed, f"{args.output}/rejected_holdings")
     report = reports.write_portfolio_report(holdings, given_bars(spark, args), args.output)
     if args.news:
         reports.write_news_commentary(report, configured_model(spark), args.run_date, args.output)

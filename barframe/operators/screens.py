@@ -96,10 +96,13 @@ def tier_bars_per_source(history: DataFrame, rules: MomentumRules = STANDARD_RUL
     """The tier of every ticker and date, with indicators computed within each basket's own file.
 
     Files may hold differently adjusted prices, so they are merged only after the indicators: no
-    average then runs across two price scales. The first file that has a date supplies it.
+    average then runs across two price scales. The first file that has a date supplies it. Copies of
+    a ticker that supply no date, which is most copies of a widely followed one, are not computed.
     """
     per_file = Series(keys=("basket_id", "ticker"))
-    measured = calculate(merge_copies(history, ("basket_id", *BAR_KEY)), indicators.momentum(per_file))
+    suppliers = merge_copies(history).select(*per_file.keys).distinct()
+    bars = merge_copies(history, ("basket_id", *BAR_KEY)).join(suppliers, list(per_file.keys), "left_semi")
+    measured = calculate(bars, indicators.momentum(per_file))
     values = measured.select(*BAR_KEY, "row_id", *indicators.MOMENTUM_INDICATORS)
     return with_tiers(first_per_key(values, BAR_KEY, "row_id"), rules).select(*BAR_KEY, "tier")
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from barframe.functions.dates import parse_utc_date
 from barframe.operators.history import with_finite_prices, with_typed_values
+from barframe.operators.validation import computed_once
 from barframe.schemas import BARS, LONG, TEXT, schema_of
 from barframe.scratch import materialize
 from barframe.sources import filesystem
@@ -69,9 +70,9 @@ class BarsCsvTable(VersionedTable):
 def read_bars_csv(spark: SparkSession, path: str, missing_ok: bool = False, multi_line: bool = False) -> DataFrame:
     """Typed bars from a CSV file, a folder of them in any mix of layouts, or a ``BarsCsvTable``.
 
-    Columns bind by each file's own header, and unreadable cells become null. ``source_file`` and
-    ``line_order`` say where a row stood. With ``missing_ok`` a missing path has no rows. Only quoted
-    line breaks need ``multi_line``, which keeps Spark from splitting large files.
+    Columns bind by each file's own header; a file without one is an error. Unreadable cells become
+    null. ``source_file`` and ``line_order`` say where a row stood. With ``missing_ok`` a missing path
+    has no rows. Only quoted line breaks need ``multi_line``, which keeps Spark from splitting files.
     """
     if missing_ok and not filesystem.exists(spark, path):
         return no_rows(spark, _LOCATED_BARS)
@@ -86,8 +87,11 @@ def read_bars_csv(spark: SparkSession, path: str, missing_ok: bool = False, mult
         F.array(*cells).alias("cells"),
     )
     positions = headers.withColumns({name: F.array_position("header", header) for header, name in HEADERS.items()})
-    by_position = {name: F.get("cells", F.col(name) - 1) for name in HEADERS.values()}
-    text = lines.join(positions, "source_file").withColumns(by_position)
+    no_header = F.raise_error(F.concat(F.lit("no header with Date and Ticker in "), "source_file"))
+    by_position = F.struct(*(F.get("cells", F.col(name) - 1).alias(name) for name in BARS.names))
+    bound = computed_once(F.when(F.col("header").isNull(), no_header).otherwise(by_position))
+    with_bar = lines.join(positions, "source_file", "left").withColumn("bar", bound)
+    text = with_bar.select("bar.*", "source_file", "line_order")
     typed = with_typed_values(text.where(~F.col("bar_date").eqNullSafe("Date")))
     dated = typed.withColumn("bar_date", parse_utc_date(F.col("bar_date")))
     return dated.select(_LOCATED_BARS.names)
@@ -97,7 +101,7 @@ def read_histories(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Several CSV histories as one, ready for ``merge_copies``.
 
     ``basket_id`` is the position of a row's source in ``paths``, and ``row_id`` sorts in reading
-    order, so the first source and its first line win.
+    order, so the first source and its first line win. Lines without a ticker are left out.
     """
     sources = [
         read_bars_csv(spark, path).withColumn("basket_id", F.lit(position).cast("long"))

@@ -1,10 +1,11 @@
 """Holdings as brokers export them: one folder per account, one CSV file per export."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from barframe.functions.numbers import parse_double, parse_long
 from barframe.functions.text import named
+from barframe.operators.validation import Validated
 from barframe.sources.delimited import FileFormat, parse_records, read_records
 
 # Header names in a broker's export.
@@ -16,15 +17,16 @@ INVESTED = "Invested"
 _FORMAT = FileFormat(escape='"', null_tokens=("",))
 
 
-def read_holdings(spark: SparkSession, path: str) -> DataFrame:
+def read_holdings(spark: SparkSession, path: str) -> Validated:
     """The lines of all files at ``path``: one account's folder, or the folder that holds them all.
 
-    ``account_id`` is the name of a file's folder. Unreadable numbers become null.
+    ``account_id`` is the name of a file's folder. Unreadable numbers become null, and lines with
+    too many cells are rejected.
     """
     records = read_records(spark, path, _FORMAT)
-    lines = parse_records(records, (INSTRUMENT, QUANTITY, AVERAGE_COST, INVESTED), _FORMAT).accepted
+    lines, malformed = parse_records(records, (INSTRUMENT, QUANTITY, AVERAGE_COST, INVESTED), _FORMAT, eager=True)
     path_parts = F.split("file_id", "/")
-    return lines.select(
+    holdings = lines.select(
         F.xxhash64("file_id", "record_no").alias("holding_id"),
         F.element_at(path_parts, -2).alias("account_id"),
         F.element_at(path_parts, -1).alias("file_name"),
@@ -33,3 +35,4 @@ def read_holdings(spark: SparkSession, path: str) -> DataFrame:
         parse_double(named(AVERAGE_COST)).alias("avg_cost"),
         parse_double(named(INVESTED)).alias("invested"),
     )
+    return Validated(holdings, malformed)

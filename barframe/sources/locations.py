@@ -1,7 +1,7 @@
 """Opening the inputs that a user names.
 
 A name that ends in ``.parquet`` is a Parquet table with the input's declared schema. Anything else is
-the input in its raw form: CSV histories, folders of vendor or broker files, or a list of tickers.
+the input in its raw form: CSV histories, a folder of vendor files, or a list of tickers.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +13,6 @@ from barframe import schemas
 from barframe.functions.text import strip
 from barframe.sources import filesystem
 from barframe.sources.bars_csv import read_histories
-from barframe.sources.holdings_csv import read_holdings
 from barframe.sources.vendor import read_exports
 
 
@@ -42,13 +41,6 @@ def open_universe(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(strip(F.col("value")).alias("ticker")).where(F.col("ticker") != "")
 
 
-def open_holdings(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of holding lines, or the accounts' folders of broker files."""
-    if is_parquet(path):
-        return spark.read.schema(schemas.HOLDING_SNAPSHOTS).parquet(path)
-    return read_holdings(spark, path)
-
-
 def open_table(spark: SparkSession, name: str, jdbc_options: Mapping[str, str] | None = None) -> DataFrame:
     """A table of any schema: in Parquet, in the catalog or, given Spark's JDBC options, in a database.
 

@@ -4,7 +4,7 @@ import json
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from barframe.operators.history import merge_copies
 from barframe.operators.holdings import newest_file_lines
@@ -86,6 +86,13 @@ def test_unreadable_cells_and_missing_paths(spark, tmp_path):
         bars_csv.read_bars_csv(spark, str(tmp_path / "none"))
 
 
+def test_a_history_file_without_a_header_is_not_silently_dropped(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("Date,Ticker,Close\n2024-01-01,A,1\n")
+    (tmp_path / "bare.csv").write_text("2024-01-02,A,2\n")
+    with pytest.raises(SparkRuntimeException, match="no header .*bare.csv"):
+        merge_copies(bars_csv.read_histories(spark, [str(tmp_path)])).collect()
+
+
 def test_the_first_source_and_line_win_even_when_files_are_split(spark, tmp_path):
     (tmp_path / "z.csv").write_text("Date,Ticker,Close\n" + "".join(f"{day(n % 3)},A,{n}\n" for n in range(300)))
     (tmp_path / "a.csv").write_text(f"Close,Ticker,Date\n-1,A,{day(0)}\n-1,A,{day(3)}\n")
@@ -191,11 +198,17 @@ def test_json_arrays_and_json_lines_give_the_same_records(spark, tmp_path):
 
 def test_holdings_come_from_the_last_file_of_each_folder(spark, tmp_path):
     header = '"Instrument","Qty.","Avg. cost","LTP","Invested"\n'
-    files = {"one/2024-01.csv": "OLD,1,1,1,1", "one/2024-02.csv": "NEW,2,3.5,9,7", "two/2023-01.csv": "X,n/a,,1,1"}
+    files = {
+        "one/2024-01.csv": "OLD,1,1,1,1\nOLD,1,1,1,1,000",
+        "one/2024-02.csv": "NEW,2,3.5,9,7",
+        "two/2023-01.csv": "X,n/a,,1,1",
+    }
     for name, line in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(header + line)
-    assert tuples(newest_file_lines(read_holdings(spark, str(tmp_path))).drop("holding_id")) == [
+    lines, malformed = read_holdings(spark, str(tmp_path))
+    assert tuples(malformed, "record") == [("OLD,1,1,1,1,000",)]
+    assert tuples(newest_file_lines(lines).drop("holding_id")) == [
         ("one", "2024-02.csv", "NEW", 2, 3.5, 7),
         ("two", "2023-01.csv", "X", None, None, 1),
     ]
