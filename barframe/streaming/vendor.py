@@ -17,7 +17,7 @@ _LOADS = schema_of(
 
 
 class VendorStream(StreamJob):
-    """Stores each file's bars and bad lines exactly once, and then records how its download went."""
+    """Stores each file's bars and bad lines once, even if it comes again, and records how its download went."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -26,12 +26,14 @@ class VendorStream(StreamJob):
         self._loads = IncrementalTable(spark, f"{folder}/loads", _LOADS)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        loaded = self._loads.read(before=batch_id, matching=batch.select("export_id"))
+        files = batch.join(loaded, "export_id", "left_anti")
         with workspace(self.spark) as keep:
-            lines = keep(vendor.parse_lines(batch))
+            lines = keep(vendor.parse_lines(files))
             bars, undated = vendor.split_by_readability(lines)
             self.bars.upsert(batch_id, bars)
             self.bad_lines.upsert(batch_id, undated)
-            self._loads.upsert(batch_id, vendor.load_record(batch, lines))
+            self._loads.upsert(batch_id, vendor.load_record(files, lines))
 
     def result(self) -> DataFrame:
         return self._loads.read()

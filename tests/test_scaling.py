@@ -56,6 +56,15 @@ def test_scans_read_only_the_columns_and_dates_needed(spark, small_data, capsys)
     assert "GreaterThanOrEqual(bar_date,2024-01-02), LessThanOrEqual(bar_date,2024-12-31)" in filtered
 
 
+@pytest.mark.parametrize(
+    "name", ["candidate_screen", "history_csv_round_trip", "indicator_table", "reconcile_row_counts", "signal_triggers"]
+)
+def test_generated_methods_stay_short_enough_for_the_jit(spark, small_data, capsys, name):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        QUERIES[name](spark, small_data).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, small_data, capsys):
     plan = plan_of(QUERIES["latest_backtest"](spark, small_data), capsys)
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)

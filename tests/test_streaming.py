@@ -51,7 +51,7 @@ def test_shuffled_batches_with_a_stop_before_a_batchs_last_commit(spark, small_d
     source, inbox, folder = table(spark, small_data, source_name), str(tmp_path / "inbox"), str(tmp_path / "job")
     rows = source.toArrow()
     order = random.Random(1).sample(range(rows.num_rows), rows.num_rows)
-    repeats = [] if name == "stream_vendor_ingest" else order[:20]
+    repeats = order[0:60:3]
     commit = filesystem.create_empty_file
 
     def deliver(positions):
