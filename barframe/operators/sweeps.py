@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barframe.functions.numbers import above, at_least, holds, percent_change
+from barframe.functions.numbers import above, at_least, holds, percent, percent_change
 from barframe.functions.series import BY_TICKER
 from barframe.operators.backtest import after_warmup, past_picks, pick_metrics, tally_outcomes
 from barframe.operators.screens import is_pick, score_of, tier_of
-from barframe.rules import DIAMOND, HOLDING_DAYS
+from barframe.rules import DIAMOND, HOLDING_DAYS, ZONES
 
 
 def sweep_thresholds(
@@ -65,6 +65,23 @@ def sweep_holding_periods(tested: DataFrame, periods: Sequence[int] = (1, 3, 5,
     return rows.select("holding_days", *(name for name in rows.columns if name != "holding_days"))
 
 
+def compare_overbought_picks(tested: DataFrame, sessions: Sequence[int] = (1, 2)) -> DataFrame:
+    """Per tier, how the close moved in the next few bars after picks that were overbought, and after the others.
+
+    The briefing rejects Diamond picks that are overbought on Williams %R because they are expected
+    to fall within a session or two. This shows whether they did.
+    """
+    close, changes, summaries = F.col("close_price"), {}, []
+    for count in sessions:
+        name = f"change_{count}_pct"
+        changes[name] = percent_change(BY_TICKER.following(close, count), close)
+        fell = percent(F.count_if(F.col(name) < 0), F.count(name))
+        summaries += [fell.alias(f"fell_{count}_pct"), F.avg(name).alias(f"avg_{name}")]
+    is_overbought = holds(above(F.col("williams_r"), ZONES["williams_zone"].overbought)).alias("is_overbought")
+    picks = past_picks(tested.withColumns(changes))
+    return picks.groupBy("tier", is_overbought).agg(F.count("*").alias("total_picks"), *summaries)
+
+
 def walk_forward_rsi_floor(
     picks: DataFrame,
     floors: Sequence[float] = (55, 60, 65, 70),

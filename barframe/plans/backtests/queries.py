@@ -80,6 +80,11 @@ def holding_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.sweep_holding_periods(_tested(spark, data_dir))
 
 
+def overbought_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether overbought picks really fell within two sessions more often than others, as the briefing assumes."""
+    return sweeps.compare_overbought_picks(_tested(spark, data_dir))
+
+
 def walk_forward_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and year, the RSI floor learnt from earlier Diamond picks and how it did that year."""
     return sweeps.walk_forward_rsi_floor(_picks(spark, data_dir))

@@ -4,10 +4,11 @@ import datetime as dt
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from barframe.functions.layers import calculate
 from barframe.operators import backtest, replay, sweeps, triggers
-from barframe.rules import MomentumRules
+from barframe.rules import DIAMOND, NO_TIER, MomentumRules
 from barframe.schemas import BARS
 from tests.comparison import assert_same_rows
 from tests.samples import bar_rows, bars_of, day, frame, random_walk, tuples
@@ -101,9 +102,31 @@ def test_the_sweep_agrees_with_a_backtest_run_at_each_grid_point(spark):
     assert_same_rows(swept.drop("rsi_min", "williams_min"), backtest.performance(picks, ["tier"]))
 
 
+def short_backtest(spark):
+    """Picks on Monday, Tuesday and Friday; Tuesday's close is missing and Wednesday is no pick."""
+    schema = "ticker string, start_date date, bar_date date, tier string, williams_r double, close_price double"
+    values = [(0, DIAMOND, -5, 100), (1, DIAMOND, -20, None), (2, NO_TIER, 0, 90), (4, DIAMOND, 0, 1)]
+    rows = frame(spark, schema, [("A", day(-1), day(number), *rest) for number, *rest in values])
+    return rows.withColumn("high_price", F.lit(110.0))
+
+
+def test_holding_periods_keep_picks_without_an_outcome_in_the_total(spark):
+    assert tuples(sweeps.sweep_holding_periods(short_backtest(spark), (1, 3))) == [
+        (1, DIAMOND, 3, 1, 0, 10, None),
+        (3, DIAMOND, 3, 1, 0, 10, -10),
+    ]
+
+
+def test_overbought_picks_are_judged_by_the_closes_that_exist(spark):
+    assert tuples(sweeps.compare_overbought_picks(short_backtest(spark))) == [
+        (DIAMOND, False, 1, None, None, None, None),
+        (DIAMOND, True, 2, None, None, 100, -10),
+    ]
+
+
 def test_walk_forward_learns_only_from_settled_picks(spark):
     def picks(count, date, rsi, gain):
-        return [("A", "Diamond Pick", date.year, gain, date, rsi)] * count
+        return [("A", DIAMOND, date.year, gain, date, rsi)] * count
 
     summer = dt.date(2022, 7, 1)
     rows = (

@@ -1,7 +1,7 @@
 """Merging, upserting and auditing price history."""
 
 from barframe.operators import audits, history
-from barframe.schemas import BARS, PRICE_DELTA, PRICE_HISTORY
+from barframe.schemas import BARS, BASKET_MEMBERS, PRICE_DELTA, PRICE_HISTORY
 from tests.samples import INFINITY, NAN, bar_rows, day, frame, moment, tuples
 
 
@@ -65,3 +65,18 @@ def test_the_quality_audit_counts_each_kind_of_fault(spark):
         (1, "A", 4, 1, 1, 2, 2, 1, 9),
         (2, "A", 1, 0, 0, 0, 0, 0, None),
     ]
+
+
+def test_feed_health_counts_members_that_delivered_nothing(spark):
+    schema = "basket_id long, fetch_date date, fetched_at timestamp_ntz, ticker string, is_undated boolean"
+    rows = [
+        (1, day(0), moment(0, 5), "A", True),
+        (1, day(0), moment(0, 9), "A", False),
+        (1, day(0), moment(0, 5), "UNLISTED", False),
+        (2, day(0), moment(0, 5), "B", False),
+    ]
+    members = frame(spark, BASKET_MEMBERS, [(1, "A"), (1, "B"), (1, "B"), (1, "a"), (3, "A")])
+    assert tuples(audits.feed_health(frame(spark, schema, rows), members)) == [
+        (1, day(0), 3, 1, 2, 2, moment(0, 9)),
+        (2, day(0), 1, 0, 1, 0, moment(0, 5)),
+    ]
