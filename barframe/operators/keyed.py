@@ -38,6 +38,7 @@ def salted_join(
     A key's rows are dealt over as many salts as there are shuffle partitions, by a hash of the
     ``spread_by`` columns. Lookup rows are copied only to the salts that their key really uses, so
     ordinary keys cost no replication. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``rows`` is read twice, so its keys and ``spread_by`` columns must not be random.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_shuffle_partitions(rows))))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))

@@ -29,7 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function like ``materialize`` whose results last only for the block, for work that repeats endlessly."""
+    """A function like ``materialize`` whose results are removed when the block ends."""
     folder = TemporaryFolder(spark, _shared_root(spark))
     try:
         yield partial(_write_and_reread, folder.path)

@@ -64,7 +64,7 @@ class BarsCsvTable(VersionedTable):
         layout = self.spark.read.csv(folder, header=True).columns
         declared = StructType([StructField(header, BARS[HEADERS[header]].dataType) for header in layout])
         reader = self.spark.read.options(header=True, enforceSchema=False, multiLine=True, **_READ_DIALECT)
-        return reader.csv(folder, declared).withColumnsRenamed(HEADERS).select(BARS.names)
+        return reader.csv(folder, declared, mode="FAILFAST").withColumnsRenamed(HEADERS).select(BARS.names)
 
 
 def read_bars_csv(spark: SparkSession, path: str, missing_ok: bool = False, multi_line: bool = False) -> DataFrame:
@@ -86,6 +86,7 @@ def read_bars_csv(spark: SparkSession, path: str, missing_ok: bool = False, mult
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("line_order"),
         F.array(*cells).alias("cells"),
     )
+
     positions = headers.withColumns({name: F.array_position("header", header) for header, name in HEADERS.items()})
     no_header = F.raise_error(F.concat(F.lit("no header with Date and Ticker in "), "source_file"))
     by_position = F.struct(*(F.get("cells", F.col(name) - 1).alias(name) for name in BARS.names))
