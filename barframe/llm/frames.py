@@ -68,7 +68,8 @@ def with_positions(rows: DataFrame, name: str, order: Sequence[Column], within:
     serial, part, shift = (unused_name(rows, stem) for stem in ("serial", "part", "shift"))
     ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     numbered = with_row_ids(ranged, serial).withColumn(part, F.shiftright(serial, _ROW_BITS))
-    ranges = numbered.groupBy(*within, part).agg(F.struct(F.count("*").alias("n"), F.min(serial).alias("low")).alias(shift))
+    extent = F.struct(F.count("*").alias("n"), F.min(serial).alias("low"))
+    ranges = numbered.groupBy(*within, part).agg(extent.alias(shift))
     size, lowest = F.col(shift)["n"], F.col(shift)["low"]
     earlier = F.sum(size).over(Window.partitionBy(*within).orderBy(part)) - size
     # There is at most one range for each partition and one more for each group.

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_MOST_NOISE = 0.1
 _MOST_INJECTED_BINS = 8
 _MOST_EMPTIED_BINS = 12
 _REFILL_CHOICES = 64
@@ -24,8 +25,8 @@ class Island:
     def founders(self, size: int) -> list[np.ndarray]:
         """Best fit in decreasing order, which no descendant falls behind, and in slightly disturbed orders."""
         unplaced = np.full(len(self.lengths), -1, np.int32)
-        disturbed = (self.lengths * self.random.uniform(1 - spread, 1, len(unplaced)) for spread in np.linspace(0, 0.1, size))
-        return [self._best_fit(unplaced, np.argsort(-keys, kind="stable")) for keys in disturbed]
+        noises = (self.random.uniform(1 - spread, 1, len(unplaced)) for spread in np.linspace(0, _MOST_NOISE, size))
+        return [self._best_fit(unplaced, np.argsort(-self.lengths * noise, kind="stable")) for noise in noises]
 
     def evolve(self, population: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
         """Breed one child at a time and keep the ``size`` fittest, best first. Stops once no bin can be saved."""

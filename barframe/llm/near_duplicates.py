@@ -42,7 +42,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_we
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with workspace(docs.sparkSession) as store:
         sketches = store(_sketched(texts, minhash).drop("text", "signature"))
-        roots = _roots(texts, sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)), minhash, block_weight, store)
+        linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        roots = _roots(texts, linkable, minhash, block_weight, store)
         components = _with_components(sketches.select("doc_id", "n_shingles"), roots)
         return materialize(components.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
@@ -53,7 +54,8 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     Of rows that share an id, the one with the lowest text stays. All rows without an id stay.
     """
     key = unused_name(docs, "id")
-    verdicts = find_near_duplicates(docs, minhash).where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias(key), "kept").count()
+    found = find_near_duplicates(docs, minhash).dropna(subset="doc_id")
+    verdicts = found.groupBy(F.col("doc_id").alias(key), "kept").count()
     exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
     kept = join_lookup(keyed, exceptions.select(key), [key], "left_anti", spread_by=["text"])
@@ -109,10 +111,13 @@ def _block_count(weight: Column, rows: Column, block_weight: int) -> Column:
 def _shared_buckets(rows: DataFrame) -> DataFrame:
     """The rows whose ``bucket`` holds several ids, each with the ``lowest`` of them."""
     salted = rows.withColumn("salt", _dealt(F.lit(_SALTS)).cast("int"))
-    used_salts = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
-    buckets = salted.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"), used_salts)
-    salts = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.getbit("salts", salt) == 1)
-    shared = buckets.where(F.col("lowest") < F.col("highest")).select("bucket", "lowest", F.explode(salts).alias("salt"))
+    buckets = salted.groupBy("bucket").agg(
+        F.min("doc_id").alias("lowest"),
+        (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
+        F.bit_or(F.expr("shiftleft(1L, salt)")).alias("used_salts"),
+    )
+    salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("used_salts", salt) == 1)
+    shared = buckets.where("is_shared").select("bucket", "lowest", F.explode(salts).alias("salt"))
     return salted.join(shared, ["bucket", "salt"]).drop("salt")
 
 

@@ -47,7 +47,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     stored = with_row_ids(pieces.drop("sequence_id", "offset"), row_id)
     items = stored.select(F.col(row_id).alias("row_id"), "length", F.xxhash64("doc_id", "piece").alias("shuffled"))
     length = F.col("length")
-    total, full, valid = items.agg(F.count("*"), F.count_if(length == capacity), F.count_if(length.between(1, capacity))).first()
+    counts = (F.count("*"), F.count_if(length == capacity), F.count_if(length.between(1, capacity)))
+    total, full, valid = items.agg(*counts).first()
     if valid < total:
         raise ValueError(f"{total - valid} pieces do not have a length from 1 to {capacity}")
 
@@ -68,7 +69,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     token_ids = F.aggregate(pieces["token_ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     sequences = packed.groupBy("sequence_id").agg(in_order)
     return sequences.select(
-        "sequence_id", token_ids.alias("token_ids"), pieces["doc_id"].alias("doc_ids"), pieces["length"].alias("lengths")
+        "sequence_id",
+        token_ids.alias("token_ids"),
+        pieces["doc_id"].alias("doc_ids"),
+        pieces["length"].alias("lengths"),
     )
 
 
@@ -83,7 +87,10 @@ def _best_packings(pooled: DataFrame, pools: int, capacity: int, evolution: Evol
     tasks = min(pools * evolution.islands, int(spark.conf.get("spark.sql.shuffle.partitions")))
     with workspace(spark) as store:
         for epoch in range(evolution.epochs):
-            arrived = _migrate(islands, evolution.islands, tasks) if epoch else islands.repartition(tasks, "pool", "island")
+            if epoch:
+                arrived = _migrate(islands, evolution.islands, tasks)
+            else:
+                arrived = islands.repartition(tasks, "pool", "island")
             islands = store(arrived.mapInArrow(partial(_evolve, capacity, evolution, epoch), _ISLAND_FIELDS))
         finalists = islands.select("pool", "bins", "island", F.col("population")[0].alias("packing"))
         return materialize(first_per_key(finalists, ["pool"], F.struct("bins", "island")).select("pool", "packing"))
@@ -107,9 +114,10 @@ def _evolve(
             random = np.random.default_rng([evolution.seed, epoch, home["pool"][0].as_py(), home["island"][0].as_py()])
             island = Island(home["lengths"].flatten().to_numpy().astype(np.int64), capacity, random)
             parents = [packing.values.to_numpy() for packing in batch["population"][row]]
-            best = island.evolve(parents or island.founders(evolution.population), evolution.population, evolution.children)
-            population = pa.array([best], pa.list_(pa.list_(pa.int32())))
-            yield home.append_column("population", population).append_column("bins", pa.array([island.cost(best[0])[0]]))
+            parents = parents or island.founders(evolution.population)
+            best = island.evolve(parents, evolution.population, evolution.children)
+            population, bins = pa.array([best], pa.list_(pa.list_(pa.int32()))), pa.array([island.cost(best[0])[0]])
+            yield home.append_column("population", population).append_column("bins", bins)
 
 
 def _placements(pooled: DataFrame, packings: DataFrame) -> DataFrame:

@@ -30,6 +30,9 @@ _FIELDS = "pii_spans array<struct<kind: string, start: int, end: int, probabilit
 _CALIBRATE_EVERY = 4
 _CANDIDATES_AT_ONCE = 4096
 
+# A candidate counts as an annotated span if they share this much of what either covers.
+_LEAST_OVERLAP = 0.8
+
 # Where the recall allows it, a span is still redacted as soon as it is likelier personal than not.
 _THRESHOLD_RANGE = (0.05, 0.5)
 
@@ -94,7 +97,8 @@ def fit_on_examples(examples: Iterable[tuple[str, Sequence[Span]]], recall: floa
     slope, intercept = _platt_line(margins, targets)
     chances = sigmoid(slope * margins + intercept)
     reaching = {kind: np.quantile([*chances[targets & (kinds == kind)], 1.0], 1 - recall) for kind in JUDGED_KINDS}
-    return PiiModel(trees, slope, intercept, {kind: float(np.clip(at, *_THRESHOLD_RANGE)) for kind, at in reaching.items()})
+    thresholds = {kind: float(np.clip(chance, *_THRESHOLD_RANGE)) for kind, chance in reaching.items()}
+    return PiiModel(trees, slope, intercept, thresholds)
 
 
 @cache
@@ -120,12 +124,14 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
                 redacted[row] = _redacted(text, found)
         return spans, redacted
 
-    return with_fields(docs, text_fields(find, _FIELDS)).withColumn("redacted_text", F.coalesce("redacted_text", "text"))
+    found = with_fields(docs, text_fields(find, _FIELDS))
+    return found.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
 
 
 def _agree(proposed: Span, truth: Span) -> bool:
     shared = min(proposed.end, truth.end) - max(proposed.start, truth.start)
-    return proposed.kind == truth.kind and shared >= 0.8 * (max(proposed.end, truth.end) - min(proposed.start, truth.start))
+    covered = max(proposed.end, truth.end) - min(proposed.start, truth.start)
+    return proposed.kind == truth.kind and shared >= _LEAST_OVERLAP * covered
 
 
 def _platt_line(margins: np.ndarray, targets: np.ndarray) -> tuple[float, float]:

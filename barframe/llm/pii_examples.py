@@ -25,9 +25,13 @@ _EVIDENT = {
     "account": ("9" * 16, "9" * 16, "9" * 15, "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"),
     "host": ("xxxx:xxxx:xxx:xxxx:xxxx:xx:xxxx:xxxx", "2001:xxx::xxxx:xxxx", "fe80::xxx:xxxx:xxxx", "xx:xx:xx:xx:xx:xx"),
     "identity": ("999-99-9999",),
-    "mailbox": ("w [at] w [dot] com", "w.w(at)w(dot)org", "w at w dot net", "w99 AT w DOT com", "w @ w.de", "w[at]w.fr"),
+    "mailbox": (
+        "w [at] w [dot] com", "w.w(at)w(dot)org", "w at w dot net", "w99 AT w DOT com", "w @ w.de", "w[at]w.fr"
+    ),
     "secret": tuple("{key}" + body for body in ("Q" * 16, "X" * 16, "*" * 20, "*" * 36, "*" * 48)),
-    "telephone": ("(999) 999-9999", "999-999-9999", "999.999.9999", "+9 (999) 999-9999", "09 99 99 99 99", "099 9999 9999"),
+    "telephone": (
+        "(999) 999-9999", "999-999-9999", "999.999.9999", "+9 (999) 999-9999", "09 99 99 99 99", "099 9999 9999"
+    ),
 }
 
 # Shapes that are personal after a word that announces their kind, and harmless otherwise.
@@ -45,6 +49,9 @@ _HARMLESS = (
     *("AB99 XXXX XXXX XXXX", "ISBN 978-9-9999-9999-9", "99 99 99", "w: 9999.99"),
 )
 
+# How many of a hundred sentences show each case. An explained value looks personal, but its context clears it.
+_CASE_SHARES = {"evident": 30, "announced": 18, "unannounced": 18, "explained": 5, "harmless": 26, "iban": 3}
+
 # How a word that announces a value is joined to it, and what follows the value.
 _LEADS = ((" ", ""), (": ", ""), ("=", ""), (" = ", ""), (' = "', '"'), ('": "', '"'), (" is ", ""), ("='", "'"))
 
@@ -66,7 +73,7 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
 
 def _draw(chance: random.Random) -> tuple[str | None, str, tuple[str, ...]]:
     """A value's kind (None if it is harmless), the value, and the words that may announce it."""
-    case = chance.choices(["evident", "announced", "unannounced", "explained", "harmless", "iban"], [30, 18, 18, 5, 26, 3])[0]
+    case = chance.choices(list(_CASE_SHARES), list(_CASE_SHARES.values()))[0]
     if case == "harmless":
         return None, _fill(chance.choice(_HARMLESS), chance), chance.choice([(), (), CUES["harmless"]])
     if case == "explained":

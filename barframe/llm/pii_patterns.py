@@ -73,7 +73,9 @@ CUES = {
     ),
 }
 _CONTEXT_CHARS = 40
-_DATE = re.compile(r"(?:19|20)[0-9]{2}[./-]?[01][0-9][./-]?[0-3][0-9]\b|[0-3][0-9][./-][0-3][0-9][./-](?:19|20)[0-9]{2}")
+_DATE = re.compile(
+    r"(?:19|20)[0-9]{2}[./-]?[01][0-9][./-]?[0-3][0-9]\b|[0-3][0-9][./-][0-3][0-9][./-](?:19|20)[0-9]{2}"
+)
 _HINT = re.compile(HINT)
 
 

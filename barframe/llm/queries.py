@@ -61,7 +61,10 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size, checksum, shard and slot, and the shard that it would have with one more."""
     data = text_or_empty().cast("binary")
     sizes = _texts(spark, data_dir).select(
-        "doc_id", (F.length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32"), F.lit("key").alias("law")
+        "doc_id",
+        (F.length(data).cast("long") + 1).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("key").alias("law"),
     )
     placed = sharding.assign_slots(sharding.assign_shards(sizes, SHARDS))
     return placed.withColumn("grown_shard", sharding.shard_of(F.col("doc_id"), SHARDS + 1))
@@ -84,7 +87,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     return pii.find_personal_data(_texts(spark, data_dir), pii.default_pii_model()).select(
         "doc_id",

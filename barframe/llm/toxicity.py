@@ -88,7 +88,9 @@ class Chain:
         return probabilities * (np.bincount(presence.texts, minlength=len(texts)) > 0)[:, None]
 
 
-def fit_chain(examples: DataFrame, categories: Sequence[str], bound: SampleBound = SAMPLE_BOUND, folds: int = 4) -> Chain:
+def fit_chain(
+    examples: DataFrame, categories: Sequence[str], bound: SampleBound = SAMPLE_BOUND, folds: int = 4
+) -> Chain:
     """Fit a chain on rows with a ``text`` and a 0/1 or boolean column for each category, in the chain's order.
 
     The sample stays within ``bound`` and is balanced between clean texts and those in any category. A null
@@ -113,7 +115,8 @@ def fit_on_texts(texts: pa.Array, targets: np.ndarray, categories: Sequence[str]
         links.append(_fit_link(presence, earlier, own, known))
         for fold in range(folds if place + 1 < len(categories) else 0):
             unseen = fold_of == fold
-            out_of_fold[unseen, place] = _fit_link(presence, earlier, own, known & ~unseen).predict(presence, earlier)[unseen]
+            blind = _fit_link(presence, earlier, own, known & ~unseen)
+            out_of_fold[unseen, place] = blind.predict(presence, earlier)[unseen]
     return Chain(tuple(categories), tuple(links))
 
 
@@ -138,7 +141,8 @@ def _fit_link(presence: Presence, earlier: np.ndarray, targets: np.ndarray, trai
     every = presence.matrix(buckets, earlier)
     cells = training[every.rows]
     rows = (np.cumsum(training) - 1)[every.rows[cells]]
-    features = SparseMatrix((np.count_nonzero(training), every.shape[1]), rows, every.columns[cells], every.values[cells])
+    shape = np.count_nonzero(training), every.shape[1]
+    features = SparseMatrix(shape, rows, every.columns[cells], every.values[cells])
     # The more lopsided an n-gram's counts, the less its weight is held back (Wang and Manning, 2012).
     penalties = np.concatenate([_NGRAM_PENALTY / log_ratios**2, np.ones(earlier.shape[1]), [_INTERCEPT_PENALTY]])
     return Link(buckets, fit_logistic(features, targets[training], penalties))
