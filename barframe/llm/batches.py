@@ -15,10 +15,10 @@ from barframe.llm.frames import text_or_empty
 CHUNK_BYTES = 1 << 20
 
 
-def chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of texts of about ``CHUNK_BYTES``. A longer text is never cut."""
+def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive runs of texts of about ``chunk_bytes``. A longer text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 
 

@@ -5,10 +5,12 @@ import os
 import string
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,9 +22,13 @@ from barframe.llm.frames import text_or_empty
 TOKEN_TYPE = np.dtype("<u4")
 
 _PIECE_FIELDS = "doc_id long, piece int, start long, length long, token_ids binary"
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
-_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
+_CHUNK_BYTES = 3 << 20
+_REMEMBERED_BYTES = 64 << 20
+_WORDS_PER_CALL = 128
+
+# The characters at which a new word may begin.
+_SEPARATORS = string.whitespace + ".,"
+_IS_SEPARATOR = bytes(chr(byte) in _SEPARATORS for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,21 +39,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A tokenizer from its JSON definition, applied without special tokens, truncation or padding.
 
-    A byte-level BPE never merges across the point where white space begins. Its texts are cut there, and
-    each distinct word is encoded once, which gives the same ids several times faster.
+    A byte-level BPE never merges across the end of a word. Its texts are cut there, and each worker encodes
+    a distinct word once, which gives the same ids several times faster.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
         self.encodes_by_word = _is_plain_byte_level(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets at which each starts and the last one ends."""
         if self.encodes_by_word:
-            words, first_words = _cut_before_spaces(texts)
+            words, first_words = _cut_after_words(texts)
             coded = words.dictionary_encode()
-            encoded = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(coded.indices)
+            encoded = self._encode_words(coded.dictionary).take(coded.indices)
         else:
             encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             encoded = pa.array([np.array(each.ids, TOKEN_TYPE).tobytes() for each in encodings], pa.large_binary())
@@ -72,32 +78,30 @@ class Encoder:
         sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         return sizes
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        while len(self._known) > _REMEMBERED_WORDS:
-            # The newest words go first: frequent ones were met early.
-            self._known.popitem()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            self._learn([words[place] for place in places])
-            for place in places:
-                found[place] = self._known[words[place]]
-        return pa.array(found, pa.large_binary())
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Words that would be cut apart again go to the tokenizer as one text, which halves its overhead."""
-        inner, outer = [], []
-        for word in words:
-            (inner if word[0] == 0x20 and 0x20 < word[-1] < 0x7F else outer).append(word)
-        words = inner + outer
-        spelled = [list(map(bytes.decode, [b"".join(inner), *outer]))]
-        (encoding,) = self._tokenizer.encode_batch_fast(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_TYPE)
-        last_tokens = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(list(map(len, words))))
-        ends = ((last_tokens + 1) * TOKEN_TYPE.itemsize).tolist()
-        data = ids.tobytes()
-        self._known.update((word, data[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The first words met, which include the frequent ones, are remembered."""
+        places = pc.index_in(self._known["word"], words)
+        known_places, known_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new_places = np.delete(np.arange(len(words)), known_places)
+        new_words = words.take(new_places)
+        new_ids = self._tokenize(new_words)
+        if len(new_words) and self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        sources = np.empty(len(words), np.int64)
+        sources[np.append(known_places, new_places)] = np.arange(len(words))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(sources)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Words that would be cut apart again share a call, and the tokens' lengths part them."""
+        data, bounds = joined_bytes(words)
+        starts = bounds[:-1]
+        begins_call = ~_word_ends(data)[starts]
+        begins_call[::_WORDS_PER_CALL] = True
+        runs = (data[start:end].decode() for start, end in pairwise([*starts[begins_call].tolist(), len(data)]))
+        encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_TYPE)
+        first_tokens = np.searchsorted(np.cumsum(self._token_bytes[ids]), starts, "right")
+        return split_bytes(ids.view(np.uint8), first_tokens * TOKEN_TYPE.itemsize)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -112,7 +116,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in chunk_slices(batch["text"]):
+            for run in chunk_slices(batch["text"], _CHUNK_BYTES):
                 ids, bounds = encoder.value.encode(batch["text"][run])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][run], ended, bounds + np.arange(len(bounds)), capacity)
@@ -131,25 +135,36 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: in
     return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut wherever ASCII white space follows a character that is surely none, and each one's first part."""
-    raw, bounds = joined_bytes(texts)
-    data = np.frombuffer(raw, np.uint8)
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = ends_visible[:-1] & _IS_SPACE[data[1:]]
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at their word ends, and the number of each text's first part."""
+    data, bounds = joined_bytes(texts)
+    begins = _word_ends(data)
     begins[bounds] = True
     starts = np.flatnonzero(begins[:-1])
-    return split_bytes(data, starts), np.searchsorted(starts, bounds)
+    return split_bytes(np.frombuffer(data, np.uint8), starts), np.searchsorted(starts, bounds)
+
+
+def _word_ends(text: bytes) -> np.ndarray:
+    """For each offset, whether a new token surely starts there, whatever stands further away.
+
+    One does at white space that follows a visible character, and at a stop or comma that follows a letter.
+    """
+    data = np.frombuffer(text, np.uint8)
+    is_letter, is_visible = (data >= ord("a")) & (data <= ord("z")), (data > 0x20) & (data < 0x7F)
+    # No two-byte character from U+00C0 on is white space.
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_separator = np.frombuffer(text.translate(_IS_SEPARATOR), bool)
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = is_separator[1:] & (is_letter[:-1] | is_visible[:-1] & ~is_visible[1:])
+    return ends
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether the tokens spell out the text's bytes and nothing reaches across the start of white space."""
+    """Whether the tokens spell out the text's bytes and nothing reaches across the end of a word."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     plain_added_tokens = all(
-        all("!" <= character <= "~" for character in token["content"]) and not (token["lstrip"] or token["rstrip"])
+        token["content"].isascii()
+        and not (set(token["content"]) & set(_SEPARATORS) or token["lstrip"] or token["rstrip"])
         for token in definition.get("added_tokens", [])
     )
     return (
