@@ -1,5 +1,7 @@
 """Text helpers for reports and for columns whose names come from outside."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def require_unused(columns: Iterable[str], added: Iterable[str]) -> None:
+    """Refuse to add a result column that would replace or double one of the caller's."""
+    if clashes := {name.lower() for name in columns} & {name.lower() for name in added}:
+        raise ValueError(f"the result adds columns that the input already has: {', '.join(sorted(clashes))}")
+
+
 def strip(text: Column) -> Column:
     """The text without outer Unicode white space. Spark's ``trim`` removes plain spaces only."""
     return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barframe.functions.text import named
+from barframe.functions.text import named, require_unused
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *extra: Column) -> DataFrame:
@@ -21,13 +21,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *ext
     return _one_per_key(F.max_by, rows, keys, order, extra)
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
-    """Each key's first ``count`` rows in the given order, numbered from 1 in ``position``.
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, number_as: str = "position"
+) -> DataFrame:
+    """Each key's first ``count`` rows in the given order, numbered from 1 in the new column ``number_as``.
 
     Spark applies the limit in every task before the shuffle, so a hot key arrives already cut down.
     """
+    require_unused(rows.columns, [number_as])
     position = F.row_number().over(Window.partitionBy(*map(named, keys)).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    return rows.withColumn(number_as, position).where(named(number_as) <= count)
 
 
 def salted_join(
@@ -45,35 +48,42 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` with null equal to null, keeping the key columns of ``rows``.
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, counts: DataFrame | None = None
+) -> DataFrame:
+    """A ``null_safe_join`` that first counts the keys of ``rows``, now, and salts only the hot ones.
 
-    A null-safe join shuffles both sides afresh, even a lookup just aggregated by the same keys.
-    That is the shape in which adaptive execution splits a hot key, exact copies of a row included.
+    A key is hot if it would fill half of an average task. Its lookup rows are copied to every salt, and each
+    task sends its share of the key to one of them, so even exact copies of a row are spread. ``counts`` spares
+    the counting scan if the keys' ``count`` is at hand. ``how`` is as for ``salted_join``.
     """
+    salts = _shuffle_partitions(rows)
+    key_hash = F.xxhash64(*(named(key).try_cast(rows.select(named(key)).schema[0].dataType) for key in keys))
+    sizes = rows.groupBy(key_hash).count() if counts is None else counts.select(key_hash, "count")
+    hot = _hot_values(sizes.toDF("value", "count"), 2 * salts)
+    if not hot:
+        return null_safe_join(rows, lookup, keys, how)
+    salted = rows.withColumn("_salt", F.when(key_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0))
+    last_salt = F.when(key_hash.isin(hot), salts - 1).otherwise(0)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return null_safe_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` with null equal to null, keeping the key columns of ``rows``."""
     aliases = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
     matches = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def replace_rows(
-    stored: DataFrame,
-    new: DataFrame,
-    keys: Sequence[str],
-    scope: DataFrame | None = None,
-    spread_by: Sequence[str] = (),
-) -> DataFrame:
+def replace_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> DataFrame:
     """Delete the stored rows whose keys occur in ``scope`` (by default in ``new``), then add ``new``.
 
     Columns that only one side has are null on the other. Applying it twice changes nothing, as long
-    as no new key is null. If a key may be stored very often, give ``spread_by`` as for ``salted_join``.
+    as no new key is null.
     """
     replaced = (new if scope is None else scope).select(*keys).distinct()
-    if spread_by:
-        kept = salted_join(stored, replaced, keys, spread_by, "left_anti")
-    else:
-        kept = stored.join(replaced, list(keys), "left_anti")
-    return kept.unionByName(new, allowMissingColumns=True)
+    return stored.join(replaced, list(keys), "left_anti").unionByName(new, allowMissingColumns=True)
 
 
 def repeat_rows(rows: DataFrame, times: str, run_length: int = 10_000) -> DataFrame:
@@ -84,6 +94,14 @@ def repeat_rows(rows: DataFrame, times: str, run_length: int = 10_000) -> DataFr
     return runs.repartition(_shuffle_partitions(rows)).withColumn("_copy", F.explode(copies)).drop("_first", "_copy")
 
 
+def _hot_values(sizes: DataFrame, most: int) -> list[int]:
+    """The values with more than one ``most``-th of the total ``count``, of which there are fewer than ``most``."""
+    heaviest = sizes.orderBy(F.desc("count")).limit(most)
+    found = dict(heaviest.union(sizes.agg(F.lit(None), F.sum("count"))).collect())
+    total = found.pop(None)
+    return [value for value, count in found.items() if count > max(total / most, 1)]
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

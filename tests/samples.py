@@ -1,9 +1,11 @@
 """Small inputs for the tests. All tickers and prices are made up."""
 
 import datetime as dt
+import json
 import random
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -99,3 +101,34 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def rows_scanned(spark: SparkSession, log_folder: Path, work: Callable[[], object]) -> int:
+    """How many rows the tasks of some work read from files, by an event log in a new folder."""
+    log_folder.mkdir()
+    java, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = java.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        java.scala.Option.empty(),
+        java.java.net.URI(log_folder.as_uri()),
+        settings,
+        context.hadoopConfiguration(),
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        work()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (log_folder / "events").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that lie in the fullest partition."""
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
