@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +23,17 @@ def convert_dimension(
     loaded_at: str = "load_timestamp",
     tie_break: str | None = None,
     like_legacy: bool = False,
+    origin: str = "origin",
 ) -> DataFrame:
     """Replace the dimension, all at once, with its type-2 form and return it as written.
 
     Any payload columns are carried along. ``tie_break`` orders versions loaded at the same instant;
     without one they are taken as they were read. ``like_legacy`` reproduces the old procedure and,
-    like it, must be run only once on a table.
+    like it, must be run only once on a table; it notes each row's step in the column ``origin``.
     """
     if tie_break is None:
         versions = materialize(versions.withColumn(_ARRIVAL, F.monotonically_increasing_id()))
-    convert = convert_like_legacy if like_legacy else convert_to_type2
+    convert = partial(convert_like_legacy, origin=origin) if like_legacy else convert_to_type2
     converted = convert(versions, dimension.read(), Versioning(tuple(keys), loaded_at, tie_break or _ARRIVAL))
     stored = dimension.replace(converted.drop(_ARRIVAL))
     logger.info("Converted the dimension in %s to type 2", dimension.path)

@@ -12,9 +12,11 @@ from barframe.operators.reconcile import (
     FILE_SIDE,
     TABLE_SIDE,
     Difference,
+    Request,
     as_trimmed_text,
     profile_columns,
     table_minus_file,
+    trace_requests,
 )
 from barframe.sources.delimited import FileFormat, header_names, parse_records
 from barframe.sources.tables import publish
@@ -23,10 +25,11 @@ logger = logging.getLogger(__name__)
 
 
 class Reconciliation(NamedTuple):
-    """The table rows that the files lack, and a column profile of both sides and of those rows."""
+    """The table rows that the files lack, a column profile of both sides and of those rows, and any trace."""
 
     unmatched: DataFrame
     profile: DataFrame
+    traced: DataFrame | None
 
 
 def reconcile_table(
@@ -36,11 +39,14 @@ def reconcile_table(
     output: str,
     columns: Sequence[str] | None = None,
     mode: Difference = "unique",
+    requests: Sequence[Request] = (),
+    trace_prefix: str = "",
 ) -> Reconciliation:
     """Compare a table, or the catalog table of that name, with the records of its files.
 
     Only ``columns`` are read from the table; by default those that the files' headers name.
-    ``output`` receives ``unmatched``, ``profile`` and ``rejected_records``.
+    ``output`` receives ``unmatched``, ``profile`` and ``rejected_records``. With ``requests``, ``traced``
+    has both sides' rows for each of them; ``trace_prefix`` keeps its added columns apart from the table's.
     """
     if isinstance(table, str):
         table = records.sparkSession.table(table)
@@ -55,5 +61,9 @@ def reconcile_table(
     unmatched = publish(table_minus_file(as_trimmed_text(table_rows), file_rows, mode), f"{output}/unmatched")
     sides = {FILE_SIDE: file_rows, TABLE_SIDE: table_rows, "unmatched": unmatched}
     profile = publish(profile_columns(sides), f"{output}/profile")
+    traced = None
+    if requests:
+        wanted = trace_requests(as_trimmed_text(table_rows), file_rows, requests, mode, trace_prefix)
+        traced = publish(wanted, f"{output}/traced")
     logger.info("Compared %s; the results are in %s", ", ".join(columns), output)
-    return Reconciliation(unmatched, profile)
+    return Reconciliation(unmatched, profile, traced)

@@ -3,6 +3,8 @@
 One business key may own any share of the versions, so no window here runs over a key's raw rows.
 Validity is in whole days, which means that only a key's last version of each day needs to know what
 follows it. An aggregation finds those, and the calendar bounds how many a key can have.
+
+Keys and payload may have any names, except those of the columns that a result adds: such a clash is an error.
 """
 
 import datetime as dt
@@ -13,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.numbers import holds
-from barframe.functions.text import named
-from barframe.operators.keyed import null_safe_join, top_per_key
+from barframe.functions.text import named, require_unused
+from barframe.operators.keyed import balanced_join, null_safe_join, top_per_key
 
 VALIDITY = ("start_date", "end_date", "is_current")
 
@@ -48,6 +50,7 @@ def with_validity(versions: DataFrame, versioning: Versioning) -> DataFrame:
 
     A version that was replaced on the day it was loaded thus ends before it starts.
     """
+    require_unused(versions.columns, VALIDITY)
     keys = [named(key) for key in versioning.keys]
     last_of_day = F.max(F.struct(named(versioning.loaded_at), named(versioning.tie_break))).alias("_last")
     next_day = F.lead("_day").over(Window.partitionBy(*keys).orderBy("_day"))
@@ -71,12 +74,13 @@ def convert_to_type2(versions: DataFrame, dimension: DataFrame, versioning: Vers
     Converting the result again with the same versions changes nothing.
     """
     loaded_keys = versions.select(*map(named, versioning.keys)).distinct()
-    untouched = null_safe_join(dimension, loaded_keys, versioning.keys, "left_anti")
+    untouched = balanced_join(dimension, loaded_keys, versioning.keys, "left_anti")
     return with_validity(versions, versioning).unionByName(untouched, allowMissingColumns=True)
 
 
 def valid_on(dimension: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     """The rows of a type-2 dimension that were valid on each date, which is added as ``as_of_date``."""
+    require_unused(dimension.columns, ["as_of_date"])
     as_of = F.col("as_of_date")
     is_valid = (F.col("start_date") <= as_of) & (F.coalesce("end_date", as_of) >= as_of)
     return dimension.select(F.explode(F.lit(list(dates))).alias("as_of_date"), "*").where(is_valid)
@@ -98,6 +102,7 @@ def faulty_keys(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
         "undated_rows": F.count_if(start.isNull()),
         "inverted_rows": F.count_if(end < start),
     }
+    require_unused(keys, [*counts, "has_overlap"])
     per_start = dimension.groupBy(*key_columns, start).agg(
         *(count.alias(name) for name, count in counts.items()),
         F.count_if(covers_days).alias("_covering"),
@@ -116,7 +121,7 @@ def faulty_keys(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def superseded_versions(versions: DataFrame, versioning: Versioning) -> DataFrame:
     """Every version but each key's newest."""
-    newest = _newest_two(versions, versioning).where(F.col("position") == 1)
+    newest = _newest_two(versions, versioning).where(F.col("_position") == 1)
     return null_safe_join(versions, newest, versioning.identity, "left_anti")
 
 
@@ -126,20 +131,18 @@ def legacy_current_rows(versions: DataFrame, dimension: DataFrame, versioning: V
     A key with a null part matches nothing, as in a plain SQL join.
     """
     keys = [named(key) for key in versioning.keys]
-    second_newest = _newest_two(versions, versioning).where(F.col("position") == 2)
+    second_newest = _newest_two(versions, versioning).where(F.col("_position") == 2)
     for key in keys:
         second_newest = second_newest.where(key.isNotNull())
     updates = second_newest.select(*keys, F.struct(*_open_from_load(versioning)).alias("_update"))
     is_updated = F.col("_update").isNotNull()
     validity = {name: F.when(is_updated, F.col(f"_update.{name}")).otherwise(F.col(name)) for name in VALIDITY}
-    return null_safe_join(dimension, updates, versioning.keys, "left").withColumns(validity).drop("_update")
+    return balanced_join(dimension, updates, versioning.keys, "left").withColumns(validity).drop("_update")
 
 
 def legacy_history_rows(versions: DataFrame, versioning: Versioning) -> DataFrame:
     """The superseded versions, dated among themselves, so that the last of them is left without an end."""
-    ranks = _newest_two(versions, versioning).select(
-        *map(named, versioning.identity), F.col("position").alias("_position")
-    )
+    ranks = _newest_two(versions, versioning).drop("_is_alone")
     ranked = null_safe_join(with_validity(versions, versioning), ranks, versioning.identity, "left")
     end_date = F.when(F.col("_position").isNull(), F.col("end_date"))
     return ranked.where(~F.col("is_current")).withColumn("end_date", end_date).drop("_position")
@@ -153,26 +156,34 @@ def single_versions(versions: DataFrame, versioning: Versioning) -> DataFrame:
     )
 
 
-def convert_like_legacy(versions: DataFrame, dimension: DataFrame, versioning: Versioning) -> DataFrame:
+def convert_like_legacy(
+    versions: DataFrame, dimension: DataFrame, versioning: Versioning, origin: str = "origin"
+) -> DataFrame:
     """What one run of the legacy stored procedure leaves, for matching the tables that it built.
 
     Its defects are kept: the current row starts too early, the version before it stays open, and
-    single versions are inserted even if present. ``origin`` says which step a row comes from.
+    single versions are inserted even if present. The column ``origin`` says which step a row comes
+    from; the dimension may have it only from an earlier run.
     """
     parts = {
         "dimension": legacy_current_rows(versions, dimension, versioning),
         "history": legacy_history_rows(versions, versioning),
         "single": single_versions(versions, versioning),
     }
-    updated, history, singles = (rows.withColumn("origin", F.lit(origin)) for origin, rows in parts.items())
+    require_unused(versions.columns, [origin])
+    payload = dimension.drop(origin).columns
+    if payload != dimension.columns and not dimension.where(~named(origin).cast("string").isin(*parts)).isEmpty():
+        require_unused(dimension.columns, [origin])
+    updated, history, singles = (rows.withColumn(origin, F.lit(step)) for step, rows in parts.items())
     stacked = updated.unionByName(history.unionByName(singles), allowMissingColumns=True)
-    return stacked.select("origin", *(named(name) for name in dimension.columns if name != "origin"))
+    return stacked.select(*map(named, [origin, *payload]))
 
 
 def _newest_two(versions: DataFrame, versioning: Versioning) -> DataFrame:
-    """The identity of each key's two newest versions, with ``position`` and ``_is_alone``."""
+    """The identity of each key's two newest versions, with ``_position`` and ``_is_alone``."""
     newest_first = [named(versioning.loaded_at).desc(), named(versioning.tie_break).desc()]
-    newest = top_per_key(versions.select(*map(named, versioning.identity)), versioning.keys, newest_first, 2)
+    identities = versions.select(*map(named, versioning.identity))
+    newest = top_per_key(identities, versioning.keys, newest_first, 2, number_as="_position")
     return newest.withColumn("_is_alone", F.count("*").over(Window.partitionBy(*map(named, versioning.keys))) == 1)
 
 

@@ -1,65 +1,94 @@
-"""Comparing a table with the files it was loaded from. Neither side needs a key."""
+"""Comparing a table with the files it was loaded from. Neither side needs a key.
+
+Columns may have any names. Results that add columns take a ``prefix`` for theirs, and refuse a clash.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barframe.functions.text import named, strip
-from barframe.operators.keyed import null_safe_join, repeat_rows
+from barframe.functions.text import named, require_unused, strip
+from barframe.operators.keyed import balanced_join, repeat_rows
 
 TABLE_SIDE = "table"
 FILE_SIDE = "file"
 
 Difference = Literal["unique", "distinct", "all"]
 
+# The text that a traced row must have in each of some columns.
+Request = Mapping[str, str]
+
 
 def as_trimmed_text(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The columns as text without outer white space, the form in which the two sides are compared."""
     return rows.select(*(strip(named(name).cast("string")).alias(name) for name in columns or rows.columns))
 
 
-def count_occurrences(table: DataFrame, file: DataFrame) -> DataFrame:
-    """Each distinct row of either side with its ``table_count`` and ``file_count``; null equals null.
-
-    One aggregation does the comparison, so copies of a row are added up before the shuffle.
-    """
-    in_table = F.col("_in_table")
-    both = table.withColumn("_in_table", F.lit(True)).unionByName(file.withColumn("_in_table", F.lit(False)))
-    return both.groupBy(*map(named, table.columns)).agg(
-        F.count_if(in_table).alias("table_count"), F.count_if(~in_table).alias("file_count")
-    )
-
-
 def table_minus_file(table: DataFrame, file: DataFrame, mode: Difference = "unique") -> DataFrame:
     """The table rows that the file lacks.
 
     ``unique`` reports only rows that the table holds exactly once, ``distinct`` reports each such
     row once however often it occurs, and ``all`` reports every copy beyond those in the file.
     """
-    if mode == "all":
-        return repeat_rows(count_differences(table, file), "table_surplus").select(*map(named, table.columns))
-    is_reported = {"unique": F.col("table_count") == 1, "distinct": F.lit(True)}[mode]
-    missing = count_occurrences(table, file).where(is_reported & (F.col("file_count") == 0))
-    return missing.drop("table_count", "file_count")
+    counted = _count_occurrences(table, file).withColumn("_reported", _reported_copies(mode))
+    missing = repeat_rows(counted, "_reported") if mode == "all" else counted.where(F.col("_reported") > 0)
+    return missing.select(*map(named, table.columns))
 
 
-def count_differences(table: DataFrame, file: DataFrame) -> DataFrame:
-    """Each distinct row that the two sides hold a different number of times, with a ``verdict``."""
-    in_table, in_file = F.col("table_count"), F.col("file_count")
-    verdict = F.when(in_file == 0, "table_only").when(in_table == 0, "file_only").otherwise("count_differs")
-    differing = count_occurrences(table, file).where(in_table != in_file)
-    return differing.withColumns({"table_surplus": F.greatest(in_table - in_file, F.lit(0)), "verdict": verdict})
+def count_differences(table: DataFrame, file: DataFrame, prefix: str = "") -> DataFrame:
+    """Each distinct row that the two sides hold a different number of times, with the counts and a ``verdict``."""
+    in_table, in_file = F.col("_table_count"), F.col("_file_count")
+    findings = {
+        "table_count": in_table,
+        "file_count": in_file,
+        "table_surplus": _reported_copies("all"),
+        "verdict": F.when(in_file == 0, "table_only").when(in_table == 0, "file_only").otherwise("count_differs"),
+    }
+    differing = _count_occurrences(table, file).where(in_table != in_file)
+    return differing.select(*map(named, table.columns), *_added(table, prefix, **findings))
 
 
-def drill_down(table: DataFrame, file: DataFrame, wanted: DataFrame) -> DataFrame:
+def drill_down(table: DataFrame, file: DataFrame, wanted: DataFrame, prefix: str = "") -> DataFrame:
     """Both sides' rows that agree with some row of ``wanted`` in all of its columns, marked by ``side``."""
-    both = table.select(F.lit(TABLE_SIDE).alias("side"), "*").union(
-        file.select(F.lit(FILE_SIDE), *map(named, table.columns))
+    table_rows, file_rows = (
+        rows.select(*_added(table, prefix, side=F.lit(side)), *map(named, table.columns))
+        for side, rows in ((TABLE_SIDE, table), (FILE_SIDE, file))
+    )
+    return balanced_join(table_rows.union(file_rows), wanted.distinct(), wanted.columns, "left_semi")
+
+
+def trace_requests(
+    table: DataFrame, file: DataFrame, requests: Sequence[Request], mode: Difference = "unique", prefix: str = ""
+) -> DataFrame:
+    """Both sides' rows for each request, with its ``request_no`` from 1, their ``side`` and ``is_unmatched``.
+
+    A row meets a request if it has exactly the given text in every named column. ``is_unmatched`` marks the
+    rows that ``table_minus_file`` reports. Requests filter the scans, so only their rows are shuffled.
+    """
+    numbers = (
+        F.when(reduce(and_, (named(name) == value for name, value in request.items()), F.lit(True)), number)
+        for number, request in enumerate(requests, 1)
+    )
+    met = F.array_compact(F.array(*numbers).cast("array<int>"))
+    unmatched = _reported_copies(mode)
+    kinds = [
+        F.struct(F.lit(side).alias("_side"), F.lit(is_unmatched).alias("_is_unmatched"), copies.alias("_copies"))
+        for side, is_unmatched, copies in (
+            (TABLE_SIDE, True, unmatched),
+            (TABLE_SIDE, False, F.col("_table_count") - unmatched),
+            (FILE_SIDE, False, F.col("_file_count")),
+        )
+    ]
+    counted = _count_occurrences(*(rows.where(F.size(met) > 0) for rows in (table, file)))
+    return repeat_rows(counted.select("*", F.inline(F.array(*kinds))), "_copies").select(
+        *_added(table, prefix, request_no=F.explode(met), side=F.col("_side")),
+        *map(named, table.columns),
+        *_added(table, prefix, is_unmatched=F.col("_is_unmatched")),
     )
-    return null_safe_join(both, wanted.distinct(), wanted.columns, "left_semi")
 
 
 def profile_columns(sides: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,6 +96,30 @@ def profile_columns(sides: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (_profile(side, rows) for side, rows in sides.items()))
 
 
+def _count_occurrences(table: DataFrame, file: DataFrame) -> DataFrame:
+    """Each distinct row of either side with its ``_table_count`` and ``_file_count``; null equals null.
+
+    One aggregation does the comparison, so copies of a row are added up before the shuffle.
+    """
+    require_unused(table.columns, ["_in_table", "_table_count", "_file_count", "_reported"])
+    in_table = F.col("_in_table")
+    both = table.withColumn("_in_table", F.lit(True)).unionByName(file.withColumn("_in_table", F.lit(False)))
+    return both.groupBy(*map(named, table.columns)).agg(
+        F.count_if(in_table).alias("_table_count"), F.count_if(~in_table).alias("_file_count")
+    )
+
+
+def _reported_copies(mode: Difference) -> Column:
+    in_table, in_file = F.col("_table_count"), F.col("_file_count")
+    copies = {"unique": (in_table == 1) & (in_file == 0), "distinct": in_file == 0, "all": in_table - in_file}[mode]
+    return F.greatest(copies.cast("long"), F.lit(0))
+
+
+def _added(rows: DataFrame, prefix: str, **values: Column) -> list[Column]:
+    require_unused(rows.columns, (prefix + name for name in values))
+    return [value.alias(prefix + name) for name, value in values.items()]
+
+
 def _profile(side: str, rows: DataFrame) -> DataFrame:
     columns = [
         F.struct(

@@ -76,6 +76,21 @@ def test_the_legacy_conversion_keeps_its_defects(versions, dimension):
     ]
 
 
+def test_columns_may_be_named_like_working_columns_but_not_like_added_ones(versions, dimension):
+    expected = tuples(dimensions.convert_like_legacy(versions, dimension, BY_CODE))
+    versions, dimension = (
+        rows.withColumnsRenamed({"code": "position", "colour": "origin"}) for rows in (versions, dimension)
+    )
+    by_position = dimensions.Versioning(keys=("position",))
+    assert tuples(dimensions.convert_like_legacy(versions, dimension, by_position, origin="step")) == expected
+    assert tuples(dimensions.superseded_versions(versions, by_position), "load_id") == [(2,), (3,), (5,)]
+    for clashing in (versions, versions.drop("origin")):
+        with pytest.raises(ValueError, match="already has: origin"):
+            dimensions.convert_like_legacy(clashing, dimension, by_position)
+    with pytest.raises(ValueError, match="already has: start_date"):
+        dimensions.with_validity(versions.withColumnsRenamed({"origin": "Start_Date"}), by_position)
+
+
 def test_each_key_has_one_valid_row_on_any_date_from_its_first_load(versions, dimension):
     valid = dimensions.valid_on(dimensions.convert_to_type2(versions, dimension, BY_CODE), [day(2), day(3), day(9)])
     assert tuples(valid, "as_of_date", "code", "colour") == [

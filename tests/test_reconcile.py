@@ -37,6 +37,35 @@ def test_a_drill_down_shows_each_row_as_often_as_it_occurs(spark, sides):
     assert tuples(reconcile.drill_down(*sides, wanted), "side") == [("file",), ("table",), ("table",)]
 
 
+@pytest.mark.parametrize("name", ["verdict", "side", "table_count", "table_surplus", "count"])
+def test_a_column_named_like_a_result_column_keeps_its_values(sides, name):
+    table, file = (rows.toDF(name, "other") for rows in sides)
+    assert tuples(reconcile.table_minus_file(table, file, "all"), name) == [(value,) for value in "abbe"]
+    assert tuples(reconcile.count_differences(table, file, prefix="x_"), name) == [(value,) for value in "abde"]
+    assert tuples(reconcile.drill_down(table, file, file.select(name), prefix="x_"), name) == [
+        (value,) for value in "ccdeee"
+    ]
+
+
+def test_a_result_column_never_replaces_one_of_the_table(sides):
+    table, file = (rows.toDF("side", "verdict") for rows in sides)
+    with pytest.raises(ValueError, match="already has: verdict"):
+        reconcile.count_differences(table, file)
+    with pytest.raises(ValueError, match="already has: side"):
+        reconcile.drill_down(table, file, table)
+
+
+def test_a_trace_repeats_rows_for_each_request_that_they_meet(sides):
+    requests = [{"a.b": "a"}, {"a.b": "e"}, {"a.b": "a"}, {"a.b": "a", "other": ""}]
+    assert tuples(reconcile.trace_requests(*sides, requests, "all").drop("other")) == [
+        (1, "table", "a", True),
+        (2, "file", "e", False),
+        (2, "table", "e", False),
+        (2, "table", "e", True),
+        (3, "table", "a", True),
+    ]
+
+
 def test_the_job_compares_only_the_columns_that_the_files_name(spark, tmp_path):
     schema = "id long, amount decimal(18,2), on date, not_exported string"
     rows = [(number, Decimal("5.1"), dt.date(2024, 1, number), "x") for number in (1, 2)]
@@ -44,7 +73,7 @@ def test_the_job_compares_only_the_columns_that_the_files_name(spark, tmp_path):
     (tmp_path / "trades.csv").write_text("on,id,amount\n2024-01-01, 1 ,5.10\n2024-01-02,2,5.100\n1,2,3,4\n")
 
     records, output = read_records(spark, str(tmp_path / "trades.csv")), str(tmp_path / "out")
-    unmatched, profile = reconcile_table(records, FileFormat(), "trades", output)
+    unmatched, profile, _ = reconcile_table(records, FileFormat(), "trades", output)
 
     assert tuples(unmatched) == [("2024-01-02", "2", "5.10")]
     assert tuples(profile.where("column_name = 'amount'")) == [
