@@ -13,9 +13,11 @@ from pyspark.sql import SparkSession
 
 from barframe.sources import filesystem
 
+_WITHDRAWN = "withdrawn-"
+
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer committed first. A table takes one writer at a time."""
+    """Another writer has committed since this one read the table."""
 
 
 class Commits:
@@ -27,14 +29,25 @@ class Commits:
 
     def folders(self, kind: str) -> dict[int, str]:
         """The folder of each finished write of a kind, by ascending number."""
-        names = filesystem.child_names(self._spark, f"{self._root}/_commits")
-        return {int(name.split("-")[1]): f"{self._root}/{name}" for name in names if name.startswith(f"{kind}-")}
+        return {int(name.split("-")[1]): f"{self._root}/{name}" for name in self._markers(f"{kind}-")}
 
     @contextmanager
     def writing(self, kind: str, number: int) -> Iterator[str]:
         """Give a new folder to write to, and commit it if the block ends without an error."""
-        name = f"{kind}-{number:010d}-{uuid.uuid4().hex[:8]}"
+        stem = f"{kind}-{number:010d}-"
+        name = stem + uuid.uuid4().hex[:8]
         yield f"{self._root}/{name}"
-        if number in self.folders(kind):
-            raise ConcurrentWriteError(f"{kind} {number} of {self._root} was written by someone else")
+        if not self._markers(stem):
+            self._mark(name)
+            if self._markers(stem) == [name]:
+                return
+            # Of two writers that mark at the same moment, at least the second sees both and steps back.
+            self._mark(_WITHDRAWN + name)
+        raise ConcurrentWriteError(f"{kind} {number} of {self._root} was written by someone else")
+
+    def _markers(self, start: str) -> list[str]:
+        names = set(filesystem.child_names(self._spark, f"{self._root}/_commits"))
+        return sorted(name for name in names if name.startswith(start) and _WITHDRAWN + name not in names)
+
+    def _mark(self, name: str) -> None:
         filesystem.create_empty_file(self._spark, f"{self._root}/_commits/{name}")

@@ -23,6 +23,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    store, location = _locate(spark, path)
+    return store.getFileStatus(location).getModificationTime()
+
+
 def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there already is one."""
     store, location = _locate(spark, path)

@@ -1,6 +1,7 @@
 """Tables that batch jobs replace as a whole. A reader sees the old rows or the new ones, never a mix."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from barframe.functions.text import quoted
 from barframe.sources import filesystem
-from barframe.sources.commits import Commits
+from barframe.sources.commits import Commits, ConcurrentWriteError
 
 _VERSION = "version"
 
@@ -22,7 +23,7 @@ class VersionedTable:
     """A folder of Parquet versions, of which the newest finished one is the table.
 
     Until the first write the table holds the ``initial`` rows, if there are any. Subclasses store
-    their versions in other formats.
+    their versions in other formats. A write that follows a read is refused if another writer came between.
     """
 
     def __init__(
@@ -39,15 +40,24 @@ class VersionedTable:
         self._initial = initial
         self._partition_by = list(partition_by)
         self._commits = Commits(spark, path)
+        self._version_read: int | None = None
 
     def versions(self) -> list[str]:
-        """The folders of all finished versions, oldest first. All but the last may be cleared away."""
+        """The folders of all finished versions, oldest first."""
         return list(self._commits.folders(_VERSION).values())
 
+    def expired_versions(self, keep: int) -> list[str]:
+        """The folders that still exist beyond the newest ``keep`` versions. They are safe to delete."""
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        return [folder for folder in self.versions()[:-keep] if filesystem.exists(self.spark, folder)]
+
     def read(self) -> DataFrame:
         """The current rows. A table with a declared schema that was never written is empty."""
-        if versions := self.versions():
-            return self._load(versions[-1], self.schema)
+        versions = self._commits.folders(_VERSION)
+        self._version_read = max(versions, default=0)
+        if versions:
+            return self._load(versions[self._version_read], self.schema)
         if self._initial is not None:
             return self._initial
         if self.schema is None:
@@ -56,11 +66,21 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from this table, its content and return them as stored."""
-        number = max(self._commits.folders(_VERSION), default=0) + 1
-        with self._commits.writing(_VERSION, number) as folder:
+        based_on = self._version_read
+        if based_on is None:
+            based_on = max(self._commits.folders(_VERSION), default=0)
+        with self._commits.writing(_VERSION, based_on + 1) as folder:
             self._save(rows, folder)
+        self._version_read = based_on + 1
         return self._load(folder, self.schema or rows.schema)
 
+    def update(self, change: Callable[[DataFrame], DataFrame], attempts: int = 10) -> DataFrame:
+        """Replace the rows by a function of them, starting over whenever another writer comes between."""
+        for _ in range(attempts - 1):
+            with suppress(ConcurrentWriteError):
+                return self.replace(change(self.read()))
+        return self.replace(change(self.read()))
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy=self._partition_by or None)
 
@@ -78,6 +98,7 @@ class CatalogTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The table as the catalog has it."""
+        self._version_read = max(self._commits.folders(_VERSION), default=0)
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -104,7 +125,7 @@ class CatalogTable(VersionedTable):
         is_divided = "# Partition Information" in details or "Num Buckets" in details
         if is_divided or details.get("Provider", "").lower() != "parquet":
             raise ValueError(f"{self.name} is not a plain, unpartitioned Parquet table")
-        types = dict(self.read().dtypes)
+        types = dict(self.spark.table(self.name).dtypes)
         if clashes := [name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type]:
             raise ValueError(f"{self.name} has other types for {', '.join(clashes)}")
 

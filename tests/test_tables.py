@@ -48,6 +48,35 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert commits.folders("version") == {1: winner}
 
 
+def test_of_two_writers_that_mark_at_the_same_moment_one_steps_back(spark, tmp_path, monkeypatch):
+    commits, mark, rival = Commits(spark, str(tmp_path)), filesystem.create_empty_file, "version-0000000001-00000000"
+
+    def mark_just_after_a_rival(session, marker):
+        mark(session, marker)
+        (tmp_path / "_commits" / rival).touch()
+
+    monkeypatch.setattr(filesystem, "create_empty_file", mark_just_after_a_rival)
+    with pytest.raises(ConcurrentWriteError), commits.writing("version", 1):
+        pass
+    assert commits.folders("version") == {1: f"{tmp_path}/{rival}"}
+
+
+def test_a_stale_writer_is_refused_and_an_update_starts_over(spark, tmp_path):
+    ours, theirs = (VersionedTable(spark, str(tmp_path), PAIRS) for _ in range(2))
+    stale = ours.read()
+    theirs.replace(frame(spark, PAIRS, [(1, "theirs")]))
+    with pytest.raises(ConcurrentWriteError):
+        ours.replace(stale)
+
+    def add_while_they_write_once(rows):
+        if len(theirs.versions()) == 1:
+            theirs.update(lambda current: current.union(frame(spark, PAIRS, [(2, "theirs")])))
+        return rows.union(frame(spark, PAIRS, [(3, "ours")]))
+
+    assert tuples(ours.update(add_while_they_write_once)) == [(1, "theirs"), (2, "theirs"), (3, "ours")]
+    assert ours.expired_versions(keep=2) == ours.versions()[:1]
+
+
 def test_a_catalog_table_switches_at_once_and_may_gain_columns(spark, tmp_path):
     table = CatalogTable(spark, "switched", str(tmp_path))
     table.replace(frame(spark, PAIRS, [(1, "a")]))
