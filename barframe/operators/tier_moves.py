@@ -35,6 +35,12 @@ def tier_records(tier_log: DataFrame) -> DataFrame:
     return last_per_key(tier_log.where(F.col("bar_date").isNotNull()), BAR_KEY, writing_order())
 
 
+def with_latest_mark(imported: DataFrame) -> DataFrame:
+    """Add ``is_latest`` to records that all have an id: whether each is the last of its ticker and date."""
+    last = imported.groupBy(*BAR_KEY).agg(F.max("record_id").alias("record_id"), F.lit(True).alias("is_latest"))
+    return imported.join(last.drop(*BAR_KEY), "record_id", "left").fillna(False, ["is_latest"])
+
+
 def picks_on_newest_date(tier_log: DataFrame) -> DataFrame:
     """The picks on the newest date of the whole log; a ticker not recorded that day is left out."""
     newest_date = tier_log.select(F.max("bar_date")).scalar()

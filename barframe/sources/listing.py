@@ -1,0 +1,56 @@
+"""Choosing files by their names, before anything is read.
+
+Spark lists a path on its own before any scan. That listing also has the files of zero bytes, which scans skip.
+"""
+
+from collections.abc import Iterable
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class ListedFile(NamedTuple):
+    """A file by its percent-encoded path, without scheme and host."""
+
+    encoded_path: str
+
+    @classmethod
+    def at(cls, uri: str) -> "ListedFile":
+        """The file that Spark names by this URI, in ``inputFiles`` or in ``_metadata.file_path``."""
+        return cls(urlsplit(uri).path)
+
+    @property
+    def name(self) -> str:
+        """The file's own name."""
+        return unquote(self.encoded_path.split("/")[-1])
+
+    @property
+    def folder(self) -> str:
+        """The name of the folder that holds it."""
+        return unquote(self.encoded_path.split("/")[-2])
+
+
+def whole_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """One row with ``path`` and ``content`` for each non-empty file at and below a path."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+
+
+def list_files(spark: SparkSession, path: str) -> list[ListedFile]:
+    """All files at and below a path, empty ones included."""
+    return [ListedFile.at(uri) for uri in whole_files(spark, path).inputFiles()]
+
+
+def empty_files(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The full paths of the files of zero bytes at and below a path."""
+    files = whole_files(spark, path, pattern)
+    scanned = set(map(ListedFile.at, files.select("_metadata.file_path").toArrow()[0].to_pylist()))
+    return [unquote(uri) for uri in files.inputFiles() if ListedFile.at(uri) not in scanned]
+
+
+def is_from(files: Iterable[ListedFile]) -> Column:
+    """A filter for any file scan. Spark applies it to the listing, so the other files are never opened."""
+    # One SQL text is far quicker to build than a literal for each file.
+    literals = ", ".join("'" + file.encoded_path.replace("'", "\\'") + "'" for file in files)
+    return F.expr(f"regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '') IN ({literals or 'NULL'})")
