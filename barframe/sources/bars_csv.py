@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barframe.functions.dates import parse_utc_date
+from barframe.functions.numbers import holds
 from barframe.operators.history import with_finite_prices, with_typed_values
 from barframe.operators.validation import computed_once
 from barframe.schemas import BARS, LONG, TEXT, schema_of
@@ -37,6 +38,8 @@ _DIALECT = {
 # With a null token that never occurs, an empty cell is still null but a quoted empty one is text.
 _READ_DIALECT = {**_DIALECT, "nullValue": "\0"}
 _ROWS_PER_FILE = 2_000_000
+# A version with this file in it has no quoted line breaks, so Spark may split its files.
+_SPLITTABLE = "_ONE_LINE_PER_BAR"
 _LINE_ORDER = schema_of(file_block_start=LONG, row=LONG)
 _LOCATED_BARS = StructType([*BARS, *schema_of(source_file=TEXT, line_order=_LINE_ORDER)])
 
@@ -50,6 +53,11 @@ def write_bars_csv(
     writer.csv(path, mode="append" if append else "errorifexists")
 
 
+def needs_multi_line() -> Column:
+    """Whether a bar's ticker holds a line break, which keeps its CSV file from being read in pieces."""
+    return F.col("ticker").contains("\n") | F.col("ticker").contains("\r")
+
+
 class BarsCsvTable(VersionedTable):
     """A price history kept as CSV. New versions are written in ``layout``; stored ones may have either."""
 
@@ -58,27 +66,32 @@ class BarsCsvTable(VersionedTable):
         self._layout = layout
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        write_bars_csv(rows, folder, self._layout)
+        breaks = Observation()
+        write_bars_csv(rows.observe(breaks, F.count_if(needs_multi_line()).alias("bars")), folder, self._layout)
+        if not breaks.get["bars"]:
+            filesystem.create_empty_file(self.spark, f"{folder}/{_SPLITTABLE}")
 
     def _load(self, folder: str, schema: StructType | None) -> DataFrame:
         layout = self.spark.read.csv(folder, header=True).columns
         declared = StructType([StructField(header, BARS[HEADERS[header]].dataType) for header in layout])
-        reader = self.spark.read.options(header=True, enforceSchema=False, multiLine=True, **_READ_DIALECT)
+        multi_line = not filesystem.exists(self.spark, f"{folder}/{_SPLITTABLE}")
+        reader = self.spark.read.options(header=True, enforceSchema=False, multiLine=multi_line, **_READ_DIALECT)
         return reader.csv(folder, declared, mode="FAILFAST").withColumnsRenamed(HEADERS).select(BARS.names)
 
 
 def read_bars_csv(spark: SparkSession, path: str, missing_ok: bool = False, multi_line: bool = False) -> DataFrame:
     """Typed bars from a CSV file, a folder of them in any mix of layouts, or a ``BarsCsvTable``.
 
-    Columns bind by each file's own header; a file without one is an error. Unreadable cells become
-    null. ``source_file`` and ``line_order`` say where a row stood. With ``missing_ok`` a missing path
-    has no rows. Only quoted line breaks need ``multi_line``, which keeps Spark from splitting files.
+    Columns bind by each file's first line. It is an error if that is no header, or if a different
+    header follows. Unreadable cells become null. ``source_file`` and ``line_order`` say where a row
+    stood. With ``missing_ok`` a missing path has no rows. Only quoted line breaks need ``multi_line``,
+    which keeps Spark from splitting files.
     """
     if missing_ok and not filesystem.exists(spark, path):
         return no_rows(spark, _LOCATED_BARS)
     path = (BarsCsvTable(spark, path).versions() or [path])[-1]
     headers = materialize(_headers(spark, path))
-    width = headers.agg(F.max(F.size("header"))).first()[0] or len(HEADERS)
+    width = max(headers.agg(F.max(F.size("header"))).first()[0] or 0, len(HEADERS))
     cells = [f"cell_{position}" for position in range(width)]
     reader = spark.read.options(multiLine=multi_line, **_READ_DIALECT)
     lines = reader.csv(path, ", ".join(f"{cell} string" for cell in cells)).select(
@@ -88,12 +101,17 @@ def read_bars_csv(spark: SparkSession, path: str, missing_ok: bool = False, mult
     )
 
     positions = headers.withColumns({name: F.array_position("header", header) for header, name in HEADERS.items()})
-    no_header = F.raise_error(F.concat(F.lit("no header with Date and Ticker in "), "source_file"))
     by_position = F.struct(*(F.get("cells", F.col(name) - 1).alias(name) for name in BARS.names))
-    bound = computed_once(F.when(F.col("header").isNull(), no_header).otherwise(by_position))
+    # A file that was appended to another may bring its byte-order mark along.
+    names = F.array(F.ltrim(F.col("cells")[0], F.lit("\ufeff")), *(F.col("cells")[at] for at in range(1, width)))
+    is_other_header = _is_header(names) & (F.array_compact(names) != F.array_remove("header", ""))
+    bound = computed_once(
+        F.when(F.col("header").isNull(), _file_error("no header with Date and Ticker in "))
+        .when(is_other_header, _file_error("a second, different header in "))
+        .when(~holds(_is_header(names)), by_position)
+    )
     with_bar = lines.join(positions, "source_file", "left").withColumn("bar", bound)
-    text = with_bar.select("bar.*", "source_file", "line_order")
-    typed = with_typed_values(text.where(~F.col("bar_date").eqNullSafe("Date")))
+    typed = with_typed_values(with_bar.where(F.col("bar").isNotNull()).select("bar.*", "source_file", "line_order"))
     dated = typed.withColumn("bar_date", parse_utc_date(F.col("bar_date")))
     return dated.select(_LOCATED_BARS.names)
 
@@ -114,9 +132,21 @@ def read_histories(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """The header cells of each file that has a header."""
-    cells = F.split(F.translate("value", '\ufeff"', ""), ",")
-    lines = spark.read.text(path).where(F.col("value").contains("Date"))
-    candidates = lines.select(F.col("_metadata.file_path").alias("source_file"), cells.alias("header"))
-    is_header = F.array_contains("header", "Date") & F.array_contains("header", "Ticker")
-    return candidates.where(is_header).groupBy("source_file").agg(F.min("header").alias("header"))
+    """The cells of each file's first line that is not blank, if that is a header."""
+    text = F.translate("value", '\ufeff"', "")
+    opening = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+    numbered = opening.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    header_line = F.when(F.col("value").contains("Date"), F.struct("line", F.split(text, ",").alias("cells")))
+    files = numbered.groupBy(F.col("file_path").alias("source_file")).agg(
+        F.min("line").alias("first_line"), F.min(header_line).alias("candidate")
+    )
+    headed = files.where((F.col("candidate.line") == F.col("first_line")) & _is_header(F.col("candidate.cells")))
+    return headed.select("source_file", F.col("candidate.cells").alias("header"))
+
+
+def _is_header(cells: Column) -> Column:
+    return F.array_contains(cells, "Date") & F.array_contains(cells, "Ticker")
+
+
+def _file_error(message: str) -> Column:
+    return F.raise_error(F.concat(F.lit(message), "source_file"))

@@ -13,7 +13,7 @@ from barframe import schemas
 from barframe.functions.text import strip
 from barframe.sources import filesystem
 from barframe.sources.bars_csv import read_histories
-from barframe.sources.vendor import read_exports
+from barframe.sources.vendor import all_exports
 
 
 def open_histories(spark: SparkSession, paths: Sequence[str], skip_missing: bool = False) -> DataFrame | None:
@@ -31,7 +31,7 @@ def open_exports(spark: SparkSession, path: str, fetch_span: str) -> DataFrame:
     """A Parquet table of vendor files, or a folder of such files that all cover ``fetch_span``."""
     if is_parquet(path):
         return spark.read.schema(schemas.VENDOR_EXPORTS).parquet(path)
-    return read_exports(spark.read, path, fetch_span)
+    return all_exports(spark, path, fetch_span)
 
 
 def open_universe(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,8 @@ per bar with the date first. Column order varies between files, and failed downl
 files or error pages, so files are taken as text and bound to their own header one by one.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -14,9 +15,11 @@ from barframe.functions.numbers import holds
 from barframe.operators.history import with_typed_values
 from barframe.operators.validation import Validated, computed_once, validate
 from barframe.schemas import BAR_VALUES, BARS
+from barframe.sources import filesystem, listing
 
 DAILY_SPAN = "5d"
 FULL_SPAN = "3y"
+DAILY_SESSIONS = 5
 
 # Columns that put parsed lines in order, oldest first.
 LINE_ORDER = ("fetched_at", "export_id", "line_no")
@@ -30,6 +33,7 @@ _VALUE_HEADERS = {
     "volume": "Volume",
 }
 _EXTRA_HEADER_CELLS = ("Ticker", "Date")
+_FILE_PATTERN = "*.csv"
 _BINARY_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
 
 
@@ -38,13 +42,22 @@ def read_exports(reader: DataFrameReader | DataStreamReader, folder: str, fetch_
 
     ``reader`` is ``spark.read``, or ``spark.readStream`` to follow the folder as files arrive.
     """
-    return reader.load(folder, "binaryFile", _BINARY_FILES, pathGlobFilter="*.csv", recursiveFileLookup=True).select(
-        F.xxhash64("path", "modificationTime").alias("export_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.lit(fetch_span).alias("fetch_span"),
-        as_utc_time(F.col("modificationTime")).alias("fetched_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+    files = reader.load(folder, "binaryFile", _BINARY_FILES, pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True)
+    return _as_exports(files, fetch_span)
+
+
+def empty_exports(spark: SparkSession, folder: str, fetch_span: str) -> DataFrame:
+    """The export rows of a folder's files of zero bytes: failed downloads, which no scan returns."""
+    paths = listing.empty_files(spark, folder, _FILE_PATTERN)
+    found = pa.table({"path": paths, "millis": [filesystem.modified_at(spark, path) for path in paths]})
+    files = spark.createDataFrame(found, "path string, millis long")
+    as_scanned = {"modificationTime": F.timestamp_millis("millis"), "content": F.lit("")}
+    return _as_exports(files.withColumns(as_scanned), fetch_span)
+
+
+def all_exports(spark: SparkSession, folder: str, fetch_span: str) -> DataFrame:
+    """Every CSV file in and below a folder as an export row, empty ones included."""
+    return read_exports(spark.read, folder, fetch_span).union(empty_exports(spark, folder, fetch_span))
 
 
 def with_ticker(exports: DataFrame) -> DataFrame:
@@ -109,6 +122,16 @@ def load_record(exports: DataFrame, lines: DataFrame) -> DataFrame:
     return files.fillna(0, ["bar_lines", "bad_lines"]).withColumn("load_status", status)
 
 
+def _as_exports(files: DataFrame, fetch_span: str) -> DataFrame:
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("export_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.lit(fetch_span).alias("fetch_span"),
+        as_utc_time(F.col("modificationTime")).alias("fetched_at"),
+        F.col("content").cast("string").alias("file_text"),
+    )
+
+
 def _lines() -> Column:
     return F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
 
