@@ -22,7 +22,7 @@ class UpgradeAlerts(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with workspace(self.spark) as keep:
             arrived = keep(tier_records(batch))
-            tickers = arrived.select("ticker").distinct()
+            tickers = arrived.select("ticker")
             records = keep(tier_records(self._records.read(before=batch_id, matching=tickers).unionByName(arrived)))
             self._records.upsert(batch_id, records.join(arrived, list(BAR_KEY), "left_semi"))
             self._alerts.revise(batch_id, self._alerts.read(before=batch_id, matching=tickers), list_upgrades(records))

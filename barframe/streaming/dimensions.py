@@ -1,10 +1,13 @@
 """Maintaining a type-2 dimension as raw versions arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barframe.functions.numbers import holds
 from barframe.functions.text import named
 from barframe.operators.dimensions import VALIDITY, Versioning, with_validity
+from barframe.operators.keyed import balanced_join, first_per_key
 from barframe.schemas import BOOLEAN, DATE, schema_of
 from barframe.scratch import workspace
 from barframe.sources.incremental import IncrementalTable
@@ -15,15 +18,22 @@ from barframe.streaming.base import StreamJob
 class DimensionStream(StreamJob):
     """Fits each version into its key's history, however late it is.
 
-    The dimension has the columns of ``version_schema`` plus the validity columns. A batch stores its
-    own versions and the few rows whose end they move, even for a key with a very long history.
+    The dimension has the columns of ``version_schema`` plus the validity columns. A batch dates only
+    the versions around its own, and stores only the rows that change, even for a key with a very long history.
     """
 
     def __init__(self, spark: SparkSession, folder: str, version_schema: StructType, versioning: Versioning):
         super().__init__(spark, folder)
         self._versioning = versioning
         self._schema = StructType([*version_schema, *schema_of(start_date=DATE, end_date=DATE, is_current=BOOLEAN)])
-        self._dimension = IncrementalTable(spark, f"{folder}/dimension", self._schema, versioning.identity)
+        self._dimension = IncrementalTable(
+            spark,
+            f"{folder}/dimension",
+            self._schema,
+            versioning.identity,
+            located_by=versioning.keys,
+            dated_by="start_date",
+        )
 
     def start_from(self, dimension: DataFrame) -> "DimensionStream":
         """Take these rows as the dimension before the first batch, unless there already is one."""
@@ -32,13 +42,29 @@ class DimensionStream(StreamJob):
         return self
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        keys = batch.select(*map(named, self._versioning.keys)).distinct()
         with workspace(self.spark) as keep:
-            old = keep(self._dimension.read(before=batch_id, matching=keys))
+            around = keep(self._neighbours(batch, batch_id))
             # Rows without a tie-break never were versions; the first version of their key replaces them.
-            earlier = old.where(named(self._versioning.tie_break).isNotNull()).drop(*VALIDITY)
-            new = keep(with_validity(earlier.unionByName(batch).distinct(), self._versioning))
+            stored = around.where(named(self._versioning.tie_break).isNotNull()).drop(*VALIDITY)
+            versions = stored.unionByName(batch.withColumn("_follows", F.lit(False))).distinct()
+            dated = keep(with_validity(versions, self._versioning))
+            old, new = (rows.where(~F.col("_follows")).drop("_follows") for rows in (around, dated))
             self._dimension.revise(batch_id, old, new)
 
     def result(self) -> DataFrame:
         return self._dimension.read()
+
+    def _neighbours(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each key's rows whose end the batch may move, and the one that ``_follows`` them, which only bounds them."""
+        keys, load_date = self._versioning.keys, self._versioning.load_date
+        spans = batch.groupBy(*map(named, keys)).agg(F.min(load_date).alias("_from"), F.max(load_date).alias("_to"))
+        own = self._dimension.read(before=batch_id, matching=batch.select(*map(named, keys)))
+        is_version = named(self._versioning.tie_break).isNotNull()
+        marked = (
+            balanced_join(own, spans, keys, "inner")
+            .where(~holds(is_version & (F.col("end_date") < F.date_sub("_from", 1))))
+            .withColumn("_follows", holds(is_version & (F.col("start_date") > F.col("_to"))))
+            .drop("_from", "_to")
+        )
+        order = F.struct(named(self._versioning.loaded_at), named(self._versioning.tie_break))
+        return marked.where(~F.col("_follows")).unionByName(first_per_key(marked.where("_follows"), keys, order))

@@ -31,7 +31,9 @@ class FetchMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame):
         super().__init__(spark, folder)
         self._members = members
-        self._deliveries = IncrementalTable(spark, f"{folder}/deliveries", _DELIVERIES)
+        self._deliveries = IncrementalTable(
+            spark, f"{folder}/deliveries", _DELIVERIES, located_by=["basket_id"], dated_by="fetch_date"
+        )
         self._health = IncrementalTable(spark, f"{folder}/feed_health", _HEALTH, _DAY)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -40,11 +42,10 @@ class FetchMonitor(StreamJob):
         )
         with workspace(self.spark) as keep:
             arrived = keep(described.select(_DELIVERIES.names).distinct())
-            is_recent = F.col("fetch_date") >= F.lit(arrived.agg(F.min("fetch_date")).first()[0])
-            known = self._deliveries.read(before=batch_id).where(is_recent)
-            self._deliveries.upsert(batch_id, arrived.join(known, "delta_id", "left_anti"))
-            days = self._deliveries.read(before=batch_id + 1, matching=arrived.select(*_DAY).distinct())
-            self._health.upsert(batch_id, feed_health(days.where(is_recent), self._members))
+            known = keep(self._deliveries.read(before=batch_id, matching=arrived.select(*_DAY)))
+            new = arrived.join(known, "delta_id", "left_anti")
+            self._deliveries.upsert(batch_id, new)
+            self._health.upsert(batch_id, feed_health(known.unionByName(new), self._members))
 
     def result(self) -> DataFrame:
         return self._health.read()

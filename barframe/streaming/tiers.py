@@ -62,7 +62,8 @@ class TierStream(StreamJob):
             merged = keep(self.history.merge(keep(clean_delta(batch).accepted), batch_id))
             revised = merged.where("is_revised").select(*BAR_KEY, *_PRICES)
             first_revisions = revised.groupBy("ticker").agg(F.min("bar_date").alias("revised_from"))
-            affected = keep(first_revisions.join(self._tails.read(before=batch_id), "ticker", "left"))
+            tails = self._tails.read(before=batch_id, matching=revised.select("ticker"))
+            affected = keep(first_revisions.join(tails, "ticker", "left"))
             series = self._series_to_assess(affected, revised, batch_id)
             assessed = keep(self._assess(series, "revised_from", resume_on="resume_on"))
 

@@ -17,18 +17,26 @@ _LOADS = schema_of(
 
 
 class VendorStream(StreamJob):
-    """Stores each file's bars and bad lines once, even if it comes again, and records how its download went."""
+    """Stores each file's bars and bad lines once, even if it comes again, and records how its download went.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A file of zero bytes starts a batch but gives it no row. If the stream follows a folder, name that as
+    ``inbox``, and such files are recorded as failed from its listing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, inbox: str | None = None):
         super().__init__(spark, folder)
+        self._inbox = inbox
         self.bars = IncrementalTable(spark, f"{folder}/fetched_bars", _FETCHED_BARS)
         self.bad_lines = IncrementalTable(spark, f"{folder}/rejected_lines", _BAD_LINES)
         self._loads = IncrementalTable(spark, f"{folder}/loads", _LOADS)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        loaded = self._loads.read(before=batch_id, matching=batch.select("export_id"))
-        files = batch.join(loaded, "export_id", "left_anti")
+        if self._inbox:
+            batch = batch.unionByName(vendor.empty_exports(self.spark, self._inbox, vendor.DAILY_SPAN))
         with workspace(self.spark) as keep:
+            arrived = keep(batch.dropDuplicates(["export_id"]))
+            loaded = self._loads.read(before=batch_id, matching=arrived.select("export_id"))
+            files = arrived.join(loaded, "export_id", "left_anti")
             lines = keep(vendor.parse_lines(files))
             bars, undated = vendor.split_by_readability(lines)
             self.bars.upsert(batch_id, bars)

@@ -4,8 +4,10 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from barframe import schemas
+from barframe.operators.dimensions import with_validity
 from barframe.operators.history import clean_delta, upsert_bars
 from barframe.operators.screens import tier_bars
 from barframe.plans.catalog import check_sql
@@ -13,7 +15,6 @@ from barframe.plans.dimensions.queries import CUSTOMERS
 from barframe.plans.inputs import stored_bars, table
 from barframe.rules import DIAMOND, GOLDEN, NO_TIER, RULES_WITH_CCI
 from barframe.sources import filesystem
-from barframe.sources.incremental import IncrementalTable
 from barframe.streaming.alerts import UpgradeAlerts
 from barframe.streaming.dimensions import DimensionStream
 from barframe.streaming.history import HistoryStream
@@ -21,7 +22,7 @@ from barframe.streaming.monitor import FetchMonitor
 from barframe.streaming.tiers import TierStream
 from barframe.streaming.vendor import VendorStream
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import bar_rows, day, frame, moment, random_walk, tuples
+from tests.samples import bar_rows, day, exports_of, frame, moment, random_walk, rows_scanned, tuples, vendor_text
 
 JOBS = {
     "stream_upsert_bars": ("price_delta", "bars"),
@@ -81,7 +82,7 @@ def test_shuffled_batches_with_a_stop_before_a_batchs_last_commit(spark, small_d
         )
 
 
-def test_recent_changes_are_tiered_from_tails_and_old_ones_rebuild_only_their_ticker(spark, tmp_path, monkeypatch):
+def test_new_bars_recent_revisions_and_old_corrections_all_give_the_batch_tiers(spark, tmp_path):
     walks = {"PLAIN": random_walk(140, 1), "GAPPY": random_walk(140, 2, null_share=0.4), "OTHER": random_walk(140, 3)}
     walks["HALTED"] = [*random_walk(70, 4), *[None] * 45, *random_walk(25, 5)]
     walks["YOUNG"] = [*[None] * 90, *random_walk(50, 6)]
@@ -94,22 +95,76 @@ def test_recent_changes_are_tiered_from_tails_and_old_ones_rebuild_only_their_ti
         [("PLAIN", day(60), 1, 300, 1, 250, 1), *bar_rows(walks["OTHER"][:9], "OTHER")],
     ]
 
-    reread, read = [], IncrementalTable.read
-
-    def spying_read(self, *args, matching=None, **kwargs):
-        if matching is not None and matching.columns == ["ticker"]:
-            reread.extend(tuples(matching))
-        return read(self, *args, matching=matching, **kwargs)
-
-    monkeypatch.setattr(IncrementalTable, "read", spying_read)
     job, fetched = TierStream(spark, str(tmp_path), RULES_WITH_CCI).start_from(stored), []
-    for batch_id, (batch, rebuilt) in enumerate(zip(batches, ([], [], [("PLAIN",)]))):
+    for batch_id, batch in enumerate(batches):
         delta = [(0, 0, moment(batch_id), ticker, str(date), *values) for ticker, date, *values in batch]
         job.apply_batch(frame(spark, schemas.PRICE_DELTA, delta), batch_id)
         fetched += delta
         merged = upsert_bars(stored, clean_delta(frame(spark, schemas.PRICE_DELTA, fetched)).accepted)
         assert_same_rows(job.result(), tier_bars(merged, rules=RULES_WITH_CCI).select(job.result().columns))
-        assert reread == rebuilt
+
+
+KEYS, DAYS = 1_000, 200
+
+
+def large_grid(spark):
+    """One row for each of ``KEYS`` tickers or customers on each of ``DAYS`` days."""
+    return spark.range(KEYS * DAYS).withColumns(
+        {
+            **dict.fromkeys(["record_id", "load_id", "export_id"], F.col("id")),
+            "customer_id": F.col("id") % KEYS,
+            "ticker": (F.col("id") % KEYS).cast("string"),
+            "bar_date": F.date_add(F.lit(day(0)), (F.col("id") / KEYS).cast("int")),
+            **dict.fromkeys(schemas.PRICES, 100 + F.sin("id")),
+        }
+    )
+
+
+def with_schema(rows, schema):
+    return frame(rows.sparkSession, schema, []).unionByName(rows, allowMissingColumns=True).select(schema.names)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "stream_fetch_monitor"])
+def test_a_small_batch_with_an_old_correction_reads_a_small_part_of_the_tables(spark, tmp_path, name):
+    grid, folder = large_grid(spark), str(tmp_path / "job")
+    changes = [(-1, 7, DAYS), (KEYS * DAYS, 8, 3)]
+    if name == "stream_scd2":
+        job, schema = DimensionStream(spark, folder, schemas.CUSTOMER_VERSIONS, CUSTOMERS), schemas.CUSTOMER_VERSIONS
+        job.apply_batch(with_schema(grid.withColumn("load_timestamp", grid.bar_date.cast("timestamp_ntz")), schema), 0)
+        rows = [{"load_id": number, "customer_id": key, "load_timestamp": moment(on)} for number, key, on in changes]
+    elif name == "stream_tier_upgrades":
+        job, schema = UpgradeAlerts(spark, folder), schemas.TIER_LOG
+        job.apply_batch(with_schema(grid.withColumn("tier", F.lit(NO_TIER)), schema), 0)
+        rows = [(number, str(key), day(on), GOLDEN) for number, key, on in changes]
+    elif name == "stream_vendor_ingest":
+        job, schema = VendorStream(spark, folder), schemas.VENDOR_EXPORTS
+        job.apply_batch(with_schema(grid, schema), 0)
+        rows = [{"export_id": number} for number in (-1, 3)]
+    else:
+        job, schema = (TierStream if name == "stream_tiers" else HistoryStream)(spark, folder), schemas.PRICE_DELTA
+        job.start_from(with_schema(grid, schemas.BARS))
+        rows = [(number, 0, moment(DAYS), str(key), str(day(on)), 1, 200, 1, 150, 1) for number, key, on in changes]
+    before = job.result().count()
+    scanned = rows_scanned(spark, tmp_path / "log", lambda: job.apply_batch(frame(spark, schema, rows), 1))
+    assert 0 < scanned < 0.05 * KEYS * DAYS
+    assert job.result().count() > before
+
+
+def test_late_versions_are_fitted_between_their_neighbours(spark, tmp_path):
+    chance = random.Random(4)
+    job, arrived = DimensionStream(spark, str(tmp_path), schemas.CUSTOMER_VERSIONS, CUSTOMERS), []
+    for batch_id, size in enumerate((300, 70, 70)):
+        loads = ((chance.randrange(60), moment(chance.randrange(12), chance.randrange(2))) for _ in range(size))
+        rows = [{"load_id": chance.getrandbits(60), "customer_id": key, "load_timestamp": at} for key, at in loads]
+        job.apply_batch(frame(spark, schemas.CUSTOMER_VERSIONS, rows), batch_id)
+        arrived += rows
+    assert_same_rows(job.result(), with_validity(frame(spark, schemas.CUSTOMER_VERSIONS, arrived), CUSTOMERS))
+
+
+def test_an_export_repeated_within_a_batch_is_loaded_once(spark, tmp_path):
+    job, exports = VendorStream(spark, str(tmp_path)), exports_of(spark, "5d", [("A", vendor_text(bar_rows([1, 2])))])
+    job.apply_batch(exports.union(exports), 0)
+    assert (tuples(job.result(), "ticker", "bar_lines"), job.bars.read().count()) == ([("A", 2)], 2)
 
 
 def test_a_late_record_withdraws_an_alert(spark, tmp_path):
