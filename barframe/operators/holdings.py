@@ -1,7 +1,7 @@
 """Valuing holdings against the price history.
 
 A few instruments are held by nearly every account and a few accounts are very large, so every join
-from holding lines is salted by ``holding_id``.
+from holding lines counts its keys first and salts the hot ones.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,9 @@ from barframe.functions.dates import first_date_in
 from barframe.functions.numbers import finite, percent, percent_change
 from barframe.functions.series import BY_TICKER
 from barframe.functions.text import value_with_percent
-from barframe.operators.keyed import salted_join, top_per_key
+from barframe.operators.keyed import balanced_join, top_per_key
 from barframe.operators.screens import latest_bars
+from barframe.scratch import materialize
 
 # Holdings name bare instruments; prices are looked up on this exchange's listing.
 EXCHANGE_SUFFIX = ".NS"
@@ -29,10 +30,12 @@ NOTHING_INVESTED_TEXT = "0.00(0.00%)"
 
 
 def newest_file_lines(snapshots: DataFrame) -> DataFrame:
-    """Each account's current holdings: the lines of its file whose name sorts last."""
-    newest = snapshots.groupBy("account_id").agg(F.max("file_name").alias("file_name"))
-    lines = _look_up(snapshots, newest, ["account_id", "file_name"], "left_semi").select(snapshots.columns)
-    return lines.withColumns({name: finite(F.col(name)) for name in ("avg_cost", "invested")})
+    """Each account's current holdings, stored: the lines of its file whose name sorts last."""
+    file_key = ["account_id", "file_name"]
+    files = materialize(snapshots.groupBy(*file_key).count())
+    newest = files.groupBy("account_id").agg(F.max("file_name").alias("file_name"))
+    lines = balanced_join(snapshots, newest, file_key, "left_semi", counts=files)
+    return materialize(lines.withColumns({name: finite(F.col(name)) for name in ("avg_cost", "invested")}))
 
 
 def last_closes(bars: DataFrame) -> DataFrame:
@@ -84,6 +87,17 @@ def holdings_report(holdings: DataFrame, bars: DataFrame, suffix: str = EXCHANGE
     )
 
 
+def account_statement(
+    accounts: DataFrame, holdings: DataFrame, bars: DataFrame, suffix: str = EXCHANGE_SUFFIX
+) -> DataFrame:
+    """Add each account's number of holdings, and the cost, value and profit of those that can be valued.
+
+    All of these are 0 for an account that has sold everything.
+    """
+    totals = _totals(_with_prices(holdings, last_closes(bars), suffix, "left"), ["account_id"], F.col("last_close"))
+    return accounts.join(totals, "account_id", "left").fillna(0, totals.columns[1:])
+
+
 def exposure_by_tier(holdings: DataFrame, tiered: DataFrame, suffix: str = EXCHANGE_SUFFIX) -> DataFrame:
     """Each account's market value split by its holdings' latest tiers, or ``Unpriced``."""
     last_close = F.col("last_close")
@@ -108,10 +122,14 @@ def value_over_time(snapshots: DataFrame, bars: DataFrame, suffix: str = EXCHANG
         }
     )
     keys = ["symbol", "snapshot_date"]
-    priced = _look_up(lines, _closes_as_of(lines.select(keys).dropna().distinct(), bars), keys, "left")
-    value = F.col("qty") * F.col("close_price")
+    priced = balanced_join(lines, _closes_as_of(lines.select(keys).dropna().distinct(), bars), keys, "left")
+    return _totals(priced, ["account_id", "file_name", "snapshot_date"], F.col("close_price"))
+
+
+def _totals(priced: DataFrame, keys: Sequence[str], close: Column) -> DataFrame:
+    value = F.col("qty") * close
     is_valued = value.isNotNull() & F.col("invested").isNotNull()
-    files = priced.groupBy("account_id", "file_name", "snapshot_date").agg(
+    files = priced.groupBy(*keys).agg(
         F.count("*").alias("holdings"),
         F.count_if(is_valued).alias("valued_holdings"),
         _sum_or_zero(F.when(is_valued, F.col("invested"))).alias("invested"),
@@ -143,11 +161,7 @@ def _closes_as_of(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
 def _with_prices(holdings: DataFrame, per_ticker: DataFrame, suffix: str, how: str) -> DataFrame:
     lines = holdings.withColumn("symbol", _symbol(suffix))
-    return _look_up(lines, per_ticker.withColumnsRenamed({"ticker": "symbol"}), ["symbol"], how)
-
-
-def _look_up(lines: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return salted_join(lines, lookup, keys, spread_by=["holding_id"], how=how)
+    return balanced_join(lines, per_ticker.withColumnsRenamed({"ticker": "symbol"}), ["symbol"], how)
 
 
 def _symbol(suffix: str) -> Column:

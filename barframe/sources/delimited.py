@@ -15,6 +15,7 @@ from barframe.functions.text import named, strip
 from barframe.operators.keyed import null_safe_join
 from barframe.operators.validation import Validated, computed_once, validate
 from barframe.scratch import materialize
+from barframe.sources.listing import ListedFile, is_from, whole_files
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _MAX_COLUMNS = 10_000
@@ -22,7 +23,7 @@ _MAX_COLUMNS = 10_000
 
 @dataclass(frozen=True)
 class FileFormat:
-    """How the files are written. ``quote`` and ``escape`` are single characters."""
+    """How the files are written. ``quote`` and ``escape`` are single characters; ``trim`` strips the cells."""
 
     delimiter: str = ","
     header: bool = True
@@ -33,6 +34,7 @@ class FileFormat:
     null_tokens: tuple[str, ...] = ("NULL", "null", "")
     skip_blank_lines: bool = True
     multi_line: bool = True
+    trim: bool = True
 
     def __post_init__(self) -> None:
         if not self.delimiter or len(self.quote) != 1 or len(self.escape) != 1:
@@ -58,16 +60,19 @@ def split_records(files: DataFrame, file_format: FileFormat = FileFormat()) -> D
     )
 
 
-def read_records(spark: SparkSession, path: str, file_format: FileFormat = FileFormat()) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, file_format: FileFormat = FileFormat(), only: Sequence[ListedFile] | None = None
+) -> DataFrame:
     """The records of the files at and below ``path``, with each file's path as its ``file_id``.
 
     Files whose cells may span lines cannot be split and are read whole, up to 2 GB each. With
-    ``multi_line`` off, files of any size are read in parallel pieces.
+    ``multi_line`` off, files of any size are read in parallel pieces. With ``only``, no other file is opened.
     """
+    is_chosen = F.lit(True) if only is None else is_from(only)
     has_wide_line_ends = file_format.encoding.upper().startswith(("UTF-16", "UTF-32"))
     if not (file_format.multi_line or has_wide_line_ends):
-        return _read_lines(spark, path, file_format)
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+        return _line_records(spark.read.text(path, recursiveFileLookup=True).where(is_chosen), file_format)
+    files = whole_files(spark, path).where(is_chosen)
     text = _decoded(F.col("content"), file_format).alias("file_text")
     return split_records(files.select(F.col("path").alias("file_id"), text), file_format)
 
@@ -100,8 +105,7 @@ def parse_records(
         F.when(F.size("cells") > F.size("header"), F.col("record")).alias("_malformed"),
         *(_unquoted(cell, file_format).alias(name) for name, cell in zip(columns, cells)),
     )
-    values = {name: F.when(~named(name).isin(list(file_format.null_tokens)), strip(named(name))) for name in columns}
-    parsed = split.withColumns(values)
+    parsed = split.withColumns({name: _value(named(name), file_format) for name in columns})
     accepted, rejected = validate(materialize(parsed) if eager else parsed, F.col("_malformed").isNull())
     return Validated(
         accepted.select(*(f"_origin.{name}" for name in origin if name not in columns), *map(named, columns)),
@@ -140,17 +144,21 @@ def _unquoted(cell: Column, file_format: FileFormat) -> Column:
     return F.when(cell.startswith(file_format.quote), without_quoting).otherwise(cell)
 
 
+def _value(cell: Column, file_format: FileFormat) -> Column:
+    return F.when(~cell.isin(list(file_format.null_tokens)), strip(cell) if file_format.trim else cell)
+
+
 def _decoded(content: Column, file_format: FileFormat) -> Column:
     if file_format.encoding.upper() in ("UTF-8", "UTF8"):
         return F.make_valid_utf8(content.cast("string"))
     return F.decode(content, file_format.encoding)
 
 
-def _read_lines(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
+def _line_records(scanned: DataFrame, file_format: FileFormat) -> DataFrame:
     """Records of one line each. A file's first piece tells where its records start."""
     text = F.regexp_replace(_decoded(F.col("value").cast("binary"), file_format), _BYTE_ORDER_MARK, "")
     record_no, is_first_piece = F.col("record_no"), F.col("is_first_piece")
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    lines = scanned.select(
         F.col("_metadata.file_path").alias("file_id"),
         (F.col("_metadata.file_block_start") == 0).alias("is_first_piece"),
         F.monotonically_increasing_id().alias("record_no"),

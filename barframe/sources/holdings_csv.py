@@ -1,12 +1,17 @@
 """Holdings as brokers export them: one folder per account, one CSV file per export."""
 
-from pyspark.sql import SparkSession
+from collections import Counter
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.functions.numbers import parse_double, parse_long
 from barframe.functions.text import named
-from barframe.operators.validation import Validated
+from barframe.schemas import LONG, TEXT, schema_of
 from barframe.sources.delimited import FileFormat, parse_records, read_records
+from barframe.sources.listing import list_files
 
 # Header names in a broker's export.
 INSTRUMENT = "Instrument"
@@ -14,16 +19,31 @@ QUANTITY = "Qty."
 AVERAGE_COST = "Avg. cost"
 INVESTED = "Invested"
 
-_FORMAT = FileFormat(escape='"', null_tokens=("",))
+_FORMAT = FileFormat(escape='"', null_tokens=("",), trim=False)
+_ACCOUNTS = schema_of(account_id=TEXT, file_count=LONG, file_name=TEXT)
+
+
+class CurrentHoldings(NamedTuple):
+    """Each account's ``file_count`` and newest ``file_name``, those files' lines, and their malformed records."""
 
+    accounts: DataFrame
+    lines: DataFrame
+    malformed: DataFrame
 
-def read_holdings(spark: SparkSession, path: str) -> Validated:
-    """The lines of all files at ``path``: one account's folder, or the folder that holds them all.
 
-    ``account_id`` is the name of a file's folder. Unreadable numbers become null, and lines with
-    too many cells are rejected.
+def read_holdings(spark: SparkSession, path: str) -> CurrentHoldings:
+    """The holdings at ``path``: one account's folder, or the folder that holds them all.
+
+    ``account_id`` is the name of a folder. Its file whose name sorts last is chosen from the listing, even if
+    that file has no lines, and the others are never opened. Unreadable numbers become null, and lines with
+    too many cells are malformed.
     """
-    records = read_records(spark, path, _FORMAT)
+    files = sorted(list_files(spark, path), key=lambda file: file.name)
+    newest, counts = {file.folder: file for file in files}, Counter(file.folder for file in files)
+    listed = [list(newest), [counts[account] for account in newest], [file.name for file in newest.values()]]
+    accounts = spark.createDataFrame(pa.table(listed, _ACCOUNTS.names), _ACCOUNTS)
+
+    records = read_records(spark, path, _FORMAT, only=list(newest.values()))
     lines, malformed = parse_records(records, (INSTRUMENT, QUANTITY, AVERAGE_COST, INVESTED), _FORMAT, eager=True)
     path_parts = F.split("file_id", "/")
     holdings = lines.select(
@@ -35,4 +55,4 @@ def read_holdings(spark: SparkSession, path: str) -> Validated:
         parse_double(named(AVERAGE_COST)).alias("avg_cost"),
         parse_double(named(INVESTED)).alias("invested"),
     )
-    return Validated(holdings, malformed)
+    return CurrentHoldings(accounts, holdings, malformed)

@@ -7,12 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from barframe.operators.history import merge_copies
-from barframe.operators.holdings import newest_file_lines
 from barframe.schemas import BARS, JSON_RECORDS
-from barframe.sources import bars_csv, delimited, json_logs, vendor
+from barframe.sources import bars_csv, delimited, json_logs, listing, vendor
 from barframe.sources.delimited import FileFormat
 from barframe.sources.holdings_csv import read_holdings
-from tests.samples import NAN, day, exports_of, frame, session_settings, tuples
+from tests.samples import NAN, bar_rows, day, exports_of, frame, largest_share, session_settings, tuples
 
 
 def test_vendor_lines_bind_to_their_own_header(spark):
@@ -93,6 +92,24 @@ def test_a_history_file_without_a_header_is_not_silently_dropped(spark, tmp_path
         merge_copies(bars_csv.read_histories(spark, [str(tmp_path)])).collect()
 
 
+def test_the_first_line_binds_and_a_different_header_after_it_is_an_error(spark, tmp_path):
+    first, other = "Date,Ticker,Close\n2024-01-01,A,1\n", "Date,Close,Ticker\n2024-01-02,5,A\n"
+    files = {"twice.csv": f"\n{first}\ufeff{first}", "mixed.csv": first + other, "late.csv": f"2024-01-02,5,A\n{first}"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    assert tuples(bars_csv.read_bars_csv(spark, f"{tmp_path}/twice.csv"), "ticker", "close_price") == [("A", 1)] * 2
+    for name, message in {"mixed.csv": "a second, different header", "late.csv": "no header"}.items():
+        with pytest.raises(SparkRuntimeException, match=message):
+            bars_csv.read_bars_csv(spark, f"{tmp_path}/{name}").collect()
+
+
+def test_a_stored_history_is_read_in_pieces(spark, tmp_path):
+    bars = frame(spark, BARS, bar_rows(range(300))).coalesce(1)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        stored = bars_csv.BarsCsvTable(spark, str(tmp_path)).replace(bars)
+        assert largest_share(stored) < 0.25 and tuples(stored) == tuples(bars)
+
+
 def test_the_first_source_and_line_win_even_when_files_are_split(spark, tmp_path):
     (tmp_path / "z.csv").write_text("Date,Ticker,Close\n" + "".join(f"{day(n % 3)},A,{n}\n" for n in range(300)))
     (tmp_path / "a.csv").write_text(f"Close,Ticker,Date\n-1,A,{day(0)}\n-1,A,{day(3)}\n")
@@ -167,6 +184,7 @@ def test_json_records_must_be_whole_dated_objects(spark):
         start + ', "Close": 1',
         start + ', "other": {"cut": 1}',
         start + "} trailing",
+        start + "}] {}",
         start + "}, " + start + "}",
         start + ', "Close": NaN}',
         f"[{start}}}]",
@@ -185,30 +203,81 @@ def test_json_records_must_be_whole_dated_objects(spark):
     assert [text for _, text in tuples(rejected)] == broken
 
 
-def test_json_arrays_and_json_lines_give_the_same_records(spark, tmp_path):
-    tiers = ["Silver Pick", "None"]
-    records = [{"Date": "2024-01-01", "Ticker": "A", "Recommendation": tier} for tier in tiers]
-    (tmp_path / "array.json").write_text("\n" + json.dumps(records, indent=4))
-    (tmp_path / "lines.json").write_text("\n\n".join(map(json.dumps, records)))
-    for name, expected in {"array.json": tiers, "lines.json": tiers, "missing.json": []}.items():
-        texts = json_logs.read_json_records(spark, str(tmp_path / name))
-        typed = json_logs.parse_log_records(texts, json_logs.TIER_RECORDS).accepted
-        assert [tier for _, tier in tuples(typed, "record_id", "tier")] == expected
+def test_a_folder_of_json_arrays_and_lines_loads_in_the_order_of_names(spark, tmp_path):
+    def records(label, count):
+        return [{"Date": "2024-01-01", "Ticker": "A", "Recommendation": f"{label}{number}"} for number in range(count)]
+
+    spelled_object = json.dumps(records("spelled", 1)[0])
+    doubled_key = '{"x": 1, "x": 2, ' + json.dumps(records("d", 1)[0])[1:]
+    files = {
+        "z/1 it's+[1]%.json": "\ufeff \r\n" + json.dumps(
+            [*records("a", 2), None, spelled_object, *records("b", 1)], indent=4
+        ),
+        "a/2.json": "\ufeff" + "\r\n \n".join(map(json.dumps, records("c", 40))) + "\n[1]",
+        "a/3.json": json.dumps(records("cut", 3), indent=1)[:-5],
+        "a/4.json": json.dumps(records("followed", 1)) + "]",
+        "a/5.json": f"[{doubled_key}]",
+        "a/6.json": "[]",
+        "a/7.json": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        texts = json_logs.read_json_records(spark, str(tmp_path), json_logs.TIER_RECORDS)
+    accepted, rejected = json_logs.parse_log_records(texts, json_logs.TIER_RECORDS)
+    in_order = ["a0", "a1", "b0", *(f"c{number}" for number in range(40)), "d0"]
+    assert [tier for _, tier in tuples(accepted, "record_id", "tier")] == in_order
+    assert [(file.rpartition("/")[2], number) for _, file, number, _ in tuples(rejected)] == [
+        ("1 it's+[1]%.json", 3),
+        ("1 it's+[1]%.json", 4),
+        ("2.json", 41),
+        ("3.json", 1),
+        ("4.json", 1),
+    ]
+    assert json_logs.read_json_records(spark, f"{tmp_path}/missing", json_logs.TIER_RECORDS).isEmpty()
+
+
+def test_whole_numbers_keep_every_digit_as_numbers_or_strings_in_arrays_or_lines(spark, tmp_path):
+    volumes = {
+        "9007199254740993.0": 2**53 + 1, "9.007199254740993e15": 2**53 + 1, "120.00000000000000001": None, "-0": 0
+    }
+    lines = [f'{{"Date": "2024-01-01", "Ticker": "A", "Volume": {text}, "OBV": "{text}"}}' for text in volumes]
+    (tmp_path / "array.json").write_text(f"[{', '.join(lines)}]")
+    (tmp_path / "lines.json").write_text("\n".join([*lines, lines[-1].replace("-0", "01")]))
+    layout = json_logs.INDICATOR_RECORDS
+    typed = json_logs.parse_log_records(json_logs.read_json_records(spark, str(tmp_path), layout), layout).accepted
+    assert [row[1:] for row in tuples(typed, "record_id", "volume", "obv")] == [(n, n) for n in volumes.values()] * 2
 
 
 def test_holdings_come_from_the_last_file_of_each_folder(spark, tmp_path):
     header = '"Instrument","Qty.","Avg. cost","LTP","Invested"\n'
     files = {
         "one/2024-01.csv": "OLD,1,1,1,1\nOLD,1,1,1,1,000",
-        "one/2024-02.csv": "NEW,2,3.5,9,7",
+        "one/2024-02 (it's).csv": " NEW,2,3.5,9,7\nNEW,1,1,1,1,000",
         "two/2023-01.csv": "X,n/a,,1,1",
+        "sold/2023-01.csv": "OLD,1,1,1,1",
+        "sold/2023-02.csv": "",
+        "zero/2023-01.csv": "OLD,1,1,1,1",
     }
     for name, line in files.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_text(header + line)
-    lines, malformed = read_holdings(spark, str(tmp_path))
-    assert tuples(malformed, "record") == [("OLD,1,1,1,1,000",)]
-    assert tuples(newest_file_lines(lines).drop("holding_id")) == [
-        ("one", "2024-02.csv", "NEW", 2, 3.5, 7),
-        ("two", "2023-01.csv", "X", None, None, 1),
+        (tmp_path / "accounts" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "accounts" / name).write_text(header + line)
+    (tmp_path / "accounts/zero/2023-02.csv").touch()
+    accounts, lines, malformed = read_holdings(spark, f"{tmp_path}/accounts")
+    assert tuples(accounts) == [
+        ("one", 2, "2024-02 (it's).csv"),
+        ("sold", 2, "2023-02.csv"),
+        ("two", 1, "2023-01.csv"),
+        ("zero", 2, "2023-02.csv"),
     ]
+    assert tuples(malformed, "record") == [("NEW,1,1,1,1,000",)]
+    assert tuples(lines.drop("holding_id", "file_name")) == [("one", " NEW", 2, 3.5, 7), ("two", "X", None, None, 1)]
+
+
+def test_files_that_are_not_chosen_are_never_opened(spark, tmp_path):
+    (tmp_path / "old.csv").write_text("a\n" * 100)
+    (tmp_path / "new.csv").write_text("a\n1")
+    chosen = [file for file in listing.list_files(spark, str(tmp_path)) if file.name == "new.csv"]
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "50"}):
+        assert tuples(delimited.read_records(spark, str(tmp_path), only=chosen), "record") == [("1",)]
