@@ -6,10 +6,12 @@ import logging
 from pyspark.sql import DataFrame
 
 from barframe.jobs.logs import Logs
+from barframe.jobs.rejects import set_aside
 from barframe.operators.briefing import brief_tickers
 from barframe.operators.commentary import Model, comment_on_news, recommend_picks
-from barframe.operators.holdings import holdings_report, newest_file_lines
+from barframe.operators.holdings import account_statement, holdings_report, newest_file_lines
 from barframe.operators.tier_moves import picks_on_newest_date
+from barframe.sources.holdings_csv import read_holdings
 from barframe.sources.tables import no_rows, publish
 
 logger = logging.getLogger(__name__)
@@ -35,6 +37,15 @@ def write_portfolio_report(snapshots: DataFrame, bars: DataFrame, output: str) -
     return publish(holdings_report(newest_file_lines(snapshots), bars), f"{output}/portfolio_report")
 
 
+def write_account_statement(folders: str, bars: DataFrame, output: str) -> DataFrame:
+    """Store and return each account's value and profit, from the newest file in its folder under ``folders``."""
+    accounts, lines, malformed = read_holdings(bars.sparkSession, folders)
+    set_aside(malformed, f"{output}/rejected_holdings")
+    return publish(account_statement(accounts, lines, bars), f"{output}/account_statement")
+
+
 def write_news_commentary(report: DataFrame, model: Model | None, today: dt.date, output: str) -> DataFrame:
-    """Store and return the model's news commentary on each symbol of a portfolio report."""
-    return publish(comment_on_news(report, model, today), f"{output}/news_commentary")
+    """Store and return the model's news commentary on a report's symbols, setting failed calls aside."""
+    answered, failed = comment_on_news(report, model, today)
+    set_aside(failed, f"{output}/failed_news_calls")
+    return publish(answered, f"{output}/news_commentary")

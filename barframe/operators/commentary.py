@@ -1,24 +1,27 @@
 """Commentary from a language model on briefed tickers and on holdings.
 
-The library talks to no service itself. A model is any picklable function from a prompt to a reply,
-and it is called on the executors, once per ticker.
+The library talks to no service itself. A model wraps any picklable function from a prompt to a reply,
+which is called on the executors, once per ticker.
 """
 
 import datetime as dt
 import pkgutil
+import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.text import strip
 from barframe.operators.briefing import screen_candidates, with_briefing_text
+from barframe.operators.keyed import null_safe_join
 from barframe.operators.tier_moves import UPGRADES
+from barframe.operators.validation import Validated, validate
 from barframe.scratch import materialize
 
-Model = Callable[[str], str]
-
 MODEL_SETTING = "spark.barframe.languageModel"
 NO_MODEL = "no model is configured"
 
@@ -35,81 +38,131 @@ Meets our rules for a likely upgrade: %s
 Trades above its 200-day average: %s
 
 Look up the latest news on the company and its sector and weigh it with these figures. Begin your \
-reply with PICK if the case is strong and with SKIP otherwise, then explain why in plain text."""
+reply with PICK if the case is strong and with SKIP otherwise, and with your conviction out of 100, \
+as in "PICK 80/100: ...". Then explain why in plain text."""
 
 _NEWS_PROMPT = """\
 Today is %s. Review the last two days of news that bears on the stock %s. Under the heading "Short \
 term", say how it may move the price within a week. Under "Long term", do so for the coming months. \
 Close each part with a positive, neutral or negative outlook. Use plain words, 400 at most."""
 
+# A reply's verdict, its conviction and what separates them from the explanation. A minus sign is no separator.
+_OPENING = r"(?i)\A\W*(pick|skip)\b\**(?:[\s:(]*(100|\d\d?)/100\)?\**)?(?:\s*(?:[:,]|[-–—.](?=\s)))?\**\s*"
+
+
+@dataclass(frozen=True)
+class Model:
+    """A function from prompt to reply, and how to call it.
+
+    ``concurrency`` calls run at a time, by default one per core of the cluster. A call that raises, gives
+    no text or takes over ``timeout_seconds`` is tried again up to ``retries`` times, after growing pauses.
+    """
+
+    ask: Callable[[str], str]
+    concurrency: int | None = None
+    timeout_seconds: float = 120
+    retries: int = 1
+    pause_seconds: float = 1
+
+    def answer(self, prompt: str) -> tuple[str | None, str | None]:
+        """The reply, or else why the last attempt failed."""
+        reply, failure = self._attempt(prompt)
+        for retry in range(self.retries):
+            if failure:
+                time.sleep(self.pause_seconds * 2**retry)
+                reply, failure = self._attempt(prompt)
+        return reply, failure
+
+    def _attempt(self, prompt: str) -> tuple[str | None, str | None]:
+        caller = ThreadPoolExecutor(1)
+        try:
+            reply = caller.submit(self.ask, prompt).result(self.timeout_seconds)
+        except Exception as error:
+            return None, f"{type(error).__name__}: {error}".removesuffix(": ")
+        finally:
+            caller.shutdown(wait=False)
+        return (reply, None) if isinstance(reply, str) and reply.strip() else (None, "the reply was empty")
+
 
 def configured_model(spark: SparkSession) -> Model | None:
-    """The function that the session's ``spark.barframe.languageModel`` names as ``module:function``, if any."""
+    """The model whose function the session's ``spark.barframe.languageModel`` names as ``module:function``.
+
+    The settings ``.concurrency``, ``.timeoutSeconds`` and ``.retries`` under that name say how to call it.
+    """
     name = spark.conf.get(MODEL_SETTING, None)
-    return pkgutil.resolve_name(name) if name else None
+    settings = {"concurrency": "concurrency", "timeout_seconds": "timeoutSeconds", "retries": "retries"}
+    given = {option: spark.conf.get(f"{MODEL_SETTING}.{setting}", None) for option, setting in settings.items()}
+    options = {option: int(value) for option, value in given.items() if value is not None}
+    return Model(pkgutil.resolve_name(name), **options) if name else None
 
 
-def ask_model(prompts: DataFrame, model: Model | None, concurrency: int = 8) -> DataFrame:
+def ask_model(prompts: DataFrame, model: Model | None) -> DataFrame:
     """Add the model's ``reply`` to each ``prompt``, or the ``failure`` that kept it from replying.
 
-    At most ``concurrency`` calls run at a time, to stay within a service's rate limit. Calls are
-    slow and their replies vary, so the result is stored rather than recomputed on each use.
+    Calls are slow and their replies vary, so the result is stored rather than recomputed on each use.
     """
     if model is None:
         return prompts.withColumns({"reply": F.lit(None).cast("string"), "failure": F.lit(NO_MODEL)})
 
-    def attempt(prompt: str) -> tuple[str | None, str | None]:
-        try:
-            reply = model(prompt)
-        except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
-        return (reply, None) if isinstance(reply, str) and reply.strip() else (None, "the reply was empty")
-
     @F.pandas_udf("reply string, failure string")
     def answer(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(map(attempt, batch), columns=["reply", "failure"])
+            yield pd.DataFrame(map(model.answer, batch), columns=["reply", "failure"])
 
-    asked = prompts.repartition(concurrency).withColumn("_answer", answer.asNondeterministic()("prompt"))
+    tasks = model.concurrency or prompts.sparkSession.sparkContext.defaultParallelism
+    asked = prompts.repartition(tasks).withColumn("_answer", answer.asNondeterministic()("prompt"))
     answered = materialize(asked).select(*prompts.columns, "_answer.*")
     return answered.withColumn("reply", _without_code_fence(F.col("reply")))
 
 
 def recommend_picks(briefing: DataFrame, model: Model | None) -> DataFrame:
-    """Every briefed ticker with a ``verdict`` and its ``explanation``.
+    """Every briefed ticker with a ``verdict``, the model's ``conviction``, a ``pick_rank`` and an ``explanation``.
 
     The verdict is ``rejected`` for an overbought Diamond pick, which the model is not asked about,
     and otherwise the model's ``pick`` or ``skip``. Where the model fails it is ``unreviewed``, and
-    the plain briefing stands in for the explanation.
+    the plain briefing stands in for the explanation. Picks are ranked from 1 by falling conviction;
+    equal ones share a rank.
     """
     described = materialize(with_briefing_text(briefing))
     facts = ["ticker", "tier", F.to_json(F.struct(*UPGRADES)), "indicators_text", "backtest_text"]
     prompt = F.format_string(_PICK_PROMPT, *facts, "is_preferred", "above_sma200")
     replies = ask_model(screen_candidates(described).select("ticker", prompt.alias("prompt")), model)
 
-    opening = r"(?i)\A\W*(pick|skip)\b\W*"
-    choice = F.nullif(F.lower(F.regexp_extract("reply", opening, 1)), F.lit(""))
+    choice = F.nullif(F.lower(F.regexp_extract("reply", _OPENING, 1)), F.lit(""))
     verdict = F.when(F.col("prompt").isNull(), "rejected").otherwise(F.coalesce(choice, F.lit("unreviewed")))
     plain_briefing = F.concat_ws(" | ", "tier", "indicators_text", "backtest_text")
-    explanation = F.when(choice.isNull(), plain_briefing).otherwise(F.regexp_replace("reply", opening, ""))
+    explanation = F.when(choice.isNull(), plain_briefing).otherwise(F.regexp_replace("reply", _OPENING, ""))
     has_no_choice = F.col("reply").isNotNull() & choice.isNull()
-    return described.join(replies, "ticker", "left").select(
+    judged = described.join(replies, "ticker", "left").select(
         "ticker",
         "tier",
         verdict.alias("verdict"),
+        F.regexp_extract("reply", _OPENING, 2).try_cast("int").alias("conviction"),
         explanation.alias("explanation"),
         F.when(has_no_choice, "the reply gave no verdict").otherwise(F.col("failure")).alias("failure"),
     )
+    ranked = null_safe_join(judged, _pick_ranks(judged), ["verdict", "conviction"], "left")
+    return ranked.select("ticker", "tier", "verdict", "conviction", "pick_rank", "explanation", "failure")
 
 
-def comment_on_news(report: DataFrame, model: Model | None, today: dt.date) -> DataFrame:
+def comment_on_news(report: DataFrame, model: Model | None, today: dt.date) -> Validated:
     """A short- and long-term news ``commentary`` per symbol, asked once however many accounts hold it.
 
-    A failed call leaves that symbol's commentary null and does not stop the others.
+    A symbol whose call fails is rejected with its ``failure``, and does not stop the others.
     """
     symbols = report.groupBy("symbol").agg(F.count("*").alias("holdings"))
     prompts = symbols.withColumn("prompt", F.format_string(_NEWS_PROMPT, F.lit(today.isoformat()), "symbol"))
-    return ask_model(prompts, model).withColumnsRenamed({"reply": "commentary"})
+    answered, failed = validate(ask_model(prompts, model), F.col("reply").isNotNull())
+    return Validated(
+        answered.select("symbol", "holdings", F.col("reply").alias("commentary")), failed.select("symbol", "failure")
+    )
+
+
+def _pick_ranks(judged: DataFrame) -> DataFrame:
+    """The rank of each conviction, of which there are about a hundred at most."""
+    levels = judged.where(F.col("verdict") == "pick").groupBy("verdict", "conviction").count()
+    at_least_as_high = F.sum("count").over(Window.partitionBy("verdict").orderBy(F.desc_nulls_last("conviction")))
+    return F.broadcast(levels.withColumn("pick_rank", at_least_as_high - F.col("count") + 1).drop("count"))
 
 
 def _without_code_fence(reply: Column) -> Column:

@@ -4,9 +4,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barframe.jobs.reports import write_portfolio_report
+from barframe.jobs.reports import write_news_commentary, write_portfolio_report
 from barframe.operators import holdings
-from barframe.operators.commentary import comment_on_news, configured_model
+from barframe.operators.commentary import configured_model
 from barframe.operators.screens import tier_bars
 from barframe.plans.inputs import DEFAULT_RUN_DATE, stored_bars, table
 from barframe.scratch import scratch_folder
@@ -46,6 +46,6 @@ def portfolio_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holding_news_commentary(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The configured language model's news analysis of every symbol in the portfolio report."""
+    """The configured language model's news analysis of each symbol in the portfolio report that it answers for."""
     report = holdings.holdings_report(latest_holdings(spark, data_dir), stored_bars(spark, data_dir))
-    return comment_on_news(report, configured_model(spark), today)
+    return write_news_commentary(report, configured_model(spark), today, scratch_folder(spark))

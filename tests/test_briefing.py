@@ -1,5 +1,7 @@
 """The briefing, its selection rules and the language-model steps. The model replies are made up."""
 
+import time
+
 import pytest
 
 from barframe.operators import briefing, commentary
@@ -64,7 +66,7 @@ def test_a_failed_call_falls_back_to_the_plain_briefing(briefed, tmp_path):
         (tmp_path / ticker).touch(exist_ok=False)
         return {"CLIMBER": "```text\nPICK: strong orders.\n```", "WEAK": "Skip - no news."}[ticker]
 
-    recommendations = commentary.recommend_picks(briefed, model)
+    recommendations = commentary.recommend_picks(briefed, commentary.Model(model, retries=0))
     assert tuples(recommendations, "ticker", "verdict", "failure") == [
         ("CLIMBER", "pick", None),
         ("PEAKED", "rejected", None),
@@ -76,22 +78,42 @@ def test_a_failed_call_falls_back_to_the_plain_briefing(briefed, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["CLIMBER", "UNKNOWN", "WEAK"]
 
 
-def test_news_is_asked_once_per_symbol_and_empty_replies_are_failures(spark):
-    report = frame(spark, "symbol string", [("A.NS",), ("A.NS",), ("B.NS",)])
-    news = commentary.comment_on_news(report, lambda prompt: "Calm." if "A.NS" in prompt else " ", day(0))
-    assert tuples(news, "symbol", "holdings", "commentary", "failure") == [
-        ("A.NS", 2, "Calm.", None),
-        ("B.NS", 1, None, "the reply was empty"),
+def test_picks_are_ranked_by_conviction_and_signs_survive(briefed):
+    replies = {
+        "CLIMBER": "**PICK 70/100** - 5% cheaper", "UNKNOWN": "SKIP: -12% growth", "WEAK": "pick (95/100): -1% only"
+    }
+    model = commentary.Model(lambda prompt: replies[prompt.split("Ticker: ")[1].split("\n")[0]], concurrency=2)
+    assert tuples(commentary.recommend_picks(briefed, model).where("ticker != 'PEAKED'").drop("tier", "failure")) == [
+        ("CLIMBER", "pick", 70, 2, "5% cheaper"),
+        ("UNKNOWN", "skip", None, None, "-12% growth"),
+        ("WEAK", "pick", 95, 1, "-1% only"),
     ]
 
 
+def test_a_call_is_tried_again_and_a_slow_one_is_given_up():
+    replies = iter([None, " ", "At last."])
+    assert commentary.Model(lambda _: next(replies), retries=2, pause_seconds=0).answer("?") == ("At last.", None)
+    assert commentary.Model(lambda _: time.sleep(1), timeout_seconds=0.01, retries=0).answer("?") == (
+        None, "TimeoutError"
+    )
+
+
+def test_news_is_asked_once_per_symbol_and_failed_calls_are_set_aside(spark):
+    report = frame(spark, "symbol string", [("A.NS",), ("A.NS",), ("B.NS",)])
+    model = commentary.Model(lambda prompt: "Calm." if "A.NS" in prompt else " ", pause_seconds=0)
+    answered, failed = commentary.comment_on_news(report, model, day(0))
+    assert (tuples(answered), tuples(failed)) == ([("A.NS", 2, "Calm.")], [("B.NS", "the reply was empty")])
+
+
 def test_without_a_model_every_briefed_ticker_keeps_its_plain_briefing(spark, small_data):
     expected = [(ticker, " | ".join(texts)) for ticker, *texts in tuples(briefing_text(spark, small_data))]
     assert expected and tuples(llm_pick_recommendation(spark, small_data), "ticker", "explanation") == expected
 
 
 def test_the_configured_model_comments_on_every_reported_symbol(spark, small_data):
-    with session_settings(spark, {commentary.MODEL_SETTING: "string:capwords"}):
+    with session_settings(
+        spark, {commentary.MODEL_SETTING: "string:capwords", f"{commentary.MODEL_SETTING}.retries": "0"}
+    ):
         news = holding_news_commentary(spark, small_data).collect()
     assert {(row.symbol,) for row in news} == set(tuples(portfolio_report(spark, small_data), "symbol"))
     assert news and all(row.commentary.startswith("Today Is 2025-06-27") for row in news)
