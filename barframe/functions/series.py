@@ -71,3 +71,4 @@ class Series:
 
 
 BY_TICKER = Series()
+BY_BASKET_AND_TICKER = Series(keys=("basket_id", "ticker"))

@@ -1,11 +1,12 @@
-"""Two self-contained backtests that each load their own history first."""
+"""Self-contained backtests that each load their own history first."""
 
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barframe.jobs.history import reload_history, validate_delta, write_history
-from barframe.operators import backtest
+from barframe.operators import backtest, screens
 from barframe.operators.history import restrict_to_universe, upsert_bars
 from barframe.operators.replay import replay_screen
 from barframe.schemas import BARS
@@ -37,5 +38,22 @@ def run_staged_refresh(
 
 def run_calendar_backtest(exports: DataFrame, universe: DataFrame, output: str) -> DataFrame:
     """Reload the history, replay the screen on the common calendar and score the picks three ways."""
-    picks = replay_screen(reload_history(exports, universe, output))
-    return publish(backtest.performance_by_tier_and_ticker(picks), f"{output}/calendar_metrics")
+    return _calendar_metrics(reload_history(exports, universe, output), output)
+
+
+def run_calendar_report(exports: DataFrame, universe: DataFrame, output: str) -> DataFrame:
+    """Run the calendar backtest and report, tier by tier, how the tickers now shortlisted fared in it.
+
+    The shortlist follows the standard rules, while the backtest also counts the CCI condition. ``output``
+    receives ``shortlist`` and ``shortlist_calendar_metrics`` beside the backtest's own tables.
+    """
+    history = reload_history(exports, universe, output)
+    by_tier = _calendar_metrics(history, output).where(F.col("grouped_by") == "ticker_tier")
+    shortlist = publish(screens.shortlist_report(screens.signal_bars(history)), f"{output}/shortlist")
+    latest = shortlist.select("ticker", F.col("bar_date").alias("latest_date"), F.col("tier").alias("latest_tier"))
+    columns = ("ticker", "tier", "latest_date", "latest_tier", *backtest.PICK_METRIC_COLUMNS)
+    return publish(by_tier.join(latest, "ticker").select(*columns), f"{output}/shortlist_calendar_metrics")
+
+
+def _calendar_metrics(history: DataFrame, output: str) -> DataFrame:
+    return publish(backtest.performance_by_tier_and_ticker(replay_screen(history)), f"{output}/calendar_metrics")

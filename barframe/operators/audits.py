@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barframe.functions.series import Series
-from barframe.operators.history import DELTA_ORDER, pair_with_fetches, with_finite_prices
-from barframe.operators.keyed import salted_join
+from barframe.functions.series import BY_BASKET_AND_TICKER, Series
+from barframe.functions.sessions import Sessions
+from barframe.operators.history import DELTA_ORDER, pair_with_fetches, restrict_to_universe, with_finite_prices
+from barframe.operators.keyed import balanced_join
 from barframe.schemas import BAR_KEY, BAR_VALUES, PRICES
+from barframe.scratch import materialize
+from barframe.sources.vendor import DAILY_SESSIONS, DAILY_SPAN, FULL_SPAN
 
 QUALITY_COUNTS = (
     "stored_rows",
@@ -55,8 +58,10 @@ def file_quality(history: DataFrame) -> DataFrame:
         "inconsistent_rows": is_inconsistent,
         "conflicting_rows": F.col("close_price") != F.col("winning_close"),
     }
-    per_file = Series(keys=("basket_id", "ticker"), date="month")
-    compared = salted_join(rows, _disputed_closes(rows), BAR_KEY, spread_by=["row_id"], how="left")
+    per_file = Series(BY_BASKET_AND_TICKER.keys, date="month")
+    copied = materialize(_copied_bars(rows))
+    disputed = copied.where("is_disputed").select(*BAR_KEY, "winning_close")
+    compared = balanced_join(rows, disputed, BAR_KEY, "left", counts=copied)
     months = _by_month(compared, per_file.keys, *(F.count_if(test).alias(name) for name, test in findings.items()))
 
     # Written in binary, the days skipped within a month are the runs of zeros between ones.
@@ -71,6 +76,34 @@ def file_quality(history: DataFrame) -> DataFrame:
     )
 
 
+def missed_sessions(bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """Each longest run of sessions on which a listed ticker has no close, with the ``fetch_span`` that covers it.
+
+    The sessions are the dates of all bars. They count from a ticker's first bar, or from the start if it has
+    none. Gaps are read off neighbouring closes, so tickers are never paired with the whole calendar.
+    """
+    sessions = Sessions.of(bars)
+    end, by_session = len(sessions.days), Series(date="session")
+    own = restrict_to_universe(bars, universe).select(
+        "ticker", sessions.number(F.col("bar_date")).alias("session"), F.col("close_price").isNotNull().alias("closed")
+    )
+    # A close just after the last session ends a gap that is still open.
+    beyond = universe.select("ticker", F.lit(end), F.lit(True)).distinct()
+    previous_close = F.max(F.when(F.col("closed"), F.col("session"))).over(by_session.before)
+    missed_from = F.coalesce(previous_close + 1, F.min("session").over(by_session.before), F.lit(0))
+    has_begun = by_session.previous("session").isNotNull() | (F.col("session") == end)
+    first, after = F.col("missed_from"), F.col("session")
+    marked = own.union(beyond).withColumn("missed_from", F.when(has_begun, missed_from))
+    return marked.where(F.col("closed") & (first < after)).select(
+        "ticker",
+        sessions.date(first).alias("first_date"),
+        sessions.date(after - 1).alias("last_date"),
+        (after - first).cast("long").alias("missed_sessions"),
+        (after == end).alias("is_open"),
+        F.when(first >= end - DAILY_SESSIONS, DAILY_SPAN).otherwise(FULL_SPAN).alias("fetch_span"),
+    )
+
+
 def pending_revisions(stored: DataFrame, fetched: DataFrame, order: Sequence[str] = DELTA_ORDER) -> DataFrame:
     """The bars that upserting ``fetched`` would add or change, with the columns that differ."""
     differences = [F.when(~F.col(name).eqNullSafe(F.col(f"old.{name}")), name) for name in BAR_VALUES]
@@ -124,14 +157,12 @@ def _by_month(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame
     )
 
 
-def _disputed_closes(rows: DataFrame) -> DataFrame:
-    """The winning close of only those bars whose copies disagree, which keeps the join side small."""
-    closes = (
-        rows.where(F.col("bar_date").isNotNull())
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.min_by("close_price", "row_id").alias("winning_close"),
-            (F.min("close_price") != F.max("close_price")).alias("is_disputed"),
-        )
+def _copied_bars(rows: DataFrame) -> DataFrame:
+    """The bars stored more than once: their ``count``, the winning close and whether their closes disagree."""
+    disagree = F.col("bar_date").isNotNull() & (F.min("close_price") != F.max("close_price"))
+    bars = rows.groupBy(*BAR_KEY).agg(
+        F.count("*").alias("count"),
+        F.min_by("close_price", "row_id").alias("winning_close"),
+        disagree.alias("is_disputed"),
     )
-    return closes.where("is_disputed").drop("is_disputed")
+    return bars.where(F.col("count") > 1)

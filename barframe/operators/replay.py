@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from barframe.functions.numbers import percent_change
 from barframe.functions.series import BY_TICKER, Series
+from barframe.functions.sessions import Sessions
 from barframe.operators.backtest import backtest_bars
 from barframe.operators.screens import is_pick
 from barframe.rules import DIAMOND, GOLDEN, HOLDING_DAYS, RULES_WITH_CCI, SILVER, MomentumRules
-from barframe.schemas import BAR_KEY
 from barframe.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -34,9 +34,15 @@ def replay_screen(
 
     The span depends on every ticker's indicators, so these are computed once and stored.
     """
-    neighbours = {"previous_date": BY_TICKER.previous("bar_date"), "next_date": BY_TICKER.following("bar_date")}
-    columns = (*BAR_KEY, *neighbours, "start_date", "tier", "score", "high_price", "close_price")
-    prepared = materialize(backtest_bars(bars, [neighbours], rules=rules).select(*columns))
+    high = F.when(F.col("high_price").isNotNull(), F.struct("high_price", "bar_date"))
+    neighbours = {
+        "previous_date": BY_TICKER.previous("bar_date"),
+        "next_date": BY_TICKER.following("bar_date"),
+        "next_highs": F.collect_list(high).over(BY_TICKER.in_order.rowsBetween(1, holding_days)),
+    }
+    details = F.struct("ticker", "tier", "score", "close_price", "next_date", "next_highs")
+    pick = F.when(is_pick() & F.col("previous_date").isNotNull(), details).alias("pick")
+    prepared = materialize(backtest_bars(bars, [neighbours], rules=rules).select("bar_date", "start_date", pick))
     span = calendar_span(prepared)
     logger.info("The common calendar runs from %s to %s", *span)
     return _picks_as_of(prepared, span, holding_days)
@@ -74,21 +80,16 @@ def compounded_returns(daily: DataFrame) -> DataFrame:
 def _picks_as_of(prepared: DataFrame, span: CalendarSpan, holding_days: int) -> DataFrame:
     """Let each picked bar stand in for the calendar dates up to its ticker's next bar.
 
-    Those dates are a slice of the calendar, which is a single array of at most one entry per day
-    whatever the number of tickers. A holding period that starts before the next bar holds at most
-    the next ``holding_days`` bars, so each bar carries their highs along. Neither needs a join.
+    Those dates are a range of session numbers. A holding period that starts before the next bar holds
+    at most the next ``holding_days`` bars, whose highs each pick carries along. Nothing is shuffled.
     """
-    first_date, next_date = F.lit(span.first_date).cast("date"), F.col("next_date")
-    calendar = calendar_dates(prepared, span).select(F.sort_array(F.collect_list("pick_date"))).scalar()
-    stands_from = F.array_position(calendar, F.greatest("bar_date", first_date))
-    replaced_at = F.coalesce(F.array_position(calendar, next_date), F.size(calendar) + 1)
-    high = F.when(F.col("high_price").isNotNull(), F.struct("high_price", "bar_date"))
+    sessions = Sessions.of(calendar_dates(prepared, span), "pick_date")
+    stands_from, replaced_at = sessions.number(F.col("bar_date")), sessions.number(F.col("next_date"))
     on_calendar = (
-        prepared.where(first_date.isNotNull() & (next_date.isNull() | (next_date > first_date)))
-        .withColumn("next_highs", F.collect_list(high).over(BY_TICKER.in_order.rowsBetween(1, holding_days)))
-        .where(is_pick() & F.col("previous_date").isNotNull())
-        .withColumn("pick_dates", F.slice(calendar, stands_from, replaced_at - stands_from))
-        .withColumn("pick_date", F.explode_outer("pick_dates"))
+        prepared.where(F.col("pick").isNotNull())
+        .select("bar_date", "pick.*")
+        .withColumn("session", F.explode(F.when(stands_from < replaced_at, F.sequence(stands_from, replaced_at - 1))))
+        .withColumn("pick_date", sessions.date(F.col("session")))
     )
 
     in_period = F.filter("next_highs", lambda bar: bar.bar_date <= F.date_add("pick_date", holding_days))

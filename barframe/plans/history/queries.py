@@ -10,7 +10,7 @@ from barframe.operators import audits, history
 from barframe.plans.inputs import stored_bars, table
 from barframe.schemas import BARS
 from barframe.scratch import scratch_folder
-from barframe.sources.bars_csv import DOWNLOAD_LAYOUT, HISTORY_LAYOUT, read_bars_csv, write_bars_csv
+from barframe.sources.bars_csv import DOWNLOAD_LAYOUT, HISTORY_LAYOUT, needs_multi_line, read_bars_csv, write_bars_csv
 
 
 def merged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def history_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     uses_history_layout = F.col("basket_id") % 2 == 0
     write_bars_csv(rows.where(uses_history_layout), folder, HISTORY_LAYOUT)
     write_bars_csv(rows.where(~uses_history_layout), folder, DOWNLOAD_LAYOUT, append=True)
-    return read_bars_csv(spark, folder, multi_line=True).select(BARS.names)
+    return read_bars_csv(spark, folder, multi_line=not rows.where(needs_multi_line()).isEmpty()).select(BARS.names)
 
 
 def universe_bars_slice(
@@ -79,3 +79,8 @@ def delta_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that upserting the fetched rows would add or revise."""
     fetched = history.clean_delta(table(spark, data_dir, "price_delta")).accepted
     return audits.pending_revisions(stored_bars(spark, data_dir), fetched)
+
+
+def history_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of sessions on which a followed ticker has no close, and the download that would reach them."""
+    return audits.missed_sessions(stored_bars(spark, data_dir), table(spark, data_dir, "basket_members"))
