@@ -5,7 +5,6 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from barframe.functions.numbers import TOLERANCE, determinant, finite, total
 from barframe.functions.series import BY_TICKER
 from barframe.operators.backtest import past_picks
+from barframe.operators.clustering import k_means
 from barframe.rules import DIAMOND, GOLDEN, HOLDING_DAYS, SILVER, STANDARD_RULES
 from barframe.schemas import BAR_KEY
 from barframe.scratch import materialize
@@ -31,7 +31,6 @@ _RIDGE = 1e-4
 # Tasks are summed in no fixed order. Cutting coefficients to this many decimals hides that noise.
 _COEFFICIENT_DECIMALS = 7
 _FEATURE_LIMIT = 5.0
-_CLUSTERING_SEEDS = (1, 2, 3)
 
 
 class Quality(NamedTuple):
@@ -127,28 +126,9 @@ def pick_behaviour(picks: DataFrame, min_picks: int = 20) -> DataFrame:
     return per_ticker.where(F.col("picks") >= min_picks).drop("picks")
 
 
-def cluster_tickers(
-    profiles: DataFrame, features: Sequence[str] = BEHAVIOUR, clusters: int = 4, rows_per_task: int = 500_000
-) -> DataFrame:
-    """Add ``cluster_id`` by k-means on the standardised features, keeping the best of a few starts.
-
-    The random starts depend on how rows are laid out, so the layout is fixed by ticker first. The
-    same tickers then get the same groups on any cluster.
-    """
-    profiles = materialize(profiles)
-    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in features]
-    count, *scales = profiles.agg(F.count("*"), *moments).first()
-    if count == 0:
-        return profiles.withColumn("cluster_id", F.lit(0))
-    standardised = [
-        F.round((F.col(name) - mean) / spread, 9) if spread > TOLERANCE else F.lit(0.0)
-        for name, (mean, spread) in zip(features, scales)
-    ]
-    points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    laid_out = points.repartition(count // rows_per_task + 1, "ticker").sortWithinPartitions("ticker")
-    k_means = KMeans(k=clusters, initSteps=5, maxIter=100, tol=1e-6, predictionCol="cluster_id")
-    fits = [k_means.setSeed(seed).fit(laid_out) for seed in _CLUSTERING_SEEDS]
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+def cluster_tickers(profiles: DataFrame, features: Sequence[str] = BEHAVIOUR, clusters: int = 4) -> DataFrame:
+    """Add ``cluster_id`` by k-means on the standardised features. The same tickers always get the same groups."""
+    return k_means(profiles, features, clusters)
 
 
 def _features() -> Column:

@@ -1,6 +1,7 @@
 """Sketches and fitted models against exact calculations and held-out outcomes."""
 
 import datetime as dt
+import logging
 import math
 import random
 
@@ -15,10 +16,11 @@ from barframe.plans.backtests.queries import pick_return_quantiles
 from barframe.plans.catalog import check_sql
 from barframe.plans.indicators.queries import indicator_quantiles
 from barframe.plans.models import queries
-from barframe.plans.tier_log.queries import weekly_distinct_picks
+from barframe.plans.tier_log.queries import tier_steady_state, weekly_distinct_picks
+from barframe.rules import TIERS
 from barframe.schemas import BARS, TIER_LOG
 from tests.comparison import run_sql
-from tests.samples import bar_rows, bars_of, day, frame, random_walk, tuples
+from tests.samples import bar_rows, bars_of, day, frame, largest_share, random_walk, tuples
 
 
 def exact(name, data_dir):
@@ -127,8 +129,9 @@ def test_the_upgrade_model_beats_a_constant_on_held_out_picks(spark, medium_data
     assert ((predictions.probability - predictions.upgraded) ** 2).mean() < predictions.upgraded.var(ddof=0)
 
 
-def test_the_win_model_ranks_and_is_calibrated_on_held_out_picks(spark, medium_data):
-    result = queries.pick_win_model(spark, medium_data)
+def test_the_win_model_ranks_and_is_calibrated_on_held_out_picks(spark, medium_data, caplog):
+    with caplog.at_level(logging.INFO, models.logger.name):
+        result = queries.pick_win_model(spark, medium_data)
     predictions = result.toPandas()
     picks = exact("historical_picks", medium_data).dropna(subset="peak_return_pct").eval("won = peak_return_pct > 0")
     shown = ["ticker", "bar_date", "tier", "won"]
@@ -138,6 +141,20 @@ def test_the_win_model_ranks_and_is_calibrated_on_held_out_picks(spark, medium_d
     assert area >= 0.53
     assert predictions.probability.mean() == pytest.approx(predictions.won.mean(), abs=0.03)
     assert models.prediction_quality(result, "won").area_under_roc == pytest.approx(area, abs=1e-3)
+    assert caplog.records[-1].args[-1].area_under_roc == pytest.approx(area, abs=1e-3)
+
+
+def test_the_steady_state_query_is_left_unchanged_by_one_more_step(spark, small_data):
+    shares = tier_steady_state(spark, small_data).toPandas().set_index(
+        ["ticker", "tier"]
+    ).iloc[:, 0].unstack()[list(TIERS)]
+    records = exact("tier_records", small_data).sort_values("bar_date")
+    assert set(shares.index) == set(records.ticker)
+    for ticker, own in records.groupby("ticker").tier:
+        moves = pd.crosstab(own.shift(), own).reindex(index=TIERS, columns=TIERS, fill_value=0).to_numpy() + 1
+        share = shares.loc[ticker].to_numpy()
+        assert share @ (moves / moves.sum(axis=1, keepdims=True)) == pytest.approx(share)
+        assert share.sum() == pytest.approx(1)
 
 
 def test_a_prediction_depends_on_neither_later_bars_nor_row_order(spark):
@@ -176,6 +193,14 @@ def test_clusters_are_tight_and_do_not_depend_on_the_layout(spark, medium_data):
     assert tuples(models.cluster_tickers(clustered.drop("cluster_id").repartition(7))) == tuples(clustered)
 
 
+def test_many_tickers_are_clustered_alike_in_one_task_or_in_many(spark):
+    points = np.random.default_rng(0).normal(size=(4_000, 2)) + [[0, 0], [0, 4], [4, 0], [4, 4]] * 1_000
+    profiles = frame(spark, "ticker string, a double, b double", [(f"T{n}", *point) for n, point in enumerate(points)])
+    spread, together = (models.cluster_tickers(profiles.repartition(tasks), ["a", "b"]) for tasks in (8, 1))
+    assert largest_share(spread) <= 0.51 and tuples(spread) == tuples(together)
+    assert all(900 < size < 1_100 for _, size in tuples(spread.groupBy("cluster_id").count()))
+
+
 @pytest.mark.parametrize(("values", "groups"), [([], 0), ([5, 5], 1), ([1, 1, 2, 9], 3), ([*[0] * 50, 1, 2, 1e6], 4)])
 def test_few_distinct_points_get_one_cluster_each(spark, values, groups):
     rows = [(f"T{number}", value, 1) for number, value in enumerate(values)]
