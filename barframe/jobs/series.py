@@ -11,20 +11,24 @@ from barframe.operators.screens import is_pick, with_latest_tier
 from barframe.schemas import BAR_KEY
 from barframe.sources.tables import VersionedTable
 
+SERIES_VALUES = ("close_price", *INDICATORS)
 
-def store_shortlist_series(tiered: DataFrame, run_date: dt.date, folder: str) -> DataFrame:
+
+def store_shortlist_series(
+    tiered: DataFrame, run_date: dt.date, folder: str, analysed: DataFrame | None = None
+) -> DataFrame:
     """File each shortlisted ticker's whole series under its latest tier. Returns the run date's rows.
 
-    Baskets share a run date, so a run replaces the tickers it analysed and keeps all others.
+    Rows that already have ``latest_tier`` need no shuffle. Baskets share a run date, so a run replaces the
+    tickers it ``analysed``, by default those of ``tiered``, and keeps all others.
     """
-    columns = (*BAR_KEY, "close_price", *INDICATORS)
-    series = (
-        with_latest_tier(tiered)
-        .where(is_pick("latest_tier"))
-        .select(*columns, F.translate("latest_tier", " ", "_").alias("tier_folder"))
-    )
+    columns = (*BAR_KEY, *SERIES_VALUES)
+    marked = tiered if "latest_tier" in tiered.columns else with_latest_tier(tiered)
+    tier_folder = F.translate("latest_tier", " ", "_").alias("tier_folder")
+    series = marked.where(is_pick("latest_tier")).select(*columns, tier_folder)
     table = VersionedTable(
         tiered.sparkSession, f"{folder}/{run_date.isoformat()}", series.schema, partition_by=["tier_folder"]
     )
-    stored = table.replace(replace_rows(table.read(), series, ["ticker"], scope=tiered))
+    scope = tiered if analysed is None else analysed
+    stored = table.update(lambda earlier: replace_rows(earlier, series, ["ticker"], scope))
     return stored.select(F.lit(run_date).alias("run_date"), "tier_folder", *columns)

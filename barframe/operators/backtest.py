@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barframe.functions import indicators
 from barframe.functions.layers import Layers, calculate
 from barframe.functions.numbers import all_present, percent, percent_change
-from barframe.functions.series import BY_TICKER
+from barframe.functions.series import BY_TICKER, Series
 from barframe.operators.screens import is_pick, latest_mark, with_latest_tier, with_tiers
 from barframe.rules import HOLDING_DAYS, STANDARD_RULES, MomentumRules
 
@@ -29,7 +29,11 @@ PICK_METRIC_COLUMNS = (
 
 
 def backtest_bars(
-    bars: DataFrame, *extra: Layers, rules: MomentumRules = STANDARD_RULES, holding_days: int = HOLDING_DAYS
+    bars: DataFrame,
+    *extra: Layers,
+    rules: MomentumRules = STANDARD_RULES,
+    holding_days: int = HOLDING_DAYS,
+    series: Series = BY_TICKER,
 ) -> DataFrame:
     """Plain bars with their tier, outcome, ``is_latest`` and ``start_date``, plus any ``extra`` calculations.
 
@@ -37,11 +41,12 @@ def backtest_bars(
     null before. The longest moving average is present exactly when its window is complete, which is
     far cheaper to test than the average is to compute.
     """
-    long_window = [{"has_long_average": BY_TICKER.has_last(max(indicators.SMA_BARS), F.col("close_price"))}]
-    calculations = (indicators.momentum(), indicators.mfi(), long_window, latest_mark(), forward_peak(holding_days))
+    long_window = [{"has_long_average": series.has_last(max(indicators.SMA_BARS), F.col("close_price"))}]
+    oscillators = (indicators.momentum(series), indicators.mfi(series=series))
+    calculations = (*oscillators, long_window, latest_mark(series), forward_peak(holding_days, series))
     is_ready = F.col("has_long_average") & all_present("rsi", "mfi", "macd", "williams_r", "cci")
-    start_date = F.min(F.when(is_ready, F.col("bar_date"))).over(BY_TICKER.so_far)
-    return with_tiers(calculate(bars, *calculations, *extra).withColumn("start_date", start_date), rules)
+    start_date = F.min(F.when(is_ready, F.col("bar_date"))).over(series.so_far)
+    return with_tiers(calculate(bars, *calculations, *extra).withColumn("start_date", start_date), rules, series)
 
 
 def after_warmup() -> Column:
@@ -55,15 +60,15 @@ def warmup_starts(warmed: DataFrame) -> DataFrame:
     return ready.groupBy("ticker", "start_date").agg(F.count_if(after_warmup()).alias("bars_after"))
 
 
-def forward_peak(days: int = HOLDING_DAYS) -> Layers:
+def forward_peak(days: int = HOLDING_DAYS, series: Series = BY_TICKER) -> Layers:
     """``peak_high`` of the next ``days`` calendar days, its earliest ``peak_date`` and ``peak_return_pct``.
 
     The window must see every bar, so filter afterwards.
     """
     best_then_earliest = "if(high_price IS NULL, NULL, struct(high_price, -unix_date(bar_date)))"
     peak = {
-        "peak_high": BY_TICKER.over_next_days("max(high_price)", days),
-        "peak_date": BY_TICKER.over_next_days(f"max_by(bar_date, {best_then_earliest})", days),
+        "peak_high": series.over_next_days("max(high_price)", days),
+        "peak_date": series.over_next_days(f"max_by(bar_date, {best_then_earliest})", days),
     }
     return [peak, {"peak_return_pct": percent_change(F.col("peak_high"), F.col("close_price"))}]
 

@@ -46,30 +46,34 @@ def clean_delta(delta: DataFrame) -> Validated:
     return validate(dated, F.col("bar_date").isNotNull())
 
 
-def newest_values(fetched: DataFrame, order: Sequence[str]) -> DataFrame:
+def newest_values(fetched: DataFrame, order: Sequence[str], keys: Sequence[str] = BAR_KEY) -> DataFrame:
     """One row per ticker and date, holding each value's newest non-null fetch by the ``order`` columns."""
     stamp = F.struct(*order)
     newest = [F.max_by(name, F.when(F.col(name).isNotNull(), stamp)).alias(name) for name in BAR_VALUES]
-    return fetched.groupBy(*BAR_KEY).agg(*newest)
+    return fetched.groupBy(*keys).agg(*newest)
 
 
-def pair_with_fetches(stored: DataFrame, fetched: DataFrame, order: Sequence[str]) -> DataFrame:
+def pair_with_fetches(
+    stored: DataFrame, fetched: DataFrame, order: Sequence[str], keys: Sequence[str] = BAR_KEY
+) -> DataFrame:
     """Every bar of either side with its values after the upsert, and those before it in ``old``.
 
     ``old`` is null for a bar that was not stored.
     """
-    before = stored.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("old"))
-    paired = before.join(newest_values(fetched, order), list(BAR_KEY), "full")
+    before = stored.select(*keys, F.struct(*BAR_VALUES).alias("old"))
+    paired = before.join(newest_values(fetched, order, keys), list(keys), "full")
     return paired.withColumns({name: F.coalesce(name, f"old.{name}") for name in BAR_VALUES})
 
 
-def upsert_bars(stored: DataFrame, fetched: DataFrame, order: Sequence[str] = DELTA_ORDER) -> DataFrame:
+def upsert_bars(
+    stored: DataFrame, fetched: DataFrame, order: Sequence[str] = DELTA_ORDER, keys: Sequence[str] = BAR_KEY
+) -> DataFrame:
     """Merge fetched rows into stored bars, value by value.
 
     The newest non-null fetch wins, so a revision replaces a value and a missing cell erases none.
     No bar is deleted, and upserting the same rows again changes nothing.
     """
-    return pair_with_fetches(stored, fetched, order).select(*BAR_KEY, *BAR_VALUES)
+    return pair_with_fetches(stored, fetched, order, keys).select(*keys, *BAR_VALUES)
 
 
 def restrict_to_universe(bars: DataFrame, universe: DataFrame) -> DataFrame:

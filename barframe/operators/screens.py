@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barframe.functions import indicators
 from barframe.functions.layers import Layers, calculate
 from barframe.functions.numbers import above, at_least, at_most, below, holds, percent, total
-from barframe.functions.series import BY_TICKER, Series
+from barframe.functions.series import BY_BASKET_AND_TICKER, BY_TICKER, Series
 from barframe.operators.history import merge_copies
 from barframe.operators.keyed import first_per_key, salted_join
 from barframe.rules import (
@@ -47,7 +47,9 @@ def is_pick(tier: str = "tier") -> Column:
     return F.col(tier) != NO_TIER
 
 
-def with_momentum_flags(measured: DataFrame, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
+def with_momentum_flags(
+    measured: DataFrame, rules: MomentumRules = STANDARD_RULES, series: Series = BY_TICKER
+) -> DataFrame:
     """Add the four ``FLAGS``, which are never null, and the previous bar's values that they read."""
 
     def rising(name: str) -> Column:
@@ -59,7 +61,7 @@ def with_momentum_flags(measured: DataFrame, rules: MomentumRules = STANDARD_RUL
         "macd_flag": above(F.col("macd"), F.col("macd_signal")) & rising("macd"),
         "cci_flag": below(F.abs("cci"), rules.cci_limit),
     }
-    lagged = calculate(measured, indicators.previous_values(("rsi", "macd", "williams_r", "cci")))
+    lagged = calculate(measured, indicators.previous_values(("rsi", "macd", "williams_r", "cci"), series))
     return lagged.withColumns({name: holds(flag) for name, flag in flags.items()})
 
 
@@ -77,9 +79,9 @@ def with_score(flagged: DataFrame, rules: MomentumRules = STANDARD_RULES) -> Dat
     return flagged.withColumns({"score": score, "tier": tier_of(score), "conditions": conditions})
 
 
-def with_tiers(measured: DataFrame, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
+def with_tiers(measured: DataFrame, rules: MomentumRules = STANDARD_RULES, series: Series = BY_TICKER) -> DataFrame:
     """Flag, score and tier rows that hold the momentum indicators."""
-    return with_score(with_momentum_flags(measured, rules), rules)
+    return with_score(with_momentum_flags(measured, rules, series), rules)
 
 
 def tier_bars(bars: DataFrame, *extra: Layers, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
@@ -99,7 +101,7 @@ def tier_bars_per_source(history: DataFrame, rules: MomentumRules = STANDARD_RUL
     average then runs across two price scales. The first file that has a date supplies it. Copies of
     a ticker that supply no date, which is most copies of a widely followed one, are not computed.
     """
-    per_file = Series(keys=("basket_id", "ticker"))
+    per_file = BY_BASKET_AND_TICKER
     suppliers = merge_copies(history).select(*per_file.keys).distinct()
     bars = merge_copies(history, ("basket_id", *BAR_KEY)).join(suppliers, list(per_file.keys), "left_semi")
     measured = calculate(bars, indicators.momentum(per_file))
@@ -141,14 +143,14 @@ def with_zones(measured: DataFrame) -> DataFrame:
     return measured.withColumns({**zones, "macd_sign": sign, "macd_diff": macd - F.col("macd_signal")})
 
 
-def latest_mark() -> Layers:
+def latest_mark(series: Series = BY_TICKER) -> Layers:
     """``is_latest``, true on each ticker's own last bar however old that is."""
-    return [{"is_latest": BY_TICKER.following("bar_date").isNull()}]
+    return [{"is_latest": series.following("bar_date").isNull()}]
 
 
-def with_latest_tier(tiered: DataFrame) -> DataFrame:
+def with_latest_tier(tiered: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     """Add ``latest_tier``, the tier of the ticker's last bar, to all of its bars."""
-    return tiered.withColumn("latest_tier", F.last("tier").over(BY_TICKER.whole))
+    return tiered.withColumn("latest_tier", F.last("tier").over(series.whole))
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:
@@ -161,15 +163,15 @@ def shortlist(tiered: DataFrame) -> DataFrame:
     return latest_bars(tiered).where(is_pick())
 
 
-def shortlist_report(signalled: DataFrame) -> DataFrame:
+def shortlist_report(signalled: DataFrame, keys: Sequence[str] = BY_TICKER.keys) -> DataFrame:
     """The shortlist as it is delivered: each pick with its reasons and the signal firing on it."""
     described = shortlist(signalled).withColumn("signal_text", signal_text())
-    return described.select(*BAR_KEY, "close_price", "score", "tier", "conditions", "signal_text")
+    return described.select(*keys, "bar_date", "close_price", "score", "tier", "conditions", "signal_text")
 
 
-def of_shortlisted(rows: DataFrame, picks: DataFrame) -> DataFrame:
+def of_shortlisted(rows: DataFrame, picks: DataFrame, keys: Sequence[str] = BY_TICKER.keys) -> DataFrame:
     """The rows of the tickers in the shortlist ``picks``, with the ticker's tier as ``latest_tier``."""
-    return rows.join(picks.select("ticker", F.col("tier").alias("latest_tier")), "ticker")
+    return rows.join(picks.select(*keys, F.col("tier").alias("latest_tier")), list(keys))
 
 
 def breadth_by_basket(tiered: DataFrame, members: DataFrame) -> DataFrame:

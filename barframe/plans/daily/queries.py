@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barframe.jobs.backtests import run_calendar_backtest, run_staged_refresh
+from barframe.jobs.backtests import run_calendar_backtest, run_calendar_report, run_staged_refresh
+from barframe.jobs.baskets import run_baskets
 from barframe.jobs.daily import run_daily
 from barframe.jobs.logs import Logs, backfill_tier_log, import_log, record_latest_bars, record_metrics
 from barframe.operators import screens, triggers
@@ -18,12 +19,19 @@ from barframe.sources.json_logs import INDICATOR_RECORDS
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The shortlist that the whole daily job delivers, after updating the history and the logs."""
     output = scratch_folder(spark)
-    logs = _stored_logs(spark, data_dir, output)
-    import_log(table(spark, data_dir, "indicator_log"), INDICATOR_RECORDS, logs.indicators)
+    logs = _all_logs(spark, data_dir, output)
     exports, members = table(spark, data_dir, "vendor_exports"), table(spark, data_dir, "basket_members")
     return run_daily(stored_bars(spark, data_dir), exports, members, run_date, output, logs)
 
 
+def multi_basket_refresh(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Each basket's tickers on their last bars in its own history, beside what the shared logs end up saying."""
+    output = scratch_folder(spark)
+    histories, deltas = table(spark, data_dir, "price_history"), table(spark, data_dir, "price_delta")
+    members = table(spark, data_dir, "basket_members")
+    return run_baskets(histories, deltas, members, run_date, output, _all_logs(spark, data_dir, output))
+
+
 def daily_tier_log_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier log after each followed ticker's latest tier has been recorded."""
     latest = screens.latest_bars(screens.tier_bars(_followed_bars(spark, data_dir), screens.latest_mark()))
@@ -55,6 +63,18 @@ def calendar_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_calendar_backtest(exports, members, scratch_folder(spark))
 
 
+def calendar_shortlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tickers now shortlisted fared in the common-calendar backtest, tier by tier."""
+    exports, members = table(spark, data_dir, "vendor_exports"), table(spark, data_dir, "basket_members")
+    return run_calendar_report(exports, members, scratch_folder(spark))
+
+
+def _all_logs(spark: SparkSession, data_dir: str, output: str) -> Logs:
+    logs = _stored_logs(spark, data_dir, output)
+    import_log(table(spark, data_dir, "indicator_log"), INDICATOR_RECORDS, logs.indicators)
+    return logs
+
+
 def _stored_logs(spark: SparkSession, data_dir: str, output: str) -> Logs:
     tiers, backtests = table(spark, data_dir, "tier_log"), table(spark, data_dir, "backtest_log")
     return Logs.in_folder(spark, output, tiers=tiers, backtests=backtests)

@@ -36,6 +36,8 @@ _BAR_VALUE_TYPES = {**dict.fromkeys(PRICES, DOUBLE), "volume": LONG}
 
 BARS = schema_of(ticker=TEXT, bar_date=DATE, **_BAR_VALUE_TYPES)
 
+BASKET_BARS = schema_of(basket_id=LONG, ticker=TEXT, bar_date=DATE, **_BAR_VALUE_TYPES)
+
 PRICE_HISTORY = schema_of(row_id=LONG, basket_id=LONG, ticker=TEXT, bar_date=DATE, **_BAR_VALUE_TYPES)
 
 PRICE_DELTA = schema_of(

@@ -9,17 +9,18 @@ import pytest
 from barframe.functions.indicators import all_indicators
 from barframe.functions.layers import calculate
 from barframe.jobs import history, logs, reports
+from barframe.jobs.baskets import run_baskets
 from barframe.jobs.daily import run_daily
 from barframe.jobs.series import store_shortlist_series
 from barframe.operators.screens import with_tiers
 from barframe.rules import PICK_METRICS, SIGNAL_METRICS
-from barframe.schemas import BACKTEST_LOG, BARS, TIER_LOG
+from barframe.schemas import BACKTEST_LOG, BARS, BASKET_MEMBERS, PRICE_DELTA, PRICE_HISTORY, TIER_LOG
 from barframe.sources import filesystem
 from barframe.sources.bars_csv import BarsCsvTable
-from barframe.sources.json_logs import BACKTEST_RECORDS, read_json_records
+from barframe.sources.json_logs import BACKTEST_RECORDS, TIER_RECORDS
 from barframe.sources.tables import VersionedTable
 from tests.comparison import assert_same_rows
-from tests.samples import bar_rows, day, exports_of, frame, random_walk, tuples, vendor_text
+from tests.samples import bar_rows, day, exports_of, frame, moment, random_walk, tuples, vendor_text
 
 RUN_DATE = day(300)
 
@@ -166,13 +167,59 @@ def test_a_series_rerun_replaces_only_its_own_tickers_and_date(spark, tmp_path):
     assert len(list(tmp_path.glob("2024-01-02/*/tier_folder=Silver_Pick"))) == 1
 
 
-def test_an_import_sets_broken_records_aside_and_a_missing_file_changes_nothing(spark, tmp_path):
-    (tmp_path / "old.json").write_text('{"run_date": "2024-01-01", "Ticker": "A", "Win Rate (%)": "50"}\n{"cut": \n')
+def test_an_import_sets_broken_records_aside_and_nothing_usable_changes_nothing(spark, tmp_path):
+    record = {
+        "run_date": "2024-01-01", "Ticker": "A", "Win Rate (%)": "50", "Signal": "other kind", "Recommendation": 7
+    }
+    (tmp_path / "old.json").write_text(json.dumps(record | {"Metric_Type": PICK_METRICS}) + '\n{"cut": \n')
+    (tmp_path / "cut.json").write_text("[{")
+    (tmp_path / "kindless.json").write_text(json.dumps(record))
     log = logs.Logs.in_folder(spark, str(tmp_path)).backtests
-    for name in ("old.json", "mistyped.json"):
-        imported = logs.import_log(read_json_records(spark, str(tmp_path / name)), BACKTEST_RECORDS, log)
-        assert tuples(imported, "run_date", "ticker", "win_rate_pct") == [(day(0), "A", 50)]
-    assert tuples(VersionedTable(spark, f"{log.path}_rejects").read(), "record_json") == [('{"cut": ',)]
+    broken = {
+        "old.json": '{"cut": ', "mistyped.json": '{"cut": ', "cut.json": "[{", "kindless.json": json.dumps(record)
+    }
+    for name, text in broken.items():
+        imported = logs.import_log_files(str(tmp_path / name), BACKTEST_RECORDS, log)
+        assert tuples(imported, "run_date", "ticker", "win_rate_pct", "tier", "signal_name") == [
+            (day(0), "A", 50, None, None)
+        ]
+        assert tuples(VersionedTable(spark, f"{log.path}_rejects").read(), "record_json") == [(text,)]
+    assert len(log.versions()) == 1
+
+
+def test_a_written_log_loads_again_as_a_table_or_as_plain_files(spark, finished_run, tmp_path):
+    written, fresh = logs.Logs.in_folder(spark, finished_run), logs.Logs.in_folder(spark, str(tmp_path))
+    assert tuples(logs.import_log_files(written.tiers.path, TIER_RECORDS, fresh.tiers)) == tuples(written.tiers.read())
+    from_files = logs.import_log_files(written.backtests.versions()[-1], BACKTEST_RECORDS, fresh.backtests)
+    assert tuples(from_files.drop("record_id")) == tuples(written.backtests.read().drop("record_id"))
+
+
+def test_undated_delta_rows_are_set_aside_once(spark, tmp_path):
+    rows = [
+        (number, 0, moment(0), "A", text, 1, 1, 1, 1, 1) for number, text in enumerate(["2024-01-01", "soon", None])
+    ]
+    dated = history.validate_delta(frame(spark, PRICE_DELTA, rows + rows[1:]), str(tmp_path))
+    assert tuples(dated, "delta_id") == [(0,)]
+    assert tuples(VersionedTable(spark, f"{tmp_path}/rejected_rows").read(), "date_text") == [(None,), ("soon",)]
+
+
+def test_all_baskets_in_one_job_leave_the_logs_as_separate_runs_do(spark, tmp_path):
+    own_bars = {
+        1: bar_rows(random_walk(400, 1), "BOTH") + bar_rows(random_walk(400, 2), "DROPPED"),
+        2: bar_rows(random_walk(400, 3), "BOTH")[-215:] + bar_rows([1, 2], "UNLISTED"),
+    }
+    separate = logs.Logs.in_folder(spark, f"{tmp_path}/separate")
+    for basket, rows in own_bars.items():
+        no_exports, universe = exports_of(spark, "5d", []), universe_of(spark, "BOTH", "DROPPED")
+        run_daily(frame(spark, BARS, rows), no_exports, universe, RUN_DATE, f"{tmp_path}/{basket}", separate)
+
+    histories = frame(spark, PRICE_HISTORY, [(0, basket, *row) for basket, rows in own_bars.items() for row in rows])
+    members = frame(spark, BASKET_MEMBERS, [(basket, ticker) for basket in own_bars for ticker in ("BOTH", "DROPPED")])
+    run_baskets(histories, frame(spark, PRICE_DELTA, []), members, RUN_DATE, f"{tmp_path}/together")
+    for name, log in vars(logs.Logs.in_folder(spark, f"{tmp_path}/together")).items():
+        assert_same_rows(log.read(), getattr(separate, name).read())
+    (second_history,) = tmp_path.glob("together/history/*/basket_id=2")
+    assert tuples(spark.read.parquet(str(second_history)).groupBy("ticker").count()) == [("BOTH", 215), ("UNLISTED", 2)]
 
 
 def test_a_backfill_skips_missing_sources_and_writes_nothing_if_all_are(spark, tmp_path):

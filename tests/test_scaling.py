@@ -5,10 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barframe.operators.dimensions import Versioning, with_validity
-from barframe.operators.keyed import null_safe_join, repeat_rows, salted_join
+from barframe.jobs.daily import analyse
+from barframe.operators.dimensions import Versioning, convert_to_type2, legacy_current_rows, with_validity
+from barframe.operators.holdings import newest_file_lines
+from barframe.operators.keyed import balanced_join, null_safe_join, repeat_rows, salted_join
+from barframe.operators.reconcile import drill_down
 from barframe.plans.catalog import all_queries
-from tests.samples import frame, session_settings, tuples
+from barframe.plans.inputs import stored_bars
+from barframe.scratch import materialize
+from tests.samples import frame, largest_share, moment, rows_scanned, session_settings, tuples
 
 QUERIES = all_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -25,11 +30,6 @@ def skewed_rows(spark):
     return spark.range(40_000, numPartitions=8).withColumn("key", F.col("id") % 2 * F.col("id"))
 
 
-def largest_share(rows):
-    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("name", ["indicator_table", "latest_shortlist", "pick_performance_yearly", "signal_triggers"])
 def test_series_queries_merge_copies_first_and_then_shuffle_once(spark, small_data, capsys, name):
     plan = plan_of(QUERIES[name](spark, small_data), capsys)
@@ -79,6 +79,49 @@ def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_join(spark, how):
         assert largest_share(joined) < 0.35
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_balanced_join_spreads_exact_copies_of_a_null_key(spark, how):
+    rows = skewed_rows(spark).select(F.nullif("key", F.lit(0)).alias("key"))
+    lookup = spark.range(0, 40_000, 3).select(F.nullif("id", F.lit(0)).cast("int").alias("key"), F.lit(1).alias("hit"))
+    with session_settings(spark, FIXED_PLAN):
+        joined = balanced_join(rows, lookup, ["key"], how)
+        assert tuples(joined) == tuples(null_safe_join(rows, lookup, ["key"], how))
+        assert largest_share(joined) < 0.35
+
+
+def test_dimension_and_drill_down_joins_stay_balanced_without_adaptive_execution(spark):
+    copies = skewed_rows(spark).select("key")
+    dimension = copies.withColumns(
+        {"start_date": F.current_date(), "end_date": F.current_date(), "is_current": F.lit(True)}
+    )
+    versions = frame(
+        spark, "key long, load_id long, load_timestamp timestamp_ntz", [(1, n, moment(n)) for n in range(2)]
+    )
+    by_key = Versioning(keys=("key",))
+    with session_settings(spark, FIXED_PLAN):
+        assert largest_share(convert_to_type2(versions, dimension, by_key)) < 0.35
+        assert largest_share(legacy_current_rows(versions, dimension, by_key).where("is_current")) < 0.35
+        assert largest_share(drill_down(copies, copies, copies)) < 0.35
+
+
+def test_the_newest_holdings_take_two_scans(spark, tmp_path):
+    columns = {
+        "account_id": F.col("id") % 3, "file_name": F.col("id") % 5, "avg_cost": F.lit(1.0), "invested": F.lit(1.0)
+    }
+    spark.range(30_000).withColumns(columns).write.parquet(f"{tmp_path}/snapshots")
+    snapshots = spark.read.parquet(f"{tmp_path}/snapshots")
+    assert rows_scanned(spark, tmp_path / "log", lambda: newest_file_lines(snapshots)) < 2.01 * 30_000
+
+
+def test_the_replay_shuffles_nothing_after_its_stored_table(spark, small_data, capsys):
+    assert "Exchange" not in plan_of(QUERIES["asof_picks"](spark, small_data), capsys)
+
+
+def test_the_daily_series_come_from_the_one_pass_over_the_bars(spark, small_data, capsys):
+    series = analyse(stored_bars(spark, small_data), materialize).series
+    assert not re.search("Exchange|Window", plan_of(series, capsys))
+
+
 def test_adaptive_execution_can_split_a_hot_key_of_a_null_safe_join(spark, capsys):
     padding = F.when(F.col("key") == 0, F.sha2(F.col("id").cast("string"), 512))
     copies = skewed_rows(spark).withColumn("padding", padding)
