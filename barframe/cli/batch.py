@@ -1,18 +1,21 @@
 """Commands for the batch jobs and the ready-made queries."""
 
+import logging
 from argparse import BooleanOptionalAction, Namespace
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barframe import schemas
 from barframe.cli import options
 from barframe.cli.options import EXPORTS, FIRST_HISTORY, HISTORY, OUTPUT, RUN_DATE, TICKERS, Command, option
-from barframe.jobs import backtests, history, logs, reports
+from barframe.jobs import backtests, baskets, history, logs, reports
 from barframe.jobs.daily import run_daily
 from barframe.jobs.dimensions import convert_dimension
 from barframe.jobs.reconcile import reconcile_table
 from barframe.jobs.rejects import set_aside
+from barframe.operators.audits import missed_sessions
 from barframe.operators.commentary import configured_model
 from barframe.operators.history import merge_copies
 from barframe.plans.catalog import all_queries
@@ -22,6 +25,8 @@ from barframe.sources.delimited import FileFormat, read_records
 from barframe.sources.holdings_csv import read_holdings
 from barframe.sources.tables import CatalogTable, VersionedTable, no_rows, publish
 
+logger = logging.getLogger(__name__)
+
 _PREVIEW_ROWS = 50
 _LOG_LAYOUTS = {
     "tiers": json_logs.TIER_RECORDS,
@@ -47,6 +52,17 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     history.ingest_exports(locations.open_exports(spark, args.exports, vendor.DAILY_SPAN), args.output)
 
 
+def load_folders(spark: SparkSession, args: Namespace) -> None:
+    """Load folders of vendor files into typed bars, reporting every failed or empty download."""
+    history.load_download_folders(spark, dict(args.folders), args.output)
+
+
+def refetch_plan(spark: SparkSession, args: Namespace) -> None:
+    """List the sessions on which a ticker has no close, and the download that would reach them."""
+    gaps = missed_sessions(given_bars(spark, args), locations.open_universe(spark, args.tickers))
+    _preview(publish(gaps, f"{args.output}/refetch_plan"))
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert the day's vendor files into the history."""
     exports = locations.open_exports(spark, args.exports, vendor.DAILY_SPAN)
@@ -63,7 +79,20 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     """Update the history, screen and backtest the tickers, update the logs and show the shortlist."""
     exports = locations.open_exports(spark, args.exports, vendor.DAILY_SPAN)
     universe = locations.open_universe(spark, args.tickers)
-    _preview(run_daily(_current_bars(spark, args), exports, universe, args.run_date, args.output))
+    shared = logs.Logs.in_folder(spark, args.logs or args.output)
+    _preview(run_daily(_current_bars(spark, args), exports, universe, args.run_date, args.output, shared))
+
+
+def daily_baskets(spark: SparkSession, args: Namespace) -> None:
+    """Run the day for all baskets in one job, each on its own history, and update the logs that they share."""
+    # Stored bars get the lowest row id, so a given history only adds baskets and bars that are not there yet.
+    histories = baskets.basket_histories(spark, args.output).read().withColumn("row_id", F.lit(-(2**63)))
+    if args.history:
+        histories = histories.unionByName(spark.read.schema(schemas.PRICE_HISTORY).parquet(args.history))
+    deltas = spark.read.schema(schemas.PRICE_DELTA).parquet(args.delta)
+    members = spark.read.schema(schemas.BASKET_MEMBERS).parquet(args.members)
+    shared = logs.Logs.in_folder(spark, args.logs or args.output)
+    _preview(baskets.run_baskets(histories, deltas, members, args.run_date, args.output, shared))
 
 
 def staged_refresh(spark: SparkSession, args: Namespace) -> None:
@@ -74,9 +103,9 @@ def staged_refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def calendar_backtest(spark: SparkSession, args: Namespace) -> None:
-    """Load full vendor downloads and backtest the screen on one common calendar."""
+    """Load full vendor downloads and backtest the screen on one common calendar, then report on the shortlist."""
     exports = locations.open_exports(spark, args.exports, vendor.FULL_SPAN)
-    _preview(backtests.run_calendar_backtest(exports, locations.open_universe(spark, args.tickers), args.output))
+    _preview(backtests.run_calendar_report(exports, locations.open_universe(spark, args.tickers), args.output))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -85,9 +114,9 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def import_log(spark: SparkSession, args: Namespace) -> None:
-    """Replace one of the logs with the records of a JSON file."""
+    """Replace one of the logs with the records of JSON files, unless none of them is usable."""
     log = getattr(logs.Logs.in_folder(spark, args.output), args.log)
-    logs.import_log(json_logs.read_json_records(spark, args.source), _LOG_LAYOUTS[args.log], log)
+    logs.import_log_files(args.source, _LOG_LAYOUTS[args.log], log)
 
 
 def briefing(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +132,7 @@ def portfolio(spark: SparkSession, args: Namespace) -> None:
     if locations.is_parquet(args.holdings):
         holdings = spark.read.schema(schemas.HOLDING_SNAPSHOTS).parquet(args.holdings)
     else:
-        holdings, malformed = read_holdings(spark, args.holdings)
+        _, holdings, malformed = read_holdings(spark, args.holdings)
         set_aside(malformed, f"{args.output}/rejected_holdings")
     report = reports.write_portfolio_report(holdings, given_bars(spark, args), args.output)
     if args.news:
@@ -111,13 +140,20 @@ def portfolio(spark: SparkSession, args: Namespace) -> None:
     _preview(report)
 
 
+def statement(spark: SparkSession, args: Namespace) -> None:
+    """State each account's value and profit from the newest file in its folder, emptied accounts included."""
+    _preview(reports.write_account_statement(args.holdings, given_bars(spark, args), args.output))
+
+
 def reconcile(spark: SparkSession, args: Namespace) -> None:
-    """List the rows of a table that the files it was loaded from lack."""
+    """List the rows of a table that the files it was loaded from lack, and trace the values asked for."""
     given = {field.name: getattr(args, field.name) for field in fields(FileFormat)}
     file_format = FileFormat(**{name: value for name, value in given.items() if value is not None})
     table = locations.open_table(spark, args.table, dict(args.jdbc))
     records = read_records(spark, args.files, file_format)
-    _preview(reconcile_table(records, file_format, table, args.output, mode=args.mode).profile)
+    trace = {"requests": [dict(request) for request in args.trace], "trace_prefix": args.trace_prefix}
+    outcome = reconcile_table(records, file_format, table, args.output, mode=args.mode, **trace)
+    _preview(outcome.traced if args.trace else outcome.profile)
 
 
 def scd2(spark: SparkSession, args: Namespace) -> None:
@@ -127,7 +163,14 @@ def scd2(spark: SparkSession, args: Namespace) -> None:
     else:
         dimension = CatalogTable(spark, args.dimension, args.output)
     versions = locations.open_table(spark, args.versions)
-    convert_dimension(versions, dimension, args.keys, args.loaded_at, args.tie_break, args.like_legacy)
+    convert_dimension(versions, dimension, args.keys, args.loaded_at, args.tie_break, args.like_legacy, args.origin)
+
+
+def expired_versions(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of the tables' old versions, which are safe to delete."""
+    for path in args.tables:
+        for folder in VersionedTable(spark, path).expired_versions(args.keep):
+            print(folder)
 
 
 def given_bars(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -138,7 +181,11 @@ def given_bars(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _current_bars(spark: SparkSession, args: Namespace) -> DataFrame:
     stored = BarsCsvTable(spark, f"{args.output}/history")
-    return stored.read() if stored.versions() else given_bars(spark, args)
+    if not stored.versions():
+        return given_bars(spark, args)
+    if args.history:
+        logger.warning("%s exists, so --history is ignored; give each basket its own --output", stored.path)
+    return stored.read()
 
 
 def _preview(rows: DataFrame) -> None:
@@ -146,8 +193,23 @@ def _preview(rows: DataFrame) -> None:
 
 
 COMMANDS = (
-    Command(daily, FIRST_HISTORY, EXPORTS, TICKERS, RUN_DATE, OUTPUT),
+    Command(daily, FIRST_HISTORY, EXPORTS, TICKERS, RUN_DATE, options.SHARED_LOGS, OUTPUT),
+    Command(
+        daily_baskets,
+        option("--history", "Parquet table of the baskets' histories, for bars that the output lacks", default=None),
+        option("--delta", "Parquet table of the rows that each basket fetched"),
+        option("--members", "Parquet table of basket members"),
+        RUN_DATE,
+        options.SHARED_LOGS,
+        OUTPUT,
+    ),
     Command(ingest, EXPORTS, OUTPUT),
+    Command(
+        load_folders,
+        option("--folders", "folders of vendor files", nargs="+", type=options.key_and_value, metavar="SPAN=FOLDER"),
+        OUTPUT,
+    ),
+    Command(refetch_plan, HISTORY, TICKERS, OUTPUT),
     Command(merge, FIRST_HISTORY, EXPORTS, OUTPUT),
     Command(reload, EXPORTS, TICKERS, OUTPUT),
     Command(backfill, HISTORY, OUTPUT),
@@ -163,7 +225,7 @@ COMMANDS = (
     Command(
         import_log,
         option("log", "which log to replace", choices=list(_LOG_LAYOUTS)),
-        option("--source", "JSON array file or JSON Lines file"),
+        option("--source", "file or folder of JSON arrays and JSON Lines, or another stored log"),
         OUTPUT,
     ),
     Command(
@@ -180,6 +242,7 @@ COMMANDS = (
         RUN_DATE,
         OUTPUT,
     ),
+    Command(statement, option("--holdings", "an account's folder or their parent"), HISTORY, OUTPUT),
     Command(
         reconcile,
         option("--files", "delimited file, or folder or glob of them"),
@@ -195,6 +258,17 @@ COMMANDS = (
         option("--null-tokens", "cell texts that stand for null", nargs="*", default=None),
         option("--skip-blank-lines", "whether empty lines are dropped", action=BooleanOptionalAction),
         option("--multi-line", "whether a quoted cell may span lines", action=BooleanOptionalAction),
+        option("--trim", "whether white space around the files' cells is dropped", action=BooleanOptionalAction),
+        option(
+            "--trace",
+            "show both sides' rows that have all these values; may be repeated",
+            action="append",
+            nargs="+",
+            type=options.key_and_value,
+            metavar="COLUMN=VALUE",
+            default=[],
+        ),
+        option("--trace-prefix", "start of the names of the columns that a trace adds", default=""),
         OUTPUT,
     ),
     Command(
@@ -205,8 +279,14 @@ COMMANDS = (
         options.LOADED_AT,
         option("--tie-break", "column that orders versions loaded at the same instant", default=None),
         option("--like-legacy", "reproduce the legacy procedure, defects included", action="store_true"),
+        option("--origin", "column in which --like-legacy notes each row's step", default="origin"),
         OUTPUT,
     ),
+    Command(
+        expired_versions,
+        option("tables", "folders of stored tables", nargs="+"),
+        option("--keep", "how many of the newest versions to leave out", type=int),
+    ),
     Command(queries),
     Command(
         query,

@@ -45,5 +45,6 @@ TICKERS = option("--tickers", "text file with one ticker per line, or a Parquet
 HISTORY = option("--history", "CSV histories in order of precedence, or one Parquet history", nargs="+")
 FIRST_HISTORY = option("--history", "histories to start from while the output has none", nargs="+", default=[])
 RUN_DATE = option("--run-date", "yyyy-mm-dd; today by default", type=dt.date.fromisoformat, default=dt.date.today())
+SHARED_LOGS = option("--logs", "folder of the three logs, which baskets may share; the output by default", default=None)
 KEYS = option("--keys", "columns of the business key", nargs="+")
 LOADED_AT = option("--loaded-at", "column with a version's load time", default="load_timestamp")

@@ -1,6 +1,7 @@
 """The command line, from raw files on disk to stored tables."""
 
 import json
+import os
 import shlex
 
 import pytest
@@ -54,12 +55,43 @@ def test_from_a_full_reload_through_the_daily_job_to_the_reports(spark, tmp_path
     assert BarsCsvTable(spark, f"{tmp_path}/store/history").read().count() == 400
     assert stored("briefing", "bar_date", "none_to_diamond", "has_backtest") == [(day(399), 1, True)]
     assert stored("recommendations", "ticker", "verdict") == [("M&M.NS", "rejected")]
-    assert stored("news_commentary", "symbol", "commentary") == [("M&M.NS", None)]
+    assert stored("news_commentary") == []
+    assert stored("failed_news_calls") == [("M&M.NS", "no model is configured")]
+
+    write("accounts/main/later.csv", "Instrument,Qty.,Avg. cost,Invested\n")
+    assert "M&M" not in run("portfolio --holdings ~/accounts --history ~/store/history --output ~/store")
+    run("statement --holdings ~/accounts --history ~/store/history --output ~/store")
+    assert stored("account_statement") == [("main", 2, "later.csv", 0, 0, 0, 0, 0)]
+    assert "version-0000000001" in run("expired-versions ~/store/history --keep 1")
 
     run("backfill --history ~/store/history ~/nowhere --output ~/store")
     assert Logs.in_folder(spark, f"{tmp_path}/store").tiers.read().count() == 400
 
 
+def test_two_baskets_keep_their_own_histories_and_share_the_logs(spark, tmp_path, run, write):
+    for ticker in ("A", "B"):
+        write(f"{ticker}/old.csv", f"Date,Ticker,Close\n2023-12-29,{ticker},1\n")
+        write(f"{ticker}/today/{ticker}.csv", vendor_text(bar_rows([2])))
+        write(f"{ticker}/tickers.txt", ticker)
+        inputs = f"--history ~/{ticker}/old.csv --exports ~/{ticker}/today --tickers ~/{ticker}/tickers.txt"
+        run(f"daily {inputs} --logs ~/logs --output ~/{ticker}/store")
+        assert tuples(BarsCsvTable(spark, f"{tmp_path}/{ticker}/store/history").read(), "ticker") == [(ticker,)] * 2
+    run("briefing --logs ~/logs --output ~/logs")
+    assert tuples(VersionedTable(spark, f"{tmp_path}/logs/briefing").read(), "ticker") == [("A",), ("B",)]
+
+
+def test_a_folder_load_accounts_for_every_file(spark, tmp_path, run, write):
+    for name, text in {
+        "day/A.csv": vendor_text(bar_rows([1])) + "junk", "day/B & 1%.csv": "", "full/A.csv": "<html>"
+    }.items():
+        write(name, text)
+    run("load-folders --folders 5d=~/day 3y=~/full --output ~/out")
+    tables = {name: VersionedTable(spark, f"{tmp_path}/out/{name}").read() for name in os.listdir(tmp_path / "out")}
+    assert tuples(tables["fetched_bars"], "fetch_span", "ticker", "line_no") == [("5d", "A", 4)]
+    assert tuples(tables["failed_downloads"]) == [("3y", "A"), ("5d", "B & 1%")]
+    assert tuples(tables["rejected_lines"]) == [("5d", "A.csv", 5, "junk")]
+
+
 def test_the_starting_history_is_used_only_once(spark, tmp_path, run, write):
     write("old.csv", "Date,Ticker,Close\n2023-12-29,A,1\n")
     for number, row in enumerate(bar_rows([2, 3])):
@@ -72,7 +104,11 @@ def test_reconcile_takes_format_options(spark, tmp_path, run, write):
     spark.createDataFrame([("a", None), ("b", 2)], "name string, size int").write.parquet(f"{tmp_path}/table.parquet")
     write("export.txt", "a;-\nb;3\n")
     file_format = "--delimiter ; --no-header --null-tokens -"
-    run(f"reconcile --files ~/export.txt --table ~/table.parquet {file_format} --output ~/out")
+    run(f"reconcile --files ~/export.txt --table ~/table.parquet {file_format} --trace name=b --output ~/out")
+    assert tuples(VersionedTable(spark, f"{tmp_path}/out/traced").read()) == [
+        (1, "file", "b", "3", False),
+        (1, "table", "b", "2", True),
+    ]
     assert tuples(VersionedTable(spark, f"{tmp_path}/out/unmatched").read()) == [("b", "2")]
 
 
@@ -84,11 +120,13 @@ def test_scd2_converts_parquet_tables(spark, small_data, tmp_path, run):
     assert tuples(converted) == tuples(queried)
 
 
-def test_a_vendor_stream_loads_each_file_once(spark, tmp_path, run, write):
-    for ticker in ("A", "B"):
-        write(f"inbox/{ticker}.csv", vendor_text(bar_rows([1, 2])))
+def test_a_vendor_stream_loads_each_file_once_and_records_empty_ones(spark, tmp_path, run, write):
+    loads = {"A": "ok", "B": "failed", "C": "ok", "D": "failed"}
+    for ticker, status in loads.items():
+        write(f"inbox/{ticker}.csv", vendor_text(bar_rows([1, 2])) if status == "ok" else "")
         run("stream-vendor --source ~/inbox --output ~/job")
-    assert tuples(VendorStream(spark, f"{tmp_path}/job").result(), "ticker", "bar_lines") == [("A", 2), ("B", 2)]
+    job = VendorStream(spark, f"{tmp_path}/job")
+    assert (tuples(job.result(), "ticker", "load_status"), job.bars.read().count()) == (list(loads.items()), 4)
 
 
 @pytest.mark.parametrize(
@@ -96,6 +134,8 @@ def test_a_vendor_stream_loads_each_file_once(spark, tmp_path, run, write):
     [
         ("ingest --exports {vendor_exports}", "delta"),
         ("calendar-backtest --exports {vendor_exports} --tickers {basket_members}", "calendar_metrics"),
+        ("refetch-plan --history {price_history} --tickers {basket_members}", "refetch_plan"),
+        ("daily-baskets --history {price_history} --delta {price_delta} --members {basket_members}", "latest_bars"),
         ("staged-refresh --delta {price_delta} --tickers {basket_members}", "shortlist_pick_metrics"),
         ("stream-history --history {price_history} --source {price_delta}*", "bars"),
         ("stream-tiers --source {price_delta}*", "tiers"),
