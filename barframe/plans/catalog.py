@@ -2,7 +2,7 @@
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 from pathlib import Path
 
@@ -27,13 +27,14 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def check_sql(name: str) -> str | None:
+def check_sql(name: str, more_files: Iterable[Path] = ()) -> str | None:
     """DuckDB SQL for a query's result over views named after the tables; None if it has none.
 
     A file uses another by writing ``{its_name}``. ``{bars}`` stands for ``merged_bars``, unless the
-    query's own file chooses other bars in a line ``-- bars: <name>``.
+    query's own file chooses other bars in a line ``-- bars: <name>``. ``more_files`` may hold SQL of
+    your own that builds on these.
     """
-    files = {path.stem: path for path in _ROOT.glob("*/*.sql")}
+    files = {path.stem: path for path in (*_ROOT.glob("*/*.sql"), *more_files)}
     if name not in files:
         return None
     choice = _BARS_CHOICE.search(files[name].read_text(encoding="utf-8"))
