@@ -13,10 +13,14 @@ WITH texts AS (
     SELECT item_id, least(len(words), 10) AS size,
         unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM worded WHERE NOT is_document AND len(words) > 0
-), document_windows AS (
-    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS first_word,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
-    FROM worded JOIN (SELECT DISTINCT size FROM item_windows) ON size <= len(words) WHERE is_document
+), numbered AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS first_word, unnest(words) AS word FROM worded WHERE is_document
+), followed AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY first_word ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM numbered
+), document_windows AS MATERIALIZED (
+    SELECT doc_id, size, first_word, list_aggregate(run[1:size], 'string_agg', ' ') AS phrase
+    FROM followed JOIN (SELECT DISTINCT size FROM item_windows) ON size <= len(run)
 ), hit_words AS (
     SELECT doc_id, item_id, unnest(range(first_word, first_word + size)) AS word
     FROM document_windows JOIN item_windows USING (size, phrase)
@@ -36,9 +40,10 @@ WITH worded AS (
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS first_word,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS phrase
-    FROM worded
+    SELECT doc_id, first_word, word || ' ' || lead(word) OVER in_order || ' ' || lead(word, 2) OVER in_order AS phrase
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS first_word, unnest(words) AS word FROM worded)
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY first_word)
+    QUALIFY phrase IS NOT NULL
 ), repeated AS (
     SELECT doc_id, first_word FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (
@@ -51,7 +56,7 @@ WITH worded AS (
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(n, 0) AS n_repeat_words,
         len(lines) AS n_lines,
-        len(regexp_extract_all(body, '[\p{L}\p{M}]')) AS n_letters,
+        length(regexp_replace(body, '[^\p{L}\p{M}]+', '', 'g')) AS n_letters,
         len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
         len([1 FOR line IN lines IF regexp_matches(line, '^[\s\x0B]*[-*•‣◦][\s\x0B]')]) AS n_bullet_lines,
         len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[\s\x0B]*$')]) AS n_ellipsis_lines
@@ -87,9 +92,9 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 1], ' ') FOR i IN range(1, greatest(len(words), 2))]) AS shingle
-    FROM worded WHERE len(words) > 0
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER (PARTITION BY doc_id ORDER BY place)) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM worded)
+    QUALIFY place < n OR n = 1
 ), sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (

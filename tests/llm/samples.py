@@ -2,9 +2,7 @@
 
 import random
 from collections.abc import Iterable
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +58,3 @@ def by_id(rows: DataFrame | pa.Table, *columns: str) -> dict:
     """The columns of each ``doc_id``: a value if one is named, else a tuple."""
     records = (rows.toArrow() if isinstance(rows, DataFrame) else rows).select(["doc_id", *columns]).to_pylist()
     return {row["doc_id"]: row[columns[0]] if len(columns) == 1 else tuple(map(row.get, columns)) for row in records}
-
-
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB SQL over the Parquet tables of a folder."""
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        return pa.table(connection.sql(sql).arrow())

@@ -14,8 +14,8 @@ from barframe.llm.minhash import MinHash
 from barframe.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from barframe.llm.queries import near_duplicate_components
 from barframe.scratch import materialize
-from tests.comparison import assert_same_rows
-from tests.llm.samples import LONG_TEXT, by_id, documents, odd_documents, prose, run_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.llm.samples import LONG_TEXT, by_id, documents, odd_documents, prose
 from tests.samples import frame, session_settings, tuples
 
 UNMERGED_TASKS = {

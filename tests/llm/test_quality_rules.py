@@ -6,8 +6,8 @@ import re
 from barframe.llm import check_sql
 from barframe.llm.quality_rules import MINIMAL_POLICY, RULE_BITS, RULES, ablations, apply_policy, rule_ledger
 from barframe.llm.queries import quality_rule_ablations, quality_verdicts
-from tests.comparison import assert_same_rows
-from tests.llm.samples import LONG_TEXT, assert_passes_odd_rows_through, by_id, documents, odd_documents, prose, run_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.llm.samples import LONG_TEXT, assert_passes_odd_rows_through, by_id, documents, odd_documents, prose
 from tests.samples import frame, tuples
 
 CLEAN = prose(120, 1)
