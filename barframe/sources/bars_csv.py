@@ -91,7 +91,7 @@ def read_bars_csv(spark: SparkSession, path: str, missing_ok: bool = False, mult
         return no_rows(spark, _LOCATED_BARS)
     path = (BarsCsvTable(spark, path).versions() or [path])[-1]
     headers = materialize(_headers(spark, path))
-    width = max(headers.agg(F.max(F.size("header"))).first()[0] or 0, len(HEADERS))
+    width = headers.agg(F.max(F.size("header"))).first()[0] or len(HEADERS)
     cells = [f"cell_{position}" for position in range(width)]
     reader = spark.read.options(multiLine=multi_line, **_READ_DIALECT)
     lines = reader.csv(path, ", ".join(f"{cell} string" for cell in cells)).select(
@@ -102,16 +102,9 @@ def read_bars_csv(spark: SparkSession, path: str, missing_ok: bool = False, mult
 
     positions = headers.withColumns({name: F.array_position("header", header) for header, name in HEADERS.items()})
     by_position = F.struct(*(F.get("cells", F.col(name) - 1).alias(name) for name in BARS.names))
-    # A file that was appended to another may bring its byte-order mark along.
-    names = F.array(F.ltrim(F.col("cells")[0], F.lit("\ufeff")), *(F.col("cells")[at] for at in range(1, width)))
-    is_other_header = _is_header(names) & (F.array_compact(names) != F.array_remove("header", ""))
-    bound = computed_once(
-        F.when(F.col("header").isNull(), _file_error("no header with Date and Ticker in "))
-        .when(is_other_header, _file_error("a second, different header in "))
-        .when(~holds(_is_header(names)), by_position)
-    )
-    with_bar = lines.join(positions, "source_file", "left").withColumn("bar", bound)
-    typed = with_typed_values(with_bar.where(F.col("bar").isNotNull()).select("bar.*", "source_file", "line_order"))
+    bound = computed_once(F.when(F.col("fault").isNull(), by_position).otherwise(F.raise_error(F.col("fault"))))
+    body = lines.where(~holds(_is_header(F.col("cells")))).join(positions, "source_file")
+    typed = with_typed_values(body.withColumn("bar", bound).select("bar.*", "source_file", "line_order"))
     dated = typed.withColumn("bar_date", parse_utc_date(F.col("bar_date")))
     return dated.select(_LOCATED_BARS.names)
 
@@ -132,21 +125,22 @@ def read_histories(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of each file's first line that is not blank, if that is a header."""
-    text = F.translate("value", '\ufeff"', "")
-    opening = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-    numbered = opening.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-    header_line = F.when(F.col("value").contains("Date"), F.struct("line", F.split(text, ",").alias("cells")))
-    files = numbered.groupBy(F.col("file_path").alias("source_file")).agg(
-        F.min("line").alias("first_line"), F.min(header_line).alias("candidate")
+    """Each file's ``header`` cells, and its ``fault`` if it starts with something else or has different ones."""
+    line, cells = F.col("line"), F.split(F.translate("value", '\ufeff"', ""), ",")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.when(F.trim("value") != "", F.monotonically_increasing_id()).alias("line"),
+        F.when(F.col("value").contains("Date") & _is_header(cells), cells).alias("header"),
+    )
+    headers, starts_with_one = F.collect_set("header"), F.min_by(F.col("header").isNotNull(), line)
+    missing = F.when(~starts_with_one, "no header with Date and Ticker")
+    fault = missing.when(F.size(headers) > 1, "a second, different header")
+    return lines.groupBy("source_file").agg(
+        F.get(headers, 0).alias("header"), F.concat(fault, F.lit(" in "), "source_file").alias("fault")
     )
-    headed = files.where((F.col("candidate.line") == F.col("first_line")) & _is_header(F.col("candidate.cells")))
-    return headed.select("source_file", F.col("candidate.cells").alias("header"))
 
 
 def _is_header(cells: Column) -> Column:
-    return F.array_contains(cells, "Date") & F.array_contains(cells, "Ticker")
-
-
-def _file_error(message: str) -> Column:
-    return F.raise_error(F.concat(F.lit(message), "source_file"))
+    """A file that was appended to another may have brought its byte-order mark along."""
+    date, ticker = (F.arrays_overlap(cells, F.lit([name, f"\ufeff{name}"])) for name in ("Date", "Ticker"))
+    return date & ticker
