@@ -30,7 +30,7 @@ def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFram
         if disputed.isEmpty():
             return roots.drop("highest")
         lower = disputed.select(F.col("node").alias("root"), F.col("root").alias("lower"))
-        jumped = join_lookup(stars, lower, ["root"], "left", spread_by=["node"])
+        jumped = join_lookup(stars, lower, "root", "left")
         links = jumped.select("node", F.coalesce("lower", "root").alias("root"))
 
 

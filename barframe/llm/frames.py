@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.text import named
-from barframe.operators.keyed import salted_join
+from barframe.operators.keyed import balanced_join
 from barframe.scratch import materialize
 
 # The most rows, of a few numbers each, that ``join_lookup`` broadcasts.
@@ -40,18 +40,14 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.select(*(named(name) for name in rows.columns if name.lower() not in added), spread)
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str] = ()
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Join to a narrow ``lookup`` that is cheap to count, leaving ``rows`` in place if it is small.
 
-    Beyond ``BROADCAST_ROWS`` both sides are shuffled, salted by ``spread_by`` where a key may be hot.
+    Beyond ``BROADCAST_ROWS`` both sides are shuffled, and the hot keys of ``rows`` are salted.
     """
     if lookup.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    if spread_by:
-        return salted_join(rows, lookup, keys, spread_by, how)
-    return rows.join(lookup, list(keys), how)
+        return rows.join(F.broadcast(lookup), key, how)
+    return balanced_join(rows, lookup.dropna(subset=key), [key], how)
 
 
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:

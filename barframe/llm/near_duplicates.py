@@ -58,10 +58,10 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     verdicts = found.groupBy(F.col("doc_id").alias(key), "kept").count()
     exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
-    kept = join_lookup(keyed, exceptions.select(key), [key], "left_anti", spread_by=["text"])
+    kept = join_lookup(keyed, exceptions.select(key), key, "left_anti")
     repeated_ids = exceptions.where("kept").select(key)
     if not repeated_ids.isEmpty():
-        repeated = join_lookup(keyed, repeated_ids, [key], "left_semi")
+        repeated = join_lookup(keyed, repeated_ids, key, "left_semi")
         kept = kept.unionByName(first_per_key(repeated, [key], F.struct(F.col("text").cast("string"))))
     return kept.select(*map(named, docs.columns))
 
@@ -74,14 +74,14 @@ def _roots(
     originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
     members = store(_shared_buckets(originals.select("doc_id", F.explode("buckets").alias("bucket"))))
     pivots = store(members.groupBy("doc_id").agg(F.mode("lowest", deterministic=True).alias("pivot")))
-    suspect_texts = join_lookup(texts, pivots, ["doc_id"], "inner").distinct()
+    suspect_texts = join_lookup(texts, pivots, "doc_id", "inner").distinct()
     suspects = store(_sketched(suspect_texts, minhash).drop("digest", "buckets"))
 
     first_links = _confirmed_links(_pivot_groups(suspects, block_weight), suspects, minhash)
     roots = connected_components(first_links.union(copies), store)
 
     standing = _with_components(suspects.select("doc_id", "n_shingles"), roots)
-    placed = store(join_lookup(members.drop("lowest"), store(standing), ["doc_id"], "inner"))
+    placed = store(join_lookup(members.drop("lowest"), store(standing), "doc_id", "inner"))
     groups = _screened_groups(_tiles(placed, block_weight, store), suspects, minhash)
     last_links = store(_confirmed_links(groups, suspects, minhash))
     return roots if last_links.isEmpty() else connected_components(last_links.union(roots), store)
@@ -92,7 +92,7 @@ def _sketched(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = join_lookup(rows, roots.toDF("doc_id", "component_id"), ["doc_id"], "left")
+    joined = join_lookup(rows, roots.toDF("doc_id", "component_id"), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
@@ -125,7 +125,7 @@ def _pivot_groups(suspects: DataFrame, block_weight: int) -> DataFrame:
     """Each pivot's followers, dealt into blocks, with the pivot itself in every block."""
     followers = suspects.where(F.col("doc_id") != F.col("pivot")).select("doc_id", "pivot", "n_shingles")
     blocks = _block_count(F.sum(_weight()), F.count("*"), block_weight).alias("blocks")
-    sized = join_lookup(followers, followers.groupBy("pivot").agg(blocks), ["pivot"], "inner", spread_by=["doc_id"])
+    sized = join_lookup(followers, followers.groupBy("pivot").agg(blocks), "pivot", "inner")
     group = F.struct("pivot", _dealt(F.col("blocks")).alias("block")).alias("group")
     grouped = sized.select(group, F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
     return grouped.withColumn("component_id", F.col("doc_id"))
@@ -147,7 +147,7 @@ def _tiles(members: DataFrame, block_weight: int, store: Callable[[DataFrame], D
         F.when(is_large, _block_count(F.max("weight"), F.sum("n"), block_weight)).otherwise(0).alias("major_blocks"),
     )
     mixed = store(layouts.where(F.col("components") > 1).drop("components"))
-    laid_out = join_lookup(members, mixed, ["bucket"], "inner", spread_by=["doc_id"])
+    laid_out = join_lookup(members, mixed, "bucket", "inner")
 
     minor, major = F.col("minor_blocks"), F.col("major_blocks")
     in_major = (major > 0) & (F.col("component_id") == F.col("largest"))

@@ -104,7 +104,7 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     Without any label, all documents are kept.
     """
     texts, labels = _texts(spark, data_dir), table(spark, data_dir, "labels")
-    good = join_lookup(texts, labels.where(F.col("quality") == 1).select("doc_id"), ["doc_id"], "left_semi")
+    good = join_lookup(texts, labels.where(F.col("quality") == 1).select("doc_id"), "doc_id", "left_semi")
     share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
     weighted = importance.with_log_weights(texts, importance.fit_log_ratios(good, texts))
     return importance.resample(weighted.drop("text"), share)
