@@ -78,7 +78,7 @@ def _roots(
     suspects = store(_sketched(suspect_texts, minhash).drop("digest", "buckets"))
 
     first_links = _confirmed_links(_pivot_groups(suspects, block_weight), suspects, minhash)
-    roots = connected_components(first_links.union(copies), store)
+    roots = connected_components(store(first_links.union(copies)), store)
 
     standing = _with_components(suspects.select("doc_id", "n_shingles"), roots)
     placed = store(join_lookup(members.drop("lowest"), store(standing), "doc_id", "inner"))
