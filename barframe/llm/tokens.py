@@ -120,6 +120,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
                 ids, bounds = encoder.value.encode(batch["text"][run])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][run], ended, bounds + np.arange(len(bounds)), capacity)
+        # The worker outlives this task, and Arrow would keep its buffers for later ones.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(cut, _PIECE_FIELDS)
 
