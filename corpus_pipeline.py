@@ -2,19 +2,42 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all
 that the stage before it kept. All but the last return documents with the columns that they were given.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.functions.text import named
 from barframe.llm import decontamination, language, near_duplicates, pii
-from barframe.llm.packing import pack_pieces
+from barframe.llm.packing import assemble_sequences, pack_pieces
 from barframe.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, VOCABULARY, table
 from barframe.llm.tokens import cut_into_pieces, tokenizer_file
 from barframe.scratch import materialize
+from barframe.session import build_session
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have texts go to Python 8 MB at a time, unless the session names a size. A batch is held on both sides."""
 
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "8m"))
+        return stage(spark, docs, sf_dir)
 
+    return configured
+
+
+@_in_small_batches
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on their ``lang`` labels rejects.
 
@@ -25,6 +48,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return _unwrapped(identified.where(~F.col("rejected")), docs)
 
 
+@_in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near copies: five-word shingles, 80% similar or more.
 
@@ -33,12 +57,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return near_duplicates.drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds a window of the ``benchmark`` table. Null and empty texts stay."""
     scanned = decontamination.find_contamination(_wrapped(docs), table(spark, sf_dir, "benchmark"))
     return _unwrapped(decontamination.drop_contaminated(scanned), docs)
 
 
+@_in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and correct ``n_chars`` where the text changed. Every row stays."""
     found = pii.find_personal_data(_wrapped(docs), pii.default_pii_model())
@@ -48,13 +74,15 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _unwrapped(found.withColumn("text", F.col("redacted_text")), docs)
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids, their checksum and its place in a sequence.
 
     Every row is packed, and a null or empty text is just the end-of-document token.
     """
     pieces = cut_into_pieces(docs, tokenizer_file(VOCABULARY), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("token_ids"))
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("token_ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
 
 STAGES = [
@@ -75,6 +103,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last_stage(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Run the pipeline and write one row of token ids for each training sequence."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus-pipeline"), args.tables)).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The documents with all but their text inside a struct, where no result column can replace one of theirs."""
     return docs.select("doc_id", "text", F.struct(*map(named, docs.drop("text").columns)).alias("given"))
@@ -82,3 +119,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select("text", "given.*").select(*map(named, docs.columns))
+
+
+if __name__ == "__main__":
+    main()
