@@ -35,6 +35,8 @@ _SPACE = ord(" ")
 # Training texts are cut into passages of so many characters, so that short documents are learned too.
 _PASSAGE_CHARS = (12, 600)
 _LEARNING_RATE = 0.8
+# A small sample is passed over until so many steps are made.
+_LEAST_STEPS = 10_000
 _CALIBRATE_EVERY = 8
 
 
@@ -158,8 +160,7 @@ def _descend(
     """Minimise the cross-entropy one passage at a time, with a rate that falls to zero."""
     embeddings, seen = np.zeros((BUCKETS, DIMENSIONS), np.float32), np.zeros(BUCKETS, bool)
     weights = random.normal(size=(DIMENSIONS, len(languages))).astype(np.float32)
-    # A small sample needs more passes to converge.
-    epochs = max(epochs, min(20, 10_000 // max(len(passages), 1)))
+    epochs = max(epochs, _LEAST_STEPS // max(len(passages), 1))
     order = np.concatenate([random.permutation(len(passages)) for _ in range(epochs)])
     for step, index in enumerate(order.tolist()):
         letters, language = passages[index]
