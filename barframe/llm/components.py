@@ -16,21 +16,22 @@ _LINKS_AT_ONCE = 1_000_000
 def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each linked ``node`` with its ``root``, the lowest node that it can reach.
 
-    ``links`` has two columns of non-null integers, and ``store`` writes and rereads a table. In each step,
-    tasks contract the links they hold into stars, and then every star is hung under its root's own root.
-    A node's links meet in one task only after each task has cut them down to one, so hubs are harmless.
+    ``links`` has two columns of non-null integers, and ``store`` writes and rereads a table. In each step, tasks
+    contract the links that they hold into stars, one shuffle gathers each node's roots, and the node and all its
+    roots are hung under the lowest one's own root. A node gets one root per task at most, so hubs are harmless.
     """
     links = links.toDF("node", "root")
+    lowest = F.array_min("roots")
     while True:
-        gathered = links.mapInArrow(_contract, _LINK_FIELDS).repartition("node")
-        stars = store(gathered.mapInArrow(_contract, _LINK_FIELDS))
+        # In a fixed order, a task that is run again makes the same stars.
+        stars = links.sortWithinPartitions("node", "root").mapInArrow(_contract, _LINK_FIELDS)
         claims = stars.select(F.explode(F.array("node", "root")).alias("node"), "root")
-        roots = store(claims.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("highest")))
-        disputed = roots.where(F.col("root") != F.col("highest"))
+        nodes = store(claims.groupBy("node").agg(F.collect_set("root").alias("roots")))
+        disputed = nodes.where(F.size("roots") > 1).select(F.col("node").alias("root"), lowest.alias("lower"))
         if disputed.isEmpty():
-            return roots.drop("highest")
-        lower = disputed.select(F.col("node").alias("root"), F.col("root").alias("lower"))
-        jumped = join_lookup(stars, lower, "root", "left")
+            return nodes.select("node", lowest.alias("root"))
+        hung = nodes.select(F.explode(F.array_append("roots", F.col("node"))).alias("node"), lowest.alias("root"))
+        jumped = join_lookup(hung.where("node != root"), disputed, "root", "left")
         links = jumped.select("node", F.coalesce("lower", "root").alias("root"))
 
 
