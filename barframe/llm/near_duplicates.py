@@ -25,9 +25,10 @@ from barframe.llm.minhash import SKETCH_FIELDS, MinHash
 from barframe.operators.keyed import first_per_key
 from barframe.scratch import materialize, workspace
 
-# A block holds about so many shingles. A text counts for at least ``_LEAST_WEIGHT``, which bounds its rows too.
+# A block holds about so many shingles. Screening grows with the square of its texts, however short they are,
+# so each counts for at least ``_LEAST_WEIGHT``.
 BLOCK_WEIGHT = 200_000
-_LEAST_WEIGHT = 200
+_LEAST_WEIGHT = 600
 
 # A bucket's rows are joined in so many parts, one for each bit of a long.
 _SALTS = 64

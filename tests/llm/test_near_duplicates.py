@@ -57,7 +57,7 @@ def test_the_query_matches_its_sql(spark, medium_data):
     )
 
 
-@pytest.mark.parametrize(("size", "block_weight", "broadcast_rows"), [(5, 200_000, 1_000), (2, 1_500, 0)])
+@pytest.mark.parametrize(("size", "block_weight", "broadcast_rows"), [(5, 200_000, 1_000), (2, 4_500, 0)])
 def test_families_chains_and_near_misses_equal_brute_force(spark, monkeypatch, size, block_weight, broadcast_rows):
     length = 50 * size
     tight = [edited(prose(length, 1), 1, seed) for seed in range(90)]
@@ -98,7 +98,7 @@ def test_tiles_of_a_hot_bucket_are_small_and_cover_all_pairs_across_components(s
     component = {doc_id: doc_id if doc_id % 10 == 0 else 1 for doc_id in range(400)}
     rows = [(doc_id, 7, 1, component_id) for doc_id, component_id in component.items()]
     members = frame(spark, "doc_id long, bucket long, n_shingles long, component_id long", rows)
-    tiles = near_duplicates._tiles(members, 4_000, materialize).groupBy("group").agg(F.collect_list("doc_id"))
+    tiles = near_duplicates._tiles(members, 12_000, materialize).groupBy("group").agg(F.collect_list("doc_id"))
     groups = [sorted(ids) for _, ids in tiles.collect()]
     covered = {pair for ids in groups for pair in combinations(ids, 2)}
     assert max(map(len, groups)) < 70
