@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all
-that the stage before it kept. All but the last return documents with the columns that they were given.
+that the stage before it kept. All but the last return documents with the columns that they were given,
+whatever their names. Every stage reads texts of any length whole, and gives no rows for an empty table.
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
