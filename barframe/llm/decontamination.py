@@ -39,7 +39,11 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Its windows are all runs of ``window_words`` words; a shorter
     item is one window, and an item without words has none. ``hit_words`` lists the positions, from 0, of the
     words inside any occurrence of a window. ``item_ids`` lists those windows' items once each, sorted as
-    strings; an item with a null id marks words but is not listed. A null or empty text has no words or hits.
+    strings; an item with a null id marks words but is not listed.
+
+    A null or empty text has no words or hits, and neither has any text if the benchmark is empty. Texts of any
+    length are scanned whole. Each row, repeated or without an id, gets its own result, and an empty table gives
+    none. Input columns with the three names are replaced; all others pass through.
 
     A benchmark of more than ``block_bytes`` is split into blocks, each of which costs one scan of the corpus.
     """

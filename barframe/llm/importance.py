@@ -47,7 +47,12 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
 
 
 def with_log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Add ``n_ngrams`` and ``log_weight``, the sum of their log ratios. Both are 0 for a text without words."""
+    """Add ``n_ngrams`` and ``log_weight``, the sum of their log ratios.
+
+    Both are 0 for a null text or one without words; one of any length is read whole. Each row, repeated or
+    without an id, gets its own result, and an empty table gives none. Input columns with the two names are
+    replaced; all others pass through.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -104,6 +104,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     A document is rejected if its score is below ``min_score`` or too few of its subwords were met in
     training; it still gets the likeliest language. A null text or one without a letter is ``und`` with
     score 0, and rejected. A model fitted on nothing calls all other texts ``und`` too, but rejects none.
+
+    Texts of any length are read whole, and of languages that tie the first by name wins. Each row, repeated or
+    without an id, gets its own result, and an empty table gives none. Input columns with the three names are
+    replaced; all others pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -39,6 +39,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_we
 
     A null text, or one without words, is linked with nothing. Rows that share an id are one document,
     which any of its texts may link. A row without an id takes no part: it has no component and is kept.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with workspace(docs.sparkSession) as store:

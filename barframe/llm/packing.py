@@ -41,7 +41,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
     The pieces have ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an
     error. A full piece is a sequence of its own. Repeated rows and null ids are packed like any others.
-    The same pieces give the same packing however they are partitioned.
+    Ties in length go by a hash of the id, so the same pieces give the same packing however they are partitioned.
+    No pieces give no rows. Input columns with the two names are replaced; all others pass through.
     """
     row_id = unused_name(pieces, "row_id")
     stored = with_row_ids(pieces.drop("sequence_id", "offset"), row_id)

@@ -111,7 +111,9 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add ``pii_spans``, as ``PiiModel.find`` gives them, and ``redacted_text``.
 
     Redaction puts the kind in brackets, such as ``[EMAIL]``, for each run of overlapping spans. A null or
-    empty text has no spans, and a text without spans is its own redaction.
+    empty text has no spans, and a text without spans is its own redaction. Texts of any length are searched
+    whole. Each row, repeated or without an id, gets its own result, and an empty table gives none. Input
+    columns with the two names are replaced; all others pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -66,8 +66,11 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
 
     Words lie between ASCII white space, and lines are the parts between line feeds that hold a word.
     ``word_chars`` counts code points in words, ``n_dup_lines`` the lines equal to an earlier one, and
-    ``n_repeat_words`` the words inside any three-word window that occurs more than once. A null or empty
-    text measures 0 throughout and fails ``too_short`` alone.
+    ``n_repeat_words`` the words inside any three-word window that occurs more than once.
+
+    A null or empty text measures 0 throughout and fails ``too_short`` alone. Texts of any length are measured
+    whole. Each row, repeated or without an id, gets its own result, and an empty table gives none. Input
+    columns with the name of a result are replaced; all others pass through.
     """
     bits = (F.when(F.expr(RULES[rule]), bit).otherwise(0).cast("long") for rule, bit in RULE_BITS.items())
     return with_fields(docs, _measurements(text_or_empty())).withColumn("failure_bits", reduce(operator.add, bits))

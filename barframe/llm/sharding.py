@@ -44,7 +44,11 @@ def shard_of(key: Column, shards: int) -> Column:
 
 
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Add each row's ``shard``, without a shuffle. Rows with a repeated or null key stay together."""
+    """Add each row's ``shard``, without a shuffle.
+
+    Only the key is read, so texts may be null, empty or of any length. Rows with a repeated or null key stay
+    together, and an empty table stays empty. A column named ``shard`` is replaced; all others pass through.
+    """
     return with_fields(rows, F.struct(shard_of(named(key), shards).alias("shard")))
 
 

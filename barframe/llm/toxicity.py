@@ -123,7 +123,9 @@ def fit_on_texts(texts: pa.Array, targets: np.ndarray, categories: Sequence[str]
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
     """Add ``p_<category>`` for each category, the highest of them as ``toxicity``, and whether that is ``flagged``.
 
-    A text that is null or has no words scores 0 throughout.
+    Probabilities assume the balanced mix of the training sample. A text that is null or has no words scores 0
+    throughout, and one of any length is read whole. Each row, repeated or without an id, gets its own result,
+    and an empty table gives none. Input columns with the name of a result are replaced; all others pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
