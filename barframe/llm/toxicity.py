@@ -1,8 +1,8 @@
 """Toxicity categories by a classifier chain (Read et al., 2011).
 
-Each category has a linear model over the hashed words and word pairs that a text contains, and over the
-probabilities of all earlier categories. In training those probabilities come from models that did not see the
-example, so a later model learns how far they can be trusted on new text. The chain is fitted on a bounded
+Each category has a linear model over the hashed words, stems and word pairs that a text contains, and over
+the probabilities of all earlier categories. In training those probabilities come from models that did not see
+the example, so a later model learns how far they can be trusted on new text. The chain is fitted on a bounded
 sample, then broadcast and applied to every whole text without a shuffle.
 """
 
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,13 @@ from barframe.llm.words import LETTERS_AND_DIGITS, Words
 SAMPLE_BOUND = SampleBound(rows=50_000, text_bytes=16 << 20)
 BUCKETS = 1 << 22
 
-# An n-gram enters a model only if its G statistic against the category reaches this.
+# Words that begin alike for so long also share a feature, which carries over to unseen inflections.
+_STEM_BYTES = 6
+
+# An n-gram enters a model only if its G statistic against the category reaches the first value, and it is
+# so many times as frequent inside the category as outside.
 _MIN_EVIDENCE = 12.0
+_MIN_RATIO = 2.0
 _MOST_NGRAMS = 5_000
 _NGRAM_PENALTY = 0.3
 _INTERCEPT_PENALTY = 0.01
@@ -45,13 +51,21 @@ class Presence:
         """The distinct n-gram buckets of each non-null text."""
         owners, buckets = [], []
         for run in chunk_slices(texts):
-            owner, bucket = Words.of(texts[run], LETTERS_AND_DIGITS).ngram_buckets(2, BUCKETS)
+            words = Words.of(texts[run], LETTERS_AND_DIGITS)
+            stems = Words(pc.binary_slice(words.values, 0, _STEM_BYTES), words.offsets)
+            owner, bucket = np.hstack([words.ngram_buckets(2, BUCKETS), stems.ngram_buckets(1, BUCKETS)])
             pairs = np.sort((owner + run.start) * BUCKETS + bucket)
             pairs = pairs[np.diff(pairs, prepend=-1) > 0]
             owners.append((pairs // BUCKETS).astype(np.int32))
             buckets.append((pairs % BUCKETS).astype(np.int32))
         return cls(len(texts), np.concatenate(owners), np.concatenate(buckets))
 
+    def recurring_in(self, chosen: np.ndarray) -> tuple[np.ndarray, "Presence"]:
+        """The buckets of at least two chosen texts, and their pairs, with each bucket renumbered by its place."""
+        recurs = np.bincount(self.buckets[chosen[self.texts]], minlength=BUCKETS) > 1
+        places, used = np.cumsum(recurs, dtype=np.int32) - 1, recurs[self.buckets]
+        return np.flatnonzero(recurs), Presence(self.count, self.texts[used], places[self.buckets[used]])
+
     def matrix(self, buckets: np.ndarray, earlier: np.ndarray) -> SparseMatrix:
         """A row per text: whether each of the sorted buckets occurs, the earlier probabilities, and a constant."""
         used = np.isin(self.buckets, buckets, kind="table")
@@ -106,13 +120,14 @@ def fit_chain(
 
 def fit_on_texts(texts: pa.Array, targets: np.ndarray, categories: Sequence[str], folds: int = 4) -> Chain:
     """Fit a chain on a column of targets for each category, in which NaN is unknown."""
-    presence = Presence.of(texts)
+    buckets, presence = Presence.of(texts).recurring_in((targets == 1).any(axis=1))
     fold_of = np.array([xxhash.xxh3_64_intdigest(text) % folds for text in texts.to_pylist()])
     out_of_fold = np.zeros(targets.shape)
     links = []
     for place, own in enumerate(targets.T):
         known, earlier = ~np.isnan(own), out_of_fold[:, :place]
-        links.append(_fit_link(presence, earlier, own, known))
+        link = _fit_link(presence, earlier, own, known)
+        links.append(Link(buckets[link.buckets], link.weights))
         for fold in range(folds if place + 1 < len(categories) else 0):
             unseen = fold_of == fold
             blind = _fit_link(presence, earlier, own, known & ~unseen)
@@ -152,14 +167,15 @@ def _fit_link(presence: Presence, earlier: np.ndarray, targets: np.ndarray, trai
 
 def _telling_buckets(presence: Presence, positive: np.ndarray, negative: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that are significantly more frequent in positive texts, and the log ratios of their rates."""
-    among_positive = np.bincount(presence.buckets[positive[presence.texts]], minlength=BUCKETS)
-    buckets = np.flatnonzero(among_positive > 1)
-    among_negative = np.bincount(presence.buckets[negative[presence.texts]], minlength=BUCKETS)
-    observed = np.array([among_positive[buckets], among_negative[buckets]])
-    totals = np.array([[among_positive.sum()], [among_negative.sum()]]) + 1
+    size = presence.buckets.max(initial=0) + 1
+    observed = np.array(
+        [np.bincount(presence.buckets[own[presence.texts]], minlength=size) for own in (positive, negative)]
+    )
+    totals = np.array([[positive.sum()], [negative.sum()]]) + 1
     shares = totals / totals.sum()
-    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / (observed.sum(axis=0) * shares))).sum(axis=0)
+    expected = np.maximum(observed.sum(axis=0), 1) * shares
+    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     log_ratios = np.subtract(*np.log(observed / shares + 1))
-    telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (log_ratios > 0))
+    telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (log_ratios > np.log(_MIN_RATIO)))
     telling = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:_MOST_NGRAMS]])
-    return buckets[telling], log_ratios[telling]
+    return telling, log_ratios[telling]
