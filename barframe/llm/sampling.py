@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barframe.llm.frames import uniform_hash
+from barframe.scratch import materialize
 
 MAX_CLASSES = 2_000
 
@@ -35,6 +36,13 @@ def balanced_sample(examples: DataFrame, label: str, bound: SampleBound) -> Data
     return eligible.where(priority <= float(drawn["priority"].to_numpy()[fits].max(initial=0))).distinct()
 
 
+def with_drawn_labels(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """Join documents by ``doc_id`` to a balanced draw of at most so many label rows, without moving a text."""
+    known = labels.dropna(subset=["doc_id", label])
+    drawn = known.orderBy(uniform_hash(*known.columns) * _class_size(known, label)).limit(rows)
+    return docs.join(F.broadcast(materialize(drawn)), "doc_id")
+
+
 def _class_size(examples: DataFrame, label: str) -> Column:
     sizes = examples.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barframe.llm.language import fit_language_model, identify_languages
 from barframe.llm.queries import predicted_languages, table
-from barframe.llm.sampling import SampleBound, balanced_sample
+from barframe.llm.sampling import SampleBound, balanced_sample, with_drawn_labels
 from tests.comparison import assert_same_rows
 from tests.llm.samples import assert_passes_odd_rows_through, by_id, odd_documents, prose
 from tests.samples import frame, tuples
@@ -79,3 +79,9 @@ def test_a_sample_is_bounded_balanced_and_not_swamped_by_copies(spark):
     assert len(set(sample)) == len(sample) in (99, 100)
     assert 35 < sum(language == "rare" for _, language in sample) < 80
     assert balanced_sample(examples, "lang", SampleBound(rows=7, text_bytes=10_000)).count() == 7
+
+
+def test_labels_are_drawn_before_they_meet_the_texts(spark):
+    docs = spark.range(10_000).toDF("doc_id")
+    drawn = with_drawn_labels(docs, docs.withColumn("rare", F.col("doc_id") % 20 == 0), "rare", rows=400)
+    assert dict(tuples(drawn.groupBy("rare").count())) == pytest.approx({False: 200, True: 200}, abs=30)
