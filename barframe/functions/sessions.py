@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Dates within so many days of the middle session are indexed. Only stray ones beyond are searched for.
+_INDEXED_DAYS = 20_000
+
 
 @dataclass(frozen=True)
 class Sessions:
@@ -21,10 +24,14 @@ class Sessions:
 
     def number(self, date: Column) -> Column:
         """The number of the first session on or after a date; one past the last for a later date or null."""
-        first, last = (self.days[0], self.days[-1]) if self.days else (0, 0)
-        numbers = _constant_array(bisect_left(self.days, day) for day in range(first, last + 1))
-        offset = F.unix_date(date) - first
-        return F.when(offset < 0, 0).otherwise(F.coalesce(F.get(numbers, offset), F.lit(len(self.days))))
+        if not self.days:
+            return F.lit(0)
+        day, middle = F.unix_date(date), self.days[len(self.days) // 2]
+        indexed = range(max(self.days[0], middle - _INDEXED_DAYS), min(self.days[-1], middle + _INDEXED_DAYS) + 1)
+        number = F.get(_constant_array(bisect_left(self.days, each) for each in indexed), day - indexed.start)
+        if self.days[0] not in indexed or self.days[-1] not in indexed:
+            number = F.coalesce(number, F.size(F.filter(_constant_array(self.days), lambda session: session < day)))
+        return F.when(day < self.days[0], 0).when(day <= self.days[-1], number).otherwise(len(self.days))
 
     def date(self, number: Column) -> Column:
         """The date of a session; null for a number that none has."""

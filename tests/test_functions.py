@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barframe.functions.dates import first_date_in, parse_utc_date
 from barframe.functions.numbers import finite, parse_double, parse_long
+from barframe.functions.sessions import Sessions
 from barframe.functions.text import strip, two_decimals
 from tests.samples import INFINITY, NAN, evaluate, session_settings
 
@@ -69,3 +70,10 @@ def test_strip_removes_outer_unicode_white_space(spark):
 def test_two_decimals_takes_halves_away_from_zero(spark):
     expected = {2.675: "2.68", -1.005: "-1.01", -0.001: "-0.00", 12e6: "12000000.00", 7.0: "7.00", None: None}
     check(spark, two_decimals, "double", expected)
+
+
+@pytest.mark.parametrize("days", [(), (3, 4, 9), (-700_000, 3, 4, 9, 2_900_000)])
+def test_a_date_gets_the_number_of_the_next_session_even_beside_stray_dates(spark, days):
+    asked = [-710_000, -700_000, -50_000, 2, 3, 5, 9, 10, 50_000, 2_900_000, 2_900_001]
+    numbers = evaluate(spark, Sessions(days).number(F.date_from_unix_date("x")), "int", [*asked, None])
+    assert numbers == [*(sum(session < each for session in days) for each in asked), len(days)]
