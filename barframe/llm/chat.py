@@ -8,7 +8,8 @@ A log has one row per turn: ``conv_id``, the integer ``turn``, ``role`` and ``te
 - Turns go in the order of their numbers, which may have gaps. A null number comes first.
 - A repeated row counts once. Different messages under one number all stay, in the order of their hashes.
 - A null role is ``unknown`` and a null text is empty. A row without ``conv_id`` is in no conversation.
-- No task needs a whole conversation: it is handled in parts of ``turns_per_part`` turn numbers.
+- No task needs a whole conversation: a long one is handled in parts of ``turns_per_part`` messages,
+  however they are numbered.
 """
 
 import operator
@@ -18,12 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barframe.llm.frames import text_or_empty
+from barframe.llm.frames import join_lookup, text_or_empty, with_positions
+from barframe.llm.membership import join_listed
 from barframe.scratch import materialize
 
 TURNS_PER_PART = 4096
 
 _PART = ["conv_id", "part"]
+_DIGEST_BYTES = 16
 
 # A prefix hash has two independent halves of 64 bits.
 _HALVES = ("high", "low")
@@ -50,18 +53,7 @@ def maximal_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART)
     Roles and texts are compared, not turn numbers. Of equal conversations the lowest ``conv_id`` stays.
     The columns are ``conv_id``, ``part`` and ``n_copies``, the number of such equal conversations.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct("role", "text")), 256))
-    turns = materialize(_turns(log, turns_per_part).select(*_PART, "turn", "tie", digest.alias("digest")).distinct())
-    numbered = _running(turns.withColumn("count", F.lit(1)), ["count"], F.sum, operator.add)
-    terms = {half: F.xxhash64(F.lit(half), "running_count", "digest") for half in _HALVES}
-    hashed = materialize(_running(numbered.withColumns(terms).drop("digest"), _HALVES, F.bit_xor, _xor))
-
-    before_turn = (_xor(F.col(f"running_{half}"), F.col(half)).alias(half) for half in _HALVES)
-    continued = hashed.where(F.col("running_count") > 1).select(*before_turn).distinct()
-    whole = hashed.groupBy("conv_id").agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
-    distinct = whole.groupBy(*_HALVES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    maximal = distinct.join(continued, list(_HALVES), "left_anti").drop(*_HALVES)
-    return hashed.select(*_PART).distinct().join(maximal, "conv_id")
+    return _maximal(_in_parts(_turns(log), turns_per_part))
 
 
 def format_conversations(
@@ -69,13 +61,13 @@ def format_conversations(
 ) -> DataFrame:
     """Render the maximal conversations: ``conv_id``, ``part``, ``n_copies``, ``n_turns``, ``text``, ``loss_spans``.
 
-    Part 0 holds the turns numbered below ``turns_per_part``, which is usually all of them; a conversation's
+    Part 0 holds the first ``turns_per_part`` messages, which is usually all of them; a conversation's
     text is that of its parts in order. ``loss_spans`` gives the trained role's messages with their closing
     markers, as ``start`` and exclusive ``end`` in code points. An empty log gives no rows.
     """
-    messages = F.sort_array(F.collect_set(F.struct("turn", "tie", "role", "text"))).alias("messages")
-    parts = _turns(log, turns_per_part).groupBy(*_PART).agg(messages)
-    kept = parts.join(maximal_conversations(log, turns_per_part), _PART)
+    messages = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("messages")
+    turns = _in_parts(_turns(log), turns_per_part)
+    kept = turns.groupBy(*_PART).agg(messages).join(_maximal(turns), _PART)
 
     def render(message: Column) -> Column:
         head = F.concat(F.lit(template.opening), template.defused(message["role"]), F.lit("\n"))
@@ -94,16 +86,44 @@ def format_conversations(
     )
 
 
-def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
-    turn = F.col("turn").cast("long")
+def _turns(log: DataFrame) -> DataFrame:
     turns = log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(F.greatest(turn, F.lit(0)) / turns_per_part).alias("part"),
-        turn.alias("turn"),
+        F.col("turn").cast("long"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         text_or_empty().alias("text"),
     )
-    return turns.withColumn("tie", F.unhex(F.md5(F.concat_ws("\n", "role", "text"))))
+    message = F.concat_ws("\n", F.length("role"), "role", "text")
+    return turns.withColumn("digest", F.unhex(F.sha2(message, 256)).substr(1, _DIGEST_BYTES))
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``. Only conversations with more rows than one part takes are sorted, by many tasks, to find it."""
+    sizes = turns.groupBy("conv_id").count()
+    long_ids = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    undivided = turns.withColumn("part", F.lit(0).cast("long"))
+    if long_ids.isEmpty():
+        return undivided
+    long_turns = materialize(join_listed(turns, long_ids, "conv_id", "left_semi").distinct())
+    numbered = with_positions(long_turns, "position", [F.col(name) for name in ("conv_id", "turn", "digest")])
+    starts = materialize(numbered.groupBy("conv_id").agg(F.min("position").alias("start")))
+    part = F.floor((F.col("position") - F.col("start")) / turns_per_part)
+    divided = join_lookup(numbered, starts, "conv_id", "inner").withColumn("part", part).drop("position", "start")
+    return join_listed(undivided, long_ids, "conv_id", "left_anti").unionByName(divided)
+
+
+def _maximal(turns: DataFrame) -> DataFrame:
+    digests = materialize(turns.select(*_PART, "turn", "digest").distinct())
+    numbered = _running(digests.withColumn("count", F.lit(1)), ["count"], F.sum, operator.add)
+    terms = {half: F.xxhash64(F.lit(half), "running_count", "digest") for half in _HALVES}
+    hashed = materialize(_running(numbered.withColumns(terms), _HALVES, F.bit_xor, _xor).drop("digest"))
+
+    before_turn = (_xor(F.col(f"running_{half}"), F.col(half)).alias(half) for half in _HALVES)
+    continued = hashed.where(F.col("running_count") > 1).select(*before_turn).distinct()
+    whole = hashed.groupBy("conv_id").agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
+    distinct = whole.groupBy(*_HALVES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    maximal = distinct.join(continued, list(_HALVES), "left_anti").drop(*_HALVES)
+    return hashed.select(*_PART).distinct().join(maximal, "conv_id")
 
 
 def _xor(left: Column, right: Column) -> Column:
@@ -117,7 +137,7 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Add ``running_<name>``: the aggregate up to each turn within its part, combined with the earlier parts'."""
-    in_part = Window.partitionBy(*_PART).orderBy("turn", "tie").rowsBetween(Window.unboundedPreceding, 0)
+    in_part = Window.partitionBy(*_PART).orderBy("turn", "digest").rowsBetween(Window.unboundedPreceding, 0)
     earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = turns.groupBy(*_PART).agg(*(aggregate(name).alias(name) for name in names))
     carry = F.struct(*(aggregate(name).over(earlier_parts).alias(name) for name in names))
