@@ -21,6 +21,7 @@ from barframe.functions.text import named
 from barframe.llm.batches import text_fields
 from barframe.llm.components import connected_components
 from barframe.llm.frames import join_lookup, unused_name, with_fields
+from barframe.llm.membership import join_listed
 from barframe.llm.minhash import SKETCH_FIELDS, MinHash
 from barframe.operators.keyed import first_per_key
 from barframe.scratch import materialize, workspace
@@ -60,10 +61,10 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     verdicts = found.groupBy(F.col("doc_id").alias(key), "kept").count()
     exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
-    kept = join_lookup(keyed, exceptions.select(key), key, "left_anti")
+    kept = join_listed(keyed, exceptions.select(key), key, "left_anti")
     repeated_ids = exceptions.where("kept").select(key)
     if not repeated_ids.isEmpty():
-        repeated = join_lookup(keyed, repeated_ids, key, "left_semi")
+        repeated = join_listed(keyed, repeated_ids, key, "left_semi")
         kept = kept.unionByName(first_per_key(repeated, [key], F.struct(F.col("text").cast("string"))))
     return kept.select(*map(named, docs.columns))
 
@@ -76,7 +77,7 @@ def _roots(
     originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
     members = store(_shared_buckets(originals.select("doc_id", F.explode("buckets").alias("bucket"))))
     pivots = store(members.groupBy("doc_id").agg(F.mode("lowest", deterministic=True).alias("pivot")))
-    suspect_texts = join_lookup(texts, pivots, "doc_id", "inner").distinct()
+    suspect_texts = join_listed(texts, pivots, "doc_id", "inner").distinct()
     suspects = store(_sketched(suspect_texts, minhash).drop("digest", "buckets"))
 
     first_links = _confirmed_links(_pivot_groups(suspects, block_weight), suspects, minhash)
