@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from barframe.llm import chat, importance, language, pii, quality_rules, sharding
 from barframe.llm.decontamination import find_contamination
-from barframe.llm.frames import join_lookup, text_or_empty
+from barframe.llm.frames import text_or_empty
+from barframe.llm.membership import join_listed
 from barframe.llm.minhash import MinHash
 from barframe.llm.near_duplicates import find_near_duplicates
 from barframe.llm.packing import pack_pieces
@@ -104,7 +105,7 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     Without any label, all documents are kept.
     """
     texts, labels = _texts(spark, data_dir), table(spark, data_dir, "labels")
-    good = join_lookup(texts, labels.where(F.col("quality") == 1).select("doc_id"), "doc_id", "left_semi")
+    good = join_listed(texts, labels.where(F.col("quality") == 1).select("doc_id"), "doc_id", "left_semi")
     share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
     weighted = importance.with_log_weights(texts, importance.fit_log_ratios(good, texts))
     return importance.resample(weighted.drop("text"), share)
