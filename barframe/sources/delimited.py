@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.functions.text import named, strip
-from barframe.operators.keyed import null_safe_join
+from barframe.operators.keyed import balanced_join, null_safe_join
 from barframe.operators.validation import Validated, computed_once, validate
 from barframe.scratch import materialize
 from barframe.sources.listing import ListedFile, is_from, whole_files
+from barframe.sources.quoted_lines import assemble_records
+
+# The largest file with cells that may span lines that is left to a single task.
+WHOLE_FILE_BYTES = 64 << 20
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _MAX_COLUMNS = 10_000
@@ -61,20 +65,27 @@ def split_records(files: DataFrame, file_format: FileFormat = FileFormat()) -> D
 
 
 def read_records(
-    spark: SparkSession, path: str, file_format: FileFormat = FileFormat(), only: Sequence[ListedFile] | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: FileFormat = FileFormat(),
+    only: Sequence[ListedFile] | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of the files at and below ``path``, with each file's path as its ``file_id``.
 
-    Files whose cells may span lines cannot be split and are read whole, up to 2 GB each. With
-    ``multi_line`` off, files of any size are read in parallel pieces. With ``only``, no other file is opened.
+    Files of any size are read in parallel pieces. If cells may span lines, that costs a shuffle, so files up to
+    ``whole_file_bytes`` are read whole instead. So are all files in UTF-16 or UTF-32, up to 2 GB each.
+    With ``only``, no other file is opened.
     """
     is_chosen = F.lit(True) if only is None else is_from(only)
     has_wide_line_ends = file_format.encoding.upper().startswith(("UTF-16", "UTF-32"))
     if not (file_format.multi_line or has_wide_line_ends):
         return _line_records(spark.read.text(path, recursiveFileLookup=True).where(is_chosen), file_format)
-    files = whole_files(spark, path).where(is_chosen)
-    text = _decoded(F.col("content"), file_format).alias("file_text")
-    return split_records(files.select(F.col("path").alias("file_id"), text), file_format)
+    files, is_large = whole_files(spark, path).where(is_chosen), F.col("_metadata.file_size") > whole_file_bytes
+    if has_wide_line_ends or files.where(is_large).isEmpty():
+        return _whole_file_records(files, file_format)
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_chosen & is_large)
+    return _whole_file_records(files.where(~is_large), file_format).union(_spanning_records(scanned, file_format))
 
 
 def header_names(records: DataFrame) -> list[str]:
@@ -123,8 +134,11 @@ class _Grammar:
         inside_quotes = rf"(?:[^{quote}{escape}{line_end}]++|{quote}{quote}{escaped})*+"
         bare = rf"(?:[^{_literal(file_format.delimiter[0])}\r\n]++|(?!{delimiter}|\r\n)[^\n])*+"
         cell = rf"(?:{quote}{inside_quotes}{quote})?+{bare}"
+        closed_cell = rf"(?:{quote}{inside_quotes}{quote}|(?!{quote})){bare}"
 
         self.record = rf"(?!\z)({cell}(?:{delimiter}{cell})*+)(?:\r?\n|\z)"
+        self.ends_in_quotes = rf"\A(?:{closed_cell}{delimiter})*+{quote}{inside_quotes}\z"
+        self.closes_quotes = rf"\A{inside_quotes}{quote}"
         self.delimited_cell = rf"{delimiter}({cell})"
         self.quoting = rf"\A{quote}|{quote}({quote})|{escape}([{quote}{escape}])|{quote}\s*+\z"
 
@@ -154,6 +168,30 @@ def _decoded(content: Column, file_format: FileFormat) -> Column:
     return F.decode(content, file_format.encoding)
 
 
+def _whole_file_records(files: DataFrame, file_format: FileFormat) -> DataFrame:
+    text = _decoded(F.col("content"), file_format).alias("file_text")
+    return split_records(files.select(F.col("path").alias("file_id"), text), file_format)
+
+
+def _spanning_records(scanned: DataFrame, file_format: FileFormat) -> DataFrame:
+    """The same records as from whole files, put together from the lines of their pieces."""
+    grammar, line = _Grammar(file_format), _decoded(F.col("value").cast("binary"), file_format)
+    lines = scanned.select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_id"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("serial"),
+        line.alias("line"),
+        line.rlike(grammar.ends_in_quotes).alias("opens"),
+        F.concat(F.lit(file_format.quote), line).rlike(grammar.ends_in_quotes).alias("stays_open"),
+        line.rlike(grammar.closes_quotes).alias("can_close"),
+    )
+    records = assemble_records(lines, file_format.skip_lines, file_format.skip_blank_lines)
+    header = _cells(F.col("record"), file_format, unquoted=True).alias("header")
+    headers = materialize(records.where(F.col("record_no") == 0).select("file_id", header))
+    body = records.where(F.col("record_no") >= int(file_format.header))
+    return balanced_join(body, headers, ["file_id"], "inner").select("file_id", "header", "record_no", "record")
+
+
 def _line_records(scanned: DataFrame, file_format: FileFormat) -> DataFrame:
     """Records of one line each. A file's first piece tells where its records start."""
     text = F.regexp_replace(_decoded(F.col("value").cast("binary"), file_format), _BYTE_ORDER_MARK, "")
