@@ -101,7 +101,8 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Add ``part``. Only conversations with more rows than one part takes are sorted, by many tasks, to find it."""
     sizes = turns.groupBy("conv_id").count()
     long_ids = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
-    undivided = turns.withColumn("part", F.lit(0).cast("long"))
+    # Always 0. A literal would be folded out of the grouping keys, and the join after it would shuffle the texts again.
+    undivided = turns.withColumn("part", F.isnull("conv_id").cast("long"))
     if long_ids.isEmpty():
         return undivided
     long_turns = materialize(join_listed(turns, long_ids, "conv_id", "left_semi").distinct())
