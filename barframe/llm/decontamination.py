@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from barframe.llm.batches import expand_ranges, grouped_lists, text_fields
 from barframe.llm.frames import text_or_empty, unused_name, with_fields
+from barframe.llm.membership import join_listed
 from barframe.llm.words import LETTERS_AND_DIGITS, Words
+from barframe.operators.keyed import balanced_join
 from barframe.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -28,6 +30,7 @@ WINDOW_WORDS = 10
 # The most benchmark text that is indexed and broadcast at once. An index takes about eight times as much.
 BLOCK_BYTES = 32 << 20
 
+_HIT_LISTS = ("hit_words", "item_ids")
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 
 
@@ -46,11 +49,17 @@ def find_contamination(
     none. Input columns with the three names are replaced; all others pass through.
 
     A benchmark of more than ``block_bytes`` is split into blocks, each of which costs one scan of the corpus.
+    Only the documents that a later block hits are then shuffled, to unite their hits.
     """
     blocks = _blocks(benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text")), block_bytes)
-    scanned = with_fields(docs, _scan(_broadcast_index(next(blocks), window_words)))
-    further = [_stored_hits(docs, block, window_words) for block in blocks]
-    return _with_further_hits(scanned, reduce(DataFrame.union, further)) if further else scanned
+    scan = _scan(_broadcast_index(next(blocks), window_words))
+    stored = [_stored_hits(docs, block, window_words) for block in blocks]
+    if not stored:
+        return with_fields(docs, scan)
+    further = unused_name(docs, "further")
+    scanned = with_fields(_with_stored_hits(docs, reduce(DataFrame.union, stored), further), scan)
+    united = {name: F.sort_array(F.array_union(name, F.coalesce(F.col(further)[name], name))) for name in _HIT_LISTS}
+    return scanned.withColumns(united).drop(further)
 
 
 def drop_contaminated(scanned: DataFrame, max_hit_share: float = 0.0) -> DataFrame:
@@ -173,26 +182,28 @@ def _scan(index: Broadcast) -> Column:
     return text_fields(lambda texts: index.value.scan(texts), fields)
 
 
-def _document_key() -> Column:
-    return F.struct(F.col("doc_id"), F.sha2(text_or_empty(), 256).alias("digest"))
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256))
 
 
 def _stored_hits(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
     """The hits of one block, stored so that the executors can let go of its index."""
     index = _broadcast_index(items, window_words)
-    scanned = with_fields(docs.select("doc_id", "text"), _scan(index)).where(F.size("hit_words") > 0)
-    hits = materialize(scanned.select(_document_key().alias("key"), "hit_words", "item_ids"))
+    scanned = with_fields(docs.select("text"), _scan(index)).where(F.size("hit_words") > 0)
+    hits = materialize(scanned.select(_text_digest().alias("digest"), *_HIT_LISTS))
     index.destroy()
     return hits
 
 
-def _with_further_hits(scanned: DataFrame, hits: DataFrame) -> DataFrame:
-    lists = ("hit_words", "item_ids")
-    further = unused_name(scanned, "further")
-    merged = hits.groupBy("key").agg(*(F.flatten(F.collect_set(name)).alias(name) for name in lists))
-    joined = scanned.join(merged.select(F.struct("*").alias(further)), _document_key() == F.col(further)["key"], "left")
-    united = {name: F.sort_array(F.array_union(name, F.coalesce(F.col(further)[name], name))) for name in lists}
-    return joined.withColumns(united).drop(further)
+def _with_stored_hits(docs: DataFrame, hits: DataFrame, name: str) -> DataFrame:
+    """Add a struct of all stored hits of each document's text. It is null for the others, which are not moved."""
+    key = unused_name(docs, "digest")
+    lists = F.struct(*(F.flatten(F.collect_set(field)).alias(field) for field in _HIT_LISTS))
+    by_text = materialize(hits.groupBy(F.col("digest").alias(key)).agg(lists.alias(name)))
+    keyed = docs.withColumn(key, _text_digest())
+    hit, others = (join_listed(keyed, by_text.select(key), key, how) for how in ("left_semi", "left_anti"))
+    joined = balanced_join(materialize(hit), by_text, [key], "inner")
+    return joined.unionByName(others, allowMissingColumns=True).drop(key)
 
 
 def _without_words(text: str, positions: list[int], replacement: str) -> str:
