@@ -15,12 +15,10 @@ from barframe.functions.text import named, strip
 from barframe.operators.keyed import balanced_join, null_safe_join
 from barframe.operators.validation import Validated, computed_once, validate
 from barframe.scratch import materialize
-from barframe.sources.listing import ListedFile, is_from, whole_files
+from barframe.sources.listing import ListedFile, decoded_path, is_from, whole_files
+from barframe.sources.pieces import WHOLE_FILE_BYTES
 from barframe.sources.quoted_lines import assemble_records
 
-# The largest file with cells that may span lines that is left to a single task.
-WHOLE_FILE_BYTES = 64 << 20
-
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _MAX_COLUMNS = 10_000
 
@@ -177,7 +175,7 @@ def _spanning_records(scanned: DataFrame, file_format: FileFormat) -> DataFrame:
     """The same records as from whole files, put together from the lines of their pieces."""
     grammar, line = _Grammar(file_format), _decoded(F.col("value").cast("binary"), file_format)
     lines = scanned.select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_id"),
+        decoded_path("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("piece"),
         F.monotonically_increasing_id().alias("serial"),
         line.alias("line"),

@@ -49,6 +49,11 @@ def empty_files(spark: SparkSession, path: str, pattern: str = "*") -> list[str]
     return [unquote(uri) for uri in files.inputFiles() if ListedFile.at(uri) not in scanned]
 
 
+def decoded_path(uri: str) -> Column:
+    """A column of percent-encoded URIs, such as ``_metadata.file_path``, as plain paths."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def is_from(files: Iterable[ListedFile]) -> Column:
     """A filter for any file scan. Spark applies it to the listing, so the other files are never opened."""
     # One SQL text is far quicker to build than a literal for each file.

@@ -6,13 +6,12 @@ and these answers are chained, first through a piece's lines and then through on
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barframe.functions.numbers import holds
 from barframe.scratch import materialize, workspace
-
-_PIECE = ["file_id", "piece"]
+from barframe.sources.pieces import PIECE, across_pieces, with_running_total, within_piece
 
 
 def assemble_records(lines: DataFrame, skip_lines: int, skip_blank_lines: bool) -> DataFrame:
@@ -25,36 +24,20 @@ def assemble_records(lines: DataFrame, skip_lines: int, skip_blank_lines: bool)
     with workspace(lines.sparkSession) as store:
         lines = store(lines)
         if skip_lines:
-            lines = _counted(lines, "line_no", F.lit(True), store).where(F.col("line_no") >= skip_lines)
+            lines = with_running_total(lines, "line_no", F.lit(1), store).where(F.col("line_no") > skip_lines)
         linked = _with_links(lines, store)
         without_return = F.when(F.col("joins_next"), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
         linked = linked.withColumn("line", without_return)
         if skip_blank_lines:
             linked = linked.where(F.col("joins_previous") | (F.col("line") != ""))
-        numbered = _counted(linked, "record_no", ~F.col("joins_previous"), store)
+        numbered = with_running_total(linked, "record_no", ~F.col("joins_previous"), store, start=-1)
         is_whole = (~F.col("joins_previous") & ~F.col("joins_next")).alias("is_whole")
-        parts = materialize(numbered.select(*_PIECE, "serial", "record_no", "line", is_whole))
+        parts = materialize(numbered.select(*PIECE, "serial", "record_no", "line", is_whole))
     in_order = F.sort_array(F.collect_list(F.struct("piece", "serial", "line")))["line"]
     spanning = parts.where("NOT is_whole").groupBy("file_id", "record_no").agg(F.array_join(in_order, "\n"))
     return parts.where("is_whole").select("file_id", "record_no", F.col("line").alias("record")).union(spanning)
 
 
-def _within_piece() -> WindowSpec:
-    return Window.partitionBy(*_PIECE).orderBy("serial")
-
-
-def _across_pieces() -> WindowSpec:
-    return Window.partitionBy("file_id").orderBy("piece")
-
-
-def _counted(lines: DataFrame, name: str, counts: Column, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Number from 0, through each file, the lines that count. Any other line repeats the number before it."""
-    pieces = lines.groupBy(*_PIECE).agg(F.count_if(counts).alias("n"))
-    earlier = store(pieces.select(*_PIECE, (F.sum("n").over(_across_pieces()) - F.col("n")).alias("earlier")))
-    number = F.col("earlier") + F.count_if(counts).over(_within_piece()) - 1
-    return lines.join(earlier, _PIECE).withColumn(name, number).drop("earlier")
-
-
 def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
     """Make ``opens`` and ``stays_open`` describe the whole run from the window's first row to each row.
 
@@ -70,19 +53,19 @@ def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
 def _with_links(lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add ``joins_previous`` and ``joins_next``: whether a line shares its record with that neighbour."""
     place = F.struct("piece", "serial")
-    chained = _chained(lines, _within_piece())
-    pieces = chained.groupBy(*_PIECE).agg(
+    chained = _chained(lines, within_piece())
+    pieces = chained.groupBy(*PIECE).agg(
         *(F.max_by(name, "serial").alias(name) for name in ("opens", "stays_open")),
         F.max(F.when(F.col("can_close"), place)).alias("last_close"),
     )
-    entries = _chained(pieces, _across_pieces()).select(
-        *_PIECE,
-        F.lag("opens", default=False).over(_across_pieces()).alias("enters_open"),
+    entries = _chained(pieces, across_pieces()).select(
+        *PIECE,
+        F.lag("opens", default=False).over(across_pieces()).alias("enters_open"),
         F.max("last_close").over(Window.partitionBy("file_id")).alias("last_close"),
     )
     ends_open = F.when(F.col("enters_open"), F.col("stays_open")).otherwise(F.col("opens"))
-    starts_open = F.coalesce(F.lag(ends_open).over(_within_piece()), "enters_open")
-    return chained.join(store(entries), _PIECE).withColumns(
+    starts_open = F.coalesce(F.lag(ends_open).over(within_piece()), "enters_open")
+    return chained.join(store(entries), PIECE).withColumns(
         {
             "joins_previous": starts_open & holds(place <= F.col("last_close")),
             "joins_next": ends_open & holds(place < F.col("last_close")),
