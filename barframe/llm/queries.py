@@ -4,24 +4,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.llm import chat, importance, language, pii, quality_rules, sharding
+from barframe.llm.alignment import align_documents, count_links
 from barframe.llm.decontamination import find_contamination
 from barframe.llm.frames import text_or_empty
 from barframe.llm.membership import join_listed
 from barframe.llm.minhash import MinHash
 from barframe.llm.near_duplicates import find_near_duplicates
+from barframe.llm.neighbours import nearest_neighbours
 from barframe.llm.packing import pack_pieces
 from barframe.llm.pii_patterns import CERTAIN_KINDS
 from barframe.llm.tokens import cut_into_pieces, tokenizer_file
 from barframe.scratch import materialize
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
 SHARDS = 8
+NEIGHBOURS = 5
+QUERY_ID_STEP = 50
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``benchmark``, ``labels`` or ``conversations``, with all its columns."""
+    """``documents``, ``benchmark``, ``labels``, ``conversations`` or ``embeddings``, with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -119,6 +124,20 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(docs.drop("lang"), model).drop("text")
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how two tokenizers' tokens line up, how usual its links are, and a digest of its groups."""
+    texts = _texts(spark, data_dir)
+    aligned = align_documents(texts, count_links(texts, tokenizer_file(VOCABULARY), tokenizer_file(PIECE_VOCABULARY)))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all other embeddings for each one whose id is divisible by 50."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), NEIGHBOURS)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "documents").select("doc_id", "text")
 
