@@ -55,8 +55,11 @@ def balanced_join(
 
     A key is hot if it would fill half of an average task. Its lookup rows are copied to every salt, and each
     task sends its share of the key to one of them, so even exact copies of a row are spread. ``counts`` spares
-    the counting scan if the keys' ``count`` is at hand. ``how`` is as for ``salted_join``.
+    the counting scan if the keys' ``count`` is at hand. Nothing is counted or salted if a side is small enough
+    for Spark to broadcast. ``how`` is as for ``salted_join``.
     """
+    if _is_small(rows) or _is_small(lookup):
+        return null_safe_join(rows, lookup, keys, how)
     salts = _shuffle_partitions(rows)
     key_hash = F.xxhash64(*(named(key).try_cast(rows.select(named(key)).schema[0].dataType) for key in keys))
     sizes = rows.groupBy(key_hash).count() if counts is None else counts.select(key_hash, "count")
@@ -94,6 +97,12 @@ def repeat_rows(rows: DataFrame, times: str, run_length: int = 10_000) -> DataFr
     return runs.repartition(_shuffle_partitions(rows)).withColumn("_copy", F.explode(copies)).drop("_first", "_copy")
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return threshold >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _hot_values(sizes: DataFrame, most: int) -> list[int]:
     """The values with more than one ``most``-th of the total ``count``, of which there are fewer than ``most``."""
     heaviest = sizes.orderBy(F.desc("count")).limit(most)
