@@ -13,6 +13,7 @@ from barframe.cli.options import EXPORTS, FIRST_HISTORY, HISTORY, OUTPUT, RUN_DA
 from barframe.jobs import backtests, baskets, history, logs, reports
 from barframe.jobs.daily import run_daily
 from barframe.jobs.dimensions import convert_dimension
+from barframe.jobs.downloads import take_download_inventory
 from barframe.jobs.reconcile import reconcile_table
 from barframe.jobs.rejects import set_aside
 from barframe.operators.audits import missed_sessions
@@ -57,6 +58,12 @@ def load_folders(spark: SparkSession, args: Namespace) -> None:
     history.load_download_folders(spark, dict(args.folders), args.output)
 
 
+def inventory(spark: SparkSession, args: Namespace) -> None:
+    """Check a tree of download folders against the tickers, and count the files of each status."""
+    files = take_download_inventory(args.downloads, locations.open_universe(spark, args.tickers), args.output)
+    _preview(files.groupBy("file_status").count())
+
+
 def refetch_plan(spark: SparkSession, args: Namespace) -> None:
     """List the sessions on which a ticker has no close, and the download that would reach them."""
     gaps = missed_sessions(given_bars(spark, args), locations.open_universe(spark, args.tickers))
@@ -209,6 +216,7 @@ COMMANDS = (
         option("--folders", "folders of vendor files", nargs="+", type=options.key_and_value, metavar="SPAN=FOLDER"),
         OUTPUT,
     ),
+    Command(inventory, option("--downloads", "folder with vendor files at any depth"), TICKERS, OUTPUT),
     Command(refetch_plan, HISTORY, TICKERS, OUTPUT),
     Command(merge, FIRST_HISTORY, EXPORTS, OUTPUT),
     Command(reload, EXPORTS, TICKERS, OUTPUT),

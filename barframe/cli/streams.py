@@ -34,7 +34,7 @@ def stream_tiers(spark: SparkSession, args: Namespace) -> None:
 
 def stream_vendor(spark: SparkSession, args: Namespace) -> None:
     """Store the bars of vendor CSV files as they land, and record how each download went."""
-    files = vendor.read_exports(_reader(spark, args), args.source, vendor.DAILY_SPAN)
+    files = vendor.arriving_exports(_reader(spark, args), args.source, vendor.DAILY_SPAN)
     _run(VendorStream(spark, args.output, inbox=args.source), files, args)
 
 

@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.functions.text import named, strip
-from barframe.operators.keyed import balanced_join, null_safe_join
+from barframe.operators.keyed import balanced_join
 from barframe.operators.validation import Validated, computed_once, validate
 from barframe.scratch import materialize
-from barframe.sources.listing import ListedFile, decoded_path, is_from, whole_files
-from barframe.sources.pieces import WHOLE_FILE_BYTES
-from barframe.sources.quoted_lines import assemble_records
+from barframe.sources import scans
+from barframe.sources.inventory import list_files
+from barframe.sources.pieces import PIECE
+from barframe.sources.quoted_lines import assemble_records, without_line_end
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _MAX_COLUMNS = 10_000
+# The number of the record that stands for a file which could not be read.
+_UNREAD = -1
 
 
 @dataclass(frozen=True)
@@ -48,42 +50,39 @@ def split_records(files: DataFrame, file_format: FileFormat = FileFormat()) -> D
 
     Files differ widely in size, so their records are spread evenly before the cells are parsed.
     """
-    preamble = rf"{_BYTE_ORDER_MARK}?(?:[^\n]*+(?:\n|\z)){{{file_format.skip_lines}}}"
-    text = F.regexp_replace("file_text", preamble, "")
-    records = F.regexp_extract_all(text, F.lit(_Grammar(file_format).record), 1)
-    if file_format.skip_blank_lines:
-        records = F.array_remove(records, "")
-    return (
-        files.select("file_id", records.alias("records"))
-        .withColumn("header", _cells(F.get("records", 0), file_format, unquoted=True))
-        .select("file_id", "header", F.posexplode_outer("records").alias("record_no", "record"))
-        .where(F.col("record_no") >= int(file_format.header))
-        .hint("rebalance")
-    )
+    return _split_texts(files.withColumn("read_error", F.lit(None).cast("string")), file_format)
 
 
 def read_records(
     spark: SparkSession,
     path: str,
     file_format: FileFormat = FileFormat(),
-    only: Sequence[ListedFile] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    whole_file_bytes: int = scans.WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """The records of all files at and below ``path``, with each file's path as its ``file_id``."""
+    files = list_files(spark, path).withColumn("file_id", F.col("path"))
+    return read_listed_records(files, file_format, whole_file_bytes)
+
+
+def read_listed_records(
+    files: DataFrame, file_format: FileFormat = FileFormat(), whole_file_bytes: int = scans.WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The records of the files at and below ``path``, with each file's path as its ``file_id``.
+    """The records of the files that a table lists by ``file_id``, ``path`` and ``size_bytes``. No other is opened.
 
     Files of any size are read in parallel pieces. If cells may span lines, that costs a shuffle, so files up to
     ``whole_file_bytes`` are read whole instead. So are all files in UTF-16 or UTF-32, up to 2 GB each.
-    With ``only``, no other file is opened.
+    A file that cannot be opened gives one malformed record, which says why.
     """
-    is_chosen = F.lit(True) if only is None else is_from(only)
-    has_wide_line_ends = file_format.encoding.upper().startswith(("UTF-16", "UTF-32"))
-    if not (file_format.multi_line or has_wide_line_ends):
-        return _line_records(spark.read.text(path, recursiveFileLookup=True).where(is_chosen), file_format)
-    files, is_large = whole_files(spark, path).where(is_chosen), F.col("_metadata.file_size") > whole_file_bytes
-    if has_wide_line_ends or files.where(is_large).isEmpty():
-        return _whole_file_records(files, file_format)
-    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_chosen & is_large)
-    return _whole_file_records(files.where(~is_large), file_format).union(_spanning_records(scanned, file_format))
+    if file_format.encoding.upper().startswith(("UTF-16", "UTF-32")):
+        return _whole_file_records(scans.read_files(files), file_format)
+    small, large = validate(files, scans.fits_one_task(whole_file_bytes if file_format.multi_line else 0))
+    if large.isEmpty():
+        return _whole_file_records(scans.read_files(small), file_format)
+    opened, failed = validate(materialize(scans.read_openings(large)), F.col("read_error").isNull())
+    line = scans.without_mark(_decoded(F.col("value"), file_format)).alias("line")
+    lines = scans.read_pieces(opened, "\n").select(*PIECE, "serial", line, "is_ended")
+    in_pieces = (_spanning_records if file_format.multi_line else _line_records)(lines, file_format)
+    return _whole_file_records(scans.read_files(small).union(failed), file_format).union(in_pieces)
 
 
 def header_names(records: DataFrame) -> list[str]:
@@ -109,9 +108,10 @@ def parse_records(
         records = records.withColumn("header", F.lit(list(columns)))
     origin = ("file_id", "record_no")
     cells = [F.get("cells", F.array_position("header", name) - 1) for name in columns]
+    is_malformed = (F.size("cells") > F.size("header")) | (F.col("record_no") == _UNREAD)
     split = records.withColumn("cells", computed_once(_cells(F.col("record"), file_format))).select(
         F.struct(*origin).alias("_origin"),
-        F.when(F.size("cells") > F.size("header"), F.col("record")).alias("_malformed"),
+        F.when(is_malformed, F.col("record")).alias("_malformed"),
         *(_unquoted(cell, file_format).alias(name) for name, cell in zip(columns, cells)),
     )
     parsed = split.withColumns({name: _value(named(name), file_format) for name in columns})
@@ -167,48 +167,53 @@ def _decoded(content: Column, file_format: FileFormat) -> Column:
 
 
 def _whole_file_records(files: DataFrame, file_format: FileFormat) -> DataFrame:
-    text = _decoded(F.col("content"), file_format).alias("file_text")
-    return split_records(files.select(F.col("path").alias("file_id"), text), file_format)
+    return _split_texts(files.withColumn("file_text", _decoded(F.col("content"), file_format)), file_format)
 
 
-def _spanning_records(scanned: DataFrame, file_format: FileFormat) -> DataFrame:
-    """The same records as from whole files, put together from the lines of their pieces."""
-    grammar, line = _Grammar(file_format), _decoded(F.col("value").cast("binary"), file_format)
-    lines = scanned.select(
-        decoded_path("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("serial"),
-        line.alias("line"),
-        line.rlike(grammar.ends_in_quotes).alias("opens"),
-        F.concat(F.lit(file_format.quote), line).rlike(grammar.ends_in_quotes).alias("stays_open"),
-        line.rlike(grammar.closes_quotes).alias("can_close"),
+def _split_texts(files: DataFrame, file_format: FileFormat) -> DataFrame:
+    preamble = rf"{scans.BYTE_ORDER_MARK}?(?:[^\n]*+(?:\n|\z)){{{file_format.skip_lines}}}"
+    text = F.regexp_replace("file_text", preamble, "")
+    records = F.regexp_extract_all(text, F.lit(_Grammar(file_format).record), 1)
+    if file_format.skip_blank_lines:
+        records = F.array_remove(records, "")
+    or_failure = {"record_no": F.coalesce("record_no", F.lit(_UNREAD)), "record": F.coalesce("record", "read_error")}
+    return (
+        files.select("file_id", "read_error", records.alias("records"))
+        .withColumn("header", _cells(F.get("records", 0), file_format, unquoted=True))
+        .select("file_id", "header", F.posexplode_outer("records").alias("record_no", "record"), "read_error")
+        .where((F.col("record_no") >= int(file_format.header)) | F.col("read_error").isNotNull())
+        .withColumns(or_failure)
+        .drop("read_error")
+        .hint("rebalance")
     )
-    records = assemble_records(lines, file_format.skip_lines, file_format.skip_blank_lines)
+
+
+def _spanning_records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    """The same records as from whole files, put together from the lines of their pieces."""
+    grammar, line = _Grammar(file_format), F.col("line")
+    marks = {
+        "opens": line.rlike(grammar.ends_in_quotes),
+        "stays_open": F.concat(F.lit(file_format.quote), line).rlike(grammar.ends_in_quotes),
+        "can_close": line.rlike(grammar.closes_quotes),
+    }
+    records = assemble_records(lines.withColumns(marks), file_format.skip_lines, file_format.skip_blank_lines)
     header = _cells(F.col("record"), file_format, unquoted=True).alias("header")
     headers = materialize(records.where(F.col("record_no") == 0).select("file_id", header))
     body = records.where(F.col("record_no") >= int(file_format.header))
     return balanced_join(body, headers, ["file_id"], "inner").select("file_id", "header", "record_no", "record")
 
 
-def _line_records(scanned: DataFrame, file_format: FileFormat) -> DataFrame:
-    """Records of one line each. A file's first piece tells where its records start."""
-    text = F.regexp_replace(_decoded(F.col("value").cast("binary"), file_format), _BYTE_ORDER_MARK, "")
-    record_no, is_first_piece = F.col("record_no"), F.col("is_first_piece")
-    lines = scanned.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        (F.col("_metadata.file_block_start") == 0).alias("is_first_piece"),
-        F.monotonically_increasing_id().alias("record_no"),
-        text.alias("record"),
-    )
-    records = lines.where(F.col("record") != "") if file_format.skip_blank_lines else lines
-    opening = records.where(is_first_piece)
-    if file_format.skip_lines:
-        first_lines = lines.where(is_first_piece).groupBy("file_id").agg(F.min(record_no).alias("first_line"))
-        opening = opening.join(first_lines, "file_id").where(record_no >= F.col("first_line") + file_format.skip_lines)
+def _line_records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Records of one line each, whose numbers ascend with gaps. A file's first piece tells where they start."""
+    # A piece is named by its first byte, and has no more lines than bytes.
+    record_no = (F.col("piece") + F.col("serial")).alias("record_no")
+    records = lines.select("file_id", "piece", record_no, without_line_end().alias("record"))
+    if file_format.skip_blank_lines:
+        records = records.where(F.col("record") != "")
+    opening = records.where((F.col("piece") == 0) & (F.col("record_no") >= file_format.skip_lines))
     starts = opening.groupBy("file_id").agg(
-        (F.min(record_no) + int(file_format.header)).alias("first_record"),
-        _cells(F.min_by("record", record_no), file_format, unquoted=True).alias("header"),
+        (F.min("record_no") + int(file_format.header)).alias("first_record"),
+        _cells(F.min_by("record", "record_no"), file_format, unquoted=True).alias("header"),
     )
-    headed = null_safe_join(records, starts, ["file_id"], "inner")
-    body = headed.where(~is_first_piece | (record_no >= F.col("first_record")))
-    return body.select("file_id", "header", "record_no", "record")
+    headed = balanced_join(records, materialize(starts), ["file_id"], "inner")
+    return headed.where(F.col("record_no") >= F.col("first_record")).select("file_id", "header", "record_no", "record")

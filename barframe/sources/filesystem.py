@@ -23,10 +23,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file was last changed, in milliseconds since 1970."""
+def is_present(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
     store, location = _locate(spark, path)
-    return store.getFileStatus(location).getModificationTime()
+    return store.exists(location)
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting of the session, such as ``128m``, in bytes."""
+    return _java(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(name))
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:

@@ -1,17 +1,16 @@
 """Holdings as brokers export them: one folder per account, one CSV file per export."""
 
-from collections import Counter
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.functions.numbers import parse_double, parse_long
 from barframe.functions.text import named
-from barframe.schemas import LONG, TEXT, schema_of
-from barframe.sources.delimited import FileFormat, parse_records, read_records
-from barframe.sources.listing import list_files
+from barframe.operators.keyed import last_per_key
+from barframe.scratch import materialize
+from barframe.sources.delimited import FileFormat, parse_records, read_listed_records
+from barframe.sources.inventory import list_files
 
 # Header names in a broker's export.
 INSTRUMENT = "Instrument"
@@ -20,7 +19,6 @@ AVERAGE_COST = "Avg. cost"
 INVESTED = "Invested"
 
 _FORMAT = FileFormat(escape='"', null_tokens=("",), trim=False)
-_ACCOUNTS = schema_of(account_id=TEXT, file_count=LONG, file_name=TEXT)
 
 
 class CurrentHoldings(NamedTuple):
@@ -32,27 +30,30 @@ class CurrentHoldings(NamedTuple):
 
 
 def read_holdings(spark: SparkSession, path: str) -> CurrentHoldings:
-    """The holdings at ``path``: one account's folder, or the folder that holds them all.
+    """The holdings at ``path``: one account's folder, or a folder that holds them all, at any depth.
 
-    ``account_id`` is the name of a folder. Its file whose name sorts last is chosen from the listing, even if
-    that file has no lines, and the others are never opened. Unreadable numbers become null, and lines with
-    too many cells are malformed.
+    ``account_id`` is a folder's path from there, or the name of the one folder. Its file whose name sorts last is
+    chosen from the inventory, even if that file has no lines, and the others are never opened. Unreadable numbers
+    become null. Lines with too many cells are malformed, and so is a file that cannot be opened.
     """
-    files = sorted(list_files(spark, path), key=lambda file: file.name)
-    newest, counts = {file.folder: file for file in files}, Counter(file.folder for file in files)
-    listed = [list(newest), [counts[account] for account in newest], [file.name for file in newest.values()]]
-    accounts = spark.createDataFrame(pa.table(listed, _ACCOUNTS.names), _ACCOUNTS)
+    account_id = F.coalesce(F.nullif("folder", F.lit("")), F.element_at(F.split("path", "/"), -2)).alias("account_id")
+    newest = last_per_key(
+        list_files(spark, path).select(account_id, "file_name", "path", "size_bytes"),
+        ["account_id"],
+        "file_name",
+        F.count("*").alias("file_count"),
+    )
+    chosen = materialize(newest.withColumn("file_id", F.concat_ws("/", "account_id", "file_name")))
 
-    records = read_records(spark, path, _FORMAT, only=list(newest.values()))
+    records = read_listed_records(chosen, _FORMAT)
     lines, malformed = parse_records(records, (INSTRUMENT, QUANTITY, AVERAGE_COST, INVESTED), _FORMAT, eager=True)
-    path_parts = F.split("file_id", "/")
     holdings = lines.select(
         F.xxhash64("file_id", "record_no").alias("holding_id"),
-        F.element_at(path_parts, -2).alias("account_id"),
-        F.element_at(path_parts, -1).alias("file_name"),
+        F.regexp_replace("file_id", r"/[^/]*+\z", "").alias("account_id"),
+        F.substring_index("file_id", "/", -1).alias("file_name"),
         named(INSTRUMENT).alias("instrument"),
         parse_long(named(QUANTITY)).alias("qty"),
         parse_double(named(AVERAGE_COST)).alias("avg_cost"),
         parse_double(named(INVESTED)).alias("invested"),
     )
-    return CurrentHoldings(accounts, holdings, malformed)
+    return CurrentHoldings(chosen.select("account_id", "file_count", "file_name"), holdings, malformed)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barframe.sources.pieces import with_running_total
+from barframe.sources.scans import without_mark
 
 FRAGMENT_END = "}"
 
@@ -17,24 +18,20 @@ _SECTIONS_PER_RUN = 10_000
 
 
 def array_sections(scanned: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each array of a text scan by ``FRAGMENT_END`` in sections, whose ``text`` is an array of its own.
+    """Each array that ``read_pieces`` cut at ``FRAGMENT_END``, in sections whose ``text`` is an array of its own.
 
     ``section`` counts from 0 in each ``file_id``, and every later one starts with a filler element. A ``run`` of
     sections lies in one task, in order. The whole array is valid if every section is and one of them ``is_last``.
     """
     unescaped = F.regexp_replace("value", r"(?s)\\.", "")
-    fragments = scanned.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("serial"),
-        "_metadata.file_size",
-        "value",
+    texts = scanned.withColumn("value", without_mark(F.make_valid_utf8(F.col("value").cast("string"))))
+    fragments = texts.select(
+        "*",
         _count(unescaped, '"').alias("quotes"),
         _rise(unescaped).alias("rise_from_outside"),
         _rise(F.concat(F.lit('"'), unescaped)).alias("rise_from_inside"),
     )
-    measured = with_running_total(store(fragments), "bytes_read", F.octet_length("value") + 1, store)
-    quoted = with_running_total(measured, "all_quotes", F.col("quotes"), store)
+    quoted = with_running_total(store(fragments), "all_quotes", F.col("quotes"), store)
     starts_inside = (F.col("all_quotes") - F.col("quotes")) % 2 == 1
     rise = F.when(starts_inside, F.col("rise_from_inside")).otherwise(F.col("rise_from_outside"))
     ends_element = (F.col("all_quotes") % 2 == 0) & (F.col("depth") == 1)
@@ -43,9 +40,7 @@ def array_sections(scanned: DataFrame, store: Callable[[DataFrame], DataFrame])
     section = F.col("ended") - ends_element.cast("long")
     placed = counted.withColumns({"section": section, "run": F.floor(section / _SECTIONS_PER_RUN)})
     body = F.array_join(F.sort_array(F.collect_list(F.struct("piece", "serial", "value")))["value"], FRAGMENT_END)
-    # The scan drops a brace at the very end of a file, and a byte-order mark of three bytes at its start.
-    has_final_brace = (F.col("file_size") - F.col("bytes_read")).isin(0, 3)
-    is_last = ~F.max_by(ends_element | has_final_brace, "bytes_read")
+    is_last = ~F.bool_and("is_ended")
     text = F.concat_ws("", F.when(F.col("section") > 0, "[0"), body, F.when(~is_last, f"{FRAGMENT_END}]"))
     sections = placed.repartition("file_id", "run").groupBy("file_id", "run", "section")
     return sections.agg(text.alias("text"), is_last.alias("is_last")).sortWithinPartitions("file_id", "section")

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 PIECE = ["file_id", "piece"]
 
-# The largest file that is left to a single task where reading in pieces costs a shuffle.
-WHOLE_FILE_BYTES = 64 << 20
-
 
 def within_piece() -> WindowSpec:
     """A piece's rows in reading order."""

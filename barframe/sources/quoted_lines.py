@@ -6,7 +6,7 @@ and these answers are chained, first through a piece's lines and then through on
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barframe.functions.numbers import holds
@@ -14,6 +14,11 @@ from barframe.scratch import materialize, workspace
 from barframe.sources.pieces import PIECE, across_pieces, with_running_total, within_piece
 
 
+def without_line_end() -> Column:
+    """A ``line`` without the carriage return of a CRLF. One that no line feed follows is text."""
+    return F.when(F.col("is_ended"), F.regexp_replace("line", r"\r\z", "")).otherwise(F.col("line"))
+
+
 def assemble_records(lines: DataFrame, skip_lines: int, skip_blank_lines: bool) -> DataFrame:
     """The ``file_id``, ``record_no`` (from 0) and ``record`` of every record in the lines.
 
@@ -26,8 +31,7 @@ def assemble_records(lines: DataFrame, skip_lines: int, skip_blank_lines: bool)
         if skip_lines:
             lines = with_running_total(lines, "line_no", F.lit(1), store).where(F.col("line_no") > skip_lines)
         linked = _with_links(lines, store)
-        without_return = F.when(F.col("joins_next"), F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
-        linked = linked.withColumn("line", without_return)
+        linked = linked.withColumn("line", F.when(F.col("joins_next"), F.col("line")).otherwise(without_line_end()))
         if skip_blank_lines:
             linked = linked.where(F.col("joins_previous") | (F.col("line") != ""))
         numbered = with_running_total(linked, "record_no", ~F.col("joins_previous"), store, start=-1)

@@ -5,8 +5,7 @@ per bar with the date first. Column order varies between files, and failed downl
 files or error pages, so files are taken as text and bound to their own header one by one.
 """
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -15,7 +14,8 @@ from barframe.functions.numbers import holds
 from barframe.operators.history import with_typed_values
 from barframe.operators.validation import Validated, computed_once, validate
 from barframe.schemas import BAR_VALUES, BARS
-from barframe.sources import filesystem, listing
+from barframe.sources.inventory import list_files
+from barframe.sources.scans import read_files
 
 DAILY_SPAN = "5d"
 FULL_SPAN = "3y"
@@ -33,31 +33,33 @@ _VALUE_HEADERS = {
     "volume": "Volume",
 }
 _EXTRA_HEADER_CELLS = ("Ticker", "Date")
-_FILE_PATTERN = "*.csv"
 _BINARY_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
 
 
-def read_exports(reader: DataFrameReader | DataStreamReader, folder: str, fetch_span: str) -> DataFrame:
-    """The non-empty CSV files in and below a folder as export rows, fetched when they were last modified.
+def read_exports(files: DataFrame, fetch_span: str) -> DataFrame:
+    """Files of an inventory as export rows, fetched when they were last modified. An unreadable one has no text."""
+    return _as_exports(read_files(files), fetch_span)
 
-    ``reader`` is ``spark.read``, or ``spark.readStream`` to follow the folder as files arrive.
-    """
-    files = reader.load(folder, "binaryFile", _BINARY_FILES, pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True)
-    return _as_exports(files, fetch_span)
 
+def all_exports(spark: SparkSession, folder: str, fetch_span: str) -> DataFrame:
+    """Every file in and below a folder as an export row, whatever its name and size."""
+    return read_exports(list_files(spark, folder), fetch_span)
 
-def empty_exports(spark: SparkSession, folder: str, fetch_span: str) -> DataFrame:
-    """The export rows of a folder's files of zero bytes: failed downloads, which no scan returns."""
-    paths = listing.empty_files(spark, folder, _FILE_PATTERN)
-    found = pa.table({"path": paths, "millis": [filesystem.modified_at(spark, path) for path in paths]})
-    files = spark.createDataFrame(found, "path string, millis long")
-    as_scanned = {"modificationTime": F.timestamp_millis("millis"), "content": F.lit("")}
-    return _as_exports(files.withColumns(as_scanned), fetch_span)
 
+def arriving_exports(reader: DataStreamReader, folder: str, fetch_span: str) -> DataFrame:
+    """A stream of export rows that follows a folder. It lacks the files that are ``hidden_from_streams``."""
+    files = reader.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    return _as_exports(files.withColumnRenamed("modificationTime", "modified_at"), fetch_span)
+
+
+def hidden_from_streams() -> Column:
+    """Whether Spark's file source may pass over a listed file, for being empty or for a name on its path."""
+    return (F.col("size_bytes") == 0) | F.concat_ws("/", "folder", "file_name").rlike(r"(\A|/)[._]")
 
-def all_exports(spark: SparkSession, folder: str, fetch_span: str) -> DataFrame:
-    """Every CSV file in and below a folder as an export row, empty ones included."""
-    return read_exports(spark.read, folder, fetch_span).union(empty_exports(spark, folder, fetch_span))
+
+def export_id() -> Column:
+    """What tells a listed file from all others, and from earlier downloads to its path."""
+    return F.xxhash64("path", "modified_at").alias("export_id")
 
 
 def with_ticker(exports: DataFrame) -> DataFrame:
@@ -67,8 +69,12 @@ def with_ticker(exports: DataFrame) -> DataFrame:
 
 def has_bars() -> Column:
     """Whether a file has at least one dated line. The search stops at the first."""
-    body = F.slice(_lines(), 2, F.octet_length("file_text"))
-    return holds(F.exists(body, lambda line: parse_utc_date(_first_cell(line)).isNotNull()))
+    return holds(F.exists(_body(F.col("file_text")), lambda line: parse_utc_date(_first_cell(line)).isNotNull()))
+
+
+def bar_dates(file_text: Column) -> Column:
+    """The date of each dated line of a file, found without parsing its other cells."""
+    return F.array_compact(F.transform(_body(file_text), lambda line: parse_utc_date(_first_cell(line))))
 
 
 def parse_lines(exports: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def parse_lines(exports: DataFrame) -> DataFrame:
     line, line_no = F.col("line"), (F.col("position") + 1).alias("line_no")
     lines = (
         with_ticker(exports)
-        .withColumn("lines", _lines())
+        .withColumn("lines", _lines(F.col("file_text")))
         .withColumn("value_headers", value_headers)
         .withColumn("value_positions", F.array(*positions))
         .select("*", F.posexplode_outer("lines").alias("position", "line"))
@@ -124,16 +130,20 @@ def load_record(exports: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _as_exports(files: DataFrame, fetch_span: str) -> DataFrame:
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("export_id"),
+        export_id(),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.lit(fetch_span).alias("fetch_span"),
-        as_utc_time(F.col("modificationTime")).alias("fetched_at"),
+        as_utc_time(F.col("modified_at")).alias("fetched_at"),
         F.col("content").cast("string").alias("file_text"),
     )
 
 
-def _lines() -> Column:
-    return F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
+def _lines(file_text: Column) -> Column:
+    return F.split(F.replace(file_text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def _body(file_text: Column) -> Column:
+    return F.slice(_lines(file_text), 2, F.octet_length(file_text))
 
 
 def _first_cell(line: Column) -> Column:

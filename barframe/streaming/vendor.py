@@ -1,14 +1,19 @@
 """Ingesting vendor files as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from barframe.schemas import BARS, DATE, INT, LONG, TEXT, UTC_TIME, schema_of
 from barframe.scratch import workspace
 from barframe.sources import vendor
+from barframe.sources.commits import Commits
 from barframe.sources.incremental import IncrementalTable
+from barframe.sources.inventory import list_files
 from barframe.streaming.base import StreamJob
 
+_FILES = "files"
 _FETCHED_BARS = StructType([*schema_of(fetched_at=UTC_TIME, export_id=LONG, line_no=INT), *BARS])
 _BAD_LINES = schema_of(export_id=LONG, file_name=TEXT, line_no=INT, line=TEXT)
 _LOADS = schema_of(
@@ -19,8 +24,8 @@ _LOADS = schema_of(
 class VendorStream(StreamJob):
     """Stores each file's bars and bad lines once, even if it comes again, and records how its download went.
 
-    A file of zero bytes starts a batch but gives it no row. If the stream follows a folder, name that as
-    ``inbox``, and such files are recorded as failed from its listing.
+    Spark's file source gives no row for an empty file or a hidden name. If the stream follows a folder, name that
+    as ``inbox``, and every trigger takes such files from its inventory.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inbox: str | None = None):
@@ -29,14 +34,21 @@ class VendorStream(StreamJob):
         self.bars = IncrementalTable(spark, f"{folder}/fetched_bars", _FETCHED_BARS)
         self.bad_lines = IncrementalTable(spark, f"{folder}/rejected_lines", _BAD_LINES)
         self._loads = IncrementalTable(spark, f"{folder}/loads", _LOADS)
+        self._noted = Commits(spark, f"{folder}/hidden_files")
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self._inbox:
+            # A source that always has news, but no rows, makes every trigger run a batch.
+            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+            no_exports = ticks.where(F.col("value") < 0).select(F.col("value").alias("export_id"))
+            stream = stream.unionByName(no_exports, allowMissingColumns=True)
+        return super().start(stream, every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._inbox:
-            batch = batch.unionByName(vendor.empty_exports(self.spark, self._inbox, vendor.DAILY_SPAN))
+            batch = batch.unionByName(vendor.read_exports(self._hidden_files(batch_id), vendor.DAILY_SPAN))
         with workspace(self.spark) as keep:
-            arrived = keep(batch.dropDuplicates(["export_id"]))
-            loaded = self._loads.read(before=batch_id, matching=arrived.select("export_id"))
-            files = arrived.join(loaded, "export_id", "left_anti")
+            files = self._not_loaded(keep(batch.dropDuplicates(["export_id"])), batch_id)
             lines = keep(vendor.parse_lines(files))
             bars, undated = vendor.split_by_readability(lines)
             self.bars.upsert(batch_id, bars)
@@ -45,3 +57,16 @@ class VendorStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self._loads.read()
+
+    def _not_loaded(self, files: DataFrame, batch_id: int) -> DataFrame:
+        loaded = self._loads.read(before=batch_id, matching=files.select("export_id"))
+        return files.join(loaded, "export_id", "left_anti")
+
+    def _hidden_files(self, batch_id: int) -> DataFrame:
+        """The inbox's new files that the stream lacks. They are noted first, so that a replay takes the same."""
+        if batch_id not in self._noted.folders(_FILES):
+            hidden = list_files(self.spark, self._inbox, missing_ok=True).where(vendor.hidden_from_streams())
+            unread = self._not_loaded(hidden.select("*", vendor.export_id()), batch_id)
+            with self._noted.writing(_FILES, batch_id) as folder:
+                unread.write.parquet(folder)
+        return self.spark.read.parquet(self._noted.folders(_FILES)[batch_id])

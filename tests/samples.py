@@ -103,6 +103,11 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def pieces_of(size_bytes: int) -> dict[str, str]:
+    """The settings under which files are read in pieces of this size."""
+    return {"spark.sql.files.maxPartitionBytes": str(size_bytes), "spark.sql.files.openCostInBytes": "0"}
+
+
 def rows_scanned(spark: SparkSession, log_folder: Path, work: Callable[[], object]) -> int:
     """How many rows the tasks of some work read from files, by an event log in a new folder."""
     log_folder.mkdir()

@@ -90,6 +90,8 @@ def test_a_folder_load_accounts_for_every_file(spark, tmp_path, run, write):
     assert tuples(tables["fetched_bars"], "fetch_span", "ticker", "line_no") == [("5d", "A", 4)]
     assert tuples(tables["failed_downloads"]) == [("3y", "A"), ("5d", "B & 1%")]
     assert tuples(tables["rejected_lines"]) == [("5d", "A.csv", 5, "junk")]
+    write("tickers.txt", "A")
+    assert "stray" in run("inventory --downloads ~/day --tickers ~/tickers.txt --output ~/out")
 
 
 def test_the_starting_history_is_used_only_once(spark, tmp_path, run, write):
@@ -121,7 +123,7 @@ def test_scd2_converts_parquet_tables(spark, small_data, tmp_path, run):
 
 
 def test_a_vendor_stream_loads_each_file_once_and_records_empty_ones(spark, tmp_path, run, write):
-    loads = {"A": "ok", "B": "failed", "C": "ok", "D": "failed"}
+    loads = {"A": "ok", "B": "failed", "_C": "ok", "_D": "failed"}
     for ticker, status in loads.items():
         write(f"inbox/{ticker}.csv", vendor_text(bar_rows([1, 2])) if status == "ok" else "")
         run("stream-vendor --source ~/inbox --output ~/job")

@@ -20,6 +20,7 @@ def test_garbled_files_give_the_same_records_whole_and_in_pieces(spark, tmp_path
     chance = random.Random(0)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randint(1, 700))) for _ in range(14)]
     texts += ['\ufeffa,b\n1,"never closed\n' + '2,""\n' * 150, 'a\n"' + "long\n\n" * 200 + '"\nlast', "a\n1", ""]
+    texts += ["first,second\n1,NULL\r", "first,second\r\n\r", "a,b\nlone\rreturn\n\ufeffmarked,line\n"]
     for number, text in enumerate(texts):
         (tmp_path / f"{number} +%.csv").write_bytes(text.encode())
     whole = tuples(read_records(spark, str(tmp_path), file_format))
@@ -36,3 +37,9 @@ def test_a_file_too_large_to_read_whole_round_trips(spark, tmp_path):
         accepted, rejected = parse_records(read_records(spark, str(tmp_path), whole_file_bytes=1000), ["id", "remark"])
         assert tuples(accepted, "record_no", "id", "remark") == [(number, *row) for number, row in enumerate(rows, 1)]
         assert rejected.isEmpty()
+
+
+def test_one_line_records_end_only_at_line_feeds(spark, tmp_path):
+    (tmp_path / "returns.csv").write_bytes(b"a,b\r\nlone\rreturn,\r\n1,NULL\r")
+    records = read_records(spark, str(tmp_path), FileFormat(multi_line=False))
+    assert tuples(records, "record_no", "record") == [(1, "lone\rreturn,"), (2, "1,NULL\r")]

@@ -8,10 +8,11 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from barframe.operators.history import merge_copies
 from barframe.schemas import BARS, JSON_RECORDS
-from barframe.sources import bars_csv, delimited, json_logs, listing, vendor
+from barframe.sources import bars_csv, delimited, json_logs, vendor
 from barframe.sources.delimited import FileFormat
 from barframe.sources.holdings_csv import read_holdings
-from tests.samples import NAN, bar_rows, day, exports_of, frame, largest_share, session_settings, tuples
+from barframe.sources.inventory import list_files
+from tests.samples import NAN, bar_rows, day, exports_of, frame, largest_share, pieces_of, session_settings, tuples
 
 
 def test_vendor_lines_bind_to_their_own_header(spark):
@@ -43,8 +44,10 @@ def test_vendor_files_on_disk_keep_their_names_and_utc_times(spark, tmp_path):
         (tmp_path / name).write_text("Price,Close\n2024-01-01,5\n")
         os.utime(tmp_path / name, (0, 86_400))
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
-        (line,) = vendor.daily_lines(vendor.read_exports(spark.read, str(tmp_path), "5d")).collect()
-    assert (line.ticker, str(line.fetched_at), line.close_price) == ("M&M 50%.NS", "1970-01-02 00:00:00", 5)
+        lines = vendor.daily_lines(vendor.all_exports(spark, str(tmp_path), "5d")).collect()
+    assert sorted((line.ticker, str(line.fetched_at), line.close_price) for line in lines) == [
+        (ticker, "1970-01-02 00:00:00", 5) for ticker in ("M&M 50%.NS", "notes.txt")
+    ]
 
 
 AWKWARD_BARS = [
@@ -167,7 +170,7 @@ def test_delimited_files_on_disk_read_alike_whole_or_in_pieces(spark, tmp_path,
     (tmp_path / "1.csv").write_text("title\n\na;b\n" + "".join(f'{n};"é;{n}"\r\n' for n in range(200)), encoding)
     (tmp_path / "2.csv").write_text("title\nb;a\nx;y\n", encoding)
     file_format = FileFormat(delimiter=";", skip_lines=1, encoding=encoding, multi_line=multi_line)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with session_settings(spark, pieces_of(500)):
         records = delimited.read_records(spark, str(tmp_path), file_format)
         assert delimited.header_names(records) == ["a", "b"]
         loaded = tuples(delimited.parse_records(records, ["a", "b"], file_format).accepted, "a", "b")
@@ -223,7 +226,7 @@ def test_a_folder_of_json_arrays_and_lines_loads_in_the_order_of_names(spark, tm
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+    with session_settings(spark, pieces_of(300)):
         texts = json_logs.read_json_records(spark, str(tmp_path), json_logs.TIER_RECORDS)
     accepted, rejected = json_logs.parse_log_records(texts, json_logs.TIER_RECORDS)
     in_order = ["a0", "a1", "b0", *(f"c{number}" for number in range(40)), "d0"]
@@ -278,6 +281,6 @@ def test_holdings_come_from_the_last_file_of_each_folder(spark, tmp_path):
 def test_files_that_are_not_chosen_are_never_opened(spark, tmp_path):
     (tmp_path / "old.csv").write_text("a\n" * 100)
     (tmp_path / "new.csv").write_text("a\n1")
-    chosen = [file for file in listing.list_files(spark, str(tmp_path)) if file.name == "new.csv"]
+    chosen = list_files(spark, str(tmp_path)).where("file_name = 'new.csv'").withColumnRenamed("file_name", "file_id")
     with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "50"}):
-        assert tuples(delimited.read_records(spark, str(tmp_path), only=chosen), "record") == [("1",)]
+        assert tuples(delimited.read_listed_records(chosen), "record") == [("1",)]
