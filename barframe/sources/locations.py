@@ -13,6 +13,7 @@ from barframe import schemas
 from barframe.functions.text import strip
 from barframe.sources import filesystem
 from barframe.sources.bars_csv import read_histories
+from barframe.sources.jdbc import read_database_table
 from barframe.sources.vendor import all_exports
 
 
@@ -44,11 +45,10 @@ def open_universe(spark: SparkSession, path: str) -> DataFrame:
 def open_table(spark: SparkSession, name: str, jdbc_options: Mapping[str, str] | None = None) -> DataFrame:
     """A table of any schema: in Parquet, in the catalog or, given Spark's JDBC options, in a database.
 
-    Only the columns that a job selects are fetched. Give a large database table a ``partitionColumn``,
-    or it is read by a single task.
+    Only the columns that a job selects are fetched, and a database table is read in parallel ranges.
     """
     if jdbc_options:
-        return spark.read.load(format="jdbc", dbtable=name, **jdbc_options)
+        return read_database_table(spark, name, jdbc_options)
     return spark.read.parquet(name) if is_parquet(name) else spark.table(name)
 
 
