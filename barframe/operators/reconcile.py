@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from barframe.functions.text import named, require_unused, strip
 from barframe.operators.keyed import balanced_join, repeat_rows
+from barframe.scratch import materialize
 
 TABLE_SIDE = "table"
 FILE_SIDE = "file"
 
+# Digests spare most of the shuffle while there are several times more buckets than differences.
+DIGEST_BUCKETS = 1 << 16
+
 Difference = Literal["unique", "distinct", "all"]
 
 # The text that a traced row must have in each of some columns.
@@ -28,13 +32,33 @@ def as_trimmed_text(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
     return rows.select(*(strip(named(name).cast("string")).alias(name) for name in columns or rows.columns))
 
 
+def in_differing_buckets(table: DataFrame, file: DataFrame, buckets: int = DIGEST_BUCKETS) -> list[DataFrame]:
+    """Both sides without the hash buckets in which they hold the same rows equally often.
+
+    Every row adds two hashes to its bucket's sums, or subtracts them if it is the file's, so neither order nor
+    partitioning matters. Tasks shuffle only those sums, and at most ``buckets`` numbers are broadcast. The chance
+    that a differing bucket passes as equal is about one in 2 ** 64 at most. Both sides are read twice.
+    """
+    both = _stacked(table, file)
+    # Spark's hash skips a null, so each value is followed by whether it is one.
+    values = [part for name in table.columns for part in (named(name), named(name).isNull())]
+    bucket, sign = F.pmod(F.xxhash64(*values), F.lit(buckets)), F.when(F.col("_in_table"), 1).otherwise(-1)
+    hashes = (F.xxhash64(F.lit(seed), *values) for seed in range(2))
+    halves = (half for whole in hashes for half in (F.shiftright(whole, 32), whole.bitwiseAND(2**32 - 1)))
+    cancels = reduce(and_, (F.try_sum(sign * half).eqNullSafe(0) for half in halves))
+    verdicts = both.groupBy(bucket.alias("_bucket")).agg(cancels.alias("is_equal"))
+    differing = F.broadcast(materialize(verdicts.where(~F.col("is_equal")).select("_bucket")))
+    suspects = both.join(differing, bucket == F.col("_bucket"), "left_semi")
+    return [suspects.where(F.col("_in_table") == in_table).drop("_in_table") for in_table in (True, False)]
+
+
 def table_minus_file(table: DataFrame, file: DataFrame, mode: Difference = "unique") -> DataFrame:
     """The table rows that the file lacks.
 
     ``unique`` reports only rows that the table holds exactly once, ``distinct`` reports each such
     row once however often it occurs, and ``all`` reports every copy beyond those in the file.
     """
-    counted = _count_occurrences(table, file).withColumn("_reported", _reported_copies(mode))
+    counted = _count_occurrences(*in_differing_buckets(table, file)).withColumn("_reported", _reported_copies(mode))
     missing = repeat_rows(counted, "_reported") if mode == "all" else counted.where(F.col("_reported") > 0)
     return missing.select(*map(named, table.columns))
 
@@ -48,7 +72,7 @@ def count_differences(table: DataFrame, file: DataFrame, prefix: str = "") -> Da
         "table_surplus": _reported_copies("all"),
         "verdict": F.when(in_file == 0, "table_only").when(in_table == 0, "file_only").otherwise("count_differs"),
     }
-    differing = _count_occurrences(table, file).where(in_table != in_file)
+    differing = _count_occurrences(*in_differing_buckets(table, file)).where(in_table != in_file)
     return differing.select(*map(named, table.columns), *_added(table, prefix, **findings))
 
 
@@ -96,15 +120,18 @@ def profile_columns(sides: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (_profile(side, rows) for side, rows in sides.items()))
 
 
+def _stacked(table: DataFrame, file: DataFrame) -> DataFrame:
+    require_unused(table.columns, ["_in_table", "_bucket", "_table_count", "_file_count", "_reported"])
+    return table.withColumn("_in_table", F.lit(True)).unionByName(file.withColumn("_in_table", F.lit(False)))
+
+
 def _count_occurrences(table: DataFrame, file: DataFrame) -> DataFrame:
     """Each distinct row of either side with its ``_table_count`` and ``_file_count``; null equals null.
 
     One aggregation does the comparison, so copies of a row are added up before the shuffle.
     """
-    require_unused(table.columns, ["_in_table", "_table_count", "_file_count", "_reported"])
     in_table = F.col("_in_table")
-    both = table.withColumn("_in_table", F.lit(True)).unionByName(file.withColumn("_in_table", F.lit(False)))
-    return both.groupBy(*map(named, table.columns)).agg(
+    return _stacked(table, file).groupBy(*map(named, table.columns)).agg(
         F.count_if(in_table).alias("_table_count"), F.count_if(~in_table).alias("_file_count")
     )
 

@@ -7,7 +7,7 @@ from barframe.jobs.rejects import set_aside
 from barframe.operators.reconcile import as_trimmed_text, count_differences, drill_down, table_minus_file
 from barframe.plans.inputs import table
 from barframe.schemas import LEDGER_TABLE
-from barframe.scratch import materialize, scratch_folder
+from barframe.scratch import scratch_folder
 from barframe.sources.delimited import FileFormat, parse_records, split_records
 
 _FORMAT = FileFormat()
@@ -48,7 +48,7 @@ def reconcile_surplus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides' rows for every entry that has an unmatched row."""
-    in_table, in_files = _table_side(spark, data_dir), materialize(_file_side(spark, data_dir))
+    in_table, in_files = _table_side(spark, data_dir), _file_side(spark, data_dir)
     return drill_down(in_table, in_files, table_minus_file(in_table, in_files).select("entry_ref").dropna())
 
 
@@ -57,7 +57,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_records(_records(spark, data_dir), _COLUMNS, _FORMAT).accepted.select(_COLUMNS)
+    return parse_records(_records(spark, data_dir), _COLUMNS, _FORMAT, eager=True).accepted.select(_COLUMNS)
 
 
 def _table_side(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,16 @@ def pieces_of(size_bytes: int) -> dict[str, str]:
 
 def rows_scanned(spark: SparkSession, log_folder: Path, work: Callable[[], object]) -> int:
     """How many rows the tasks of some work read from files, by an event log in a new folder."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, log_folder, work))
+
+
+def rows_shuffled(tasks: Iterable[dict]) -> int:
+    """How many rows the tasks of ``task_metrics`` wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, log_folder: Path, work: Callable[[], object]) -> list[dict]:
+    """The metrics of every task of some work, from an event log in a new folder."""
     log_folder.mkdir()
     java, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -130,7 +140,7 @@ def rows_scanned(spark: SparkSession, log_folder: Path, work: Callable[[], objec
         context.removeSparkListener(listener)
         listener.stop()
     events = map(json.loads, (log_folder / "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def largest_share(rows: DataFrame) -> float:

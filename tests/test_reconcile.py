@@ -4,12 +4,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from barframe.jobs.reconcile import reconcile_table
 from barframe.operators import reconcile
 from barframe.sources.delimited import FileFormat, read_records
 from barframe.sources.tables import VersionedTable
-from tests.samples import frame, tuples
+from tests.samples import frame, rows_shuffled, task_metrics, tuples
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +33,21 @@ def test_counted_differences_go_both_ways(sides):
     ]
 
 
+def test_digests_notice_moved_nulls_and_pairs_of_copies(spark):
+    table = frame(spark, "a string, b string", [("x", None), ("twice", ""), ("twice", ""), ("ab", "c"), ("same", None)])
+    file = frame(spark, "a string, b string", [(None, "x"), ("a", "bc"), ("same", None)])
+    assert [rows.count() for rows in reconcile.in_differing_buckets(table, file)] == [4, 2]
+
+
+def test_only_the_rows_of_differing_buckets_are_shuffled(spark, tmp_path):
+    rows = 1_000_000
+    table = spark.range(rows, numPartitions=1).select(F.col("id").cast("string"))
+    file, found = table.where(~F.col("id").isin("7", "99")), []
+    tasks = task_metrics(spark, tmp_path / "log", lambda: found.extend(tuples(reconcile.table_minus_file(table, file))))
+    assert found == [("7",), ("99",)]
+    assert rows_shuffled(tasks) < 2 * reconcile.DIGEST_BUCKETS + 200 < rows / 5
+
+
 def test_a_drill_down_shows_each_row_as_often_as_it_occurs(spark, sides):
     wanted = frame(spark, "`a.b` string", [("e",), ("e",)])
     assert tuples(reconcile.drill_down(*sides, wanted), "side") == [("file",), ("table",), ("table",)]
