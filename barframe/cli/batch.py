@@ -1,5 +1,6 @@
 """Commands for the batch jobs and the ready-made queries."""
 
+import datetime as dt
 import logging
 from argparse import BooleanOptionalAction, Namespace
 from dataclasses import fields
@@ -11,12 +12,13 @@ from barframe import schemas
 from barframe.cli import options
 from barframe.cli.options import EXPORTS, FIRST_HISTORY, HISTORY, OUTPUT, RUN_DATE, TICKERS, Command, option
 from barframe.jobs import backtests, baskets, history, logs, reports
+from barframe.jobs.catch_up import DailyRuns
 from barframe.jobs.daily import run_daily
 from barframe.jobs.dimensions import convert_dimension
 from barframe.jobs.downloads import take_download_inventory
 from barframe.jobs.reconcile import reconcile_table
 from barframe.jobs.rejects import set_aside
-from barframe.operators.audits import missed_sessions
+from barframe.operators.audits import adjustment_stretches, missed_sessions
 from barframe.operators.commentary import configured_model
 from barframe.operators.history import merge_copies
 from barframe.plans.catalog import all_queries
@@ -70,6 +72,14 @@ def refetch_plan(spark: SparkSession, args: Namespace) -> None:
     _preview(publish(gaps, f"{args.output}/refetch_plan"))
 
 
+def adjustment_audit(spark: SparkSession, args: Namespace) -> None:
+    """Find the stretches of stored closes that splits or dividends have rescaled, by a full download."""
+    exports = locations.open_exports(spark, args.exports, vendor.FULL_SPAN)
+    reloaded = history.reload_history(exports, locations.open_universe(spark, args.tickers), f"{args.output}/reloaded")
+    stretches = adjustment_stretches(locations.open_histories(spark, args.history), reloaded)
+    _preview(publish(stretches, f"{args.output}/adjustment_audit").where(F.col("verdict") != "agrees"))
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert the day's vendor files into the history."""
     exports = locations.open_exports(spark, args.exports, vendor.DAILY_SPAN)
@@ -90,6 +100,14 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     _preview(run_daily(_current_bars(spark, args), exports, universe, args.run_date, args.output, shared))
 
 
+def catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Make missed daily runs in order, each on what had been fetched by its date, or resume them after a stop."""
+    delta = spark.read.schema(schemas.PRICE_DELTA).parquet(args.delta)
+    universe = locations.open_universe(spark, args.tickers)
+    runs = DailyRuns(spark, args.output, logs.Logs.in_folder(spark, args.logs or args.output))
+    _preview(publish(runs.catch_up(given_bars(spark, args), delta, universe, args.run_dates), f"{args.output}/report"))
+
+
 def daily_baskets(spark: SparkSession, args: Namespace) -> None:
     """Run the day for all baskets in one job, each on its own history, and update the logs that they share."""
     # Stored bars get the lowest row id, so a given history only adds baskets and bars that are not there yet.
@@ -201,6 +219,15 @@ def _preview(rows: DataFrame) -> None:
 
 COMMANDS = (
     Command(daily, FIRST_HISTORY, EXPORTS, TICKERS, RUN_DATE, options.SHARED_LOGS, OUTPUT),
+    Command(
+        catch_up,
+        FIRST_HISTORY,
+        option("--delta", "Parquet table of fetched rows"),
+        option("--run-dates", "yyyy-mm-dd of each run", nargs="+", type=dt.date.fromisoformat),
+        TICKERS,
+        options.SHARED_LOGS,
+        OUTPUT,
+    ),
     Command(
         daily_baskets,
         option("--history", "Parquet table of the baskets' histories, for bars that the output lacks", default=None),
@@ -218,6 +245,7 @@ COMMANDS = (
     ),
     Command(inventory, option("--downloads", "folder with vendor files at any depth"), TICKERS, OUTPUT),
     Command(refetch_plan, HISTORY, TICKERS, OUTPUT),
+    Command(adjustment_audit, HISTORY, EXPORTS, TICKERS, OUTPUT),
     Command(merge, FIRST_HISTORY, EXPORTS, OUTPUT),
     Command(reload, EXPORTS, TICKERS, OUTPUT),
     Command(backfill, HISTORY, OUTPUT),

@@ -79,11 +79,11 @@ def macd(
     """``ema<fast>`` and ``ema<slow>`` of the close, their difference ``macd`` and its average ``macd_signal``."""
     fast, slow, signal = spans
     lines = [
-        exponential_average(name, _resumed(name, F.col("close_price"), series, resume_on), weight_of_span(span), series)
+        exponential_average(name, resumed(name, F.col("close_price"), series, resume_on), weight_of_span(span), series)
         for name, span in ((f"ema{fast}", fast), (f"ema{slow}", slow))
     ]
     difference, weight = finite(F.col(f"ema{fast}") - F.col(f"ema{slow}")), weight_of_span(signal)
-    weighted = _resumed("macd_signal", weight * difference, series, resume_on)
+    weighted = resumed("macd_signal", weight * difference, series, resume_on)
     signal_line = average_from_zero("macd_signal", weighted, weight, series)
     return side_by_side(*lines) + side_by_side([{"macd": difference}], signal_line)
 
@@ -96,10 +96,10 @@ def rsi(length: int = RSI_BARS, series: Series = BY_TICKER, resume_on: str | Non
     change, gain, loss = F.col("_change"), F.col("average_gain"), F.col("average_loss")
     moves = {"average_gain": (F.abs(change) + change) / 2, "average_loss": (F.abs(change) - change) / 2}
     averages = [
-        exponential_average(name, _resumed(name, move, series, resume_on), 1 / length, series)
+        exponential_average(name, resumed(name, move, series, resume_on), 1 / length, series)
         for name, move in moves.items()
     ]
-    counted = _resumed("changes_seen", change.isNotNull().cast("long"), series, resume_on)
+    counted = resumed("changes_seen", change.isNotNull().cast("long"), series, resume_on)
     changes = [_close_change(series), {"changes_seen": F.sum(counted).over(series.so_far)}]
     index = F.when(F.col("changes_seen") >= length, finite(percent(gain, gain + loss)))
     return [*side_by_side(changes, *averages), {"rsi": index}]
@@ -153,7 +153,12 @@ def cci(length: int = CCI_BARS, series: Series = BY_TICKER) -> Layers:
     ]
 
 
-def obv(start: Literal["volume", "zero"] = "volume", name: str = "obv", series: Series = BY_TICKER) -> Layers:
+def obv(
+    start: Literal["volume", "zero"] = "volume",
+    name: str = "obv",
+    series: Series = BY_TICKER,
+    resume_on: str | None = None,
+) -> Layers:
     """On-balance volume, the running total of volume signed by the close's direction, and ``<name>_rising``.
 
     It starts at the first bar's volume or at zero. Once a volume that counts is missing, the total
@@ -162,6 +167,7 @@ def obv(start: Literal["volume", "zero"] = "volume", name: str = "obv", series:
     change, volume = F.col("_change"), F.col("volume")
     step = F.when(change > 0, volume).when(change < 0, F.try_subtract(F.lit(0), volume)).otherwise(0)
     signed = F.when(F.col("_is_first"), {"volume": volume, "zero": 0}[start]).otherwise(step)
+    signed = resumed(name, signed, series, resume_on, before=0)
     is_known = F.count_if(signed.isNull()).over(series.so_far) == 0
     return [
         {**_close_change(series), "_is_first": series.previous(series.date).isNull()},
@@ -170,16 +176,16 @@ def obv(start: Literal["volume", "zero"] = "volume", name: str = "obv", series:
     ]
 
 
-def ad_line(series: Series = BY_TICKER) -> Layers:
+def ad_line(series: Series = BY_TICKER, resume_on: str | None = None) -> Layers:
     """``ad_line``: running volume, weighted from -1 for a close at the low to 1 for one at the high.
 
-    A bar without a range adds nothing. A missing volume blanks its own row only.
+    A bar without a range adds nothing. A missing volume blanks its own row only, and not ``ad_total``.
     """
     high, low, close, volume = map(F.col, ("high_price", "low_price", "close_price", "volume"))
     weight = F.coalesce(F.try_divide((close - low) - (high - close), high - low), F.lit(0.0))
     return [
-        {"_ad_total": F.sum(weight * volume).over(series.so_far)},
-        {"ad_line": F.when(volume.isNotNull(), finite(F.col("_ad_total")))},
+        {"ad_total": F.sum(resumed("ad_total", weight * volume, series, resume_on)).over(series.so_far)},
+        {"ad_line": F.when(volume.isNotNull(), finite(F.col("ad_total")))},
     ]
 
 
@@ -221,9 +227,9 @@ def _close_change(series: Series) -> dict[str, Column]:
     return {"_change": F.col("close_price") - series.previous("close_price")}
 
 
-def _resumed(state: str, values: Column, series: Series, resume_on: str | None) -> Column:
+def resumed(state: str, values: Column, series: Series, resume_on: str | None, before: int | None = None) -> Column:
     """The input that makes a running value start from its saved ``state`` on the bar of ``resume_on``."""
     if resume_on is None:
         return values
     date, start = F.col(series.date), F.col(resume_on)
-    return F.when(date < start, None).when(date == start, F.col(state)).otherwise(values)
+    return F.when(date < start, before).when(date == start, F.col(state)).otherwise(values)

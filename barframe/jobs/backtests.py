@@ -5,31 +5,26 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barframe.jobs.history import reload_history, validate_delta, write_history
+from barframe.jobs.history import reload_history, write_history
+from barframe.jobs.staging import DEFAULT_PREFIX, stage_tables
 from barframe.operators import backtest, screens
-from barframe.operators.history import restrict_to_universe, upsert_bars
+from barframe.operators.history import restrict_to_universe
 from barframe.operators.replay import replay_screen
-from barframe.schemas import BARS
-from barframe.sources.tables import CatalogTable, publish
+from barframe.sources.tables import publish
 
 logger = logging.getLogger(__name__)
 
 
 def run_staged_refresh(
-    stored: DataFrame, delta: DataFrame, universe: DataFrame, output: str, table_prefix: str = "barframe_staged"
+    stored: DataFrame, delta: DataFrame, universe: DataFrame, output: str, table_prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Upsert through catalog tables and report the yearly backtest of the tickers now shortlisted.
 
     The inputs stay open to SQL as ``<table_prefix>_history`` and ``<table_prefix>_delta``.
     """
-
-    def stage(rows: DataFrame, name: str) -> DataFrame:
-        return CatalogTable(rows.sparkSession, f"{table_prefix}_{name}", f"{output}/staged_{name}").replace(rows)
-
-    staged_history = stage(stored.select(BARS.names), "history")
-    staged_delta = stage(validate_delta(delta, output), "delta")
-    history = write_history(upsert_bars(staged_history, staged_delta), output)
-    tickers = staged_history.select("ticker").union(staged_delta.select("ticker")).distinct()
+    staged = stage_tables(stored, delta, output, table_prefix)
+    history = write_history(staged.merged(), output)
+    tickers = staged.history.select("ticker").union(staged.delta.select("ticker")).distinct()
     logger.info("The history holds %d tickers", tickers.count())
 
     tested = backtest.backtest_bars(restrict_to_universe(history, universe))

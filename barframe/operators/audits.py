@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from barframe.functions.series import BY_BASKET_AND_TICKER, Series
 from barframe.functions.sessions import Sessions
-from barframe.operators.history import DELTA_ORDER, pair_with_fetches, restrict_to_universe, with_finite_prices
+from barframe.operators.history import (
+    DELTA_ORDER,
+    merge_copies,
+    pair_with_fetches,
+    restrict_to_universe,
+    with_finite_prices,
+)
 from barframe.operators.keyed import balanced_join
 from barframe.schemas import BAR_KEY, BAR_VALUES, PRICES
 from barframe.scratch import materialize
@@ -166,3 +172,26 @@ def _copied_bars(rows: DataFrame) -> DataFrame:
         disagree.alias("is_disputed"),
     )
     return bars.where(F.col("count") > 1)
+
+
+def adjustment_stretches(history: DataFrame, reloaded: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """Each basket's series in stretches over which the ``reloaded`` close is a steady ``factor`` of the stored one.
+
+    A split or dividend rescales all earlier closes, which no short fetch repairs. A stretch ends where the ratio
+    moves by more than the relative ``tolerance``. Its ``verdict`` is ``agrees``, ``rescaled`` or, for one odd
+    close, ``single_bar``. Dates without two positive closes are passed over and end no stretch.
+    """
+    series, ratio, factor = BY_BASKET_AND_TICKER, F.col("ratio"), F.col("factor")
+    stored = merge_copies(history, (*series.keys, series.date)).where(F.col("close_price") > 0)
+    adjusted = reloaded.where(F.col("close_price") > 0).select(*BAR_KEY, F.col("close_price").alias("adjusted"))
+    pairs = stored.join(adjusted, list(BAR_KEY)).withColumn("ratio", F.col("adjusted") / F.col("close_price"))
+    moves = F.abs(ratio - series.previous(ratio)) > tolerance * series.previous(ratio)
+    numbered = pairs.withColumn("moves", moves).withColumn("stretch", F.count_if("moves").over(series.so_far))
+    stretches = numbered.groupBy(*series.keys, "stretch").agg(
+        F.min("bar_date").alias("first_date"),
+        F.max("bar_date").alias("last_date"),
+        F.count("*").alias("paired_bars"),
+        F.avg(ratio).alias("factor"),
+    )
+    verdict = F.when(F.abs(factor - 1) <= tolerance, "agrees").when(F.col("paired_bars") == 1, "single_bar")
+    return stretches.drop("stretch").withColumn("verdict", verdict.otherwise("rescaled"))

@@ -6,16 +6,17 @@ opportunity, and overstates what a trade would have earned.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.functions import indicators
 from barframe.functions.layers import Layers, calculate
-from barframe.functions.numbers import all_present, percent, percent_change
+from barframe.functions.numbers import above, all_present, percent, percent_change
 from barframe.functions.series import BY_TICKER, Series
 from barframe.operators.screens import is_pick, latest_mark, with_latest_tier, with_tiers
 from barframe.rules import HOLDING_DAYS, STANDARD_RULES, MomentumRules
 
+TALLY_COLUMNS = ("picks", "wins", "losses", "won_pct", "lost_pct")
 PICK_METRIC_COLUMNS = (
     "total_picks",
     "winning_picks",
@@ -34,21 +35,28 @@ def backtest_bars(
     rules: MomentumRules = STANDARD_RULES,
     holding_days: int = HOLDING_DAYS,
     series: Series = BY_TICKER,
+    resume_on: str | None = None,
 ) -> DataFrame:
     """Plain bars with their tier, outcome, ``is_latest`` and ``start_date``, plus any ``extra`` calculations.
 
     ``start_date`` ends the ticker's warm-up: it is the first date with every indicator present, and
-    null before. The longest moving average is present exactly when its window is complete, which is
-    far cheaper to test than the average is to compute.
+    null before. ``resume_on`` is as for ``momentum``; its bar must also carry the ``start_date``, and
+    all bars must already have the ``long_window``.
     """
-    long_window = [{"has_long_average": series.has_last(max(indicators.SMA_BARS), F.col("close_price"))}]
-    oscillators = (indicators.momentum(series), indicators.mfi(series=series))
-    calculations = (*oscillators, long_window, latest_mark(series), forward_peak(holding_days, series))
+    oscillators = (indicators.momentum(series, resume_on), indicators.mfi(series=series))
+    warm_up = [] if resume_on else long_window(series)
+    calculations = (*oscillators, warm_up, latest_mark(series), forward_peak(holding_days, series))
     is_ready = F.col("has_long_average") & all_present("rsi", "mfi", "macd", "williams_r", "cci")
-    start_date = F.min(F.when(is_ready, F.col("bar_date"))).over(series.so_far)
+    ready_on = indicators.resumed("start_date", F.when(is_ready, F.col("bar_date")), series, resume_on)
+    start_date = F.min(ready_on).over(series.so_far)
     return with_tiers(calculate(bars, *calculations, *extra).withColumn("start_date", start_date), rules, series)
 
 
+def long_window(series: Series = BY_TICKER) -> Layers:
+    """``has_long_average``: whether the longest moving average is present. That is far cheaper than its value."""
+    return [{"has_long_average": series.has_last(max(indicators.SMA_BARS), F.col("close_price"))}]
+
+
 def after_warmup() -> Column:
     """Whether a bar lies strictly after its ticker's ``start_date``."""
     return F.col("bar_date") > F.col("start_date")
@@ -78,8 +86,8 @@ def past_picks(tested: DataFrame) -> DataFrame:
     return tested.where(is_pick() & after_warmup()).withColumn("pick_year", F.year("bar_date"))
 
 
-def tally_outcomes(picks: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Counts and sums of the picks' returns per key. Tallies can be regrouped; means cannot."""
+def tally_outcomes(picks: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
+    """The ``TALLY_COLUMNS`` per key, plus any ``extra`` aggregates. Tallies can be regrouped; means cannot."""
     outcome = F.col("peak_return_pct")
     return picks.groupBy(*keys).agg(
         F.count("*").alias("picks"),
@@ -87,6 +95,7 @@ def tally_outcomes(picks: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
         F.count_if(outcome <= 0).alias("losses"),
         F.sum(F.when(outcome > 0, outcome).otherwise(0.0)).alias("won_pct"),
         F.sum(F.when(outcome <= 0, outcome).otherwise(0.0)).alias("lost_pct"),
+        *extra,
     )
 
 
@@ -95,7 +104,7 @@ def pick_metrics() -> list[Column]:
 
     A pick without an outcome counts in the total only, so the two rates may add up to under 100.
     """
-    picks, wins, losses, won, lost = map(F.sum, ("picks", "wins", "losses", "won_pct", "lost_pct"))
+    picks, wins, losses, won, lost = map(F.sum, TALLY_COLUMNS)
     metrics = (
         picks,
         wins,
@@ -134,3 +143,28 @@ def performance_by_tier_and_ticker(picks: DataFrame) -> DataFrame:
         .agg(grouped_by.alias("grouped_by"), *pick_metrics())
         .select("grouped_by", "ticker", "tier", *PICK_METRIC_COLUMNS)
     )
+
+
+def edge_over_market(tested: DataFrame) -> DataFrame:
+    """Each tier's win rate and mean return by year, beside those of all warmed-up tickers on the same days.
+
+    A day's market counts once for each of the tier's bars, so the two differ only by what the tier selects.
+    Bars without an outcome are left out. Bars are tallied first, so the window sees one row for each tier.
+    """
+    scored = tested.where(after_warmup() & F.col("peak_return_pct").isNotNull())
+    bars, wins, returns = F.col("picks"), F.col("wins"), F.col("won_pct") + F.col("lost_pct")
+    day = Window.partitionBy("bar_date")
+    market = {
+        "market_wins": percent(F.sum(wins).over(day), F.sum(bars).over(day)),
+        "market_return": F.sum(returns).over(day) / F.sum(bars).over(day),
+    }
+    compared = tally_outcomes(scored, ("bar_date", "tier")).withColumns(market)
+    return compared.groupBy("tier", F.year("bar_date").alias("pick_year")).agg(
+        F.sum(bars).alias("scored_bars"),
+        F.count("*").alias("sessions"),
+        percent(F.sum(wins), F.sum(bars)).alias("win_rate_pct"),
+        (F.sum(bars * F.col("market_wins")) / F.sum(bars)).alias("market_win_rate_pct"),
+        (F.sum(returns) / F.sum(bars)).alias("avg_return_pct"),
+        (F.sum(bars * F.col("market_return")) / F.sum(bars)).alias("market_return_pct"),
+        F.count_if(above(returns / bars, F.col("market_return"))).alias("sessions_ahead"),
+    )

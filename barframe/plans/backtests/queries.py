@@ -34,6 +34,11 @@ def pick_performance_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.yearly_performance(_picks(spark, data_dir))
 
 
+def tier_edge_over_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each tier beat picking at random: its yearly outcomes beside the market's on the same days."""
+    return backtest.edge_over_market(_tested(spark, data_dir))
+
+
 def shortlist_pick_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly pick record of the tickers now on the shortlist."""
     return backtest.shortlist_pick_record(_tested(spark, data_dir))

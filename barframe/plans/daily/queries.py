@@ -4,13 +4,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barframe.functions.indicators import INDICATORS, all_indicators
+from barframe.functions.layers import calculate
 from barframe.jobs.backtests import run_calendar_backtest, run_calendar_report, run_staged_refresh
 from barframe.jobs.baskets import run_baskets
+from barframe.jobs.catch_up import DailyRuns
 from barframe.jobs.daily import run_daily
 from barframe.jobs.logs import Logs, backfill_tier_log, import_log, record_latest_bars, record_metrics
+from barframe.jobs.staging import stage_tables
 from barframe.operators import screens, triggers
 from barframe.operators.history import restrict_to_universe, upsert_bars
 from barframe.plans.inputs import DEFAULT_RUN_DATE, stored_bars, table
+from barframe.schemas import BARS
 from barframe.scratch import scratch_folder
 from barframe.sources import vendor
 from barframe.sources.json_logs import INDICATOR_RECORDS
@@ -32,17 +37,30 @@ def multi_basket_refresh(spark: SparkSession, data_dir: str, run_date: dt.date =
     return run_baskets(histories, deltas, members, run_date, output, _all_logs(spark, data_dir, output))
 
 
+def daily_run_catch_up(
+    spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, missed_days: int = 3
+) -> DataFrame:
+    """Each listed ticker's tier and record as a day's run, and each of the missed runs before it, finds them."""
+    output, days = scratch_folder(spark), [run_date - dt.timedelta(days=back) for back in range(missed_days + 1)]
+    delta, members = table(spark, data_dir, "price_delta"), table(spark, data_dir, "basket_members")
+    runs = DailyRuns(spark, output, _all_logs(spark, data_dir, output))
+    return runs.catch_up(stored_bars(spark, data_dir), delta, members, days)
+
+
 def daily_tier_log_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier log after each followed ticker's latest tier has been recorded."""
     latest = screens.latest_bars(screens.tier_bars(_followed_bars(spark, data_dir), screens.latest_mark()))
-    return record_latest_bars(_stored_logs(spark, data_dir, scratch_folder(spark)).tiers, latest)
+    log = _stored_logs(spark, data_dir, scratch_folder(spark)).tiers
+    record_latest_bars(log, latest)
+    return log.read()
 
 
 def daily_backtest_log_update(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The backtest log after the run's pick and signal metrics have been recorded."""
     triggered = triggers.trigger_bars(_followed_bars(spark, data_dir))
     log = _stored_logs(spark, data_dir, scratch_folder(spark)).backtests
-    return record_metrics(log, triggers.measure_run(triggered), table(spark, data_dir, "basket_members"), run_date)
+    record_metrics(log, triggers.measure_run(triggered), table(spark, data_dir, "basket_members"), run_date)
+    return log.read()
 
 
 def backfill_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +75,13 @@ def staged_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_staged_refresh(stored_bars(spark, data_dir), delta, members, scratch_folder(spark))
 
 
+def staged_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All indicators on the upserted bars, straight from the buckets of the staged history."""
+    delta = table(spark, data_dir, "price_delta")
+    staged = stage_tables(stored_bars(spark, data_dir), delta, scratch_folder(spark), "barframe_indicator_input")
+    return calculate(staged.merged(), all_indicators()).select(*BARS.names, *INDICATORS)
+
+
 def calendar_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common-calendar backtest of the history reloaded from vendor files."""
     exports, members = table(spark, data_dir, "vendor_exports"), table(spark, data_dir, "basket_members")

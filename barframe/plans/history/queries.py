@@ -84,3 +84,8 @@ def delta_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of sessions on which a followed ticker has no close, and the download that would reach them."""
     return audits.missed_sessions(stored_bars(spark, data_dir), table(spark, data_dir, "basket_members"))
+
+
+def price_adjustment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of each basket's stored closes that agree with the full reload, or have been rescaled since."""
+    return audits.adjustment_stretches(table(spark, data_dir, "price_history"), full_history_reload(spark, data_dir))

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One indicator query generates about as many classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A log has a folder for each date, and a task of its own would cost more than listing one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.ui.enabled": "false",
 }
 

@@ -6,8 +6,9 @@ names it. Nothing is ever deleted or renamed.
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -15,11 +16,21 @@ from barframe.sources import filesystem
 
 _WITHDRAWN = "withdrawn-"
 
+Outcome = TypeVar("Outcome")
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer has committed since this one read the table."""
 
 
+def retrying(attempt: Callable[[], Outcome], attempts: int = 10) -> Outcome:
+    """Run a step that reads and then writes a table, starting over whenever another writer comes between."""
+    for _ in range(attempts - 1):
+        with suppress(ConcurrentWriteError):
+            return attempt()
+    return attempt()
+
+
 class Commits:
     """The finished writes under one root folder, numbered separately for each kind."""
 

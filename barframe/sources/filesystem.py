@@ -1,6 +1,7 @@
 """The few file-system calls that Spark's Python API lacks, for any store that Hadoop can reach."""
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -40,6 +41,20 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     store.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, failing if there already is one."""
+    store, location = _locate(spark, path)
+    with closing(store.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    store, location = _locate(spark, path)
+    with closing(store.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 class TemporaryFolder:
     """A folder with a fresh name in ``parent``, removed at the latest when the application ends.
 

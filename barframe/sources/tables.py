@@ -1,15 +1,17 @@
 """Tables that batch jobs replace as a whole. A reader sees the old rows or the new ones, never a mix."""
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
-from contextlib import suppress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barframe.functions.text import quoted
+from barframe.functions.text import named, quoted
 from barframe.sources import filesystem
-from barframe.sources.commits import Commits, ConcurrentWriteError
+from barframe.sources.commits import Commits, retrying
 
 _VERSION = "version"
 
@@ -41,45 +43,66 @@ class VersionedTable:
         self._partition_by = list(partition_by)
         self._commits = Commits(spark, path)
         self._version_read: int | None = None
+        self._folder_read: str | None = None
 
     def versions(self) -> list[str]:
         """The folders of all finished versions, oldest first."""
         return list(self._commits.folders(_VERSION).values())
 
     def expired_versions(self, keep: int) -> list[str]:
-        """The folders that still exist beyond the newest ``keep`` versions. They are safe to delete."""
+        """The folders that still exist, but that none of the newest ``keep`` versions uses. They are safe to delete."""
         if keep < 1:
             raise ValueError("the current version must be kept")
-        return [folder for folder in self.versions()[:-keep] if filesystem.exists(self.spark, folder)]
+        versions = self.versions()
+        parts = (part for version in versions[-keep:] for part in self._parts_of(version) or ())
+        in_use = {f"{self.path}/{part.partition('/')[0]}" for part in parts}
+        return [folder for folder in versions[:-keep] if folder not in in_use and filesystem.exists(self.spark, folder)]
 
     def read(self) -> DataFrame:
         """The current rows. A table with a declared schema that was never written is empty."""
-        versions = self._commits.folders(_VERSION)
-        self._version_read = max(versions, default=0)
-        if versions:
-            return self._load(versions[self._version_read], self.schema)
+        self._pin_version()
+        return self._read_version()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, which may derive from this table, its content and return them as stored."""
+        return self._load(self._commit(rows), self.schema or rows.schema)
+
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows by a function of them, starting over whenever another writer comes between."""
+        return retrying(lambda: self.replace(change(self.read())))
+
+    def _pin_version(self) -> str | None:
+        """Base the next write on the newest version, and give its folder if there is one."""
+        self._version_read, self._folder_read = max(self._commits.folders(_VERSION).items(), default=(0, None))
+        return self._folder_read
+
+    def _read_version(self) -> DataFrame:
+        if self._folder_read:
+            return self._load(self._folder_read, self.schema)
         if self._initial is not None:
             return self._initial
         if self.schema is None:
             raise FileNotFoundError(f"there is no table in {self.path}")
         return no_rows(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may derive from this table, its content and return them as stored."""
-        based_on = self._version_read
-        if based_on is None:
-            based_on = max(self._commits.folders(_VERSION), default=0)
-        with self._commits.writing(_VERSION, based_on + 1) as folder:
-            self._save(rows, folder)
-        self._version_read = based_on + 1
-        return self._load(folder, self.schema or rows.schema)
-
-    def update(self, change: Callable[[DataFrame], DataFrame], attempts: int = 10) -> DataFrame:
-        """Replace the rows by a function of them, starting over whenever another writer comes between."""
-        for _ in range(attempts - 1):
-            with suppress(ConcurrentWriteError):
-                return self.replace(change(self.read()))
-        return self.replace(change(self.read()))
+    def _commit(self, rows: DataFrame, **save_options: object) -> str:
+        if self._version_read is None:
+            self._pin_version()
+        with self._commits.writing(_VERSION, self._version_read + 1) as folder:
+            self._save(rows, folder, **save_options)
+        self._version_read, self._folder_read = self._version_read + 1, folder
+        return folder
+
+    def _parts_of(self, version: str) -> list[str] | None:
+        """The folders under ``path`` that make up a version; None if it is just its own folder."""
+        index = self._index_of(version)
+        return filesystem.read_text(self.spark, index).split() if filesystem.is_present(self.spark, index) else None
+
+    def _record_parts(self, version: str, parts: Sequence[str]) -> None:
+        filesystem.write_text(self.spark, self._index_of(version), "\n".join(parts))
+
+    def _index_of(self, version: str) -> str:
+        return f"{self.path}/_parts/{version.rpartition('/')[2]}"
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy=self._partition_by or None)
@@ -89,45 +112,79 @@ class VersionedTable:
         return reader.parquet(folder)
 
 
+class Bucketing(NamedTuple):
+    """Rows are dealt into ``count`` files by a hash of some ``columns``, and ``sorted_by`` others within each."""
+
+    count: int
+    columns: Sequence[str]
+    sorted_by: Sequence[str] = ()
+
+
 class CatalogTable(VersionedTable):
-    """An unpartitioned Parquet table in the catalog, replaced by pointing it at a new version in ``path``."""
+    """An unpartitioned Parquet table in the catalog, replaced by pointing it at a new version in ``path``.
+
+    ``bucketing`` is the layout with which it is created. A table that exists keeps its own.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, path: str):
+    def __init__(self, spark: SparkSession, name: str, path: str, bucketing: Bucketing | None = None):
         super().__init__(spark, filesystem.absolute(spark, path))
         self.name = name
+        self.bucketing = bucketing
 
     def read(self) -> DataFrame:
         """The table as the catalog has it."""
-        self._version_read = max(self._commits.folders(_VERSION), default=0)
+        self._pin_version()
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write a version and switch the table to it, creating the table or adding columns as needed."""
+        columns = {name: f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes}
         if not self.spark.catalog.tableExists(self.name):
-            schema = super().replace(rows).schema
-            return self.spark.catalog.createTable(self.name, self.versions()[-1], "parquet", schema)
-
-        self._check_can_hold(rows)
-        super().replace(rows)
-        known = self.read().columns
-        if added := [f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes if name not in known]:
-            self._alter(f"ADD COLUMNS ({', '.join(added)})")
-        self._alter("SET LOCATION :location", location=self.versions()[-1])
+            definition = f"({', '.join(columns.values())}) USING parquet {self._bucket_clause()} LOCATION :location"
+            self._run("CREATE", definition, location=self._commit(rows))
+            return self.read()
+
+        self.bucketing = self._checked_layout(rows)
+        location, known = self._commit(rows), self.read().columns
+        if added := [column for name, column in columns.items() if name not in known]:
+            self._run("ALTER", f"ADD COLUMNS ({', '.join(added)})")
+        self._run("ALTER", "SET LOCATION :location", location=location)
         self.spark.catalog.refreshTable(self.name)
         return self.read()
 
-    def _alter(self, change: str, **values: str) -> None:
-        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change}", args={"name": self.name, **values})
+    def _run(self, verb: str, rest: str, **values: str) -> None:
+        self.spark.sql(f"{verb} TABLE IDENTIFIER(:name) {rest}", args={"name": self.name, **values})
 
-    def _check_can_hold(self, rows: DataFrame) -> None:
-        description = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": self.name})
-        details = {row.col_name: row.data_type for row in description.collect()}
-        is_divided = "# Partition Information" in details or "Num Buckets" in details
-        if is_divided or details.get("Provider", "").lower() != "parquet":
+    def _bucket_clause(self) -> str:
+        if not self.bucketing:
+            return ""
+        count, *names = self.bucketing
+        columns, order = (", ".join(map(quoted, some)) for some in names)
+        return f"CLUSTERED BY ({columns}) {order and f'SORTED BY ({order})'} INTO {count:d} BUCKETS"
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        if not self.bucketing:
+            super()._save(rows, folder)
+            return
+        count, columns, order = self.bucketing
+        writer = rows.repartition(count, *map(named, columns)).write.bucketBy(count, *columns)
+        # Spark writes buckets only for a table. Dropping one that was given its folder leaves the files.
+        draft = f"barframe_draft_{uuid.uuid4().hex}"
+        (writer.sortBy(*order) if order else writer).saveAsTable(draft, "parquet", path=folder)
+        self.spark.sql(f"DROP TABLE {draft}")
+
+    def _checked_layout(self, rows: DataFrame) -> Bucketing | None:
+        """The existing table's bucketing, provided that it can hold the rows."""
+        description = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": self.name})
+        details = json.loads(description.first()[0])
+        if details.get("partition_columns") or details.get("provider", "").lower() != "parquet":
             raise ValueError(f"{self.name} is not a plain, unpartitioned Parquet table")
         types = dict(self.spark.table(self.name).dtypes)
         if clashes := [name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type]:
             raise ValueError(f"{self.name} has other types for {', '.join(clashes)}")
+        if "num_buckets" not in details:
+            return None
+        return Bucketing(int(details["num_buckets"]), details["bucket_columns"], details.get("sort_columns", ()))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

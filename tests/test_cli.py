@@ -138,6 +138,11 @@ def test_a_vendor_stream_loads_each_file_once_and_records_empty_ones(spark, tmp_
         ("calendar-backtest --exports {vendor_exports} --tickers {basket_members}", "calendar_metrics"),
         ("refetch-plan --history {price_history} --tickers {basket_members}", "refetch_plan"),
         ("daily-baskets --history {price_history} --delta {price_delta} --members {basket_members}", "latest_bars"),
+        ("catch-up --delta {price_delta} --tickers {basket_members} --run-dates 2025-06-27", "report"),
+        (
+            "adjustment-audit --history {price_history} --exports {vendor_exports} --tickers {basket_members}",
+            "adjustment_audit",
+        ),
         ("staged-refresh --delta {price_delta} --tickers {basket_members}", "shortlist_pick_metrics"),
         ("stream-history --history {price_history} --source {price_delta}*", "bars"),
         ("stream-tiers --source {price_delta}*", "tiers"),

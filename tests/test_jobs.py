@@ -30,7 +30,7 @@ def universe_of(spark, *tickers):
 
 
 def stored_lines(table):
-    parts = Path(table.versions()[-1]).glob("part-*")
+    parts = Path(table.versions()[-1]).rglob("part-*")
     return [line for part in parts for line in part.read_text().splitlines()]
 
 
@@ -137,7 +137,7 @@ def test_without_a_tier_log_there_is_no_briefing(spark, tmp_path):
 
 
 def test_the_daily_job_ends_up_the_same_after_stops(spark, finished_run, tmp_path, monkeypatch):
-    stops, commit = ["history", "indicator_log", "shortlist"], filesystem.create_empty_file
+    stops, commit = ["history", "standings", "indicator_log", "shortlist"], filesystem.create_empty_file
 
     def commit_or_stop(session, marker):
         if stops and f"/{stops[0]}/_commits/" in marker:

@@ -10,10 +10,20 @@ from barframe.operators.dimensions import Versioning, convert_to_type2, legacy_c
 from barframe.operators.holdings import newest_file_lines
 from barframe.operators.keyed import balanced_join, null_safe_join, repeat_rows, salted_join
 from barframe.operators.reconcile import drill_down
+from barframe.operators.standings import Standings
 from barframe.plans.catalog import all_queries
-from barframe.plans.inputs import stored_bars
+from barframe.plans.inputs import stored_bars, table
 from barframe.scratch import materialize
-from tests.samples import frame, largest_share, moment, rows_scanned, session_settings, tuples
+from tests.samples import (
+    frame,
+    largest_share,
+    moment,
+    rows_scanned,
+    rows_shuffled,
+    session_settings,
+    task_metrics,
+    tuples,
+)
 
 QUERIES = all_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -117,11 +127,22 @@ def test_the_replay_shuffles_nothing_after_its_stored_table(spark, small_data, c
     assert "Exchange" not in plan_of(QUERIES["asof_picks"](spark, small_data), capsys)
 
 
-def test_the_daily_series_come_from_the_one_pass_over_the_bars(spark, small_data, capsys):
-    series = analyse(stored_bars(spark, small_data), materialize).series
+def test_the_daily_series_come_from_the_one_pass_over_the_bars(spark, small_data, capsys, tmp_path):
+    bars = stored_bars(spark, small_data)
+    assert plan_of(Standings(charted=True).of(materialize(bars)), capsys).count("Exchange") == 1
+    series = analyse(bars, bars.limit(0), ["bar_date"], str(tmp_path)).series
     assert not re.search("Exchange|Window", plan_of(series, capsys))
 
 
+def test_the_staged_history_reaches_its_indicators_without_a_shuffle(spark, small_data, tmp_path):
+    staged = QUERIES["staged_indicator_table"](spark, small_data)
+    tasks = task_metrics(spark, tmp_path / "log", staged.collect)
+    assert rows_shuffled(tasks) <= 2 * table(spark, small_data, "price_delta").count() < staged.count() / 2
+    final_plan = staged._jdf.queryExecution().executedPlan().executedPlan().toString()
+    above_history, _, beside_history = final_plan.partition("barframe_indicator_input_history")
+    assert "Exchange" not in above_history and "Bucketed: true" in beside_history
+
+
 def test_adaptive_execution_can_split_a_hot_key_of_a_null_safe_join(spark, capsys):
     padding = F.when(F.col("key") == 0, F.sha2(F.col("id").cast("string"), 512))
     copies = skewed_rows(spark).withColumn("padding", padding)

@@ -10,7 +10,7 @@ from barframe.scratch import SHARED_FOLDER_SETTING, materialize, workspace
 from barframe.sources import filesystem
 from barframe.sources.commits import Commits, ConcurrentWriteError
 from barframe.sources.incremental import IncrementalTable
-from barframe.sources.tables import CatalogTable, VersionedTable
+from barframe.sources.tables import Bucketing, CatalogTable, VersionedTable
 from tests.samples import frame, tuples
 
 PAIRS = schema_of(key=LONG, value=TEXT)
@@ -90,6 +90,16 @@ def test_a_catalog_table_switches_at_once_and_may_gain_columns(spark, tmp_path):
         table.replace(table.read().withColumn("key", F.lit("text")))
 
 
+def test_a_catalog_table_keeps_the_buckets_that_it_was_created_with(spark, tmp_path):
+    rows = frame(spark, PAIRS, [(key, "a") for key in range(50)])
+    for count in (3, 5):
+        table = CatalogTable(spark, "bucketed", str(tmp_path), Bucketing(count, ["key"], ["key"]))
+        stored = table.replace(rows)
+        assert (table.bucketing.count, len(stored.inputFiles())) == (3, 3)
+        assert tuples(stored.where("key = 7")) == [(7, "a")] and stored.count() == 50
+    assert not spark.catalog.listTables(pattern="barframe_draft*")
+
+
 def test_a_partitioned_catalog_table_is_left_alone(spark, tmp_path):
     rows = frame(spark, PAIRS, [(1, "a")])
     rows.write.saveAsTable("divided", partitionBy="value")
