@@ -8,8 +8,9 @@ A log has one row per turn: ``conv_id``, the integer ``turn``, ``role`` and ``te
 - Turns go in the order of their numbers, which may have gaps. A null number comes first.
 - A repeated row counts once. Different messages under one number all stay, in the order of their hashes.
 - A null role is ``unknown`` and a null text is empty. A row without ``conv_id`` is in no conversation.
-- No task needs a whole conversation: a long one is handled in parts of ``turns_per_part`` messages,
-  however they are numbered.
+- No task needs a whole conversation: a long one is handled in parts of about ``turns_per_part`` messages,
+  however they are numbered. Parts are cut where a new exchange begins, so a reply stays with its prompt. Only an
+  exchange that is itself longer than a part can be divided.
 """
 
 import operator
@@ -53,7 +54,8 @@ def maximal_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART)
     Roles and texts are compared, not turn numbers. Of equal conversations the lowest ``conv_id`` stays.
     The columns are ``conv_id``, ``part`` and ``n_copies``, the number of such equal conversations.
     """
-    return _maximal(_in_parts(_turns(log), turns_per_part))
+    parts = _maximal(_in_parts(_turns(log), turns_per_part, ChatTemplate.trained_role))
+    return parts.select("conv_id", F.col("number").alias("part"), "n_copies")
 
 
 def format_conversations(
@@ -61,12 +63,12 @@ def format_conversations(
 ) -> DataFrame:
     """Render the maximal conversations: ``conv_id``, ``part``, ``n_copies``, ``n_turns``, ``text``, ``loss_spans``.
 
-    Part 0 holds the first ``turns_per_part`` messages, which is usually all of them; a conversation's
-    text is that of its parts in order. ``loss_spans`` gives the trained role's messages with their closing
-    markers, as ``start`` and exclusive ``end`` in code points. An empty log gives no rows.
+    A conversation's text is that of its ``n_parts`` parts in order, which is usually one, and ``turn_offset``
+    counts its messages before a part. ``loss_spans`` gives the trained role's messages with their closing
+    markers, as ``start`` and exclusive ``end`` in the part's code points. An empty log gives no rows.
     """
     messages = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("messages")
-    turns = _in_parts(_turns(log), turns_per_part)
+    turns = _in_parts(_turns(log), turns_per_part, template.trained_role)
     kept = turns.groupBy(*_PART).agg(messages).join(_maximal(turns), _PART)
 
     def render(message: Column) -> Column:
@@ -78,11 +80,14 @@ def format_conversations(
     rendered = kept.withColumn("messages", F.transform("messages", render))
     lines = F.transform("messages", lambda message: F.concat(message["head"], message["body"], F.lit("\n")))
     return rendered.select(
-        *_PART,
+        "conv_id",
+        F.col("number").alias("part"),
         "n_copies",
         F.size("messages").cast("long").alias("n_turns"),
         F.array_join(lines, "").alias("text"),
         _loss_spans(F.col("messages")).alias("loss_spans"),
+        "n_parts",
+        "turn_offset",
     )
 
 
@@ -97,7 +102,7 @@ def _turns(log: DataFrame) -> DataFrame:
     return turns.withColumn("digest", F.unhex(F.sha2(message, 256)).substr(1, _DIGEST_BYTES))
 
 
-def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _in_parts(turns: DataFrame, turns_per_part: int, reply_role: str) -> DataFrame:
     """Add ``part``. Only conversations with more rows than one part takes are sorted, by many tasks, to find it."""
     sizes = turns.groupBy("conv_id").count()
     long_ids = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
@@ -108,11 +113,29 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     long_turns = materialize(join_listed(turns, long_ids, "conv_id", "left_semi").distinct())
     numbered = with_positions(long_turns, "position", [F.col(name) for name in ("conv_id", "turn", "digest")])
     starts = materialize(numbered.groupBy("conv_id").agg(F.min("position").alias("start")))
-    part = F.floor((F.col("position") - F.col("start")) / turns_per_part)
-    divided = join_lookup(numbered, starts, "conv_id", "inner").withColumn("part", part).drop("position", "start")
+    place = F.col("position") - F.col("start")
+    placed = join_lookup(numbered, starts, "conv_id", "inner").withColumn("place", place)
+    divided = _cut_between_exchanges(placed, turns_per_part, reply_role).select(undivided.columns)
     return join_listed(undivided, long_ids, "conv_id", "left_anti").unionByName(divided)
 
 
+def _cut_between_exchanges(turns: DataFrame, length: int, reply_role: str) -> DataFrame:
+    """Add ``part``. Each block of ``length`` places starts one at its first prompt that follows a reply.
+
+    A block begins one place early, to see what precedes it. One without any reply is cut at its start.
+    """
+    place, block, is_reply = F.col("place"), F.col("block"), F.col("role") == reply_role
+    in_block = Window.partitionBy("conv_id", "block")
+    opens_exchange = ~is_reply & F.lag(is_reply).over(in_block.orderBy("place"))
+    without_reply = F.when(~F.bool_or(is_reply).over(in_block), block * length)
+    cut = F.coalesce(F.min("opening").over(in_block), without_reply)
+    return (
+        turns.withColumn("block", F.floor((place + 1) / length))
+        .withColumn("opening", F.when(opens_exchange, place))
+        .withColumn("part", F.when((block == 0) | (place >= cut), block).otherwise(block - 1))
+    )
+
+
 def _maximal(turns: DataFrame) -> DataFrame:
     digests = materialize(turns.select(*_PART, "turn", "digest").distinct())
     numbered = _running(digests.withColumn("count", F.lit(1)), ["count"], F.sum, operator.add)
@@ -124,7 +147,10 @@ def _maximal(turns: DataFrame) -> DataFrame:
     whole = hashed.groupBy("conv_id").agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
     distinct = whole.groupBy(*_HALVES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     maximal = distinct.join(continued, list(_HALVES), "left_anti").drop(*_HALVES)
-    return hashed.select(*_PART).distinct().join(maximal, "conv_id")
+    parts = hashed.groupBy(*_PART).agg((F.min("running_count") - 1).alias("turn_offset")).join(maximal, "conv_id")
+    conversation = Window.partitionBy("conv_id")
+    number = F.count("*").over(conversation.orderBy("part")) - 1
+    return parts.withColumns({"number": number, "n_parts": F.count("*").over(conversation)})
 
 
 def _xor(left: Column, right: Column) -> Column:
