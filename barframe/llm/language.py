@@ -32,6 +32,8 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _BLOCK_CHARS = 4096
 _SPACE = ord(" ")
 
+# The longest stretch of a text that is drawn into the sample as one.
+_SECTION_CHARS = 2_000
 # Training texts are cut into passages of so many characters, so that short documents are learned too.
 _PASSAGE_CHARS = (12, 600)
 _LEARNING_RATE = 0.8
@@ -75,12 +77,17 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, label: str = "lang", bound: SampleBound = SAMPLE_BOUND, epochs: int = 1, seed: int = 0
 ) -> LanguageModel:
-    """Fit on a sample of whole texts within ``bound``, balanced between the languages in column ``label``.
+    """Fit on a sample within ``bound``, which the languages in column ``label`` share.
 
-    Only the text and the label are read. Rows with a null label or without a letter teach nothing, and
-    repeated texts count once. The same rows give the same model in any order.
+    Long texts are drawn in sections, from anywhere in them, so every language is learned however long its texts
+    are; a bound too small for that is an error. Only the text and the label are read. Rows with a null label or
+    without a letter teach nothing, and repeated texts count once. The same rows give the same model in any order.
     """
-    labelled = docs.select(F.col("text").cast("string"), F.col(label).cast("string").alias("label"))
+    text = F.col("text").cast("string")
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_SECTION_CHARS}}}"), 0)
+    sections = F.explode_outer(F.when(F.octet_length(text) > _SECTION_CHARS, cut).otherwise(F.array(text)))
+    labelled = docs.select(sections.alias("text"), F.col(label).cast("string").alias("label"))
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     sample = sorted((row.label, row.text) for row in balanced_sample(labelled, "label", bound).collect())
     return fit_on_texts([(name, text) for name, text in sample if _has_letter(text)], epochs, seed)
 

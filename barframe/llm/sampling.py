@@ -2,12 +2,11 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barframe.llm.frames import uniform_hash
-from barframe.scratch import materialize
+from barframe.scratch import materialize, workspace
 
 MAX_CLASSES = 2_000
 
@@ -21,32 +20,45 @@ class SampleBound:
 
 
 def balanced_sample(examples: DataFrame, label: str, bound: SampleBound) -> DataFrame:
-    """Distinct whole rows within the bound, with about equally many of each ``label`` where there are enough.
+    """Distinct whole rows within the bound, whose bytes the labels share about equally where they have enough.
 
-    The choice depends only on the rows' values, not on their order or partitioning. Rows without a text or
-    label are left out, and so is a text that would take more than a quarter of the bytes by itself.
+    Every label gets a row; if the bound does not allow that, it is an error. The choice depends only on the rows'
+    values, not on their order, partitioning or repeats. Rows without a text or label are left out, and so is a text
+    that would take more than a quarter of the bytes by itself.
     """
-    labelled = examples.where(F.col(label).isNotNull())
-    size = F.octet_length("text")
-    eligible = labelled.where(size <= bound.text_bytes // 4)
-    priority = uniform_hash(*examples.columns) * _class_size(labelled, label)
-    first = eligible.select(priority.alias("priority"), size.alias("size")).distinct()
-    drawn = first.orderBy("priority").limit(bound.rows).toArrow()
-    fits = np.cumsum(drawn["size"].to_numpy(), dtype=np.int64) <= bound.text_bytes
-    return eligible.where(priority <= float(drawn["priority"].to_numpy()[fits].max(initial=0))).distinct()
+    size, draw = F.octet_length("text").cast("long"), uniform_hash(*examples.columns)
+    eligible = examples.where(F.col(label).isNotNull() & (size <= bound.text_bytes // 4))
+    with workspace(examples.sparkSession) as store:
+        draws = store(eligible.select(label, draw, size).toDF("label", "draw", "size").distinct())
+        classes = _classes(draws, "label", F.min("draw"))
+        priority = (F.col("draw") - _of_class(classes, "label", 2)) * _of_class(classes, "label", 1)
+        drawn = draws.orderBy(priority, "draw").limit(bound.rows).toArrow().to_pandas()
+    drawn["held"] = drawn.groupby("label")["size"].cumsum() - drawn["size"]
+    in_turn = drawn.sort_values("held", kind="stable")
+    limits = in_turn[in_turn["size"].cumsum() <= bound.text_bytes].groupby("label")["draw"].max()
+    if len(limits) < len(classes):
+        raise ValueError(f"{bound} leaves no room for {len(classes) - len(limits)} of the {len(classes)} labels")
+    return eligible.where(draw <= _of_class(list(limits.items()), label, 1)).distinct()
 
 
 def with_drawn_labels(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """Join documents by ``doc_id`` to a balanced draw of at most so many label rows, without moving a text."""
     known = labels.dropna(subset=["doc_id", label])
-    drawn = known.orderBy(uniform_hash(*known.columns) * _class_size(known, label)).limit(rows)
+    drawn = known.orderBy(uniform_hash(*known.columns) * _of_class(_classes(known, label), label, 1)).limit(rows)
     return docs.join(F.broadcast(materialize(drawn)), "doc_id")
 
 
-def _class_size(examples: DataFrame, label: str) -> Column:
-    sizes = examples.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} different values")
-    if not sizes:
+def _classes(examples: DataFrame, label: str, *more: Column) -> list[tuple]:
+    """Each label with its number of rows and any ``more`` aggregates."""
+    classes = examples.groupBy(label).agg(F.count("*"), *more).limit(MAX_CLASSES + 1).collect()
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"there are more than {MAX_CLASSES} different labels")
+    return classes
+
+
+def _of_class(classes: list[tuple], label: str, field: int) -> Column:
+    """One field of the tuple that starts with a row's label."""
+    if not classes:
         return F.lit(1)
-    return F.try_element_at(F.create_map(*(F.lit(value) for row in sizes for value in row)), F.col(label))
+    entries = (F.lit(value) for row in classes for value in (row[0], row[field]))
+    return F.try_element_at(F.create_map(*entries), F.col(label))

@@ -1,12 +1,14 @@
 """Language identification. The small languages are made up for the tests."""
 
+import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barframe.llm.language import fit_language_model, identify_languages
+from barframe.llm.language import BUCKETS, fit_language_model, identify_languages
 from barframe.llm.queries import predicted_languages, table
 from barframe.llm.sampling import SampleBound, balanced_sample, with_drawn_labels
 from tests.comparison import assert_same_rows
@@ -59,6 +61,30 @@ def test_the_whole_text_decides_and_not_its_beginning(model):
     assert model.predict(f"{prose(2_000, 1)} {prose(20_000, 2, LETTERS['greek'])}", 0.5)[0] == "greek"
 
 
+def test_a_prediction_is_the_softmax_of_the_mean_subword_and_ties_go_to_the_first_name(model):
+    text = f"{prose(700, 1, LETTERS['north'])}, 12 {prose(700, 2, LETTERS['south']).upper()}!"
+    letters, buckets = " " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " ", []
+    for length in (2, 3, 4):
+        for start in range(len(letters) - length + 1):
+            code = 0
+            for letter in letters[start : start + length]:
+                code = (code ^ ord(letter)) * 0x9E3779B1 % 2**32
+            buckets.append(code * BUCKETS >> 32)
+    odds = np.exp(model.embeddings[buckets].mean(axis=0, dtype=float) @ model.weights / model.temperature)
+    assert model.predict(text, 0)[:2] == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), 1e-4))
+    assert replace(model, weights=model.weights * 0).predict(text, 0.5) == ("greek", pytest.approx(1 / 3), True)
+
+
+def test_many_languages_of_long_texts_are_all_learned_or_the_fit_fails(spark):
+    scripts = {f"l{number}": "".join(chr(0x4E00 + 9 * number + n) for n in range(9)) for number in range(60)}
+    rows = [(prose(6_500, seed, letters), name) for name, letters in scripts.items() for seed in range(2)]
+    docs = frame(spark, LABELLED, [*rows, (prose(200_000, 0), "vast")])
+    model = fit_language_model(docs)
+    assert all(model.predict(text, 0.5)[::2] == (name, False) for text, name in [*rows, (prose(99, 1), "vast")])
+    with pytest.raises(ValueError, match="leaves no room"):
+        fit_language_model(docs, bound=SampleBound(rows=1_000, text_bytes=100_000))
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     docs = odd_documents(spark, "score", "rejected")
     identified = identify_languages(docs, model).toArrow()
