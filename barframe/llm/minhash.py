@@ -1,5 +1,6 @@
 """b-bit MinHash sketches of texts (Li and König, 2010), and the exact similarity that they estimate."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -42,14 +43,18 @@ class MinHash:
         """The number of minima of a text."""
         return self.bands * self.band_rows
 
+    def shingle_hashes(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The distinct 64-bit hashes of each text's shingles, ascending."""
+        words = Words.of(texts, BETWEEN_SPACES)
+        for own in np.split(words.hashes, words.offsets[1:-1]):
+            shingles = np.sort(run_hashes(own, min(self.shingle_words, max(len(own), 1))))
+            yield np.delete(shingles, np.flatnonzero(shingles[1:] == shingles[:-1]))
+
     def sketch(self, texts: pa.Array) -> tuple[list[int], list[bytes], pa.ListArray, pa.ListArray]:
         """The ``SKETCH_FIELDS`` of each text: its set's size and 128-bit digest, band hashes and packed bits."""
-        words = Words.of(texts, BETWEEN_SPACES)
         sizes, digests = [], []
         minima = np.full((len(texts), self.permutations), np.iinfo(np.uint32).max, np.uint32)
-        for lowest, own in zip(minima, np.split(words.hashes, words.offsets[1:-1])):
-            shingles = np.sort(run_hashes(own, min(self.shingle_words, max(len(own), 1))))
-            shingles = np.delete(shingles, np.flatnonzero(shingles[1:] == shingles[:-1]))
+        for lowest, shingles in zip(minima, self.shingle_hashes(texts)):
             sizes.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
             narrow = shingles.astype(np.uint32) | 1

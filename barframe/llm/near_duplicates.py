@@ -3,7 +3,9 @@
 1. Every text is sketched. Texts with equal shingle sets are linked at once, and one of them goes on.
 2. Texts that agree in a band share a bucket. Each is grouped with the lowest id that it meets most often
    there. This settles a family of near copies of any size in linear work.
-3. Where a bucket still holds several components, all pairs across them are screened, block against block.
+3. Pages of one template crowd a bucket without being near copies. There, an exact filter on each text's rarest
+   shingles, those that no other component has, rules out the pairs that cannot reach the threshold.
+4. Where a bucket still holds several components, all pairs across them are screened, block against block.
 
 Signatures screen the pairs of a group by bit counts, and the survivors are compared on their full sets in the
 same task. Only a spanning forest of the links leaves it. No bucket is capped, and no task holds a large one.
@@ -31,6 +33,9 @@ from barframe.scratch import materialize, workspace
 BLOCK_WEIGHT = 200_000
 _LEAST_WEIGHT = 600
 
+# A bucket with more components is crowded. The filter for those changes no result.
+_CROWDED = 16
+
 # A bucket's rows are joined in so many parts, one for each bit of a long.
 _SALTS = 64
 
@@ -85,7 +90,8 @@ def _roots(
 
     standing = _with_components(suspects.select("doc_id", "n_shingles"), roots)
     placed = store(join_lookup(members.drop("lowest"), store(standing), "doc_id", "inner"))
-    groups = _screened_groups(_tiles(placed, block_weight, store), suspects, minhash)
+    tiles = _tiles(_thinned(placed, suspects, minhash, store), block_weight, store, side="side")
+    groups = _screened_groups(tiles, suspects, minhash)
     last_links = store(_confirmed_links(groups, suspects, minhash))
     return roots if last_links.isEmpty() else connected_components(last_links.union(roots), store)
 
@@ -134,13 +140,56 @@ def _pivot_groups(suspects: DataFrame, block_weight: int) -> DataFrame:
     return grouped.withColumn("component_id", F.col("doc_id"))
 
 
-def _tiles(members: DataFrame, block_weight: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Groups of at most two blocks that together cover all pairs of a bucket that lie in different components.
+def _thinned(
+    members: DataFrame, suspects: DataFrame, minhash: MinHash, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The members with a ``side``, such that no link is lost if only different sides of a bucket meet.
+
+    A crowded bucket becomes two. In one, the texts that may lead a pair meet each other. In the other they meet
+    those that can only follow. Texts that can do neither leave it.
+    """
+    by_component = members.withColumn("side", F.col("component_id"))
+    sizes = members.groupBy("bucket").agg((F.count_distinct("component_id") > _CROWDED).alias("is_crowded"))
+    crowded = store(sizes.where("is_crowded").select("bucket"))
+    if crowded.isEmpty():
+        return by_component
+    crowd = join_lookup(by_component, crowded, "bucket", "left_semi")
+    texts = join_listed(suspects, store(crowd.select("doc_id", "component_id").distinct()), "doc_id", "inner")
+    contenders = join_lookup(crowd, store(_contenders(texts, minhash, store)), "doc_id", "inner")
+    by_role = contenders.withColumns({"bucket": F.bitwise_not("bucket"), "side": F.col("may_lead").cast("long")})
+    divided = contenders.where("may_lead").union(by_role).drop("may_lead")
+    return store(join_lookup(by_component, crowded, "bucket", "left_anti").unionByName(divided))
+
+
+def _contenders(texts: DataFrame, minhash: MinHash, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that may be linked with another component's, and whether each ``may_lead`` such a pair.
+
+    This is the prefix filter (Xiao et al., 2008). At a threshold ``t``, both texts of a link share at least ``t`` of
+    their shingles, and the leader, the one that is not larger, at least ``2t / (1 + t)``.
+    """
+
+    def hashed(chunk: pa.Array) -> list[list[np.ndarray]]:
+        return [[hashes.view(np.int64) for hashes in minhash.shingle_hashes(chunk)]]
+
+    owner, percent = ("doc_id", "n_shingles"), minhash.similarity_pct
+    sets = store(with_fields(texts, text_fields(hashed, "hashes array<long>")).select(*owner, "component_id", "hashes"))
+    shingles = sets.select(*owner, "component_id", F.explode("hashes").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_common"))
+    common = join_lookup(shingles, store(spread.where("is_common").select("shingle")), "shingle", "left_semi")
+    shared, size = F.col("count"), F.col("n_shingles")
+    may_link = common.groupBy(*owner).count().where(100 * shared >= percent * size)
+    return may_link.groupBy("doc_id").agg(F.bool_or((100 + percent) * shared >= 2 * percent * size).alias("may_lead"))
+
+
+def _tiles(
+    members: DataFrame, block_weight: int, store: Callable[[DataFrame], DataFrame], side: str = "component_id"
+) -> DataFrame:
+    """Groups of at most two blocks that together cover all pairs of a bucket that differ in the column ``side``.
 
-    A bucket's largest component fills its last blocks, which need not meet each other.
+    A bucket's largest side fills its last blocks, which need not meet each other.
     """
-    shares = members.groupBy("bucket", "component_id").agg(F.sum(_weight()).alias("weight"), F.count("*").alias("n"))
-    largest = F.max_by("component_id", "weight")
+    shares = members.groupBy("bucket", side).agg(F.sum(_weight()).alias("weight"), F.count("*").alias("n"))
+    largest = F.max_by(side, "weight")
     is_large = F.sum("weight") > 2 * block_weight
     minor_blocks = _block_count(F.sum("weight") - F.max("weight"), F.sum("n"), block_weight)
     layouts = shares.groupBy("bucket").agg(
@@ -153,7 +202,7 @@ def _tiles(members: DataFrame, block_weight: int, store: Callable[[DataFrame], D
     laid_out = join_lookup(members, mixed, "bucket", "inner")
 
     minor, major = F.col("minor_blocks"), F.col("major_blocks")
-    in_major = (major > 0) & (F.col("component_id") == F.col("largest"))
+    in_major = (major > 0) & (F.col(side) == F.col("largest"))
     own = F.when(in_major, minor + _dealt(major)).otherwise(_dealt(minor))
     others = F.explode(F.sequence(F.lit(0), F.when(in_major, minor).otherwise(minor + major) - 1))
     met = laid_out.select("*", own.alias("own"), others.alias("other")).where("own != other OR major_blocks = 0")

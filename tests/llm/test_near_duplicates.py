@@ -16,7 +16,7 @@ from barframe.llm.queries import near_duplicate_components
 from barframe.scratch import materialize
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.samples import LONG_TEXT, by_id, documents, odd_documents, prose
-from tests.samples import frame, session_settings, tuples
+from tests.samples import frame, session_settings, task_metrics, tuples
 
 UNMERGED_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"
@@ -74,6 +74,30 @@ def test_families_chains_and_near_misses_equal_brute_force(spark, monkeypatch, s
     assert by_id(found, "component_id") == brute_force(texts, size)
 
 
+def templated(count):
+    """Pages that share 164 words and have 36 of their own, so that any two are about 69% similar."""
+    return [f"{prose(164, 0)} {prose(36, seed)}" for seed in range(1, count + 1)]
+
+
+def test_links_among_templated_pages_equal_brute_force(spark):
+    pages = templated(150)
+    shorter = [f"{prose(164, 0)} {prose(words, 1_000 + words)}" for words in (21, 22, 23, 24)]
+    reaching_all = f"{prose(164, 9)} {prose(4, 10)}"
+    others = [f"{prose(164, 9)} {prose(36 + seed % 2, 2_000 + seed)}" for seed in range(150)]
+    texts = [*pages, *(edited(page, 8, 1) for page in pages[::10]), *shorter, *others, reaching_all]
+    found = find_near_duplicates(documents(spark, texts), MinHash(shingle_words=2))
+    assert by_id(found, "component_id") == brute_force(texts, 2)
+
+
+def test_templated_pages_cost_about_linear_work(spark, tmp_path):
+    def shuffled_bytes(count):
+        docs = documents(spark, templated(count))
+        tasks = task_metrics(spark, tmp_path / str(count), lambda: find_near_duplicates(docs, MinHash(shingle_words=2)))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+    assert shuffled_bytes(4_000) < 4.5 * shuffled_bytes(1_000)
+
+
 def test_exactly_eighty_per_cent_links_and_less_does_not(spark):
     words = prose(300, 5).split()
     texts = [" ".join(part) for part in (words[:101], words[:81], words[150:251], words[150:230])]
