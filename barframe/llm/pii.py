@@ -5,6 +5,7 @@ boosted trees judge each by its format and context, and a calibrated threshold f
 redactions. The model is small and broadcast; the corpus is not shuffled.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -25,10 +26,12 @@ from barframe.llm.pii_patterns import HINT, JUDGED_KINDS, KINDS, Span, candidate
 from barframe.llm.sampling import SampleBound, balanced_sample
 
 SAMPLE_BOUND = SampleBound(rows=20_000, text_bytes=16 << 20)
+PROSE_BOUND = SampleBound(rows=1_000, text_bytes=256 << 10)
 
 _FIELDS = "pii_spans array<struct<kind: string, start: int, end: int, probability: double>>, redacted_text string"
 _CALIBRATE_EVERY = 4
 _CANDIDATES_AT_ONCE = 4096
+_LONGEST_WORD = 100
 
 # A candidate counts as an annotated span if they share this much of what either covers.
 _LEAST_OVERLAP = 0.8
@@ -101,9 +104,21 @@ def fit_on_examples(examples: Iterable[tuple[str, Sequence[Span]]], recall: floa
     return PiiModel(trees, slope, intercept, thresholds)
 
 
+def fit_on_planted_spans(docs: DataFrame, bound: SampleBound = PROSE_BOUND, examples: int = 8_000) -> PiiModel:
+    """Fit and calibrate on made-up values planted in a sample of the documents' own text, for want of annotations.
+
+    Lines that may already hold personal data are not used, since nothing says what in them is. Without any other
+    line, as for null texts or an empty table, the values stand between random syllables.
+    """
+    sample = balanced_sample(docs.select(F.col("text").cast("string"), F.lit(0).alias("all")), "all", bound).collect()
+    lines = (line for row in sorted(sample) for line in row.text.splitlines() if not re.search(HINT, line))
+    prose = [word for line in lines for word in line.split() if len(word) <= _LONGEST_WORD]
+    return fit_on_examples(made_up_examples(examples, prose=prose))
+
+
 @cache
 def default_pii_model(examples: int = 8_000) -> PiiModel:
-    """A model fitted on so many made-up sentences, for corpora without annotated spans."""
+    """A model fitted on so many made-up sentences alone."""
     return fit_on_examples(made_up_examples(examples))
 
 

@@ -5,14 +5,16 @@ sentences hold harmless look-alikes, such as dates, order numbers and checksums.
 """
 
 import random
+import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from barframe.llm.pii_patterns import CUES, KEY_PREFIXES, Span, iban_remainder
+from barframe.llm.pii_patterns import CUES, KEY_PREFIXES, PASSWORD_CUES, Span, iban_remainder, passes_luhn
 
 # What each placeholder of a shape stands for. A ``w`` is a word, and other characters stand for themselves.
 _ALPHABETS = {
     "9": string.digits,
+    "Z": string.digits[1:],
     "x": "0123456789abcdef",
     "X": string.ascii_uppercase + string.digits,
     "Q": string.ascii_uppercase + "234567",
@@ -20,13 +22,17 @@ _ALPHABETS = {
     "?": string.ascii_letters + string.digits + "!#$%&_-",
 }
 
+# Shapes that are personal wherever they stand if their last digit is the check digit.
+_CARDS = ("9" * 16, "9" * 16, "9" * 15, "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999")
+
 # Shapes that are personal wherever they stand.
 _EVIDENT = {
-    "account": ("9" * 16, "9" * 16, "9" * 15, "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"),
+    "account": _CARDS,
     "host": ("xxxx:xxxx:xxx:xxxx:xxxx:xx:xxxx:xxxx", "2001:xxx::xxxx:xxxx", "fe80::xxx:xxxx:xxxx", "xx:xx:xx:xx:xx:xx"),
     "identity": ("999-99-9999",),
     "mailbox": (
-        "w [at] w [dot] com", "w.w(at)w(dot)org", "w at w dot net", "w99 AT w DOT com", "w @ w.de", "w[at]w.fr"
+        *("w [at] w [dot] com", "w.w(at)w(dot)org", "w at w dot net", "w99 AT w DOT com", "w At w Dot org"),
+        *("w @ w.de", "w[at]w.fr"),
     ),
     "secret": tuple("{key}" + body for body in ("Q" * 16, "X" * 16, "*" * 20, "*" * 36, "*" * 48)),
     "telephone": (
@@ -36,7 +42,7 @@ _EVIDENT = {
 
 # Shapes that are personal after a word that announces their kind, and harmless otherwise.
 _AMBIGUOUS = {
-    "account": ("9" * 12, "9" * 13),
+    "account": ("9" * 12, "9" * 13, *_CARDS),
     "identity": ("999999999", "999 99 9999"),
     "secret": (*("x" * length for length in (12, 16, 20, 32, 40, 64)), "?" * 8, "?" * 12, "*" * 24, "X" * 32, "w9999"),
     "telephone": ("9999999999", "999-9999", "999 999 999"),
@@ -47,21 +53,25 @@ _HARMLESS = (
     *("99.999999", "9 999 999", "999999", "xxxxxxxx-xxxx-xxxx-xxxx-xxxxxxxxxxxx", "https://w.org/w/w-w-2019/w99"),
     *("w: ww", "w = ww", "w=w_w", 'w="ww"', "w: www", "w_w_w_v9", "w at w.com", "w at w.w.org", "w9ww9w", "wwwww"),
     *("AB99 XXXX XXXX XXXX", "ISBN 978-9-9999-9999-9", "99 99 99", "w: 9999.99"),
+    *("9." + "9" * 12, "9." + "9" * 15, "2019 2029 2009 1999", "Z9 Z9 Z9 Z9 Z9", "Z9 Z9 Z9 Z9", "Z99 Z99 Z99 Z99"),
 )
 
 # How many of a hundred sentences show each case. An explained value looks personal, but its context clears it.
-_CASE_SHARES = {"evident": 30, "announced": 18, "unannounced": 18, "explained": 5, "harmless": 26, "iban": 3}
+_CASE_SHARES = {"evident": 26, "announced": 18, "unannounced": 18, "explained": 4, "harmless": 26, "iban": 3, "word": 5}
 
 # How a word that announces a value is joined to it, and what follows the value.
 _LEADS = ((" ", ""), (": ", ""), ("=", ""), (" = ", ""), (' = "', '"'), ('": "', '"'), (" is ", ""), ("='", "'"))
 
 
-def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Sentences, each with the span of its personal data if it has any."""
+def made_up_examples(count: int, seed: int = 0, prose: Sequence[str] = ()) -> Iterator[tuple[str, list[Span]]]:
+    """Sentences, each with the span of its personal data if it has any.
+
+    The values are planted between runs of the words of ``prose``, or without that between random syllables.
+    """
     chance = random.Random(seed)
     for _ in range(count):
         kind, value, cues = _draw(chance)
-        before, after = _filler(chance) + " ", chance.choice(" ,.!#\n") + " " + _filler(chance)
+        before, after = _filler(chance, prose) + " ", chance.choice(" ,.!#\n") + " " + _filler(chance, prose)
         if cues:
             lead, trail = chance.choice(_LEADS)
             before, after = before + chance.choice(cues) + lead, trail + after
@@ -81,9 +91,14 @@ def _draw(chance: random.Random) -> tuple[str | None, str, tuple[str, ...]]:
     if case == "iban":
         draft = _fill(chance.choice(["DE00 9999 9999 9999 9999 99", "GB00XXXX" + "9" * 14, "ES00" + "9" * 20]), chance)
         return "account", f"{draft[:2]}{98 - iban_remainder(draft):02}{draft[4:]}", chance.choice([(), CUES["account"]])
+    if case == "word":
+        cue = chance.choice(CUES["secret"])
+        return "secret" if cue in PASSWORD_CUES else None, _fill("w" * chance.randint(1, 3), chance), (cue,)
     shapes = _EVIDENT if case == "evident" else _AMBIGUOUS
     kind, shape = chance.choice([(kind, shape) for kind, own in shapes.items() for shape in own])
     value = _fill(shape, chance).format(key=chance.choice(KEY_PREFIXES))
+    if shape in _CARDS and case != "announced":
+        value = _with_last_digit(value, is_check_digit=case == "evident")
     if case == "unannounced":
         return None, value, chance.choice([(), CUES["harmless"]])
     return kind, value, CUES[kind] if case == "announced" else chance.choice([(), CUES[kind]])
@@ -93,8 +108,14 @@ def _word(chance: random.Random) -> str:
     return "".join(chance.choice("bdghklmnprst") + chance.choice("aeiou") for _ in range(chance.randint(2, 3)))
 
 
-def _filler(chance: random.Random) -> str:
-    return " ".join(_word(chance) for _ in range(chance.randrange(5)))
+def _with_last_digit(number: str, is_check_digit: bool) -> str:
+    variants = (number[:-1] + digit for digit in number[-1] + string.digits)
+    return next(value for value in variants if passes_luhn(re.sub("[ -]", "", value)) == is_check_digit)
+
+
+def _filler(chance: random.Random, prose: Sequence[str]) -> str:
+    start, length = chance.randrange(len(prose) or 1), chance.randrange(5)
+    return " ".join(prose[start : start + length] if prose else (_word(chance) for _ in range(length)))
 
 
 def _fill(shape: str, chance: random.Random) -> str:

@@ -17,7 +17,7 @@ KINDS = CERTAIN_KINDS + JUDGED_KINDS
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "eyJ")
 
 # Only lines in which this occurs are searched. The syntax suits both Python and Arrow.
-HINT = "|".join([r"[0-9@=:\[(]", " at ", " AT ", *KEY_PREFIXES])
+HINT = "|".join([r"[0-9@=:\[(]", " [Aa][Tt] ", *KEY_PREFIXES])
 
 
 class Span(NamedTuple):
@@ -59,13 +59,16 @@ _GENERATORS = [
     ),
 ]
 
+# Words after which even a plain word is a secret.
+PASSWORD_CUES = ("password", "passwd", "pwd", "passwort")
+
 # Words before a span that speak for a kind, or against any.
 CUES = {
-    "account": ("account", "card", "iban", "visa", "konto", "compte", "cuenta", "tarjeta", "carte"),
+    "account": ("account", "card", "iban", "visa", "pay", "payment", "konto", "compte", "cuenta", "tarjeta", "carte"),
     "host": ("ip", "ipv6", "mac", "host", "client", "device"),
     "identity": ("ssn", "social", "taxpayer", "passport", "national"),
     "mailbox": ("mail", "email", "write", "contact", "courriel", "correo"),
-    "secret": ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "bearer", "passwort", "auth"),
+    "secret": (*PASSWORD_CUES, "secret", "token", "key", "apikey", "bearer", "auth"),
     "telephone": ("phone", "tel", "call", "fax", "mobile", "telefon", "téléphone", "teléfono"),
     "harmless": (
         *("order", "invoice", "tracking", "isbn", "sku", "serial", "ticket", "ref", "timestamp", "total", "version"),
@@ -164,6 +167,7 @@ def _format_features(value: str) -> list[float]:
         value.startswith("0"),
         "dot" in value.lower(),
         bool(_DATE.match(value)),
+        value.isalpha() and (value[1:].islower() or value.isupper()),
     ]
 
 
@@ -173,6 +177,7 @@ def _context_features(text: str, span: Span, line_start: int) -> list[float]:
     return [
         not words.isdisjoint(CUES[span.kind]),
         not words.isdisjoint(CUES["harmless"]),
+        not words.isdisjoint(PASSWORD_CUES),
         before[-1:].isalnum() or after[:1].isalnum(),
         bool(re.search(r"\w[./,-]\Z", before) or re.match(r"[./,-]\w", after)),
         before.endswith(('"', "'")),
