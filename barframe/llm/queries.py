@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barframe.llm import chat, importance, language, pii, quality_rules, sharding
+from barframe.llm import chat, importance, language, pii, quality_rules, sharding, toxicity
 from barframe.llm.alignment import align_documents, count_links
 from barframe.llm.decontamination import find_contamination
 from barframe.llm.frames import text_or_empty
@@ -13,6 +13,7 @@ from barframe.llm.near_duplicates import find_near_duplicates
 from barframe.llm.neighbours import nearest_neighbours
 from barframe.llm.packing import pack_pieces
 from barframe.llm.pii_patterns import CERTAIN_KINDS
+from barframe.llm.sampling import with_drawn_labels
 from barframe.llm.tokens import cut_into_pieces, tokenizer_file
 from barframe.scratch import materialize
 
@@ -24,6 +25,9 @@ SHARDS = 8
 NEIGHBOURS = 5
 QUERY_ID_STEP = 50
 
+# The finer labels that public toxicity data sets have beside ``toxic``.
+TOXICITY_CATEGORIES = ("obscene", "insult", "threat", "identity_hate", "severe_toxic")
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``benchmark``, ``labels``, ``conversations`` or ``embeddings``, with all its columns."""
@@ -86,6 +90,20 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(_texts(spark, data_dir), MinHash(shingle_words=2))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability in each category, the highest of them, and whether it is flagged.
+
+    The chain runs through those ``TOXICITY_CATEGORIES`` that ``labels`` has, or else through learned ones, and ends
+    in ``toxic``. Label rows without an id, a flag or a text teach nothing, and without any label nothing is flagged.
+    Odd documents fare as in ``score_toxicity``.
+    """
+    texts, labels = _texts(spark, data_dir), table(spark, data_dir, "labels")
+    finer = [name for name in TOXICITY_CATEGORIES if name in labels.columns]
+    examples = with_drawn_labels(texts, labels.select("doc_id", *finer, "toxic"), "toxic", toxicity.SAMPLE_BOUND.rows)
+    chain = toxicity.fit_chain(examples, [*finer, "toxic"]) if finer else toxicity.fit_chain_to_flag(examples, "toxic")
+    return toxicity.score_toxicity(texts, chain).drop("text")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the counts and a digest of its certain spans, and all spans as ``kind:start:end``."""
 
@@ -96,7 +114,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(texts, ",")
 
-    return pii.find_personal_data(_texts(spark, data_dir), pii.default_pii_model()).select(
+    docs = _texts(spark, data_dir)
+    return pii.find_personal_data(docs, pii.fit_on_planted_spans(docs)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
         F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),

@@ -36,6 +36,7 @@ _MIN_RATIO = 2.0
 _MOST_NGRAMS = 5_000
 _NGRAM_PENALTY = 0.3
 _INTERCEPT_PENALTY = 0.01
+_CLUSTER_ROUNDS = 10
 
 
 @dataclass(frozen=True)
@@ -111,11 +112,44 @@ def fit_chain(
     label is unknown: the row still teaches the other categories. Null texts are left out and repeated rows
     count once. A category with no positive example is never predicted.
     """
-    labels = F.array(*(named(name).cast("boolean").cast("double") for name in categories))
-    rows = examples.select(F.col("text").cast("string"), labels.alias("labels"), F.array_max(labels).alias("any"))
-    sample = balanced_sample(rows, "any", bound).withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")
-    targets = sample["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return fit_on_texts(sample["text"].combine_chunks(), targets.reshape(-1, len(categories)), categories, folds)
+    return fit_on_texts(*_sample(examples, categories, bound), categories, folds)
+
+
+def fit_chain_to_flag(
+    examples: DataFrame, flag: str, kinds: int = 3, bound: SampleBound = SAMPLE_BOUND, folds: int = 4
+) -> Chain:
+    """Like ``fit_chain`` for a single label. The categories ``kind_1``, ``kind_2`` and so on are learned first.
+
+    They are clusters of the flagged texts by the n-grams that tell those from clean ones. The flag is the last link.
+    """
+    texts, flags = _sample(examples, [flag], bound)
+    categories = [*(f"kind_{number}" for number in range(1, kinds + 1)), flag]
+    return fit_on_texts(texts, np.hstack([cluster_flagged(texts, flags[:, 0] == 1, kinds), flags]), categories, folds)
+
+
+def cluster_flagged(texts: pa.Array, flagged: np.ndarray, kinds: int) -> np.ndarray:
+    """A column for each kind that marks its texts, by spherical k-means over the telling n-grams of flagged texts.
+
+    Each kind starts from the commonest n-gram among the texts that no earlier one's covers. A text without any
+    telling n-gram is of no kind, and a kind stays empty if no text is left for it.
+    """
+    _, presence = Presence.of(texts).recurring_in(flagged)
+    buckets, log_ratios = _telling_buckets(presence, flagged, ~flagged)
+    cells = flagged[presence.texts] & np.isin(presence.buckets, buckets)
+    rows, columns = presence.texts[cells], buckets.searchsorted(presence.buckets[cells])
+    features = SparseMatrix((len(texts), len(buckets)), rows, columns, log_ratios[columns])
+    kind_of = np.full(len(texts), -1)
+
+    def centre(kind: int) -> np.ndarray:
+        total = np.bincount(columns, features.values * (kind_of[rows] == kind), len(buckets))
+        return total / (np.linalg.norm(total) or 1)
+
+    for kind in range(kinds if len(buckets) else 0):
+        kind_of[rows[(columns == centre(-1).argmax()) & (kind_of[rows] == -1)]] = kind
+    for _ in range(_CLUSTER_ROUNDS):
+        likeness = np.column_stack([features.times(centre(kind)) for kind in range(kinds)])
+        kind_of = np.where(likeness.max(axis=1) > 0, likeness.argmax(axis=1), -1)
+    return kind_of[:, None] == np.arange(kinds)
 
 
 def fit_on_texts(texts: pa.Array, targets: np.ndarray, categories: Sequence[str], folds: int = 4) -> Chain:
@@ -153,6 +187,14 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     return with_fields(docs, text_fields(score, ", ".join([*fields, "toxicity double, flagged boolean"])))
 
 
+def _sample(examples: DataFrame, categories: Sequence[str], bound: SampleBound) -> tuple[pa.Array, np.ndarray]:
+    labels = F.array(*(named(name).cast("boolean").cast("double") for name in categories))
+    rows = examples.select(F.col("text").cast("string"), labels.alias("labels"), F.array_max(labels).alias("any"))
+    sample = balanced_sample(rows, "any", bound).withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")
+    targets = sample["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return sample["text"].combine_chunks(), targets.reshape(-1, len(categories))
+
+
 def _fit_link(presence: Presence, earlier: np.ndarray, targets: np.ndarray, training: np.ndarray) -> Link:
     buckets, log_ratios = _telling_buckets(presence, training & (targets == 1), training & (targets == 0))
     every = presence.matrix(buckets, earlier)

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barframe.llm.logistic import SparseMatrix, fit_logistic, sigmoid
-from barframe.llm.queries import table
-from barframe.llm.toxicity import fit_chain, fit_on_texts, score_toxicity
-from tests.llm.samples import LONG_TEXT, assert_passes_odd_rows_through, by_id, odd_documents, prose
+from barframe.llm.queries import table, toxicity_scores
+from barframe.llm.toxicity import Presence, cluster_flagged, fit_chain, fit_on_texts, score_toxicity
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, assert_passes_odd_rows_through, by_id, odd_documents, prose
 from tests.samples import frame, tuples
 
 EXAMPLES = "text string, insult int, threat int, toxic int"
@@ -38,6 +38,47 @@ def test_held_out_documents_are_told_apart(spark, large_data):
     assert flagged_share[1] > 0.85 and flagged_share[0] < 0.015
 
 
+def test_the_query_tells_documents_without_labels_apart(spark, large_data, tmp_path):
+    docs, labels = table(spark, large_data, "documents"), table(spark, large_data, "labels")
+    held_out = F.col("doc_id") % 4 == 1
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.where(~held_out).write.parquet(f"{tmp_path}/labels.parquet")
+
+    scores = toxicity_scores(spark, str(tmp_path))
+    assert scores.count() == docs.count()
+    unseen = scores.join(labels.where(held_out), "doc_id")
+    flagged_share = dict(tuples(unseen.groupBy("toxic").agg(F.avg(F.col("flagged").cast("int")))))
+    assert flagged_share[1] > 0.85 and flagged_share[0] < 0.015
+
+
+@pytest.mark.parametrize(("column", "first_score"), [("threat", "p_threat"), ("text", "p_kind_1")])
+def test_the_query_takes_given_categories_and_copes_with_odd_rows(spark, tmp_path, column, first_score):
+    labels = [(None, 1, 1), (1, 1, 1), (5, None, 0), (5, None, 0), (6, 0, None), (99, 1, 1)] * (column == "threat")
+    odd_documents(spark, "toxic").write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, f"doc_id long, {column} int, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+    scores = toxicity_scores(spark, str(tmp_path))
+    assert scores.columns[1] == first_score and tuples(scores, "flagged") == [(False,)] * len(ODD_ROWS)
+
+
+def test_kinds_are_learned_from_one_flag():
+    slurs = [("zzoaf", "zzclod", "zzdolt"), ("zzdoom", "zzmaim", "zzhurt")]
+    kinds, chance = np.arange(600) % 4, random.Random(2)
+    added = [chance.sample(slurs[kind], 2) if kind < 2 else [] for kind in kinds]
+    texts = pa.array([" ".join([prose(20, seed), *own]) for seed, own in enumerate(added)])
+    found = {tuple(column) for column in cluster_flagged(texts, kinds < 2, kinds=2).T}
+    assert found == {tuple(kinds == 0), tuple(kinds == 1)}
+
+
+def test_predictions_equal_a_plain_dense_chain(chain):
+    texts = [text for text, *_ in examples(40)]
+    for text, predicted in zip(texts, chain.predict(pa.array(texts))):
+        present, earlier = set(Presence.of(pa.array([text])).buckets), []
+        for link in chain.links:
+            features = [*(bucket in present for bucket in link.buckets), *earlier, 1]
+            earlier.append(1 / (1 + np.exp(-np.dot(features, link.weights))))
+        assert predicted == pytest.approx(earlier)
+
+
 def test_categories_are_told_apart_and_feed_the_later_links(chain):
     predicted = chain.predict(pa.array(["some Zzoaf!", "zzdoom here", "plain words", LONG_TEXT + " zzdoom"])) > 0.5
     assert predicted.astype(int).tolist() == [[1, 0, 1], [0, 1, 1], [0, 0, 0], [0, 1, 1]]
