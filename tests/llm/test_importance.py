@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barframe.llm.frames import uniform_hash
 from barframe.llm.importance import count_ngrams, fit_log_ratios, resample, with_log_weights
 from barframe.llm.queries import importance_sample, table
 from tests.llm.samples import assert_passes_odd_rows_through, by_id, documents, odd_documents
@@ -69,3 +70,11 @@ def test_odd_rows_and_an_empty_table(spark):
     assert all(row["kept"] == (row["n_ngrams"] > 0) for row in drawn.to_pylist())
     assert by_id(drawn, "n_ngrams")[4] == 439_999 and count_ngrams(docs).sum() == sum(drawn["n_ngrams"].to_pylist())
     assert resample(with_log_weights(docs.limit(0), log_ratios), 0.5).isEmpty()
+
+
+def test_the_draw_is_the_top_of_the_weights_plus_gumbel_noise(spark):
+    weights = {"n_ngrams": F.col("doc_id") % 9, "log_weight": F.sin("doc_id"), "u": uniform_hash(F.lit(3), "doc_id")}
+    weighted = spark.range(200).toDF("doc_id").withColumns(weights)
+    order = sorted(weighted.collect(), key=lambda row: (not row.n_ngrams, math.log(-math.log(row.u)) - row.log_weight))
+    expected = [(draw, row.doc_id, draw < 50) for draw, row in enumerate(order)]
+    assert tuples(resample(weighted, 0.25, seed=3), "draw", "doc_id", "kept") == expected

@@ -127,6 +127,27 @@ def test_evolution_beats_best_fit_decreasing_in_every_layout(spark):
     assert sorted(pack_pieces(pieces.repartition(5), 2048, evolution).collect()) == sorted(rows)
 
 
+@cache
+def fewest_bins(lengths, rooms=()):
+    """The exact optimum for bins of 100, by trying every place for every item."""
+    if not lengths:
+        return len(rooms)
+    first, rest = lengths[0], lengths[1:]
+    placed = [(*rooms[:at], room - first, *rooms[at + 1 :]) for at, room in enumerate((*rooms, 100)) if room >= first]
+    return min(fewest_bins(rest, tuple(sorted(option))) for option in placed)
+
+
+def test_small_cases_reach_the_exact_optimum_even_where_best_fit_misses_it():
+    improved = 0
+    for seed in range(60):
+        chance = np.random.default_rng(seed)
+        island = Island(np.sort(chance.integers(20, 50, 9))[::-1], 100, chance)
+        found = island.cost(island.evolve(island.founders(8), 8, 150)[0])[0]
+        assert found == fewest_bins(tuple(island.lengths.tolist()))
+        improved += found < island.cost(island.founders(1)[0])[0]
+    assert improved
+
+
 def test_crossover_injects_a_whole_bin_and_refits_what_it_displaces():
     island = Island(np.array([6, 5, 4, 3, 2]), 10, np.random.default_rng(0))
     child = island.cross(receiver=np.array([0, 1, 1, 0, 2]), donor=np.array([0, 1, 0, 2, 3]))

@@ -58,5 +58,7 @@ def test_an_empty_corpus_gives_no_sequences(spark, data_dir):
 
 
 def test_most_of_the_sample_corpus_is_packed(spark, small_data):
+    settings = spark.conf.getAll
     packed = corpus_pipeline.run(spark, small_data).select("doc_id").distinct().count()
+    assert spark.conf.getAll == settings and "spark.sql.execution.arrow.maxBytesPerBatch" not in settings
     assert 0.75 < packed / table(spark, small_data, "documents").count() < 1
