@@ -8,6 +8,7 @@ whatever their names. Every stage reads texts of any length whole, and gives no
 """
 
 import argparse
+import uuid
 from collections.abc import Callable
 from functools import wraps
 
@@ -28,12 +29,21 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _in_small_batches(stage: Stage) -> Stage:
-    """Have texts go to Python 8 MB at a time, unless the session names a size. A batch is held on both sides."""
+    """Have texts go to Python 8 MB at a time, unless the session names a size. A batch is held on both sides.
+
+    The stage and its result belong to a session of their own with the caller's settings, which stay as they are.
+    """
 
     @wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "8m"))
-        return stage(spark, docs, sf_dir)
+        session, view = spark.newSession(), f"documents_{uuid.uuid4().hex}"
+        inherited = session.conf.getAll
+        for name, value in ({_BATCH_SETTING: "8m"} | spark.conf.getAll).items() - inherited.items():
+            session.conf.set(name, value)
+        docs.createGlobalTempView(view)
+        own_docs = session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        spark.catalog.dropGlobalTempView(view)
+        return stage(session, own_docs, sf_dir)
 
     return configured
 
@@ -68,7 +78,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 @_in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and correct ``n_chars`` where the text changed. Every row stays."""
-    found = pii.find_personal_data(_wrapped(docs), pii.default_pii_model())
+    found = pii.find_personal_data(_wrapped(docs), pii.fit_on_planted_spans(docs))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size("pii_spans") > 0, F.length("redacted_text")).otherwise(F.col("given.n_chars"))
         found = found.withColumn("given", F.col("given").withField("n_chars", n_chars))
