@@ -1,5 +1,7 @@
 """Maintaining a type-2 dimension as raw versions arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 from barframe.functions.numbers import holds
 from barframe.functions.text import named
 from barframe.operators.dimensions import VALIDITY, Versioning, with_validity
-from barframe.operators.keyed import balanced_join, first_per_key
+from barframe.operators.keyed import balanced_join, first_per_key, last_per_key
 from barframe.schemas import BOOLEAN, DATE, schema_of
 from barframe.scratch import workspace
 from barframe.sources.incremental import IncrementalTable
@@ -43,7 +45,7 @@ class DimensionStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with workspace(self.spark) as keep:
-            around = keep(self._neighbours(batch, batch_id))
+            around = keep(self._neighbours(batch, batch_id, keep))
             # Rows without a tie-break never were versions; the first version of their key replaces them.
             stored = around.where(named(self._versioning.tie_break).isNotNull()).drop(*VALIDITY)
             versions = stored.unionByName(batch.withColumn("_follows", F.lit(False))).distinct()
@@ -54,17 +56,26 @@ class DimensionStream(StreamJob):
     def result(self) -> DataFrame:
         return self._dimension.read()
 
-    def _neighbours(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Each key's rows whose end the batch may move, and the one that ``_follows`` them, which only bounds them."""
+    def _neighbours(self, batch: DataFrame, batch_id: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each key's rows whose end the batch may move, and the one that ``_follows`` them, which only bounds them.
+
+        The scan skips versions that ended before the batch's first day. Ends only ever move back, so any outdated
+        row that this brings back lies before a key's true predecessor, and is dropped.
+        """
         keys, load_date = self._versioning.keys, self._versioning.load_date
         spans = batch.groupBy(*map(named, keys)).agg(F.min(load_date).alias("_from"), F.max(load_date).alias("_to"))
-        own = self._dimension.read(before=batch_id, matching=batch.select(*map(named, keys)))
-        is_version = named(self._versioning.tie_break).isNotNull()
-        marked = (
-            balanced_join(own, spans, keys, "inner")
-            .where(~holds(is_version & (F.col("end_date") < F.date_sub("_from", 1))))
-            .withColumn("_follows", holds(is_version & (F.col("start_date") > F.col("_to"))))
-            .drop("_from", "_to")
-        )
+        is_version, end = named(self._versioning.tie_break).isNotNull(), F.col("end_date")
+        eve = F.lit(batch.agg(F.date_sub(F.min(load_date), 1)).first()[0])
+        own = self._dimension.read(batch_id, batch.select(*map(named, keys)), ~is_version | end.isNull() | (end >= eve))
+        sides = {
+            "_precedes": holds(is_version & (F.col("start_date") < F.col("_from"))),
+            "_follows": holds(is_version & (F.col("start_date") > F.col("_to"))),
+        }
+        marked = keep(balanced_join(own, spans, keys, "inner").withColumns(sides).drop("_from", "_to"))
         order = F.struct(named(self._versioning.loaded_at), named(self._versioning.tie_break))
-        return marked.where(~F.col("_follows")).unionByName(first_per_key(marked.where("_follows"), keys, order))
+        return (
+            marked.where("NOT (_precedes OR _follows)")
+            .unionByName(last_per_key(marked.where("_precedes"), keys, order))
+            .unionByName(first_per_key(marked.where("_follows"), keys, order))
+            .drop("_precedes")
+        )

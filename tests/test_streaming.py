@@ -187,6 +187,15 @@ def test_a_version_of_a_long_lived_key_stores_only_two_rows(spark, tmp_path):
     assert tuples(stored, "load_id", "end_date") == [(100, day(100)), (101, day(101))]
 
 
+def test_a_new_version_of_a_long_lived_key_reads_only_its_neighbours_page(spark, tmp_path):
+    versions = [{"load_id": number, "customer_id": 7, "load_timestamp": moment(number)} for number in range(5_001)]
+    earlier, newest = (frame(spark, schemas.CUSTOMER_VERSIONS, rows) for rows in (versions[:-1], versions[-1:]))
+    job = DimensionStream(spark, f"{tmp_path}/job", schemas.CUSTOMER_VERSIONS, CUSTOMERS)
+    job.apply_batch(earlier, 0)
+    assert rows_scanned(spark, tmp_path / "log", lambda: job.apply_batch(newest, 1)) < 300
+    assert tuples(job.result().where("end_date IS NULL"), "load_id") == [(5_000,)]
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_an_empty_batch_changes_nothing(spark, small_data, tmp_path, name):
     job = new_job(name, spark, small_data, str(tmp_path))
