@@ -23,6 +23,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("barframe").setLevel(logging.INFO)
     try:
         arguments.run(spark or build_session(), arguments)
-    except AnalysisException as error:
+    except (AnalysisException, FileNotFoundError) as error:
         # A missing path, table or column. What follows the first line is the query plan.
         raise SystemExit(f"barframe: {str(error).splitlines()[0]}") from error

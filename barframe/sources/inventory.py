@@ -72,7 +72,10 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 
 @cache
 def _store(root_uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(root_uri)
+    try:
+        return fs.FileSystem.from_uri(root_uri)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"raw files must lie in a store that PyArrow can open, which {root_uri} is not") from error
 
 
 def _split_glob(spark: SparkSession, path: str) -> tuple[str, list[str]]:

@@ -155,6 +155,22 @@ def test_the_daily_job_ends_up_the_same_after_stops(spark, finished_run, tmp_pat
         assert_same_rows(rows, expected[name])
 
 
+def test_the_second_day_equals_a_run_from_scratch(spark, tmp_path):
+    rows = [row for seed in range(6) for row in bar_rows(random_walk(260, seed), f"T{seed}")]
+    files = [(f"T{seed}", vendor_text(rows[260 * seed + 255 : 260 * (seed + 1)])) for seed in range(6)]
+    stored, universe = frame(spark, BARS, [row for row in rows if row[1] < day(258)]), universe_of(spark, *dict(files))
+    run_daily(stored, exports_of(spark, "5d", []), universe.where("ticker != 'T0'"), day(0), f"{tmp_path}/second")
+    for output in ("second", "scratch"):
+        run_daily(stored, exports_of(spark, "5d", files), universe, RUN_DATE, f"{tmp_path}/{output}")
+
+    second = daily_outputs(spark, f"{tmp_path}/second")
+    second["backtests"] = second["backtests"].where(f"run_date = '{RUN_DATE}'")
+    second |= {log: second[log].where(f"bar_date = '{day(259)}'") for log in ("tiers", "indicators")}
+    for name, expected in daily_outputs(spark, f"{tmp_path}/scratch").items():
+        assert not expected.isEmpty()
+        assert_same_rows(second[name], expected)
+
+
 def test_a_series_rerun_replaces_only_its_own_tickers_and_date(spark, tmp_path):
     def store(run_date, **closes):
         bars = frame(spark, BARS, [row for ticker, values in closes.items() for row in bar_rows(values, ticker)])
@@ -215,10 +231,14 @@ def test_all_baskets_in_one_job_leave_the_logs_as_separate_runs_do(spark, tmp_pa
 
     histories = frame(spark, PRICE_HISTORY, [(0, basket, *row) for basket, rows in own_bars.items() for row in rows])
     members = frame(spark, BASKET_MEMBERS, [(basket, ticker) for basket in own_bars for ticker in ("BOTH", "DROPPED")])
-    run_baskets(histories, frame(spark, PRICE_DELTA, []), members, RUN_DATE, f"{tmp_path}/together")
+    ticker, date, *values = own_bars[2][214]
+    last_fetch = frame(spark, PRICE_DELTA, [(0, 2, moment(399), ticker, str(date), *values)])
+    before_it = histories.where(f"basket_id = 1 OR bar_date < '{date}'")
+    for deltas in (last_fetch.limit(0), last_fetch):
+        run_baskets(before_it, deltas, members, RUN_DATE, f"{tmp_path}/together")
     for name, log in vars(logs.Logs.in_folder(spark, f"{tmp_path}/together")).items():
-        assert_same_rows(log.read(), getattr(separate, name).read())
-    (second_history,) = tmp_path.glob("together/history/*/basket_id=2")
+        assert_same_rows(log.read().where(f"{log.date_column} != '{day(398)}'"), getattr(separate, name).read())
+    second_history = max(tmp_path.glob("together/history/*/basket_id=2"))
     assert tuples(spark.read.parquet(str(second_history)).groupBy("ticker").count()) == [("BOTH", 215), ("UNLISTED", 2)]
 
 

@@ -139,7 +139,9 @@ def test_the_staged_history_reaches_its_indicators_without_a_shuffle(spark, smal
     tasks = task_metrics(spark, tmp_path / "log", staged.collect)
     assert rows_shuffled(tasks) <= 2 * table(spark, small_data, "price_delta").count() < staged.count() / 2
     final_plan = staged._jdf.queryExecution().executedPlan().executedPlan().toString()
-    above_history, _, beside_history = final_plan.partition("barframe_indicator_input_history")
+    without_delta = re.sub(r"(?m)^ *:.*\n", "", final_plan)
+    above_history, _, beside_history = without_delta.partition("barframe_indicator_input_history")
+    assert "Window" in above_history
     assert "Exchange" not in above_history and "Bucketed: true" in beside_history
 
 
