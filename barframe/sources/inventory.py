@@ -52,7 +52,7 @@ def list_files(spark: SparkSession, path: str, missing_ok: bool = False) -> Data
             break
     entries = reduce(DataFrame.union, levels[max(len(patterns) - 1, 0) :], levels[0].limit(0))
     if not missing_ok and (entries.isEmpty() if patterns else not filesystem.is_present(spark, root)):
-        raise FileNotFoundError(f"{path} does not exist")
+        raise FileNotFoundError(f"Path does not exist: {path}")
     relative = F.expr(f"substring(path, {len(root) + 2})")
     return entries.where(~F.col("is_folder") & ~F.col("file_name").rlike(_MARKERS)).select(
         "path",
