@@ -20,7 +20,8 @@ FIGURES = ("parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"
 def plain_trie(rows, turnless=()):
     """Each node's figures and the conversations that end there, by its lowest member and depth."""
     sequences = {conv_id: () for conv_id in turnless}
-    ordered = sorted((c, turn is not None, turn, role or "", text or "") for c, turn, role, text in rows if c is not None)
+    with_ids = (row for row in rows if row[0] is not None)
+    ordered = sorted((c, turn is not None, turn, role or "", text or "") for c, turn, role, text in with_ids)
     for conv_id, _, _, role, text in ordered:
         sequences[conv_id] = (*sequences.get(conv_id, ()), (role, text))
     members = defaultdict(list)
