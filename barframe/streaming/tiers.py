@@ -1,40 +1,34 @@
-"""Keeping every bar's tier current as delta rows arrive.
+"""Keeping every bar's tier current as delta rows arrive."""
 
-A tier depends on all earlier bars through the exponential averages. To spare rereading them, each
-ticker has a *tail*: its last few bars, the averages as they stood on the bar before those (the bar
-of ``resume_on``), and enough bars before that to fill the rolling windows.
-"""
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from barframe.functions.indicators import CCI_BARS, SMOOTHING_STATE, WILLIAMS_BARS, momentum
+from barframe.functions.indicators import momentum
 from barframe.functions.layers import calculate
 from barframe.functions.numbers import holds
 from barframe.functions.series import BY_TICKER
 from barframe.operators.history import clean_delta
 from barframe.operators.keyed import replace_rows
-from barframe.operators.screens import with_tiers
+from barframe.operators.screens import tier_of, with_tiers
 from barframe.rules import STANDARD_RULES, MomentumRules
-from barframe.schemas import BAR_KEY, DATE, DOUBLE, INT, TEXT, schema_of
+from barframe.schemas import BAR_KEY, DATE, INT, LONG, TEXT, schema_of
 from barframe.scratch import workspace
 from barframe.sources.incremental import IncrementalTable
 from barframe.streaming.base import StreamJob
-from barframe.streaming.history import HistoryStream
+from barframe.streaming.history import STAMPED_BARS, HistoryStream
+from barframe.streaming.tails import LOOK_BACK, TAIL_BAR, TAILS, TailKeeper
 
-_PRICES = ("high_price", "low_price", "close_price")
-_TAIL_BAR = schema_of(bar_date=DATE, **dict.fromkeys((*_PRICES, *SMOOTHING_STATE), DOUBLE))
-_TAILS = schema_of(ticker=TEXT, resume_on=DATE, bars=ArrayType(_TAIL_BAR))
 _TIERS = schema_of(ticker=TEXT, bar_date=DATE, score=INT, tier=TEXT)
-_LOOK_BACK = max(WILLIAMS_BARS, CCI_BARS) - 1
 
 
 class TierStream(StreamJob):
     """Upserts delta rows into the history and re-emits every tier that they can have changed.
 
-    New bars, and revisions of a ticker's last ``revisable_bars``, are computed from its tail alone.
-    An older correction rebuilds that ticker, and no other, from the history.
+    New bars, and revisions of a ticker's last ``revisable_bars``, are computed from its tail alone, which Spark's
+    state store holds. An older correction rebuilds that ticker, and no other, from the history. Its new tail is
+    saved in a table, and serves from there until the state store has taken it in.
     """
 
     def __init__(
@@ -43,61 +37,81 @@ class TierStream(StreamJob):
         super().__init__(spark, folder)
         self.history = HistoryStream(spark, folder)
         self._tiers = IncrementalTable(spark, f"{folder}/tiers", _TIERS, BAR_KEY)
-        self._tails = IncrementalTable(spark, f"{folder}/tails", _TAILS, ["ticker"])
-        self._rules = rules
-        self._revisable_bars = revisable_bars
+        self._tails = IncrementalTable(spark, f"{folder}/tails", TAILS, ["ticker"])
+        self._keeper = TailKeeper(rules, revisable_bars)
 
     def start_from(self, bars: DataFrame) -> "TierStream":
         """Take the stored bars and their tiers as the state before the first batch, unless there is one."""
         self.history.start_from(bars)
-        if not self._tails.has_started:
+        if not self._tiers.has_started:
             with workspace(self.spark) as keep:
                 assessed = keep(self._assess(self.history.bars.read(before=0)))
+                self._tails.start_from(_tails_of(assessed.withColumn("revision", F.lit(0).cast(LONG))))
                 self._tiers.start_from(assessed)
-                self._tails.start_from(_tails_of(assessed))
         return self
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self._keeper.outcomes(clean_delta(stream).accepted, self._tails.written_rows())
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with workspace(self.spark) as keep:
-            merged = keep(self.history.merge(keep(clean_delta(batch).accepted), batch_id))
-            revised = merged.where("is_revised").select(*BAR_KEY, *_PRICES)
-            first_revisions = revised.groupBy("ticker").agg(F.min("bar_date").alias("revised_from"))
-            tails = self._tails.read(before=batch_id, matching=revised.select("ticker"))
-            affected = keep(first_revisions.join(tails, "ticker", "left"))
-            series = self._series_to_assess(affected, revised, batch_id)
-            assessed = keep(self._assess(series, "revised_from", resume_on="resume_on"))
-
-            self.history.bars.upsert(batch_id, merged)
-            self._tiers.upsert(batch_id, assessed.where(F.col("bar_date") >= F.col("revised_from")))
+            # The batch's own session plans without adaptive execution, as that of any stream with state does.
+            outcomes = self.spark.read.schema(batch.schema).parquet(*keep(batch).inputFiles())
+            bars = outcomes.where("revision IS NULL").select(STAMPED_BARS.names)
+            tiers = outcomes.where("score IS NOT NULL").withColumn("tier", tier_of(F.col("score"))).select(_TIERS.names)
+            handed_back = outcomes.where("revision IS NOT NULL")
+            if handed_back.isEmpty():
+                self.history.bars.upsert(batch_id, bars)
+                self._tiers.upsert(batch_id, tiers)
+                return
+
+            merged, assessed = self._from_tables(handed_back, batch_id, keep)
+            renewed = assessed.where(F.col("bar_date") >= F.col("revised_from"))
+            self.history.bars.upsert(batch_id, bars.union(merged.select(STAMPED_BARS.names)))
+            self._tiers.upsert(batch_id, tiers.union(renewed.select(_TIERS.names)))
             self._tails.upsert(batch_id, _tails_of(assessed))
 
     def result(self) -> DataFrame:
         return self._tiers.read()
 
-    def _series_to_assess(self, affected: DataFrame, revised: DataFrame, batch_id: int) -> DataFrame:
+    def _from_tables(
+        self, handed_back: DataFrame, batch_id: int, keep: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The bars that were handed back, after the upsert, and their tickers' assessed series."""
+        merged = keep(self.history.merge(handed_back.select(STAMPED_BARS.names), batch_id))
+        first_revisions = merged.where("is_revised").groupBy("ticker").agg(F.min("bar_date").alias("revised_from"))
+        saved = self._tails.read(before=batch_id, matching=handed_back.select("ticker"))
+        # A saved tail is of use only if no other batch has touched its ticker since.
+        tails = saved.withColumn("revision", F.col("revision") + 1)
+        touched = handed_back.select("ticker", "revision").distinct()
+        affected = keep(touched.join(first_revisions, "ticker", "left").join(tails, ["ticker", "revision"], "left"))
+        series = self._series_to_assess(affected, merged.select(STAMPED_BARS.names), batch_id)
+        return merged, keep(self._assess(series, "revised_from", "revision", resume_on="resume_on"))
+
+    def _series_to_assess(self, affected: DataFrame, merged: DataFrame, batch_id: int) -> DataFrame:
         """The bars from which the affected tickers' tiers follow, with ``resume_on`` and ``revised_from``."""
-        needs_history = holds(F.col("revised_from") <= F.col("resume_on"))
+        needs_history = F.col("bars").isNull() | holds(F.col("revised_from") <= F.col("resume_on"))
         bars = affected.where(~needs_history).select("ticker", F.inline("bars"))
         rebuilt = affected.where(needs_history).select("ticker")
         if not rebuilt.isEmpty():
-            whole = self.history.bars.read(before=batch_id, matching=rebuilt).select(*BAR_KEY, *_PRICES)
-            bars = bars.unionByName(whole, allowMissingColumns=True)
+            bars = bars.unionByName(self.history.bars.read(before=batch_id, matching=rebuilt), allowMissingColumns=True)
         resume_on = F.when(~needs_history, F.col("resume_on")).alias("resume_on")
-        return replace_rows(bars, revised, BAR_KEY).join(affected.select("ticker", "revised_from", resume_on), "ticker")
+        starts = affected.select("ticker", "revised_from", "revision", resume_on)
+        return replace_rows(bars, merged, BAR_KEY).join(starts, "ticker")
 
     def _assess(self, bars: DataFrame, *carried: str, resume_on: str | None = None) -> DataFrame:
         """The bars with their tiers, their ticker's next ``resume_on`` and, within its tail, ``tail_bar``."""
         has_change = F.col("close_price").isNotNull() & BY_TICKER.previous("close_price").isNotNull()
-        is_settled = BY_TICKER.following("bar_date", self._revisable_bars).isNotNull()
-        marks = [{"can_resume": has_change & is_settled, "needed_until": BY_TICKER.following("bar_date", _LOOK_BACK)}]
+        is_settled = BY_TICKER.following("bar_date", self._keeper.revisable_bars).isNotNull()
+        marks = [{"can_resume": has_change & is_settled, "needed_until": BY_TICKER.following("bar_date", LOOK_BACK)}]
         has_state = F.col("changes_seen").isNotNull()
         next_start = F.max(F.when(F.col("can_resume") & has_state, F.col("bar_date"))).over(BY_TICKER.whole)
         measured = calculate(bars, momentum(resume_on=resume_on), marks).withColumn("resume_on", next_start)
         is_in_tail = ~holds(F.col("needed_until") < F.col("resume_on"))
-        tail_bar = F.when(is_in_tail, F.struct(*_TAIL_BAR.names).cast(_TAIL_BAR)).alias("tail_bar")
-        return with_tiers(measured, self._rules).select(*_TIERS.names, "resume_on", tail_bar, *carried)
+        tail_bar = F.when(is_in_tail, F.struct(*TAIL_BAR.names).cast(TAIL_BAR)).alias("tail_bar")
+        return with_tiers(measured, self._keeper.rules).select(*_TIERS.names, "resume_on", tail_bar, *carried)
 
 
 def _tails_of(assessed: DataFrame) -> DataFrame:
     in_tail = assessed.where(F.col("tail_bar").isNotNull())
-    return in_tail.groupBy("ticker", "resume_on").agg(F.collect_list("tail_bar").alias("bars"))
+    return in_tail.groupBy("ticker", "revision", "resume_on").agg(F.collect_list("tail_bar").alias("bars"))

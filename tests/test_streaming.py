@@ -46,6 +46,15 @@ def new_job(name, spark, data_dir, folder):
     return (VendorStream if name == "stream_vendor_ingest" else UpgradeAlerts)(spark, folder)
 
 
+def feed(job, batch, batch_id):
+    """Apply one batch. Keyed state exists only in a running stream, so a job that has some gets it as a file."""
+    if isinstance(job, TierStream):
+        batch.write.parquet(f"{job.folder}/inbox", mode="append")
+        job.catch_up(job.spark.readStream.schema(batch.schema).parquet(f"{job.folder}/inbox"))
+    else:
+        job.apply_batch(batch, batch_id)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_with_a_stop_before_a_batchs_last_commit(spark, small_data, tmp_path, monkeypatch, name):
     source_name, last_table = JOBS[name]
@@ -98,7 +107,7 @@ def test_new_bars_recent_revisions_and_old_corrections_all_give_the_batch_tiers(
     job, fetched = TierStream(spark, str(tmp_path), RULES_WITH_CCI).start_from(stored), []
     for batch_id, batch in enumerate(batches):
         delta = [(0, 0, moment(batch_id), ticker, str(date), *values) for ticker, date, *values in batch]
-        job.apply_batch(frame(spark, schemas.PRICE_DELTA, delta), batch_id)
+        feed(job, frame(spark, schemas.PRICE_DELTA, delta), batch_id)
         fetched += delta
         merged = upsert_bars(stored, clean_delta(frame(spark, schemas.PRICE_DELTA, fetched)).accepted)
         assert_same_rows(job.result(), tier_bars(merged, rules=RULES_WITH_CCI).select(job.result().columns))
@@ -145,7 +154,7 @@ def test_a_small_batch_with_an_old_correction_reads_a_small_part_of_the_tables(s
         job.start_from(with_schema(grid, schemas.BARS))
         rows = [(number, 0, moment(DAYS), str(key), str(day(on)), 1, 200, 1, 150, 1) for number, key, on in changes]
     before = job.result().count()
-    scanned = rows_scanned(spark, tmp_path / "log", lambda: job.apply_batch(frame(spark, schema, rows), 1))
+    scanned = rows_scanned(spark, tmp_path / "log", lambda: feed(job, frame(spark, schema, rows), 1))
     assert 0 < scanned < 0.05 * KEYS * DAYS
     assert job.result().count() > before
 
@@ -200,5 +209,5 @@ def test_a_new_version_of_a_long_lived_key_reads_only_its_neighbours_page(spark,
 def test_an_empty_batch_changes_nothing(spark, small_data, tmp_path, name):
     job = new_job(name, spark, small_data, str(tmp_path))
     before = job.result()
-    job.apply_batch(table(spark, small_data, JOBS[name][0]).limit(0), 0)
+    feed(job, table(spark, small_data, JOBS[name][0]).limit(0), 0)
     assert_same_rows(job.result(), before)
