@@ -26,6 +26,8 @@ from barframe.scratch import materialize, workspace
 # The most turns in one row. A longer conversation starts out in several.
 ROW_TURNS = 1024
 
+# Merging equal paths takes a shuffle, which costs more than halving them separately a few times.
+_CUTS_PER_SHUFFLE = 3
 _NAME_BYTES = 16
 _ROOT = bytes(_NAME_BYTES)
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -66,13 +68,16 @@ def build_prefix_trie(conversations: DataFrame, ids: DataFrame | None = None, ro
     if row_turns < 2 or row_turns.bit_count() != 1:
         raise ValueError(f"row_turns must be a power of two from 2 on, not {row_turns}")
     turns = number_turns(conversations, _symbol(), F.regexp_count("text", F.lit(_WORD)).alias("n_words"))
-    longest = turns.agg(F.max("n_turns")).first()[0] or 0
-    height = 1 << max(longest - 1, 1).bit_length()
-    row_height = min(height, row_turns)
     with workspace(conversations.sparkSession) as store:
-        paths = _row_paths(turns.withColumn("continues", F.col("depth") < F.col("n_turns")), height, row_turns, store)
+        rows = store(_gathered(turns.withColumn("continues", F.col("depth") < F.col("n_turns")), row_turns))
+        longest = rows.agg(F.max(F.col("top") + F.size("words"))).first()[0] or 0
+        height = 1 << max(longest - 1, 1).bit_length()
+        row_height = min(height, row_turns)
+        paths = _row_paths(rows, height, row_turns, store)
         ends = materialize(_ends(paths, row_height, ids))
-        nodes = store(_as_nodes(_build(paths.withColumn("n_convs", F.lit(1)), row_height)))
+        single_turns = _build(paths.withColumn("n_convs", F.lit(1)), row_height)
+        # In this order the grafts of great heights skip the pages of the many shallow nodes.
+        nodes = store(_as_nodes(single_turns).sortWithinPartitions("depth"))
         return PrefixTrie(materialize(_described(nodes, _graft(nodes, [nodes], height, store), ends, store)), ends)
 
 
@@ -113,23 +118,28 @@ def _cut(paths: DataFrame, half: int) -> DataFrame:
     return named.select(*others, F.inline(F.slice(both, 1, 1 + is_longer.cast("int"))))
 
 
-def _row_paths(turns: DataFrame, height: int, row_turns: int, store: Store) -> DataFrame:
-    """Every conversation as paths of up to ``row_turns`` turns.
-
-    The cuts between a long conversation's rows are named by the same halving, with each row standing for one turn.
-    """
+def _gathered(turns: DataFrame, row_turns: int) -> DataFrame:
+    """Every conversation as rows of up to ``row_turns`` turns."""
     top = (F.col("depth") - 1).bitwiseAND(-row_turns).alias("top")
     in_order = F.sort_array(F.collect_list(F.struct("depth", F.hex("symbol").alias("symbol"), "n_words")))
     gathered = turns.groupBy("conv_id", top).agg(in_order.alias("turns"), F.bool_and("continues").alias("continues"))
     symbols, words = F.unhex(F.array_join("turns.symbol", "")).alias("symbols"), F.col("turns.n_words").alias("words")
-    rows = store(gathered.select("conv_id", "top", "continues", symbols, words))
+    return gathered.select("conv_id", "top", "continues", symbols, words)
+
+
+def _row_paths(rows: DataFrame, height: int, row_turns: int, store: Store) -> DataFrame:
+    """The stored rows of conversations as paths.
+
+    The cuts between a long conversation's rows are named by the same halving, with each row standing for one turn.
+    """
     from_root = {"cuts": F.array(F.lit(_ROOT)), "end": _digest(F.concat(F.lit(_ROOT), "symbols"))}
     if height <= row_turns:
         return rows.withColumns(from_root)
 
     is_short = (F.col("top") == 0) & (F.size("words") < row_turns)
     as_turn = {"depth": F.expr(f"top DIV {row_turns} + 1"), "symbol": _digest(F.col("symbols")), "n_words": F.lit(0)}
-    coarse = _row_paths(rows.where(~is_short).withColumns(as_turn), height // row_turns, row_turns, store)
+    rows_of_rows = store(_gathered(rows.where(~is_short).withColumns(as_turn), row_turns))
+    coarse = _row_paths(rows_of_rows, height // row_turns, row_turns, store)
     single = reduce(_cut, _halves(min(height // row_turns, row_turns)), coarse)
     names = single.select("conv_id", (F.col("top") * row_turns).alias("top"), "cuts", "end")
     return rows.where(is_short).withColumns(from_root).unionByName(store(rows.join(store(names), ["conv_id", "top"])))
@@ -143,12 +153,13 @@ def _build(waiting: DataFrame, height: int, started: DataFrame | None = None) ->
     """
     if height == 1:
         return started
-    half = height // 2
-    reaches_cut = F.size("words") >= half
+    halves = _halves(height)
+    steps = halves[: (len(halves) - 1) % _CUTS_PER_SHUFFLE + 1]
+    reaches_cut = F.size("words") >= steps[-1]
     paths = waiting.where(reaches_cut) if started is None else started.unionByName(waiting.where(reaches_cut))
     members = F.sum("n_convs").alias("n_convs"), F.min("conv_id").alias("conv_id")
-    halves = _cut(paths, half).groupBy(*_PATH).agg(*members, F.bool_or("continues").alias("continues"))
-    return _build(waiting.where(~reaches_cut), half, halves)
+    parts = reduce(_cut, steps, paths).groupBy(*_PATH).agg(*members, F.bool_or("continues").alias("continues"))
+    return _build(waiting.where(~reaches_cut), steps[-1], parts)
 
 
 def _ends(paths: DataFrame, height: int, ids: DataFrame | None) -> DataFrame:
@@ -190,6 +201,9 @@ def _graft(nodes: DataFrame, shares: list[DataFrame], height: int, store: Store)
     lower = known.where((F.col("depth") > half) & (above.bitwiseAND(half) != 0))
     # Each set bit of a depth stands for one cut above it, after the root.
     cut = F.col("cuts")[F.bit_count(above.bitwiseAND(-half))].alias("node")
+    if half == 1:
+        # No later graft asks where these cuts lie.
+        return [*shares, lower.select(cut, *_TOTALS)]
     forests = lower.groupBy(cut).agg(*(F.sum(name).alias(name) for name in _TOTALS))
     cuts = nodes.where((F.col("depth") >= half) & (F.col("depth") % height == half)).select("node", "depth", "cuts")
     return _graft(nodes, [*shares, store(forests.join(cuts, "node"))], half, store)

@@ -1,11 +1,14 @@
 """Putting the turns of conversations in order, even if one conversation holds a large share of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.llm.frames import join_lookup, text_or_empty, with_positions, with_row_ids
 from barframe.scratch import materialize
 
+# The most turns of one conversation that a single task numbers.
+TASK_TURNS = 50_000
+
 
 def plain_turns(conversations: DataFrame) -> DataFrame:
     """The ``conv_id``, ``turn``, ``role`` and ``text`` of the rows with an id. A null role or text is empty."""
@@ -13,18 +16,42 @@ def plain_turns(conversations: DataFrame) -> DataFrame:
     return conversations.select(F.col("conv_id").cast("long"), "turn", *texts).dropna(subset="conv_id")
 
 
-def number_turns(conversations: DataFrame, *values: Column | str) -> DataFrame:
+def number_turns(conversations: DataFrame, *values: Column | str, task_turns: int = TASK_TURNS) -> DataFrame:
     """Each plain turn's ``conv_id``, its ``depth`` from 1, its conversation's ``n_turns``, and the ``values``.
 
     The order is by ``turn``, null first, and then by role and text. Repeated rows are turns of their own.
-    Unless it is among the values, a text is shuffled only if it has to settle a tie.
+    Unless it is among the values, a text is shuffled only if it has to settle a tie. Conversations of up to
+    ``task_turns`` take one shuffle by id; longer ones are shared among tasks, with the same result.
     """
-    turns = plain_turns(conversations).withColumn("place", F.xxhash64("conv_id", "turn"))
-    ties = materialize(turns.groupBy("place").count().where(F.col("count") > 1))
-    tie_break = F.when(F.col("count").isNotNull(), F.struct("role", "text")).alias("tie_break")
-    marked = join_lookup(turns, ties, "place", "left")
-    stored = with_row_ids(marked.select("conv_id", "turn", tie_break, F.struct(*values).alias("values")), "row_id")
-    placed = with_positions(stored, "position", list(map(F.col, ("conv_id", "turn", "tie_break", "row_id"))))
-    extents = placed.groupBy("conv_id").agg(F.min("position").alias("first"), F.count("*").alias("n_turns"))
+    turns, place = plain_turns(conversations), F.xxhash64("conv_id", "turn").alias("place")
+    by_turn_and_whole = turns.groupingSets([["conv_id", "turn"], ["conv_id"]], "conv_id", "turn")
+    sizes = by_turn_and_whole.agg(F.count("*").alias("n_turns"), (F.grouping("turn") == 1).alias("is_whole"))
+    unusual = materialize(sizes.where(F.col("n_turns") > F.when(F.col("is_whole"), task_turns).otherwise(1)))
+    ties, long = unusual.where("NOT is_whole"), unusual.where("is_whole").select("conv_id", "n_turns")
+
+    tie_break = F.lit(0)
+    if not ties.isEmpty():
+        tied = ties.select(place, F.lit(True).alias("is_tied")).distinct()
+        turns = join_lookup(turns.select("*", place), tied, "place", "left")
+        tie_break = F.when(F.col("is_tied"), F.struct("role", "text"))
+    narrow = turns.select("conv_id", "turn", tie_break.alias("tie_break"), F.struct(*values).alias("values"))
+    if long.isEmpty():
+        return _numbered_in_one_task(narrow)
+    sized = join_lookup(narrow, long, "conv_id", "left")
+    usual, others = sized.where("n_turns IS NULL"), sized.where("n_turns IS NOT NULL")
+    return _numbered_in_one_task(usual).union(_numbered_in_ranges(others))
+
+
+def _numbered_in_one_task(turns: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "tie_break")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    depth = F.row_number().over(in_order).cast("long").alias("depth")
+    return turns.select("conv_id", depth, F.count("*").over(whole).alias("n_turns"), "values.*")
+
+
+def _numbered_in_ranges(turns: DataFrame) -> DataFrame:
+    order = list(map(F.col, ("conv_id", "turn", "tie_break", "row_id")))
+    placed = with_positions(with_row_ids(turns, "row_id"), "position", order)
+    starts = materialize(placed.groupBy("conv_id").agg(F.min("position").alias("first")))
     depth = (F.col("position") - F.col("first") + 1).alias("depth")
-    return join_lookup(placed, materialize(extents), "conv_id", "inner").select("conv_id", depth, "n_turns", "values.*")
+    return join_lookup(placed, starts, "conv_id", "inner").select("conv_id", depth, "n_turns", "values.*")

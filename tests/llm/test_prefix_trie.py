@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from barframe.llm.digests import id_list_digests
 from barframe.llm.prefix_trie import build_prefix_trie
+from barframe.llm.turns import number_turns
 from tests.llm.samples import LONG_TEXT, WORKING_NAMES
-from tests.samples import frame
+from tests.samples import frame, rows_shuffled, task_metrics, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
 FIGURES = ("parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "role", "text")
@@ -88,6 +89,22 @@ def test_no_turns_give_a_root_only_for_listed_conversations(spark):
     assert built_trie(nothing, ids=frame(spark, "conv_id long", [(4,), (2,)])) == plain_trie([], [2, 4])
 
 
+@pytest.mark.parametrize("task_turns", [5, 1_000])
+def test_turns_are_numbered_alike_by_one_task_and_by_many(spark, task_turns):
+    chance = random.Random(5)
+    places = [(c, chance.choice([None, *range(6)])) for c in range(12) for _ in range(c + 1)]
+    rows = [(*place, chance.choice(["user", "assistant"]), chance.choice("abc")) for place in places]
+    ordered = sorted(rows, key=lambda row: (row[0], row[1] is not None, *row[1:]))
+    expected = [(c, at - c * (c + 1) // 2 + 1, c + 1, role, text) for at, (c, _, role, text) in enumerate(ordered)]
+    assert tuples(number_turns(frame(spark, TURNS, rows), "role", "text", task_turns=task_turns)) == expected
+
+
+def test_turns_of_usual_conversations_are_shuffled_once_to_number_them(spark, tmp_path):
+    rows = [(c, turn, "user", f"turn {turn}") for c in range(100) for turn in range(5)]
+    numbered = number_turns(frame(spark, TURNS, rows), "text")
+    assert rows_shuffled(task_metrics(spark, tmp_path / "log", numbered.collect)) == len(rows)
+
+
 def test_row_length_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         build_prefix_trie(frame(spark, TURNS, []), row_turns=6)
