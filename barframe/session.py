@@ -1,7 +1,9 @@
-"""The Spark session used by the command line. The library itself works with any session."""
+"""The command line's Spark session, and running jobs side by side. The library itself works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -27,3 +29,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent writes at the same time, since few of them can keep a cluster busy alone."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for outcome in outcomes:
+        outcome.result()

@@ -1,8 +1,9 @@
 """Keeping every bar's tier current as delta rows arrive."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.functions.indicators import momentum
@@ -10,14 +11,14 @@ from barframe.functions.layers import calculate
 from barframe.functions.numbers import holds
 from barframe.functions.series import BY_TICKER
 from barframe.operators.history import clean_delta
-from barframe.operators.keyed import replace_rows
 from barframe.operators.screens import tier_of, with_tiers
 from barframe.rules import STANDARD_RULES, MomentumRules
 from barframe.schemas import BAR_KEY, DATE, INT, LONG, TEXT, schema_of
 from barframe.scratch import workspace
+from barframe.session import run_together
 from barframe.sources.incremental import IncrementalTable
 from barframe.streaming.base import StreamJob
-from barframe.streaming.history import STAMPED_BARS, HistoryStream
+from barframe.streaming.history import STAMPED_BARS, HistoryStream, upserted
 from barframe.streaming.tails import LOOK_BACK, TAIL_BAR, TAILS, TailKeeper
 
 _TIERS = schema_of(ticker=TEXT, bar_date=DATE, score=INT, tier=TEXT)
@@ -60,46 +61,46 @@ class TierStream(StreamJob):
             bars = outcomes.where("revision IS NULL").select(STAMPED_BARS.names)
             tiers = outcomes.where("score IS NOT NULL").withColumn("tier", tier_of(F.col("score"))).select(_TIERS.names)
             handed_back = outcomes.where("revision IS NOT NULL")
+            store_bars, store_tiers = (partial(table.upsert, batch_id) for table in (self.history.bars, self._tiers))
             if handed_back.isEmpty():
-                self.history.bars.upsert(batch_id, bars)
-                self._tiers.upsert(batch_id, tiers)
+                run_together(self.spark, lambda: store_bars(bars), lambda: store_tiers(tiers))
                 return
 
-            merged, assessed = self._from_tables(handed_back, batch_id, keep)
-            renewed = assessed.where(F.col("bar_date") >= F.col("revised_from"))
-            self.history.bars.upsert(batch_id, bars.union(merged.select(STAMPED_BARS.names)))
-            self._tiers.upsert(batch_id, tiers.union(renewed.select(_TIERS.names)))
-            self._tails.upsert(batch_id, _tails_of(assessed))
+            def rebuild() -> None:
+                assessed = self._assess_from_tables(handed_back, batch_id, keep)
+                run_together(
+                    self.spark,
+                    lambda: store_tiers(tiers.union(assessed.where("is_renewed").select(_TIERS.names))),
+                    lambda: self._tails.upsert(batch_id, _tails_of(assessed)),
+                )
+
+            run_together(self.spark, rebuild, lambda: store_bars(bars.union(self.history.merge(handed_back, batch_id))))
 
     def result(self) -> DataFrame:
         return self._tiers.read()
 
-    def _from_tables(
+    def _assess_from_tables(
         self, handed_back: DataFrame, batch_id: int, keep: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, DataFrame]:
-        """The bars that were handed back, after the upsert, and their tickers' assessed series."""
-        merged = keep(self.history.merge(handed_back.select(STAMPED_BARS.names), batch_id))
-        first_revisions = merged.where("is_revised").groupBy("ticker").agg(F.min("bar_date").alias("revised_from"))
+    ) -> DataFrame:
+        """Upsert bars into their ticker's saved tail or, if that does not reach, its history, and assess those.
+
+        A tier ``is_renewed`` from its ticker's first revised bar on.
+        """
         saved = self._tails.read(before=batch_id, matching=handed_back.select("ticker"))
         # A saved tail is of use only if no other batch has touched its ticker since.
         tails = saved.withColumn("revision", F.col("revision") + 1)
-        touched = handed_back.select("ticker", "revision").distinct()
-        affected = keep(touched.join(first_revisions, "ticker", "left").join(tails, ["ticker", "revision"], "left"))
-        series = self._series_to_assess(affected, merged.select(STAMPED_BARS.names), batch_id)
-        return merged, keep(self._assess(series, "revised_from", "revision", resume_on="resume_on"))
-
-    def _series_to_assess(self, affected: DataFrame, merged: DataFrame, batch_id: int) -> DataFrame:
-        """The bars from which the affected tickers' tiers follow, with ``resume_on`` and ``revised_from``."""
-        needs_history = F.col("bars").isNull() | holds(F.col("revised_from") <= F.col("resume_on"))
-        bars = affected.where(~needs_history).select("ticker", F.inline("bars"))
-        rebuilt = affected.where(needs_history).select("ticker")
-        if not rebuilt.isEmpty():
-            bars = bars.unionByName(self.history.bars.read(before=batch_id, matching=rebuilt), allowMissingColumns=True)
-        resume_on = F.when(~needs_history, F.col("resume_on")).alias("resume_on")
-        starts = affected.select("ticker", "revised_from", "revision", resume_on)
-        return replace_rows(bars, merged, BAR_KEY).join(starts, "ticker")
-
-    def _assess(self, bars: DataFrame, *carried: str, resume_on: str | None = None) -> DataFrame:
+        touched = handed_back.groupBy("ticker", "revision").agg(F.min("bar_date").alias("touched_from"))
+        affected = keep(touched.join(tails, ["ticker", "revision"], "left"))
+
+        needs_history = F.col("bars").isNull() | holds(F.col("touched_from") <= F.col("resume_on"))
+        whole = self.history.bars.read(before=batch_id, matching=affected.where(needs_history).select("ticker"))
+        in_tails = affected.where(~needs_history).select("ticker", F.inline("bars"))
+        starts = affected.select("ticker", "revision", F.when(~needs_history, F.col("resume_on")).alias("resume_on"))
+        series = upserted(in_tails.unionByName(whole, allowMissingColumns=True), handed_back).join(starts, "ticker")
+        is_renewed = F.bool_or("is_revised").over(BY_TICKER.so_far).alias("is_renewed")
+        return keep(self._assess(series, "revision", is_renewed, resume_on="resume_on"))
+
+    def _assess(self, bars: DataFrame, *carried: Column | str, resume_on: str | None = None) -> DataFrame:
         """The bars with their tiers, their ticker's next ``resume_on`` and, within its tail, ``tail_bar``."""
         has_change = F.col("close_price").isNotNull() & BY_TICKER.previous("close_price").isNotNull()
         is_settled = BY_TICKER.following("bar_date", self._keeper.revisable_bars).isNotNull()
