@@ -8,7 +8,7 @@ from functools import reduce
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barframe.functions.text import named, require_unused, strip
@@ -21,6 +21,14 @@ FILE_SIDE = "file"
 # Digests spare most of the shuffle while there are several times more buckets than differences.
 DIGEST_BUCKETS = 1 << 16
 
+# Where there are more differences, each bucket is divided into so many fine ones.
+FINE_BUCKETS = 1 << 10
+
+# The fewest fine buckets that must hold rows before they are taken to speak for all others.
+_SMALLEST_PROBE = 32
+
+_WORKING_NAMES = ("_in_table", "_bucket", "_word", "_bits", "_table_count", "_file_count", "_reported")
+
 Difference = Literal["unique", "distinct", "all"]
 
 # The text that a traced row must have in each of some columns.
@@ -36,19 +44,24 @@ def in_differing_buckets(table: DataFrame, file: DataFrame, buckets: int = DIGES
     """Both sides without the hash buckets in which they hold the same rows equally often.
 
     Every row adds two hashes to its bucket's sums, or subtracts them if it is the file's, so neither order nor
-    partitioning matters. Tasks shuffle only those sums, and at most ``buckets`` numbers are broadcast. The chance
-    that a differing bucket passes as equal is about one in 2 ** 64 at most. Both sides are read twice.
+    partitioning matters. Tasks shuffle only those sums. The chance that a differing bucket passes as equal is
+    about one in 2 ** 64 at most. Both sides are read twice.
+
+    Bucket 0 is a probe, which is digested in fine buckets from the start. If it shows that fine buckets would clear
+    half of the rows more, a third scan digests all rows that way. What is broadcast does not grow with the data:
+    a number for each differing bucket, or a bit for each fine one.
     """
     both = _stacked(table, file)
     # Spark's hash skips a null, so each value is followed by whether it is one.
     values = [part for name in table.columns for part in (named(name), named(name).isNull())]
-    bucket, sign = F.pmod(F.xxhash64(*values), F.lit(buckets)), F.when(F.col("_in_table"), 1).otherwise(-1)
-    hashes = (F.xxhash64(F.lit(seed), *values) for seed in range(2))
-    halves = (half for whole in hashes for half in (F.shiftright(whole, 32), whole.bitwiseAND(2**32 - 1)))
-    cancels = reduce(and_, (F.try_sum(sign * half).eqNullSafe(0) for half in halves))
-    verdicts = both.groupBy(bucket.alias("_bucket")).agg(cancels.alias("is_equal"))
-    differing = F.broadcast(materialize(verdicts.where(~F.col("is_equal")).select("_bucket")))
-    suspects = both.join(differing, bucket == F.col("_bucket"), "left_semi")
+    fine = F.pmod(F.xxhash64(*values), F.lit(buckets * FINE_BUCKETS))
+    bucket = F.when(fine % buckets == 0, fine).otherwise(fine % buckets)
+    verdicts, seen = _verdicts(both, bucket, values), Observation()
+    differing = materialize(verdicts.observe(seen, _is_worth_dividing(buckets)).where("differs").select("_bucket"))
+    if not differing.isEmpty() and seen.get["is_worth_dividing"]:
+        suspects = _in_marked_buckets(both, fine, _verdicts(both, fine, values).where("differs"))
+    else:
+        suspects = both.join(F.broadcast(differing), bucket == F.col("_bucket"), "left_semi")
     return [suspects.where(F.col("_in_table") == in_table).drop("_in_table") for in_table in (True, False)]
 
 
@@ -120,8 +133,32 @@ def profile_columns(sides: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (_profile(side, rows) for side, rows in sides.items()))
 
 
+def _verdicts(both: DataFrame, bucket: Column, values: Sequence[Column]) -> DataFrame:
+    """Each ``_bucket`` that holds rows, and whether it ``differs`` between the sides."""
+    sign = F.when(F.col("_in_table"), 1).otherwise(-1)
+    hashes = (F.xxhash64(F.lit(seed), *values) for seed in range(2))
+    halves = (half for whole in hashes for half in (F.shiftright(whole, 32), whole.bitwiseAND(2**32 - 1)))
+    cancels = reduce(and_, (F.try_sum(sign * half).eqNullSafe(0) for half in halves))
+    return both.groupBy(bucket.alias("_bucket")).agg((~cancels).alias("differs"))
+
+
+def _is_worth_dividing(buckets: int) -> Column:
+    """An aggregate of verdicts. Buckets are counted, not rows, since copies of a row are shuffled as one."""
+    in_probe, differs = F.col("_bucket") % buckets == 0, F.col("differs").cast("int")
+    cleared = F.avg(F.when(~in_probe, differs)) - F.avg(F.when(in_probe, differs))
+    return ((F.count_if(in_probe) >= _SMALLEST_PROBE) & (cleared > 0.5)).alias("is_worth_dividing")
+
+
+def _in_marked_buckets(rows: DataFrame, bucket: Column, marked: DataFrame) -> DataFrame:
+    """The rows whose bucket is among the marked ones, which are broadcast as a bitmap in words of 64."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("_bucket") % 64).cast("int"))
+    bitmap = materialize(marked.groupBy(F.shiftright("_bucket", 6).alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (F.shiftright(bucket, 6) == F.col("_word")) & (F.getbit("_bits", (bucket % 64).cast("int")) == 1)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def _stacked(table: DataFrame, file: DataFrame) -> DataFrame:
-    require_unused(table.columns, ["_in_table", "_bucket", "_table_count", "_file_count", "_reported"])
+    require_unused(table.columns, _WORKING_NAMES)
     return table.withColumn("_in_table", F.lit(True)).unionByName(file.withColumn("_in_table", F.lit(False)))
 
 

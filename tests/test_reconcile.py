@@ -10,7 +10,7 @@ from barframe.jobs.reconcile import reconcile_table
 from barframe.operators import reconcile
 from barframe.sources.delimited import FileFormat, read_records
 from barframe.sources.tables import VersionedTable
-from tests.samples import frame, rows_shuffled, task_metrics, tuples
+from tests.samples import frame, rows_scanned, rows_shuffled, task_metrics, tuples
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,28 @@ def test_only_the_rows_of_differing_buckets_are_shuffled(spark, tmp_path):
     assert rows_shuffled(tasks) < 2 * reconcile.DIGEST_BUCKETS + 200 < rows / 5
 
 
+def test_more_differences_than_buckets_are_narrowed_down_by_fine_buckets(spark):
+    table = spark.range(50_000).select(F.col("id").cast("string"), F.lit(None).cast("string").alias("note"))
+    file = table.where("id % 200 != 0").union(table.where("id % 1000 = 1"))
+    suspects = reconcile.in_differing_buckets(table, file, buckets=16)
+    assert all(rows.count() < 2_000 for rows in suspects)
+    assert tuples(suspects[0].exceptAll(suspects[1])) == tuples(table.exceptAll(file))
+    assert tuples(suspects[1].exceptAll(suspects[0])) == tuples(file.exceptAll(table))
+
+
+@pytest.mark.parametrize(("shift", "scans"), [(0, 1), (1, 1), (100, 2), (50_000, 1)])
+def test_fine_digests_are_taken_only_where_they_clear_most_rows(spark, tmp_path, shift, scans):
+    table, file = spark.range(50_000), spark.range(shift, 50_000 + shift)
+    read = rows_scanned(spark, tmp_path / "log", lambda: reconcile.in_differing_buckets(table, file, buckets=16))
+    assert read // 100_000 == scans
+
+
+def test_empty_sides_have_no_differing_buckets(spark):
+    nothing = spark.range(0)
+    assert reconcile.table_minus_file(nothing, nothing).isEmpty()
+    assert tuples(reconcile.table_minus_file(spark.range(2), nothing)) == [(0,), (1,)]
+
+
 def test_a_drill_down_shows_each_row_as_often_as_it_occurs(spark, sides):
     wanted = frame(spark, "`a.b` string", [("e",), ("e",)])
     assert tuples(reconcile.drill_down(*sides, wanted), "side") == [("file",), ("table",), ("table",)]
