@@ -14,6 +14,7 @@ from barframe.operators.validation import computed_once
 from barframe.schemas import BARS, LONG, TEXT, schema_of
 from barframe.scratch import materialize
 from barframe.sources import filesystem
+from barframe.sources.hidden import as_listed, hidden_records
 from barframe.sources.tables import VersionedTable, no_rows
 
 # The header names of the bar columns, and the two orders in which files carry them.
@@ -85,25 +86,20 @@ def read_bars_csv(spark: SparkSession, path: str, missing_ok: bool = False, mult
     Columns bind by each file's first line. It is an error if that is no header, or if a different
     header follows. Unreadable cells become null. ``source_file`` and ``line_order`` say where a row
     stood. With ``missing_ok`` a missing path has no rows. Only quoted line breaks need ``multi_line``,
-    which keeps Spark from splitting files.
+    which keeps Spark from splitting files. Every file of a folder is read, whatever its name.
     """
     if missing_ok and not filesystem.exists(spark, path):
         return no_rows(spark, _LOCATED_BARS)
     path = (BarsCsvTable(spark, path).versions() or [path])[-1]
-    headers = materialize(_headers(spark, path))
+    hidden = hidden_records(spark, path, multi_line, markers=[_SPLITTABLE])
+    headers = materialize(_headers(spark, path, hidden))
     width = headers.agg(F.max(F.size("header"))).first()[0] or len(HEADERS)
-    cells = [f"cell_{position}" for position in range(width)]
-    reader = spark.read.options(multiLine=multi_line, **_READ_DIALECT)
-    lines = reader.csv(path, ", ".join(f"{cell} string" for cell in cells)).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("line_order"),
-        F.array(*cells).alias("cells"),
-    )
+    lines = _cells(spark, path, hidden, width, multi_line)
 
     positions = headers.withColumns({name: F.array_position("header", header) for header, name in HEADERS.items()})
     by_position = F.struct(*(F.get("cells", F.col(name) - 1).alias(name) for name in BARS.names))
     bound = computed_once(F.when(F.col("fault").isNull(), by_position).otherwise(F.raise_error(F.col("fault"))))
-    body = lines.where(~holds(_is_header(F.col("cells")))).join(positions, "source_file")
+    body = lines.where(~holds(_is_header(F.col("cells")))).join(positions, "file_id")
     typed = with_typed_values(body.withColumn("bar", bound).select("bar.*", "source_file", "line_order"))
     dated = typed.withColumn("bar_date", parse_utc_date(F.col("bar_date")))
     return dated.select(_LOCATED_BARS.names)
@@ -124,19 +120,44 @@ def read_histories(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return rows.select(row_id, "basket_id", *BARS.names)
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
+def _cells(spark: SparkSession, path: str, hidden: DataFrame | None, width: int, multi_line: bool) -> DataFrame:
+    """Each record's ``file_id``, ``line_order`` and first few ``cells``. One parser serves both kinds of file."""
+    schema = schema_of(**{f"cell_{position}": TEXT for position in range(width)})
+    cells = F.array(*schema.names).alias("cells")
+    lines = spark.read.csv(path, schema, multiLine=multi_line, **_READ_DIALECT).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("line_order"),
+        cells,
+    )
+    if hidden is None:
+        return lines
+    parsed = computed_once(F.from_csv("record", schema.toDDL(), _READ_DIALECT)).alias("parsed")
+    line_order = F.struct(F.lit(0), "record_no").cast(_LINE_ORDER).alias("line_order")
+    spread = hidden.select("file_id", line_order, parsed).select("file_id", "line_order", "parsed.*")
+    return lines.union(spread.select("file_id", "line_order", cells))
+
+
+def _headers(spark: SparkSession, path: str, hidden: DataFrame | None) -> DataFrame:
     """Each file's ``header`` cells, and its ``fault`` if it starts with something else or has different ones."""
-    line, cells = F.col("line"), F.split(F.translate("value", '\ufeff"', ""), ",")
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.when(F.trim("value") != "", F.monotonically_increasing_id()).alias("line"),
-        F.when(F.col("value").contains("Date") & _is_header(cells), cells).alias("header"),
+    lines = spark.read.text(path).select("_metadata.file_path", F.monotonically_increasing_id(), "value")
+    shown = _headers_of(lines.toDF("file_id", "record_no", "record"), as_listed(F.col("file_id")))
+    return shown if hidden is None else shown.union(_headers_of(hidden, F.col("file_id")))
+
+
+def _headers_of(records: DataFrame, source_file: Column) -> DataFrame:
+    line, cells = F.col("line"), F.split(F.translate("record", '\ufeff"', ""), ",")
+    lines = records.select(
+        "file_id",
+        F.when(F.trim("record") != "", F.col("record_no")).alias("line"),
+        F.when(F.col("record").contains("Date") & _is_header(cells), cells).alias("header"),
     )
     headers, starts_with_one = F.collect_set("header"), F.min_by(F.col("header").isNotNull(), line)
     missing = F.when(~starts_with_one, "no header with Date and Ticker")
     fault = missing.when(F.size(headers) > 1, "a second, different header")
-    return lines.groupBy("source_file").agg(
-        F.get(headers, 0).alias("header"), F.concat(fault, F.lit(" in "), "source_file").alias("fault")
+    return lines.groupBy("file_id").agg(
+        source_file.alias("source_file"),
+        F.get(headers, 0).alias("header"),
+        F.concat(fault, F.lit(" in "), source_file).alias("fault"),
     )
 
 

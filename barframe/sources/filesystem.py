@@ -24,6 +24,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def count_named(spark: SparkSession, path: str, name_glob: str) -> int:
+    """How many of the files that a path or glob matches, and of the entries of its folders, have such a name."""
+    store, location = _locate(spark, path)
+    matches = store.globStatus(location)
+    if not matches:
+        return 0
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return len(store.listStatus(paths, _java(spark, "org.apache.hadoop.fs.GlobFilter")(name_glob)))
+
+
 def is_present(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder of exactly this name."""
     store, location = _locate(spark, path)

@@ -13,7 +13,9 @@ from barframe import schemas
 from barframe.functions.text import strip
 from barframe.sources import filesystem
 from barframe.sources.bars_csv import read_histories
+from barframe.sources.hidden import hidden_records
 from barframe.sources.jdbc import read_database_table
+from barframe.sources.scans import BYTE_ORDER_MARK
 from barframe.sources.vendor import all_exports
 
 
@@ -36,10 +38,14 @@ def open_exports(spark: SparkSession, path: str, fetch_span: str) -> DataFrame:
 
 
 def open_universe(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of basket members, or a text file with one ticker per line."""
+    """A Parquet table of basket members, or text files of any name with one ticker per line."""
     if is_parquet(path):
         return spark.read.schema(schemas.BASKET_MEMBERS).parquet(path)
-    return spark.read.text(path).select(strip(F.col("value")).alias("ticker")).where(F.col("ticker") != "")
+    lines = spark.read.text(path).select("value")
+    if (hidden := hidden_records(spark, path)) is not None:
+        lines = lines.union(hidden.select("record"))
+    ticker = strip(F.regexp_replace("value", BYTE_ORDER_MARK, "")).alias("ticker")
+    return lines.select(ticker).where(F.col("ticker") != "")
 
 
 def open_table(spark: SparkSession, name: str, jdbc_options: Mapping[str, str] | None = None) -> DataFrame:
