@@ -14,7 +14,7 @@ from barframe.operators.validation import computed_once
 from barframe.schemas import BARS, LONG, TEXT, schema_of
 from barframe.scratch import materialize
 from barframe.sources import filesystem
-from barframe.sources.hidden import as_listed, hidden_records
+from barframe.sources.hidden import hidden_records
 from barframe.sources.tables import VersionedTable, no_rows
 
 # The header names of the bar columns, and the two orders in which files carry them.
@@ -140,7 +140,7 @@ def _cells(spark: SparkSession, path: str, hidden: DataFrame | None, width: int,
 def _headers(spark: SparkSession, path: str, hidden: DataFrame | None) -> DataFrame:
     """Each file's ``header`` cells, and its ``fault`` if it starts with something else or has different ones."""
     lines = spark.read.text(path).select("_metadata.file_path", F.monotonically_increasing_id(), "value")
-    shown = _headers_of(lines.toDF("file_id", "record_no", "record"), as_listed(F.col("file_id")))
+    shown = _headers_of(lines.toDF("file_id", "record_no", "record"), filesystem.as_listed(F.col("file_id")))
     return shown if hidden is None else shown.union(_headers_of(hidden, F.col("file_id")))
 
 

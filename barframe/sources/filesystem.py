@@ -1,10 +1,12 @@
 """The few file-system calls that Spark's Python API lacks, for any store that Hadoop can reach."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,14 +26,33 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
-def count_named(spark: SparkSession, path: str, name_glob: str) -> int:
-    """How many of the files that a path or glob matches, and of the entries of its folders, have such a name."""
+def has_hidden_names(spark: SparkSession, path: str, markers: Sequence[str] = ()) -> bool:
+    """Whether a file that a path or glob matches, or an entry of its folders, starts with ``_`` or ``.``.
+
+    ``_SUCCESS``, checksums and any further ``markers`` do not count.
+    """
     store, location = _locate(spark, path)
     matches = store.globStatus(location)
     if not matches:
-        return 0
+        return False
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-    return len(store.listStatus(paths, _java(spark, "org.apache.hadoop.fs.GlobFilter")(name_glob)))
+    globs = "[_.]*", "{" + ",".join(("_SUCCESS", "[_.]*.crc", *markers)) + "}"
+    filters = map(_java(spark, "org.apache.hadoop.fs.GlobFilter"), globs)
+    hidden, passed_over = (len(store.listStatus(paths, names)) for names in filters)
+    return hidden > passed_over
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URI of each file of a scan, empty ones included, as a ``value``. The names stay in the JVM."""
+    spark = scan.sparkSession
+    uris = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+
+
+def as_listed(uri: Column) -> Column:
+    """The URI by which Spark names a scanned file, spelled as ``absolute`` spells paths."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"\A([^:]+):///", "$1:/")
 
 
 def is_present(spark: SparkSession, path: str) -> bool:

@@ -5,7 +5,7 @@ A reader that leaves all other files to Spark, in any store that Hadoop can reac
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.sources import filesystem
@@ -14,7 +14,6 @@ from barframe.sources.inventory import list_files
 
 # Spark shows a name with an equals sign after the underscore, since that could be a partition's.
 _HIDDEN_NAME = r"\A(?:\.|_[^=]*\z)"
-_MARKER_GLOBS = ("_SUCCESS", "[_.]*.crc")
 
 
 def hidden_records(
@@ -26,8 +25,7 @@ def hidden_records(
     line break in double quotes ends no record. A file that cannot be read fails the scan. The result is None, and
     no job runs, if nothing is hidden but ``_SUCCESS``, checksums and the caller's own empty ``markers``.
     """
-    passed_over = "{" + ",".join((*_MARKER_GLOBS, *markers)) + "}"
-    if filesystem.count_named(spark, path, "[_.]*") == filesystem.count_named(spark, path, passed_over):
+    if not filesystem.has_hidden_names(spark, path, markers):
         return None
     # Deeper folders may hold what a stopped writer left behind.
     depth = filesystem.absolute(spark, path).rstrip("/").count("/") + 1
@@ -38,8 +36,3 @@ def hidden_records(
     failure = F.raise_error(F.concat_ws(": ", "file_id", "record"))
     record = F.when(F.col("record_no") >= 0, F.col("record")).otherwise(failure).alias("record")
     return records.select("file_id", F.col("record_no").cast("long"), record)
-
-
-def as_listed(file_path: Column) -> Column:
-    """The URI by which Spark names a scanned file, spelled as the inventory spells paths."""
-    return F.regexp_replace(F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B"))), r"\A([^:]+):///", "$1:/")

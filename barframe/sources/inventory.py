@@ -17,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from barframe.schemas import BOOLEAN, LONG, TEXT, schema_of
 from barframe.scratch import materialize
-from barframe.sources import filesystem
+from barframe.sources import filesystem, hadoop_only
+from barframe.sources.tables import no_rows
 
 # What writers leave beside their data. Nothing else is passed over.
 _MARKERS = r"\A_SUCCESS\z|\.crc\z"
@@ -37,20 +38,15 @@ def list_files(spark: SparkSession, path: str, missing_ok: bool = False) -> Data
 
     A row has the file's full ``path``, its ``folder``, ``file_name``, ``size_bytes`` and ``modified_at``. The folder
     is relative to the given one, or to the fixed start of a glob, and empty for a file that lies directly in it.
+    A store that PyArrow cannot open is listed within the limits of ``hadoop_only``.
     """
     root, patterns = _split_glob(spark, path)
-    folders, count, levels = spark.range(1, numPartitions=1).select(F.lit(root).alias("path")), 1, []
-    for pattern in chain(patterns, repeat("")):
-        if count > 1:
-            tasks = max(min(count, spark.sparkContext.defaultParallelism), count // _FOLDERS_PER_TASK)
-            folders = folders.repartition(tasks)
-        found, seen = folders.mapInArrow(partial(_list_level, not levels), _ENTRIES), Observation()
-        matching = found.where(F.col("file_name").rlike(pattern))
-        levels.append(materialize(matching.observe(seen, F.count_if("is_folder").alias("folders"))))
-        folders, count = levels[-1].where("is_folder").select("path"), seen.get["folders"]
-        if not count:
-            break
-    entries = reduce(DataFrame.union, levels[max(len(patterns) - 1, 0) :], levels[0].limit(0))
+    if is_reachable(root):
+        entries = _walk(spark, root, patterns)
+    elif filesystem.exists(spark, path) if patterns else filesystem.is_present(spark, root):
+        entries = hadoop_only.list_tree(spark, path).withColumn("is_folder", F.lit(False))
+    else:
+        entries = no_rows(spark, _ENTRIES)
     if not missing_ok and (entries.isEmpty() if patterns else not filesystem.is_present(spark, root)):
         raise FileNotFoundError(f"Path does not exist: {path}")
     relative = F.expr(f"substring(path, {len(root) + 2})")
@@ -70,12 +66,34 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return store, start.rstrip("/") + rest
 
 
+def is_reachable(path: str) -> bool:
+    """Whether PyArrow knows the store that holds a full path, and can connect to it."""
+    try:
+        locate(path)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 @cache
 def _store(root_uri: str) -> tuple[fs.FileSystem, str]:
-    try:
-        return fs.FileSystem.from_uri(root_uri)
-    except pa.ArrowInvalid as error:
-        raise ValueError(f"raw files must lie in a store that PyArrow can open, which {root_uri} is not") from error
+    return fs.FileSystem.from_uri(root_uri)
+
+
+def _walk(spark: SparkSession, root: str, patterns: list[str]) -> DataFrame:
+    """The entries at and below whatever the patterns match, one pattern for each level under the root."""
+    folders, count, levels = spark.range(1, numPartitions=1).select(F.lit(root).alias("path")), 1, []
+    for pattern in chain(patterns, repeat("")):
+        if count > 1:
+            tasks = max(min(count, spark.sparkContext.defaultParallelism), count // _FOLDERS_PER_TASK)
+            folders = folders.repartition(tasks)
+        found, seen = folders.mapInArrow(partial(_list_level, not levels), _ENTRIES), Observation()
+        matching = found.where(F.col("file_name").rlike(pattern))
+        levels.append(materialize(matching.observe(seen, F.count_if("is_folder").alias("folders"))))
+        folders, count = levels[-1].where("is_folder").select("path"), seen.get["folders"]
+        if not count:
+            break
+    return reduce(DataFrame.union, levels[max(len(patterns) - 1, 0) :], levels[0].limit(0))
 
 
 def _split_glob(spark: SparkSession, path: str) -> tuple[str, list[str]]:

@@ -1,11 +1,13 @@
 """Reading the files that a table lists by ``path`` and ``size_bytes``, whole or in pieces.
 
 The table may be any selection from an inventory. Spark deals its rows to tasks, which open those files and no
-others. Only bytes are fetched here; all parsing is left to Spark's own functions.
+others. Only bytes are fetched here; all parsing is left to Spark's own functions. For a store that PyArrow cannot
+open, ``hadoop_only`` hands the tasks each file's bytes instead.
 """
 
 import codecs
 import math
+import os
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -18,7 +20,8 @@ from pyspark.sql.types import BinaryType, StructType
 
 from barframe.schemas import BOOLEAN, LONG, TEXT, schema_of
 from barframe.sources import filesystem
-from barframe.sources.inventory import locate
+from barframe.sources.hadoop_only import FETCHED, with_fetched
+from barframe.sources.inventory import is_reachable, locate
 
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
@@ -61,12 +64,12 @@ def read_pieces(files: DataFrame, separator: str) -> DataFrame:
     from 0. A value ``is_ended`` unless it is the last and no separator follows it. Pieces are as large as Spark's
     own; a compressed file is one piece, however. A file that cannot be read fails the scan.
     """
-    piece_bytes, tasks = _task_sizes(files)
+    piece_bytes, deal = _dealing(files)
     size, piece = F.col("size_bytes"), F.col("piece")
     step = F.when(_is_compressed(), size).otherwise(piece_bytes)
     starts = files.where(size > 0).withColumn("piece", F.explode(F.sequence(F.lit(0), size - 1, step)))
-    pieces = starts.select("file_id", "path", "piece", F.least(piece + step, size).alias("end"))
-    return pieces.repartition(tasks).mapInArrow(partial(_scan_pieces, separator.encode()), _PIECE_ROWS)
+    pieces = starts.select("file_id", "path", "size_bytes", "piece", F.least(piece + step, size).alias("end"))
+    return deal(pieces).mapInArrow(partial(_scan_pieces, separator.encode()), _PIECE_ROWS)
 
 
 def without_mark(text: Column) -> Column:
@@ -79,41 +82,51 @@ def _is_compressed() -> Column:
     return F.substring_index("path", ".", -1).isin(*_COMPRESSIONS)
 
 
-def _task_sizes(files: DataFrame) -> tuple[int, int]:
-    """The bytes for one task and the number of tasks, by the settings that govern Spark's own scans."""
+def _dealing(files: DataFrame) -> tuple[int, Callable[[DataFrame], DataFrame]]:
+    """The bytes for one task and how rows are dealt to tasks, by the settings that govern Spark's own scans."""
     spark = files.sparkSession
     opening = filesystem.byte_setting(spark, "spark.sql.files.openCostInBytes")
     most = filesystem.byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    total = files.agg(F.sum(F.col("size_bytes") + opening)).first()[0] or 1
+    cost = F.greatest(F.sum(F.col("size_bytes") + opening), F.lit(1))
+    total, largest, first, last = files.agg(cost, F.max("size_bytes"), F.min("path"), F.max("path")).first()
+    if first and not is_reachable(first):
+        folder = os.path.commonprefix([first, last]).rpartition("/")[0]
+        return max(largest, 1), partial(with_fetched, first if first == last else f"{folder}/", largest)
     task_bytes = min(most, max(opening, math.ceil(total / spark.sparkContext.defaultParallelism)))
-    return task_bytes, math.ceil(total / task_bytes)
+    return task_bytes, lambda rows: rows.repartition(math.ceil(total / task_bytes))
 
 
 def _with_content(files: DataFrame, read: Callable[[pa.NativeFile], bytes]) -> DataFrame:
-    _, tasks = _task_sizes(files)
-    return files.repartition(tasks).mapInArrow(partial(_scan_files, read), StructType([*files.schema, *_CONTENT]))
+    _, deal = _dealing(files)
+    return deal(files).mapInArrow(partial(_scan_files, read), StructType([*files.schema, *_CONTENT]))
 
 
 def _scan_files(read: Callable[[pa.NativeFile], bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cuts = np.flatnonzero(np.diff(np.cumsum(batch["size_bytes"].to_numpy()) // _BATCH_BYTES)) + 1
         for rows in (batch[start:end] for start, end in zip([0, *cuts], [*cuts, len(batch)])):
-            contents, errors = zip(*(_try_reading(path, read) for path in rows["path"].to_pylist()))
+            sources = rows.select([name for name in rows.column_names if name in ("path", FETCHED)])
+            kept = rows.select([name for name in rows.column_names if name != FETCHED])
+            contents, errors = zip(*(_try_reading(source, read) for source in sources.to_pylist()))
             added = pa.array(contents, pa.binary()), pa.array(errors, pa.string())
-            yield pa.record_batch([*rows.columns, *added], [*rows.column_names, *_CONTENT.names])
+            yield pa.record_batch([*kept.columns, *added], [*kept.column_names, *_CONTENT.names])
 
 
-def _try_reading(path: str, read: Callable[[pa.NativeFile], bytes]) -> tuple[bytes | None, str | None]:
+def _try_reading(source: dict, read: Callable[[pa.NativeFile], bytes]) -> tuple[bytes | None, str | None]:
     try:
-        with _open(path) as file:
-            return read(_decompressed(path, file)), None
+        with _open(source) as file:
+            return read(_decompressed(source["path"], file)), None
     except OSError as error:
         return None, f"cannot read the file: {error}"
 
 
-def _open(path: str) -> pa.NativeFile:
-    store, location = locate(path)
-    return store.open_input_file(location)
+def _open(source: dict) -> pa.NativeFile:
+    if FETCHED not in source:
+        store, location = locate(source["path"])
+        return store.open_input_file(location)
+    if source[FETCHED] is None:
+        raise FileNotFoundError(f"{source['path']} is gone or has grown")
+    return pa.BufferReader(source[FETCHED])
 
 
 def _decompressed(path: str, file: pa.NativeFile) -> pa.NativeFile:
@@ -141,8 +154,9 @@ def _opening(stream: pa.NativeFile) -> bytes:
 
 
 def _scan_pieces(separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file_id, path, start, end in (row for batch in batches for row in zip(*batch.to_pydict().values())):
-        with _open(path) as file:
+    for source in (row for batch in batches for row in batch.to_pylist()):
+        file_id, path, start, end = (source[name] for name in ("file_id", "path", "piece", "end"))
+        with _open(source) as file:
             first, serial = _next_value(file, start, end, separator), 0
             if first >= end:
                 continue

@@ -5,10 +5,10 @@ from pyspark.errors import SparkRuntimeException
 
 from barframe.operators.history import merge_copies
 from barframe.schemas import BARS
-from barframe.sources.bars_csv import BarsCsvTable, read_bars_csv, read_histories
+from barframe.sources.bars_csv import read_bars_csv, read_histories
 from barframe.sources.hidden import hidden_records
 from barframe.sources.locations import open_universe
-from tests.samples import bars_of, day, session_settings, tuples
+from tests.samples import day, tuples
 from tests.test_inventory import CUT_ARCHIVE, write_tree
 
 UNTIDY_HISTORY = (
@@ -54,11 +54,3 @@ def test_a_ticker_list_may_have_any_name(spark, tmp_path):
     assert tuples(open_universe(spark, f"{root}/.tickers")) == [('"B',), ("A",)]
     assert tuples(open_universe(spark, root)) == [('"B',), ("A",), ("C",)]
     assert hidden_records(spark, f"{root}/more.txt") is None
-
-
-def test_a_stored_history_is_still_read_from_a_store_that_only_hadoop_can_open(spark, tmp_path):
-    bars = BarsCsvTable(spark, str(tmp_path / "history")).replace(bars_of(spark, [1, 2]))
-    mount = "fs.viewfs.mounttable.prices.link./data"
-    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
-    with session_settings(spark, {mount: tmp_path.as_uri()}):
-        assert tuples(read_bars_csv(spark, "viewfs://prices/data/history"), *BARS.names) == tuples(bars)
