@@ -28,6 +28,8 @@ ROW_TURNS = 1024
 
 # Merging equal paths takes a shuffle, which costs more than halving them separately a few times.
 _CUTS_PER_SHUFFLE = 3
+# Few nodes lie this deep, and the grafts from here down read only those.
+_DEEP = 8
 _NAME_BYTES = 16
 _ROOT = bytes(_NAME_BYTES)
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -76,9 +78,8 @@ def build_prefix_trie(conversations: DataFrame, ids: DataFrame | None = None, ro
         paths = _row_paths(rows, height, row_turns, store)
         ends = materialize(_ends(paths, row_height, ids))
         single_turns = _build(paths.withColumn("n_convs", F.lit(1)), row_height)
-        # In this order the grafts of great heights skip the pages of the many shallow nodes.
-        nodes = store(_as_nodes(single_turns).sortWithinPartitions("depth"))
-        return PrefixTrie(materialize(_described(nodes, _graft(nodes, [nodes], height, store), ends, store)), ends)
+        nodes = store(_as_nodes(single_turns))
+        return PrefixTrie(materialize(_described(nodes, _grafts(nodes, height, store), ends, store)), ends)
 
 
 def _digest(data: Column) -> Column:
@@ -93,6 +94,10 @@ def _halves(height: int) -> list[int]:
     return [height >> level for level in range(1, height.bit_length())]
 
 
+def _rows(*parts: dict[str, Column]) -> Column:
+    return F.array(*(F.struct(*(value.alias(name) for name, value in part.items())) for part in parts))
+
+
 def _cut(paths: DataFrame, half: int) -> DataFrame:
     """Each path's first ``half`` turns and, as a path that hangs from their end, any others."""
     size, is_longer = half * _NAME_BYTES, F.size("words") > half
@@ -112,10 +117,9 @@ def _cut(paths: DataFrame, half: int) -> DataFrame:
         "words": F.slice("words", half + 1, half),
         "continues": F.col("continues"),
     }
-    both = F.array(*(F.struct(*(value.alias(name) for name, value in part.items())) for part in (upper, lower)))
     named = paths.withColumn("cut", _digest(F.concat(F.element_at("cuts", -1), upper["symbols"])))
     others = (name for name in paths.columns if name not in upper)
-    return named.select(*others, F.inline(F.slice(both, 1, 1 + is_longer.cast("int"))))
+    return named.select(*others, F.inline(F.slice(_rows(upper, lower), 1, 1 + is_longer.cast("int"))))
 
 
 def _gathered(turns: DataFrame, row_turns: int) -> DataFrame:
@@ -188,41 +192,48 @@ def _as_nodes(single_turns: DataFrame) -> DataFrame:
     )
 
 
-def _graft(nodes: DataFrame, shares: list[DataFrame], height: int, store: Store) -> list[DataFrame]:
-    """Extend the ``shares`` of the nodes' totals by what hangs below the cuts of this and every lesser height.
+def _grafts(nodes: DataFrame, height: int, store: Store) -> DataFrame:
+    """The totals of all that hangs below each ``node`` of even ``depth``, from the highest forests to the lowest.
 
     The nodes at the bottom of a lower forest were cuts of a greater height, and already have all that is below
     them. Its other nodes still have only their own share. So a forest's shares add up to all that is below its cut.
     """
-    if height == 1:
-        return shares
-    half, above = height // 2, F.col("depth") - 1
-    known = reduce(DataFrame.union, (share.select("depth", "cuts", *_TOTALS) for share in shares))
-    lower = known.where((F.col("depth") > half) & (above.bitwiseAND(half) != 0))
-    # Each set bit of a depth stands for one cut above it, after the root.
-    cut = F.col("cuts")[F.bit_count(above.bitwiseAND(-half))].alias("node")
-    if half == 1:
-        # No later graft asks where these cuts lie.
-        return [*shares, lower.select(cut, *_TOTALS)]
-    forests = lower.groupBy(cut).agg(*(F.sum(name).alias(name) for name in _TOTALS))
-    cuts = nodes.where((F.col("depth") >= half) & (F.col("depth") % height == half)).select("node", "depth", "cuts")
-    return _graft(nodes, [*shares, store(forests.join(cuts, "node"))], half, store)
-
-
-def _described(nodes: DataFrame, shares: list[DataFrame], ends: DataFrame, store: Store) -> DataFrame:
+    shares, depth = nodes.select("node", "depth", "cuts", *_TOTALS), F.col("depth")
+    deep, grafts = shares.where(depth >= _DEEP), shares.limit(0)
+    if height > 2 * _DEEP:
+        deep = store(deep.hint("rebalance").sortWithinPartitions("depth"))
+    for half in _halves(height)[:-1]:
+        own = (deep if half >= _DEEP else shares).where(depth >= half)
+        lower = own.union(grafts).where((depth - 1).bitwiseAND(half) != 0)
+        # Each set bit of a depth stands for one cut above it, after the root.
+        cut = F.col("cuts")[F.bit_count((depth - 1).bitwiseAND(-half))]
+        grafted = own.where(depth % (2 * half) == half).drop(*_TOTALS).join(_totals_for(cut, lower), "node")
+        grafts = grafts.union(store(grafted))
+    return grafts
+
+
+def _totals_for(node: Column, shares: DataFrame) -> DataFrame:
+    return shares.groupBy(node.alias("node")).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+
+def _described(nodes: DataFrame, grafts: DataFrame, ends: DataFrame, store: Store) -> DataFrame:
     """All nodes, the root included, with their totals and what they take from their parents and children."""
     root = ends.groupBy(F.lit(_ROOT).alias("node"), F.lit(0).alias("depth")).agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
     )
-    parts = (
-        root,
-        *(share.drop("cuts") for share in shares),
-        nodes.select(F.lit(_ROOT).alias("node"), *_TOTALS),
-        nodes.select(F.col("parent").alias("node"), F.lit(1).alias("child")),
+    traits = ("parent", "symbol", "conv_id", "depth", "n_convs")
+    kept = {name: F.col(name) for name in ("node", *traits, *_TOTALS)} | {"is_child": F.lit(False)}
+    # The last forests are single nodes of even depth, which are grafted as their parents count them.
+    passed_up = (
+        dict.fromkeys(kept, F.lit(None))
+        | {"node": F.element_at("cuts", -1), "is_child": F.col("parent").isNotNull()}
+        | {name: F.when(F.col("depth") % 2 == 0, F.col(name)) for name in _TOTALS}
     )
-    summed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("node").agg(
-        *(F.max(name).alias(name) for name in ("parent", "symbol", "conv_id", "depth", "n_convs")),
-        F.count("child").alias("n_children"),
+    stacked = partial(DataFrame.unionByName, allowMissingColumns=True)
+    parts = root, _totals_for(F.lit(_ROOT), nodes), stacked(nodes, grafts).select(F.inline(_rows(kept, passed_up)))
+    summed = reduce(stacked, parts).groupBy("node").agg(
+        *(F.max(name).alias(name) for name in traits),
+        F.count_if("is_child").alias("n_children"),
         F.coalesce(F.sum("n_leaves"), F.lit(1)).alias("n_leaves"),
         F.coalesce(F.sum("saved_tokens"), F.lit(0)).alias("saved_tokens"),
     )
