@@ -18,8 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barframe.llm.batches import text_fields
 from barframe.llm.frames import join_lookup
 from barframe.llm.turns import number_turns, plain_turns
+from barframe.llm.words import count_words
 from barframe.operators.keyed import balanced_join
 from barframe.scratch import materialize, workspace
 
@@ -32,7 +34,6 @@ _CUTS_PER_SHUFFLE = 3
 _DEEP = 8
 _NAME_BYTES = 16
 _ROOT = bytes(_NAME_BYTES)
-_WORD = r"[^\x20\x09-\x0D]+"
 _PATH = ("cuts", "end", "top", "symbols", "words")
 _TOTALS = ("n_leaves", "saved_tokens")
 
@@ -69,7 +70,8 @@ def build_prefix_trie(conversations: DataFrame, ids: DataFrame | None = None, ro
     """
     if row_turns < 2 or row_turns.bit_count() != 1:
         raise ValueError(f"row_turns must be a power of two from 2 on, not {row_turns}")
-    turns = number_turns(conversations, _symbol(), F.regexp_count("text", F.lit(_WORD)).alias("n_words"))
+    n_words = text_fields(lambda texts: [count_words(texts)], "n_words int")["n_words"]
+    turns = number_turns(conversations, _symbol(), n_words.alias("n_words"))
     with workspace(conversations.sparkSession) as store:
         rows = store(_gathered(turns.withColumn("continues", F.col("depth") < F.col("n_turns")), row_turns))
         longest = rows.agg(F.max(F.col("top") + F.size("words"))).first()[0] or 0

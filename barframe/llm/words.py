@@ -39,6 +39,15 @@ def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return scramble(hashes)
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """How many words between ASCII white space each non-null text has, without cutting them out."""
+    data, bounds = joined_bytes(texts)
+    in_word = np.frombuffer(data.translate(BETWEEN_SPACES), bool)
+    before = np.append(False, in_word)
+    before[bounds] = False
+    return np.diff(np.searchsorted(np.flatnonzero(in_word & ~before[:-1]), bounds))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts end to end. Text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""

@@ -5,12 +5,16 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barframe.llm.digests import id_list_digests
 from barframe.llm.prefix_trie import build_prefix_trie
 from barframe.llm.turns import number_turns
+from barframe.llm.words import count_words
 from tests.llm.samples import LONG_TEXT, WORKING_NAMES
 from tests.samples import frame, rows_shuffled, task_metrics, tuples
 
@@ -105,6 +109,20 @@ def test_turns_of_usual_conversations_are_shuffled_once_to_number_them(spark, tm
     assert rows_shuffled(task_metrics(spark, tmp_path / "log", numbered.collect)) == len(rows)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aé漢 \t\n\x0b\x0c\r\x1c\x85\xa0") | st.text(), max_size=6))
+def test_words_are_counted_as_the_pattern_finds_them(texts):
+    expected = [len(re.findall(r"[^\x20\x09-\x0D]+", text)) for text in texts]
+    assert count_words(pa.array(texts, pa.string())).tolist() == expected
+
+
+def test_branches_far_below_the_root_match_the_plain_trie(spark):
+    spine = [f"step {number}" for number in range(70)]
+    sequences = [spine, *(spine[:depth] + ["way out"] * (depth % 3) for depth in (7, 8, 9, 16, 24, 31, 32, 48, 64, 65))]
+    rows = [(c, turn, "user", text) for c, texts in enumerate(sequences) for turn, text in enumerate(texts)]
+    assert built_trie(frame(spark, TURNS, rows)) == plain_trie(rows)
+
+
 def test_row_length_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         build_prefix_trie(frame(spark, TURNS, []), row_turns=6)
