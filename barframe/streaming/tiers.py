@@ -74,7 +74,10 @@ class TierStream(StreamJob):
                     lambda: self._tails.upsert(batch_id, _tails_of(assessed)),
                 )
 
-            run_together(self.spark, rebuild, lambda: store_bars(bars.union(self.history.merge(handed_back, batch_id))))
+            def merge() -> None:
+                store_bars(bars.union(self.history.merge(handed_back, batch_id).select(STAMPED_BARS.names)))
+
+            run_together(self.spark, rebuild, merge)
 
     def result(self) -> DataFrame:
         return self._tiers.read()
