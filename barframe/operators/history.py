@@ -10,6 +10,7 @@ from barframe.functions.dates import parse_utc_date
 from barframe.functions.numbers import finite, parse_double, parse_long
 from barframe.operators.keyed import first_per_key
 from barframe.operators.validation import Validated, validate
+from barframe.partitions import spread, tasks_for
 from barframe.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 # Columns that put delta rows in order, oldest first.
@@ -32,8 +33,11 @@ def merge_copies(history: DataFrame, keys: Sequence[str] = BAR_KEY) -> DataFrame
 
     Undated rows are left out and ``copies`` counts the rows merged. This is the step that absorbs
     a ticker stored by every basket; after it no ticker has more than one row per day.
+
+    Most bars have no copy, so a scan that merged its own rows would hold nearly all of them. A large history is
+    spread by ticker and date first.
     """
-    dated = history.where(F.col("bar_date").isNotNull())
+    dated = spread(history.where(F.col("bar_date").isNotNull()), keys)
     return with_finite_prices(first_per_key(dated, keys, "row_id", F.count("*").alias("copies")))
 
 
@@ -61,7 +65,9 @@ def pair_with_fetches(
     ``old`` is null for a bar that was not stored.
     """
     before = stored.select(*keys, F.struct(*BAR_VALUES).alias("old"))
-    paired = before.join(newest_values(fetched, order, keys), list(keys), "full")
+    # Dealt out like the merged history, the fetches meet it where it lies.
+    newest = spread(newest_values(fetched, order, keys), keys, tasks_for(stored))
+    paired = before.join(newest, list(keys), "full")
     return paired.withColumns({name: F.coalesce(name, f"old.{name}") for name in BAR_VALUES})
 
 
