@@ -5,74 +5,80 @@ from pyspark.sql import functions as F
 
 from barframe.functions import indicators
 from barframe.functions.layers import calculate
+from barframe.functions.series import BY_TICKER
 from barframe.functions.smoothing import exponential_average, weight_of_span
 from barframe.operators.distributions import monthly_oscillator_quantiles
+from barframe.partitions import spread
 from barframe.plans.inputs import stored_bars
 from barframe.schemas import BAR_KEY, BARS
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean close over the last 20, 50 and 200 bars."""
-    return calculate(stored_bars(spark, data_dir), indicators.sma()).select(*BAR_KEY, "sma20", "sma50", "sma200")
+    return calculate(_series(spark, data_dir), indicators.sma()).select(*BAR_KEY, "sma20", "sma50", "sma200")
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exponential counterparts of the three moving averages."""
     weights = {f"ema{span}": weight_of_span(span) for span in indicators.SMA_BARS}
     averages = [exponential_average(name, F.col("close_price"), weight) for name, weight in weights.items()]
-    return calculate(stored_bars(spark, data_dir), *averages).select(*BAR_KEY, *weights)
+    return calculate(_series(spark, data_dir), *averages).select(*BAR_KEY, *weights)
 
 
 def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12- and 26-bar exponential averages, MACD and its signal line."""
-    lines = calculate(stored_bars(spark, data_dir), indicators.macd())
+    lines = calculate(_series(spark, data_dir), indicators.macd())
     return lines.select(*BAR_KEY, "ema12", "ema26", "macd", "macd_signal")
 
 
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index."""
-    return calculate(stored_bars(spark, data_dir), indicators.rsi()).select(*BAR_KEY, "rsi")
+    return calculate(_series(spark, data_dir), indicators.rsi()).select(*BAR_KEY, "rsi")
 
 
 def williams_percent_r(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each close lies within the 14-bar range."""
-    return calculate(stored_bars(spark, data_dir), indicators.williams_r()).select(*BAR_KEY, "williams_r")
+    return calculate(_series(spark, data_dir), indicators.williams_r()).select(*BAR_KEY, "williams_r")
 
 
 def money_flow_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of 14 bars' traded value that came on rising prices."""
-    return calculate(stored_bars(spark, data_dir), indicators.mfi()).select(*BAR_KEY, "mfi")
+    return calculate(_series(spark, data_dir), indicators.mfi()).select(*BAR_KEY, "mfi")
 
 
 def commodity_channel_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the typical price stands from its 20-bar mean."""
-    return calculate(stored_bars(spark, data_dir), indicators.cci()).select(*BAR_KEY, "cci")
+    return calculate(_series(spark, data_dir), indicators.cci()).select(*BAR_KEY, "cci")
 
 
 def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-balance volume, started from the first volume and from zero."""
-    both = calculate(stored_bars(spark, data_dir), indicators.obv(), indicators.obv("zero", "obv_from_zero"))
+    both = calculate(_series(spark, data_dir), indicators.obv(), indicators.obv("zero", "obv_from_zero"))
     return both.select(*BAR_KEY, "obv", "obv_from_zero")
 
 
 def accumulation_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accumulation/distribution line."""
-    return calculate(stored_bars(spark, data_dir), indicators.ad_line()).select(*BAR_KEY, "ad_line")
+    return calculate(_series(spark, data_dir), indicators.ad_line()).select(*BAR_KEY, "ad_line")
 
 
 def volume_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each volume with its 20-bar mean, and whether it is over one and a half times that."""
-    surges = calculate(stored_bars(spark, data_dir), indicators.volume_surge())
+    surges = calculate(_series(spark, data_dir), indicators.volume_surge())
     return surges.select(*BAR_KEY, "volume", "volume_mean20", "is_surge")
 
 
 def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with all eleven indicators."""
-    measured = calculate(stored_bars(spark, data_dir), indicators.all_indicators())
+    measured = calculate(_series(spark, data_dir), indicators.all_indicators())
     return measured.select(*BARS.names, *indicators.INDICATORS)
 
 
 def indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each oscillator's approximate outer deciles and median per month, over all tickers."""
     oscillators = (indicators.rsi(), indicators.mfi(), indicators.williams_r(), indicators.cci())
-    return monthly_oscillator_quantiles(calculate(stored_bars(spark, data_dir), *oscillators))
+    return monthly_oscillator_quantiles(calculate(_series(spark, data_dir), *oscillators))
+
+
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(stored_bars(spark, data_dir), BY_TICKER.keys)

@@ -19,6 +19,7 @@ BAR_COUNT = len(TICKERS) * DAYS
 # How many of a query's steps hold all its bars in memory.
 HEAVY_STEPS = {
     "merged_bars": 1,
+    "exponential_averages": 2,
 }
 
 
