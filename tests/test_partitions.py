@@ -20,6 +20,7 @@ BAR_COUNT = len(TICKERS) * DAYS
 HEAVY_STEPS = {
     "merged_bars": 1,
     "exponential_averages": 2,
+    "relative_strength_index": 2,
 }
 
 
