@@ -21,6 +21,7 @@ HEAVY_STEPS = {
     "merged_bars": 1,
     "exponential_averages": 2,
     "relative_strength_index": 2,
+    "macd_lines": 2,
 }
 
 
