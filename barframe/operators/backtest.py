@@ -14,6 +14,7 @@ from barframe.functions.layers import Layers, calculate
 from barframe.functions.numbers import above, all_present, percent, percent_change
 from barframe.functions.series import BY_TICKER, Series
 from barframe.operators.screens import is_pick, latest_mark, with_latest_tier, with_tiers
+from barframe.partitions import spread
 from barframe.rules import HOLDING_DAYS, STANDARD_RULES, MomentumRules
 
 TALLY_COLUMNS = ("picks", "wins", "losses", "won_pct", "lost_pct")
@@ -43,6 +44,7 @@ def backtest_bars(
     null before. ``resume_on`` is as for ``momentum``; its bar must also carry the ``start_date``, and
     all bars must already have the ``long_window``.
     """
+    bars = bars if resume_on else spread(bars, series.keys)
     oscillators = (indicators.momentum(series, resume_on), indicators.mfi(series=series))
     warm_up = [] if resume_on else long_window(series)
     calculations = (*oscillators, warm_up, latest_mark(series), forward_peak(holding_days, series))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.text import named, require_unused
+from barframe.partitions import spread, tasks_for
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *extra: Column) -> DataFrame:
@@ -45,7 +46,8 @@ def salted_join(
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_shuffle_partitions(rows))))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    # If ``rows`` is broadcast, the join itself would leave all salts of a key in one task.
+    return salted.join(spread(copies, [*keys, "_salt"], tasks_for(lookup)), [*keys, "_salt"], how).drop("_salt")
 
 
 def balanced_join(

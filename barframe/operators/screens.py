@@ -11,6 +11,7 @@ from barframe.functions.numbers import above, at_least, at_most, below, holds, p
 from barframe.functions.series import BY_BASKET_AND_TICKER, BY_TICKER, Series
 from barframe.operators.history import merge_copies
 from barframe.operators.keyed import first_per_key, salted_join
+from barframe.partitions import spread
 from barframe.rules import (
     DIAMOND,
     GOLDEN,
@@ -86,7 +87,7 @@ def with_tiers(measured: DataFrame, rules: MomentumRules = STANDARD_RULES, serie
 
 def tier_bars(bars: DataFrame, *extra: Layers, rules: MomentumRules = STANDARD_RULES) -> DataFrame:
     """Plain bars with their momentum indicators, flags, score and tier, plus any ``extra`` calculations."""
-    return with_tiers(calculate(bars, indicators.momentum(), *extra), rules)
+    return with_tiers(calculate(spread(bars, BY_TICKER.keys), indicators.momentum(), *extra), rules)
 
 
 def signal_bars(bars: DataFrame, rules: MomentumRules = STANDARD_RULES) -> DataFrame:

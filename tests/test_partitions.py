@@ -5,11 +5,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from barframe.operators.keyed import salted_join
 from barframe.partitions import spread, tasks_for
 from barframe.plans.catalog import all_queries, check_sql
 from barframe.plans.inputs import TABLES, table
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import bar_rows, day, moment, pieces_of, random_walk, session_settings, task_metrics
+from tests.samples import (
+    bar_rows,
+    day,
+    frame,
+    largest_share,
+    moment,
+    pieces_of,
+    random_walk,
+    session_settings,
+    task_metrics,
+)
 
 QUERIES = all_queries()
 TICKERS = [f"T{number}.NS" for number in range(96)]
@@ -22,6 +33,7 @@ HEAVY_STEPS = {
     "exponential_averages": 2,
     "relative_strength_index": 2,
     "macd_lines": 2,
+    "basket_breadth": 3,
 }
 
 
@@ -78,3 +90,9 @@ def test_heavy_steps_take_a_large_history_in_small_shares(spark, large_market, t
         assert_same_rows(QUERIES[name](spark, large_market).toArrow(), run_sql(check_sql(name), large_market))
 
     assert rows_in_small_shares(task_metrics(spark, tmp_path / "log", compare)) >= HEAVY_STEPS[name] * BAR_COUNT
+
+
+def test_a_ticker_of_many_baskets_is_spread_even_if_the_members_are_broadcast(spark, large_market):
+    members = frame(spark, TABLES["basket_members"], [(basket, TICKERS[0]) for basket in range(200)])
+    bars = table(spark, large_market, "price_history").drop("basket_id")
+    assert largest_share(salted_join(members.hint("broadcast"), bars, ["ticker"], ["basket_id"])) < 0.5
