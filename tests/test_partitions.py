@@ -34,6 +34,7 @@ HEAVY_STEPS = {
     "relative_strength_index": 2,
     "macd_lines": 2,
     "basket_breadth": 3,
+    "holdings_momentum_exposure": 2,
 }
 
 
