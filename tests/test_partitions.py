@@ -35,6 +35,7 @@ HEAVY_STEPS = {
     "macd_lines": 2,
     "basket_breadth": 3,
     "holdings_momentum_exposure": 2,
+    "daily_tier_log_update": 2,
 }
 
 
