@@ -36,6 +36,7 @@ HEAVY_STEPS = {
     "basket_breadth": 3,
     "holdings_momentum_exposure": 2,
     "daily_tier_log_update": 2,
+    "backfill_tiers": 4,
 }
 
 
