@@ -37,6 +37,7 @@ HEAVY_STEPS = {
     "holdings_momentum_exposure": 2,
     "daily_tier_log_update": 2,
     "backfill_tiers": 4,
+    "tier_log_drift": 4,
 }
 
 
