@@ -15,7 +15,7 @@ from barframe.schemas import BARS, LONG, TEXT, schema_of
 from barframe.scratch import materialize
 from barframe.sources import filesystem
 from barframe.sources.hidden import hidden_records
-from barframe.sources.tables import VersionedTable, no_rows
+from barframe.sources.tables import VersionedTable, compression_for, no_rows
 
 # The header names of the bar columns, and the two orders in which files carry them.
 HEADERS = {
@@ -46,11 +46,11 @@ _LOCATED_BARS = StructType([*BARS, *schema_of(source_file=TEXT, line_order=_LINE
 
 
 def write_bars_csv(
-    bars: DataFrame, path: str, layout: Sequence[str] = HISTORY_LAYOUT, append: bool = False
+    bars: DataFrame, path: str, layout: Sequence[str] = HISTORY_LAYOUT, append: bool = False, **options: str
 ) -> None:
     """Write bars to a new folder, or add them to one. To overwrite a history, use ``BarsCsvTable``."""
     cells = with_finite_prices(bars).select(*(F.col(HEADERS[header]).alias(header) for header in layout))
-    writer = cells.write.options(header=True, maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
+    writer = cells.write.options(header=True, maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT, **options)
     writer.csv(path, mode="append" if append else "errorifexists")
 
 
@@ -68,7 +68,8 @@ class BarsCsvTable(VersionedTable):
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         breaks = Observation()
-        write_bars_csv(rows.observe(breaks, F.count_if(needs_multi_line()).alias("bars")), folder, self._layout)
+        observed = rows.observe(breaks, F.count_if(needs_multi_line()).alias("bars"))
+        write_bars_csv(observed, folder, self._layout, **compression_for(rows, "csv"))
         if not breaks.get["bars"]:
             filesystem.create_empty_file(self.spark, f"{folder}/{_SPLITTABLE}")
 

@@ -5,10 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from barframe.jobs.logs import Logs
 from barframe.operators.keyed import salted_join
 from barframe.partitions import spread, tasks_for
 from barframe.plans.catalog import all_queries, check_sql
-from barframe.plans.inputs import TABLES, table
+from barframe.plans.inputs import TABLES, stored_bars, table
+from barframe.sources.bars_csv import BarsCsvTable, read_bars_csv
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import (
     bar_rows,
@@ -38,6 +40,7 @@ HEAVY_STEPS = {
     "daily_tier_log_update": 2,
     "backfill_tiers": 4,
     "tier_log_drift": 4,
+    "daily_refresh": 2,
 }
 
 
@@ -100,3 +103,14 @@ def test_a_ticker_of_many_baskets_is_spread_even_if_the_members_are_broadcast(sp
     members = frame(spark, TABLES["basket_members"], [(basket, TICKERS[0]) for basket in range(200)])
     bars = table(spark, large_market, "price_history").drop("basket_id")
     assert largest_share(salted_join(members.hint("broadcast"), bars, ["ticker"], ["basket_id"])) < 0.5
+
+
+def test_a_large_history_and_log_are_stored_compressed_and_read_back_the_same(spark, large_market, tmp_path):
+    bars, history = stored_bars(spark, large_market), BarsCsvTable(spark, f"{tmp_path}/history")
+    assert_same_rows(history.replace(bars), bars)
+    assert_same_rows(read_bars_csv(spark, history.path).select(bars.columns), bars)
+
+    lines = table(spark, large_market, "price_history").where(f"bar_date < '{day(2)}'")
+    records = lines.selectExpr("row_id AS record_id", "ticker", "bar_date", "'None' AS tier")
+    assert_same_rows(Logs.in_folder(spark, str(tmp_path)).tiers.replace(records), records)
+    assert {"".join(part.suffixes[-2:]) for part in tmp_path.rglob("part-*")} == {".csv.gz", ".json.gz"}
