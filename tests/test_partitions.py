@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barframe.jobs.logs import Logs
+from barframe.operators.history import clean_delta, merge_and_upsert, merge_copies, upsert_bars
 from barframe.operators.keyed import salted_join
 from barframe.partitions import spread, tasks_for
 from barframe.plans.catalog import all_queries, check_sql
@@ -13,6 +14,7 @@ from barframe.plans.inputs import TABLES, stored_bars, table
 from barframe.sources.bars_csv import BarsCsvTable, read_bars_csv
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import (
+    NAN,
     bar_rows,
     day,
     frame,
@@ -20,8 +22,10 @@ from tests.samples import (
     moment,
     pieces_of,
     random_walk,
+    rows_shuffled,
     session_settings,
     task_metrics,
+    tuples,
 )
 
 QUERIES = all_queries()
@@ -41,6 +45,7 @@ HEAVY_STEPS = {
     "backfill_tiers": 4,
     "tier_log_drift": 4,
     "daily_refresh": 2,
+    "multi_basket_refresh": 2,
 }
 
 
@@ -114,3 +119,19 @@ def test_a_large_history_and_log_are_stored_compressed_and_read_back_the_same(sp
     records = lines.selectExpr("row_id AS record_id", "ticker", "bar_date", "'None' AS tier")
     assert_same_rows(Logs.in_folder(spark, str(tmp_path)).tiers.replace(records), records)
     assert {"".join(part.suffixes[-2:]) for part in tmp_path.rglob("part-*")} == {".csv.gz", ".json.gz"}
+
+
+def test_merging_and_upserting_at_once_moves_each_bar_once_and_equals_the_two_steps(spark, large_market, tmp_path):
+    odd_keys = [(0, TICKERS[0], day(3)), (0, None, day(3)), (None, "A", day(3)), (0, "A", None)]
+    odd_bars = [(-1 - number, *key, NAN, 2.0, None, 1.0, 5) for number, key in enumerate(odd_keys)]
+    odd_fetches = [
+        (-1, basket, moment(DAYS + 1), ticker, str(date), None, None, 0.5, NAN, 9) for basket, ticker, date in odd_keys
+    ]
+    history, delta = (
+        table(spark, large_market, name).union(frame(spark, TABLES[name], rows * 2))
+        for name, rows in (("price_history", odd_bars), ("price_delta", odd_fetches))
+    )
+    fetched, keys = clean_delta(delta).accepted, ["basket_id", "ticker", "bar_date"]
+    merged = merge_and_upsert(history, fetched, keys=keys)
+    assert rows_shuffled(task_metrics(spark, tmp_path / "log", merged.collect)) < 1.5 * BAR_COUNT
+    assert tuples(merged) == tuples(upsert_bars(merge_copies(history, keys), fetched, keys=keys))
