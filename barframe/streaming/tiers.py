@@ -1,5 +1,6 @@
 """Keeping every bar's tier current as delta rows arrive."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -12,6 +13,7 @@ from barframe.functions.numbers import holds
 from barframe.functions.series import BY_TICKER
 from barframe.operators.history import clean_delta
 from barframe.operators.screens import tier_of, with_tiers
+from barframe.partitions import spread
 from barframe.rules import STANDARD_RULES, MomentumRules
 from barframe.schemas import BAR_KEY, DATE, INT, LONG, TEXT, schema_of
 from barframe.scratch import workspace
@@ -22,6 +24,8 @@ from barframe.streaming.history import STAMPED_BARS, HistoryStream, upserted
 from barframe.streaming.tails import LOOK_BACK, TAIL_BAR, TAILS, TailKeeper
 
 _TIERS = schema_of(ticker=TEXT, bar_date=DATE, score=INT, tier=TEXT)
+# A batch reads only a part of the history, so its tasks go by its tickers and not by the size of the files.
+_TICKERS_PER_TASK = 500
 
 
 class TierStream(StreamJob):
@@ -46,7 +50,7 @@ class TierStream(StreamJob):
         self.history.start_from(bars)
         if not self._tiers.has_started:
             with workspace(self.spark) as keep:
-                assessed = keep(self._assess(self.history.bars.read(before=0)))
+                assessed = keep(self._assess(spread(self.history.bars.read(before=0), BY_TICKER.keys)))
                 self._tails.start_from(_tails_of(assessed.withColumn("revision", F.lit(0).cast(LONG))))
                 self._tiers.start_from(assessed)
         return self
@@ -99,7 +103,8 @@ class TierStream(StreamJob):
         whole = self.history.bars.read(before=batch_id, matching=affected.where(needs_history).select("ticker"))
         in_tails = affected.where(~needs_history).select("ticker", F.inline("bars"))
         starts = affected.select("ticker", "revision", F.when(~needs_history, F.col("resume_on")).alias("resume_on"))
-        series = upserted(in_tails.unionByName(whole, allowMissingColumns=True), handed_back).join(starts, "ticker")
+        stored = in_tails.unionByName(whole, allowMissingColumns=True)
+        series = upserted(stored, handed_back, math.ceil(affected.count() / _TICKERS_PER_TASK)).join(starts, "ticker")
         is_renewed = F.bool_or("is_revised").over(BY_TICKER.so_far).alias("is_renewed")
         return keep(self._assess(series, "revision", is_renewed, resume_on="resume_on"))
 

@@ -12,6 +12,7 @@ from barframe.partitions import spread, tasks_for
 from barframe.plans.catalog import all_queries, check_sql
 from barframe.plans.inputs import TABLES, stored_bars, table
 from barframe.sources.bars_csv import BarsCsvTable, read_bars_csv
+from barframe.streaming import tiers
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import (
     NAN,
@@ -135,3 +136,12 @@ def test_merging_and_upserting_at_once_moves_each_bar_once_and_equals_the_two_st
     merged = merge_and_upsert(history, fetched, keys=keys)
     assert rows_shuffled(task_metrics(spark, tmp_path / "log", merged.collect)) < 1.5 * BAR_COUNT
     assert tuples(merged) == tuples(upsert_bars(merge_copies(history, keys), fetched, keys=keys))
+
+
+def test_the_tier_stream_starts_and_rebuilds_in_small_shares(spark, large_market, tmp_path, monkeypatch):
+    def compare():
+        streamed = QUERIES["stream_tiers"](spark, large_market)
+        assert_same_rows(streamed.toArrow(), run_sql(check_sql("stream_tiers"), large_market))
+
+    monkeypatch.setattr(tiers, "_TICKERS_PER_TASK", 6)
+    assert rows_in_small_shares(task_metrics(spark, tmp_path / "log", compare)) >= 3 * BAR_COUNT
