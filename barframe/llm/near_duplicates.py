@@ -173,14 +173,32 @@ def _contenders(texts: DataFrame, minhash: MinHash, store: Callable[[DataFrame],
 
     owner, percent = ("doc_id", "n_shingles"), minhash.similarity_pct
     sets = store(with_fields(texts, text_fields(hashed, "hashes array<long>")).select(*owner, "component_id", "hashes"))
-    shingles = sets.select(*owner, "component_id", F.explode("hashes").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_common"))
-    common = join_lookup(shingles, store(spread.where("is_common").select("shingle")), "shingle", "left_semi")
-    shared, size = F.col("count"), F.col("n_shingles")
-    may_link = common.groupBy(*owner).count().where(100 * shared >= percent * size)
+    shared, size = F.col("shared"), F.col("n_shingles")
+    may_link = _shared_counts(sets, store).where(100 * shared >= percent * size)
     return may_link.groupBy("doc_id").agg(F.bool_or((100 + percent) * shared >= 2 * percent * size).alias("may_lead"))
 
 
+def _shared_counts(sets: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """How many of each text's ``hashes`` are ``shared`` with another component: all but the private ones.
+
+    A template's shingles end in the aggregation, and one that occurs once leaves it with its owner. Only those
+    that repeat within a single component are joined back to their texts.
+    """
+    owner, is_single = ("doc_id", "n_shingles"), F.count("*") == 1
+    shingles = sets.select(*owner, "component_id", F.explode("hashes").alias("shingle"))
+    uses = shingles.groupBy("shingle").agg(
+        (F.min("component_id") == F.max("component_id")).alias("is_private"),
+        F.when(~is_single, F.col("shingle")).alias("repeated"),
+        *(F.when(is_single, F.min(name)).alias(name) for name in owner),
+    )
+    private = store(uses.where("is_private").groupBy("repeated", *owner).count())
+    repeated = private.select(F.col("repeated").alias("shingle")).dropna()
+    in_families = join_lookup(shingles, repeated, "shingle", "left_semi").groupBy(*owner).count()
+    deducted = private.where("repeated IS NULL").drop("repeated").union(in_families).select(*owner, -F.col("count"))
+    terms = sets.select(*owner, F.size("hashes").alias("term")).union(deducted)
+    return terms.groupBy(*owner).agg(F.sum("term").alias("shared"))
+
+
 def _tiles(
     members: DataFrame, block_weight: int, store: Callable[[DataFrame], DataFrame], side: str = "component_id"
 ) -> DataFrame:

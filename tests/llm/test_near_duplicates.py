@@ -98,6 +98,22 @@ def test_templated_pages_cost_about_linear_work(spark, tmp_path):
     assert shuffled_bytes(4_000) < 4.5 * shuffled_bytes(1_000)
 
 
+def test_a_templates_shingles_are_counted_without_being_joined_to_its_pages(spark, monkeypatch):
+    def recorded_join(*arguments):
+        joined.append(frames.join_lookup(*arguments))
+        return joined[-1]
+
+    joined, template = [], list(range(-50, 0))
+    pages = [(doc_id, 51, doc_id, [*template, doc_id]) for doc_id in range(40)]
+    family = [(doc_id, 52, 40, [*template, doc_id, 99]) for doc_id in (40, 41)]
+    rows = [*pages, *family, (42, 50, 42, template), (43, 1, 43, [43])]
+    sets = frame(spark, "doc_id long, n_shingles long, component_id long, hashes array<long>", rows)
+    monkeypatch.setattr(near_duplicates, "join_lookup", recorded_join)
+    counts = near_duplicates._shared_counts(sets, materialize)
+    assert dict(tuples(counts, "doc_id", "shared")) == dict.fromkeys(range(43), 50) | {43: 0}
+    assert [tuples(found, "doc_id", "shingle") for found in joined] == [[(40, 99), (41, 99)]]
+
+
 def test_exactly_eighty_per_cent_links_and_less_does_not(spark):
     words = prose(300, 5).split()
     texts = [" ".join(part) for part in (words[:101], words[:81], words[150:251], words[150:230])]
