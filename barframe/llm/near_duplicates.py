@@ -36,6 +36,9 @@ _LEAST_WEIGHT = 600
 # A bucket with more components is crowded. The filter for those changes no result.
 _CROWDED = 16
 
+# That filter compares the sets of crowded texts in chunks of about so many shingles.
+_CHUNK_SHINGLES = 500_000
+
 # A bucket's rows are joined in so many parts, one for each bit of a long.
 _SALTS = 64
 
@@ -181,11 +184,12 @@ def _contenders(texts: DataFrame, minhash: MinHash, store: Callable[[DataFrame],
 def _shared_counts(sets: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """How many of each text's ``hashes`` are ``shared`` with another component: all but the private ones.
 
-    A template's shingles end in the aggregation, and one that occurs once leaves it with its owner. Only those
-    that repeat within a single component are joined back to their texts.
+    A template's shingles make two rows for each chunk of its pages, and end in the aggregation. A shingle that
+    occurs once leaves that with its owner. Only those that repeat within a single component are joined back.
     """
     owner, is_single = ("doc_id", "n_shingles"), F.count("*") == 1
-    shingles = sets.select(*owner, "component_id", F.explode("hashes").alias("shingle"))
+    fields = "doc_id long, n_shingles long, component_id long, shingle long"
+    shingles = sets.select(*owner, "component_id", "hashes").mapInArrow(_list_uses, fields)
     uses = shingles.groupBy("shingle").agg(
         (F.min("component_id") == F.max("component_id")).alias("is_private"),
         F.when(~is_single, F.col("shingle")).alias("repeated"),
@@ -247,6 +251,26 @@ def _gathered(groups: DataFrame, suspects: DataFrame) -> DataFrame:
     return rows.repartition("group").groupBy("group").agg(F.collect_list(member).alias("members")).select("members")
 
 
+def _list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = np.cumsum(batch["hashes"].value_lengths().to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // _CHUNK_SHINGLES)) + 1
+        yield from (_deciding_uses(batch.take(chunk)) for chunk in np.split(np.arange(len(batch)), cuts))
+
+
+def _deciding_uses(sets: pa.RecordBatch) -> pa.RecordBatch:
+    """Each text with each ``shingle`` that may be private. Of the others, just two uses in different components."""
+    shingles, owners = sets["hashes"].flatten().to_numpy(), sets["hashes"].value_parent_indices().to_numpy()
+    components = sets["component_id"].to_numpy()[owners]
+    order = np.lexsort((components, shingles))
+    _, starts, counts = np.unique(shingles[order], return_index=True, return_counts=True)
+    lowest, highest = order[starts], order[starts + counts - 1]
+    decides = np.empty(len(order), bool)
+    decides[order] = np.repeat(components[lowest] == components[highest], counts)
+    decides[lowest] = decides[highest] = True
+    return sets.drop_columns("hashes").take(owners[decides]).append_column("shingle", pa.array(shingles[decides]))
+
+
 class _Group:
     """The documents of one group. Those with equal ``labels`` are known to be connected."""
 

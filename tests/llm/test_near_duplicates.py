@@ -16,7 +16,7 @@ from barframe.llm.queries import near_duplicate_components
 from barframe.scratch import materialize
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.samples import LONG_TEXT, by_id, documents, odd_documents, prose
-from tests.samples import frame, session_settings, task_metrics, tuples
+from tests.samples import frame, most_rows_made, session_settings, task_metrics, tuples
 
 UNMERGED_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"
@@ -114,6 +114,30 @@ def test_a_templates_shingles_are_counted_without_being_joined_to_its_pages(spar
     assert [tuples(found, "doc_id", "shingle") for found in joined] == [[(40, 99), (41, 99)]]
 
 
+def test_no_step_makes_a_row_for_each_page_and_shingle_of_a_template(spark, tmp_path):
+    def count():
+        counts = near_duplicates._shared_counts(sets.repartition(4), materialize)
+        assert dict(tuples(counts, "doc_id", "shared")) == dict.fromkeys(range(1_000), 50)
+
+    pages = [(doc_id, 51, doc_id, [*range(-50, 0), doc_id]) for doc_id in range(1_000)]
+    sets = frame(spark, "doc_id long, n_shingles long, component_id long, hashes array<long>", pages)
+    assert most_rows_made(spark, tmp_path / "log", count) <= 2 * len(pages)
+
+
+def test_chunks_of_any_size_keep_every_private_use_and_prove_all_other_shingles_shared(monkeypatch):
+    def private(uses):
+        return {use for use in uses if all(other[1] == use[1] for other in uses if other[2] == use[2])}
+
+    chance = random.Random(0)
+    hashes = [[-1, -2 - doc_id // 3, *chance.sample(range(150), doc_id % 7)] for doc_id in range(60)]
+    sets = pa.record_batch({"doc_id": range(60), "component_id": np.arange(60) // 3, "hashes": hashes})
+    expected = private([(doc_id, doc_id // 3, shingle) for doc_id, own in enumerate(hashes) for shingle in own])
+    for chunk_shingles in (1, 40, 1_000):
+        monkeypatch.setattr(near_duplicates, "_CHUNK_SHINGLES", chunk_shingles)
+        listed = near_duplicates._list_uses([sets[:0], sets[:25], sets[25:]])
+        assert private([tuple(use.values()) for batch in listed for use in batch.to_pylist()]) == expected
+
+
 def test_exactly_eighty_per_cent_links_and_less_does_not(spark):
     words = prose(300, 5).split()
     texts = [" ".join(part) for part in (words[:101], words[:81], words[150:251], words[150:230])]

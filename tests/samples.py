@@ -118,8 +118,20 @@ def rows_shuffled(tasks: Iterable[dict]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def most_rows_made(spark: SparkSession, log_folder: Path, work: Callable[[], object]) -> int:
+    """The most rows that any one step of some work put out, by an event log in a new folder."""
+    stages = (event["Stage Info"] for event in logged_events(spark, log_folder, work) if "Stage Info" in event)
+    totals = (total for stage in stages for total in stage["Accumulables"])
+    return max(int(total["Value"]) for total in totals if total["Name"] == "number of output rows")
+
+
 def task_metrics(spark: SparkSession, log_folder: Path, work: Callable[[], object]) -> list[dict]:
     """The metrics of every task of some work, from an event log in a new folder."""
+    return [event["Task Metrics"] for event in logged_events(spark, log_folder, work) if "Task Metrics" in event]
+
+
+def logged_events(spark: SparkSession, log_folder: Path, work: Callable[[], object]) -> list[dict]:
+    """The events of some work, from an event log in a new folder."""
     log_folder.mkdir()
     java, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -139,8 +151,7 @@ def task_metrics(spark: SparkSession, log_folder: Path, work: Callable[[], objec
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
-    events = map(json.loads, (log_folder / "events").read_text().splitlines())
-    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return list(map(json.loads, (log_folder / "events").read_text().splitlines()))
 
 
 def largest_share(rows: DataFrame) -> float:
