@@ -11,7 +11,7 @@ from barframe.functions.numbers import above, at_least, at_most, below, holds, p
 from barframe.functions.series import BY_BASKET_AND_TICKER, BY_TICKER, Series
 from barframe.operators.history import merge_copies
 from barframe.operators.keyed import first_per_key, salted_join
-from barframe.partitions import spread, tasks_for
+from barframe.partitions import spread, spread_join, tasks_for
 from barframe.rules import (
     DIAMOND,
     GOLDEN,
@@ -103,10 +103,10 @@ def tier_bars_per_source(history: DataFrame, rules: MomentumRules = STANDARD_RUL
     a ticker that supply no date, which is most copies of a widely followed one, are not computed.
     """
     per_file, tasks = BY_BASKET_AND_TICKER, tasks_for(history)
-    suppliers = merge_copies(history).select(*per_file.keys).distinct()
-    copies = spread(merge_copies(history, ("basket_id", *BAR_KEY)), per_file.keys, tasks)
+    suppliers = spread(merge_copies(history).select(*per_file.keys), per_file.keys, tasks).distinct()
+    copies = merge_copies(history, ("basket_id", *BAR_KEY))
     # Spark would move a semi join in front of the shuffle, where it may need one of its own.
-    measured = calculate(copies.join(suppliers, list(per_file.keys)), indicators.momentum(per_file))
+    measured = calculate(spread_join(copies, suppliers, per_file.keys), indicators.momentum(per_file))
     values = spread(measured.select(*BAR_KEY, "row_id", *indicators.MOMENTUM_INDICATORS), BY_TICKER.keys, tasks)
     return with_tiers(first_per_key(values, BAR_KEY, "row_id"), rules).select(*BAR_KEY, "tier")
 

@@ -9,6 +9,7 @@ from barframe.functions.numbers import determinant, total
 from barframe.functions.series import BY_TICKER
 from barframe.operators.keyed import last_per_key
 from barframe.operators.screens import is_pick
+from barframe.partitions import spread, spread_join
 from barframe.rules import DIAMOND, GOLDEN, NO_TIER, SILVER, TIERS
 from barframe.schemas import BAR_KEY
 
@@ -82,10 +83,9 @@ def streaks(records: DataFrame) -> DataFrame:
 def drift(records: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Per ticker, how many recorded tiers the ``rebuilt`` ones would keep, change, drop or add."""
     old, new = F.col("old_tier"), F.col("new_tier")
-    paired = records.select(*BAR_KEY, F.col("tier").alias("old_tier")).join(
-        rebuilt.select(*BAR_KEY, F.col("tier").alias("new_tier")), list(BAR_KEY), "full"
-    )
-    return paired.groupBy("ticker").agg(
+    recorded = records.select(*BAR_KEY, F.col("tier").alias("old_tier"))
+    paired = spread_join(recorded, rebuilt.select(*BAR_KEY, F.col("tier").alias("new_tier")), BAR_KEY, "full")
+    return spread(paired, BY_TICKER.keys).groupBy("ticker").agg(
         F.count_if(old == new).alias("same_days"),
         F.count_if(old != new).alias("changed_days"),
         F.count_if(new.isNull()).alias("dropped_days"),

@@ -40,6 +40,15 @@ def spread(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> Da
     return rows.repartition(_on_all_cores(rows, tasks), *map(named, keys)) if tasks > 1 else rows
 
 
+def spread_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join in as many tasks as the sources of both sides call for.
+
+    Spreading one side is not enough: Spark would deal it anew, to the tasks in which the other already lies.
+    """
+    tasks = tasks_for(rows.join(other, list(keys), how))
+    return spread(rows, keys, tasks).join(spread(other, keys, tasks), list(keys), how)
+
+
 def spread_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like ``spread``, but neighbouring keys stay together. ``rows`` is read twice, first to find the ranges."""
     tasks = [_on_all_cores(rows, tasks_for(rows))] if is_large(rows) else []

@@ -105,6 +105,17 @@ def test_heavy_steps_take_a_large_history_in_small_shares(spark, large_market, t
     assert rows_in_small_shares(task_metrics(spark, tmp_path / "log", compare)) >= HEAVY_STEPS[name] * BAR_COUNT
 
 
+@pytest.mark.parametrize("name", ["tier_log_drift", "backfill_tiers"])
+def test_joins_do_not_gather_a_large_history_in_the_sessions_few_tasks(spark, large_market, tmp_path, name):
+    def compare():
+        assert_same_rows(QUERIES[name](spark, large_market).toArrow(), run_sql(check_sql(name), large_market))
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tasks = task_metrics(spark, tmp_path / "log", compare)
+    between_shuffles = [task for task in tasks if rows_shuffled([task])]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in between_shuffles) < BAR_COUNT / 4
+
+
 def test_a_ticker_of_many_baskets_is_spread_even_if_the_members_are_broadcast(spark, large_market):
     members = frame(spark, TABLES["basket_members"], [(basket, TICKERS[0]) for basket in range(200)])
     bars = table(spark, large_market, "price_history").drop("basket_id")
