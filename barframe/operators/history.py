@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barframe.functions.dates import parse_utc_date
 from barframe.functions.numbers import finite, parse_double, parse_long
-from barframe.operators.keyed import first_per_key
+from barframe.operators.keyed import first_per_key, with_listed_keys
 from barframe.operators.validation import Validated, validate
 from barframe.partitions import spread, spread_in_ranges, tasks_for
 from barframe.schemas import BAR_KEY, BAR_VALUES, PRICES
@@ -98,7 +98,7 @@ def merge_and_upsert(
 
 def restrict_to_universe(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """The bars whose ticker occurs in ``universe``, spelled exactly."""
-    return bars.join(universe.select("ticker").distinct(), "ticker", "left_semi")
+    return with_listed_keys(bars, universe, ["ticker"])
 
 
 def slice_bars(

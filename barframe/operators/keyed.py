@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.functions.text import named, require_unused
-from barframe.partitions import spread, tasks_for
+from barframe.partitions import spread, spread_join, tasks_for
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *extra: Column) -> DataFrame:
@@ -74,6 +74,13 @@ def balanced_join(
     return null_safe_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_listed_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``listed``. A list too long to broadcast meets them in a ``spread_join``."""
+    wanted = listed.select(*keys).distinct()
+    # Spark would move a semi join in front of the spreading, into a shuffle of its own.
+    return rows.join(wanted, list(keys), "left_semi") if _is_small(wanted) else spread_join(rows, wanted, keys)
+
+
 def null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the key columns of ``rows``."""
     aliases = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}

@@ -105,7 +105,7 @@ def test_heavy_steps_take_a_large_history_in_small_shares(spark, large_market, t
     assert rows_in_small_shares(task_metrics(spark, tmp_path / "log", compare)) >= HEAVY_STEPS[name] * BAR_COUNT
 
 
-@pytest.mark.parametrize("name", ["tier_log_drift", "backfill_tiers"])
+@pytest.mark.parametrize("name", ["tier_log_drift", "backfill_tiers", "daily_tier_log_update"])
 def test_joins_do_not_gather_a_large_history_in_the_sessions_few_tasks(spark, large_market, tmp_path, name):
     def compare():
         assert_same_rows(QUERIES[name](spark, large_market).toArrow(), run_sql(check_sql(name), large_market))
