@@ -39,6 +39,7 @@ _DIALECT = {
 # With a null token that never occurs, an empty cell is still null but a quoted empty one is text.
 _READ_DIALECT = {**_DIALECT, "nullValue": "\0"}
 _ROWS_PER_FILE = 2_000_000
+_BYTES_PER_LINE = 64
 # A version with this file in it has no quoted line breaks, so Spark may split its files.
 _SPLITTABLE = "_ONE_LINE_PER_BAR"
 _LINE_ORDER = schema_of(file_block_start=LONG, row=LONG)
@@ -50,7 +51,12 @@ def write_bars_csv(
 ) -> None:
     """Write bars to a new folder, or add them to one. To overwrite a history, use ``BarsCsvTable``."""
     cells = with_finite_prices(bars).select(*(F.col(HEADERS[header]).alias(header) for header in layout))
-    writer = cells.write.options(header=True, maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT, **options)
+    rows_per_file = _ROWS_PER_FILE
+    if "compression" in options:
+        # Spark cannot split a compressed file, so each holds at most about the text of one scan task.
+        piece = filesystem.byte_setting(bars.sparkSession, "spark.sql.files.maxPartitionBytes")
+        rows_per_file = min(rows_per_file, piece // _BYTES_PER_LINE + 1)
+    writer = cells.write.options(header=True, maxRecordsPerFile=rows_per_file, **_DIALECT, **options)
     writer.csv(path, mode="append" if append else "errorifexists")
 
 
